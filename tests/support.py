@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,7 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-import trackdelta
 from trackdelta.schemas import ACCOUNTS, FETCH_RUNS, RESPONSES, STORE_TABLES, TableSpec
 
 ORDERS = TableSpec("orders", dict(o_orderkey="bigint", o_custkey="bigint", o_orderdate="date"), key=("o_orderkey",))
@@ -32,17 +28,6 @@ _ARROW_TYPES = {
 }
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every function of (spark, data_dir) in the library's query modules."""
-    found = {}
-    for module in pkgutil.walk_packages(trackdelta.__path__, "trackdelta."):
-        if module.name.endswith(".queries"):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
-
-
 def write_tables(folder: Path, tables: Mapping[TableSpec, Iterable[tuple]]) -> str:
     """Write a folder with every table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

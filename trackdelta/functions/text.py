@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Space, tab, line feed, carriage return, no-break space and ideographic space.
 _SPACES = r"[ \t\n\r\u00a0\u3000]+"
 
+# What may follow a title to tell its editions apart: a bracket, a dash and more text, a volume, or symbols such as ♪.
+_EDITION_NOTE = r"(?s)(?<=\S)(?: ?[(\[【]| - | vol\. ?\d| ?\p{So}+$).*"
+
 
 def tidy_spaces(text: Column) -> Column:
     """Every run of white space as one space, and none at either end."""
@@ -23,3 +26,17 @@ def composed(text: Column, compatibility: bool = False) -> Column:
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
     return F.when(text != "", text)
+
+
+def _folded(name: Column) -> Column:
+    return F.lower(tidy_spaces(composed(name, compatibility=True)))
+
+
+def work_title(name: Column) -> Column:
+    """A song's name without differences of form, case or spacing and without its edition note; null if empty."""
+    return non_empty(F.regexp_replace(_folded(name), _EDITION_NOTE, ""))
+
+
+def edition_note(name: Column) -> Column:
+    """The part of a song's name that marks an edition, such as ``(live)``; null if it has none."""
+    return non_empty(F.trim(F.regexp_extract(_folded(name), _EDITION_NOTE, 0)))
