@@ -5,15 +5,20 @@ import os
 import pytest
 
 from tests.awkward_data import awkward_tables
+from tests.scenario import FIRST, SECOND, THIRD, fetched
 from tests.support import write_tables
+from trackdelta.jobs.daily import Settings, run_daily
 from trackdelta.session import build_session
+from trackdelta.sources.store import Store
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,3 +49,11 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def scenario_store(spark, tmp_path_factory) -> Store:
+    """The store after the daily job has loaded the three hand-traced days. Tests only read it."""
+    folder = tmp_path_factory.mktemp("scenario")
+    input_dir = write_tables(folder / "input", fetched(FIRST, SECOND, THIRD))
+    return run_daily(spark, Settings(input_dir, f"{folder}/store", f"{folder}/published"))

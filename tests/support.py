@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trackdelta.schemas import ACCOUNTS, FETCH_RUNS, RESPONSES, STORE_TABLES, TableSpec
+from trackdelta.sources.store import Store
 
 ORDERS = TableSpec("orders", dict(o_orderkey="bigint", o_custkey="bigint", o_orderdate="date"), key=("o_orderkey",))
 LINEITEM = TableSpec("lineitem", dict(l_orderkey="bigint", l_partkey="bigint"), key=())
@@ -27,14 +29,41 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Settings under which a handful of rows is shuffled and spread the way that large tables are.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, as adaptive execution finally ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _arrow_table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns.items())
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(dict(column.split() for column in ddl.split(",")), rows))
+
 
 def write_tables(folder: Path, tables: Mapping[TableSpec, Iterable[tuple]]) -> str:
     """Write a folder with every table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for spec in ALL_TABLES:
-        schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in spec.columns.items())
-        rows = [dict(zip(spec.columns, row, strict=True)) for row in tables.get(spec, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{spec.name}.parquet")
+        pq.write_table(_arrow_table(spec.columns, tables.get(spec, [])), folder / f"{spec.name}.parquet")
     return str(folder)
 
 
@@ -73,12 +102,18 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """The same columns, in the same order and of the same types, and the same rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
 
     def columns(table: pa.Table) -> list[tuple]:
         return [(field.name, field.type.id) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"{actual.schema}\n{expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def assert_same_tables(actual: Store, expected: Store, specs: Iterable[TableSpec] = STORE_TABLES) -> None:
+    """The same rows in both stores, whenever they were logged."""
+    for spec in specs:
+        assert_same_rows(actual.read(spec).drop("logged_at"), expected.read(spec).drop("logged_at"))
