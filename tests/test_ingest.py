@@ -63,7 +63,7 @@ def test_verdicts_agree_with_a_strict_json_parser(spark, kind, judged):
 
 
 def test_each_body_is_parsed_once(spark, sample_dir):
-    # One expression for listings and one for the other kinds; a row takes one of the two.
+    # The second expression is reached only by bodies that the first has found fault with.
     assert plan_of(queries.extract_songs(spark, sample_dir)).count("from_json(") == 2
 
 

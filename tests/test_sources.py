@@ -31,7 +31,9 @@ def test_a_date_can_be_replaced_with_nothing(store):
     store.replace(PLAYS, store.read(PLAYS).limit(0), [MONDAY])
     store.commit()
     assert_same_rows(Store(store.spark, store.root).read(PLAYS), [(TUESDAY, 2), (None, 3)])
-    assert [Path(folder).name for folder in store.unused_folders()] == ["day=2024-01-01"]
+    replaced_date, empty_write = map(Path, store.unused_folders())
+    assert replaced_date.name == "day=2024-01-01"
+    assert empty_write.name.startswith("write=v2") and not list(empty_write.rglob("*.parquet"))
 
 
 def test_reading_a_date_lists_only_its_files(store):

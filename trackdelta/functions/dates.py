@@ -8,14 +8,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Java also takes bare offsets and abbreviations such as PST for zones. IANA names have an area, or are one of these.
-_IANA_NAME = r"^([A-Za-z]+/.+|[A-Z][a-z]+|[A-Z]ST\d[A-Z]DT|[CEMW]ET|[EHM]ST|GB|GB-Eire|NZ|NZ-CHAT|PRC|ROK|W-SU)$"
+# IANA names that Spark knows although ``java.time`` does not, and the offsets that ``java.time`` takes for zones.
+_LEGACY_ZONES = ("EST", "HST", "MST")
+_OFFSET = r"^(UTC?|GMT)?[+-]"
 
 
 def known_zone(zone: Column) -> Column:
     """The zone if it is an IANA name, else UTC."""
-    probe = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone)
-    return F.when(zone.rlike(_IANA_NAME) & probe.isNotNull(), zone).otherwise("UTC")
+    resolved = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), zone)
+    return F.when((resolved.isNotNull() & ~zone.rlike(_OFFSET)) | zone.isin(*_LEGACY_ZONES), zone).otherwise("UTC")
 
 
 def _wall_clock(instant: Column, zone: Column) -> Column:

@@ -2,72 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.schemas import RESPONSES
 
 LISTING, DETAIL, SONGS = "listing", "detail", "songs"
-
-# The fields of the service's answers that the monitor reads.
-_STATUS_FIELDS = "code: string, more: boolean"
-_LISTING_FIELDS = (
-    "playlist: array<struct<id: bigint, name: string, coverImgUrl: string, trackCount: bigint, subscribed: boolean>>"
-)
-_SONG_FIELDS = (
-    "playlist: struct<id: bigint, tracks: array<struct<id: bigint, name: string>>, trackIds: array<struct<id: bigint>>>,"
-    "songs: array<struct<id: bigint, name: string>>,"
-    "privileges: array<struct<st: bigint>>"
-)
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+VALID = "valid"
+
+# The fields that the monitor reads from each kind of answer, and the code of a good one.
+_FIELDS = {
+    LISTING: """code: string, more: boolean,
+                playlist: array<struct<id: bigint, name: string, coverImgUrl: string, trackCount: bigint,
+                                       subscribed: boolean>>""",
+    DETAIL: """code: string,
+               playlist: struct<id: bigint, tracks: array<struct<id: bigint, name: string>>,
+                                trackIds: array<struct<id: bigint>>>,
+               privileges: array<struct<st: bigint>>""",
+    SONGS: "code: string, songs: array<struct<id: bigint, name: string>>, privileges: array<struct<st: bigint>>",
+}
+_OK = "200"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
 _END = "end of body"
 
 
-def _decode(*fields: str) -> Column:
-    """The body as a struct, or null unless it is exactly one well-formed JSON object.
+def is_kind(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
 
-    ``from_json`` ignores whatever follows the first object. Reading the body as the first of two array elements
-    makes it account for every character.
-    """
-    framed = F.concat(F.lit("["), "body", F.lit(f',{{"code":"{_END}"}}]'))
-    elements = F.from_json(framed, f"array<struct<{', '.join((_STATUS_FIELDS, *fields))}>>", _STRICT_JSON)
 
-    def unframed(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1).code == _END), F.get(parsed, 0))
+def is_valid() -> Column:
+    return F.col("verdict") == VALID
 
-    return F.transform(F.array(elements), unframed)[0]
 
+def _decode(slot: Column, fields_of: Mapping[str, str]) -> Column:
+    """The body read as ``{"<slot>": [<body>, <end marker>]}``, with the declared fields of that slot.
 
-def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, which stops later filters from each repeating the expressions."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    ``from_json`` ignores whatever follows the first object; the end marker makes it account for every character.
+    It also reads on after an error, so the result counts only if ``failed`` is null.
+    """
+    framed = F.concat(F.lit('{"'), slot, F.lit('":['), "body", F.lit(f',{{"code":"{_END}"}}]}}'))
+    slots = ", ".join(f"{name} array<struct<{fields}>>" for name, fields in fields_of.items())
+    return F.from_json(framed, f"{slots}, failed string", _STRICT_JSON)
 
 
-def _verdict(well_formed: Column, code: Column, more: Column) -> Column:
-    return (
-        F.when(~well_formed, "malformed")
-        .when(~code.eqNullSafe("200"), "bad_code")
-        .when(is_kind(LISTING) & ~more.eqNullSafe(False), "partial")
-        .otherwise("valid")
-        .alias("verdict")
-    )
+def _judgement() -> Column:
+    """A struct of ``code`` and ``verdict``. Both fields read take any JSON value, so only bad syntax fails."""
 
+    def judged(decoded: Column) -> Column:
+        answer, marker = F.get(decoded.answers, 0), F.get(decoded.answers, 1)
+        is_whole = decoded.failed.isNull() & (F.size(decoded.answers) == 2) & (marker.code == _END)
+        well_formed = (is_whole & answer.isNotNull()).eqNullSafe(True)
+        verdict = (
+            F.when(~well_formed, "malformed")
+            .when(~answer.code.eqNullSafe(_OK), "bad_code")
+            .when(is_kind(LISTING) & ~F.to_json(answer.more).eqNullSafe("false"), "partial")
+            .otherwise(VALID)
+        )
+        return F.struct(F.when(well_formed, answer.code).alias("code"), verdict.alias("verdict"))
 
-def is_kind(*kinds: str) -> Column:
-    return F.col("kind").isin(*kinds)
+    # As the argument of a lambda the body is decoded once, however often the result is used.
+    return F.transform(F.array(_decode(F.lit("answers"), {"answers": "code: string, more: variant"})), judged)[0]
 
 
-def is_valid() -> Column:
-    return F.col("verdict") == "valid"
+def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, which stops later filters from each repeating the expressions."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """The responses with their ``verdict``: malformed, bad_code, partial (an unfinished listing) or valid."""
-    answer = F.col("_answer")
-    return _evaluated_once(responses, _answer=_decode()).select(
-        *responses.columns, _verdict(answer.isNotNull(), answer.code, answer.more)
-    )
+    return _evaluated_once(responses, verdict=_judgement().verdict)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -75,25 +82,32 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     ``playlists`` holds a listing's elements, ``pid`` a detail's playlist, ``songs`` and ``statuses`` the songs that
     a detail or batch describes, and ``overflow`` the ids that a detail lists after those. Missing arrays are
-    empty. Each body is parsed once and nothing is shuffled, so repeated responses are still repeated.
+    empty. A good body is parsed once; the others a second time, to tell what is wrong with them. Nothing is
+    shuffled, so repeated responses are still repeated.
     """
-    listing, other = F.col("_listing"), F.col("_other")
-    decoded = _evaluated_once(
-        responses,
-        _listing=F.when(is_kind(LISTING), _decode(_LISTING_FIELDS)),
-        _other=F.when(~is_kind(LISTING), _decode(_SONG_FIELDS)),
-    )
-    code = F.coalesce(listing.code, other.code)
-    songs = F.coalesce(F.when(is_kind(DETAIL), other.playlist.tracks).when(is_kind(SONGS), other.songs), F.array())
-    listed = F.coalesce(F.when(is_kind(DETAIL), other.playlist.trackIds.id), F.array())
-    return decoded.select(
+    decoded = F.col("_decoded")
+    codes = F.coalesce(*(decoded[kind].code for kind in _FIELDS))
+    is_complete = ~is_kind(LISTING) | ~F.get(decoded[LISTING].more, 0)
+    plainly_valid = decoded.failed.isNull() & (codes == F.lit([_OK, _END])) & is_complete
+    judgement = F.when(plainly_valid, F.struct(F.lit(_OK).alias("code"), F.lit(VALID).alias("verdict")))
+    judged = _evaluated_once(responses, _decoded=F.when(is_kind(*_FIELDS), _decode(F.col("kind"), _FIELDS)))
+    judged = judged.select("*", F.inline(F.array(judgement.otherwise(_judgement()))))
+
+    listing, detail, batch = (F.get(decoded[kind], 0) for kind in (LISTING, DETAIL, SONGS))
+    readable = F.col("verdict") != "malformed"
+
+    def array_of(*sources: Column) -> Column:
+        return F.coalesce(F.when(readable, F.coalesce(*sources)), F.array())
+
+    songs, listed = array_of(detail.playlist.tracks, batch.songs), array_of(detail.playlist.trackIds.id)
+    return judged.select(
         *responses.columns,
-        code.alias("code"),
-        _verdict(listing.isNotNull() | other.isNotNull(), code, listing.more),
-        F.coalesce(listing.playlist, F.array()).alias("playlists"),
-        F.when(is_kind(DETAIL), other.playlist.id).alias("pid"),
+        "code",
+        "verdict",
+        array_of(listing.playlist).alias("playlists"),
+        F.when(readable, detail.playlist.id).alias("pid"),
         songs.alias("songs"),
-        F.coalesce(F.when(is_kind(DETAIL, SONGS), other.privileges.st), F.array()).alias("statuses"),
+        array_of(detail.privileges.st, batch.privileges.st).alias("statuses"),
         F.slice(listed, F.size(songs) + 1, F.size(listed)).alias("overflow"),
     )
 
