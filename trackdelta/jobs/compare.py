@@ -1,4 +1,7 @@
-"""Bring a store's change logs and catalogs up to date with snapshots."""
+"""Bring a store's change logs and catalogs up to date with snapshots.
+
+The ``stage_`` functions write without committing, so that a job can combine several of them in one version.
+"""
 
 from __future__ import annotations
 
@@ -7,32 +10,45 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.operators.merge import replace_groups
 from trackdelta.plans.captures.days import affected_days, newest_days, snapshot_days
 from trackdelta.plans.catalogs.upsert import FED_BY, apply_writes, catalog_writes
-from trackdelta.plans.changes.compare import change_logs
-from trackdelta.schemas import CAPTURES, LOGS, TableSpec
+from trackdelta.plans.changes.compare import membership_diff, roll_up_playlists, song_diff
+from trackdelta.schemas import CAPTURES, LOGS, MEMBERSHIP_LOG, PLAYLIST_LOG, SONG_LOG, TableSpec
+from trackdelta.session import for_each, in_parallel
 from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
 from trackdelta.sources.store import Dates, Store
 from trackdelta.sources.tables import Tables, read_snapshots
 
 
-def replace_days(store: Store, days: DataFrame, dates: Dates, logs: Mapping[TableSpec, DataFrame]) -> None:
-    """Queue ``logs`` in place of the stored rows of ``days``, which fall on ``dates``, even where they are empty.
+def replace_days(store: Store, spec: TableSpec, rows: DataFrame, days: DataFrame, dates: Dates) -> None:
+    """Write ``rows`` in place of a log's stored rows of ``days``, which fall on ``dates``, even if there are none.
 
     Other accounts keep their rows of those dates, and other dates are not read.
     """
     account_days = days.select("account_id", F.col("snapshot_date").alias("change_date"))
-    for spec, rows in logs.items():
-        store.replace(spec, replace_groups(store.read(spec, dates), account_days, rows), dates)
+    store.replace(spec, replace_groups(store.read(spec, dates), account_days, rows), dates)
 
 
 def stage_comparisons(store: Store, source: Tables, days: DataFrame) -> None:
-    """Compare ``days``, reading only their and their baselines' dates from ``source``, and queue the three logs."""
-    days, dates = materialise_measured(days, own=F.collect_set("snapshot_date"), baseline=F.collect_set("baseline_date"))
-    if dates["own"]:
-        snapshots = read_snapshots(source, {*dates["own"], *dates["baseline"]})
-        replace_days(store, days, dates["own"], change_logs(days, snapshots))
+    """Compare ``days``, reading only their and their baselines' dates from ``source``, and write the three logs.
+
+    The two large comparisons run once, and the playlist log is rolled up from what they wrote.
+    """
+    days, found = materialise_measured(
+        days, dates=F.collect_set("snapshot_date"), baseline_dates=F.collect_set("baseline_date")
+    )
+    if not (dates := found["dates"]):
+        return
+    snapshots = read_snapshots(source, {*dates, *found["baseline_dates"]})
+    in_parallel(
+        store.spark,
+        lambda: replace_days(store, SONG_LOG, song_diff(days, snapshots.songs), days, dates),
+        lambda: replace_days(store, MEMBERSHIP_LOG, membership_diff(days, snapshots.memberships), days, dates),
+    )
+    playlists = roll_up_playlists(days, snapshots, store.read(SONG_LOG, dates), store.read(MEMBERSHIP_LOG, dates))
+    replace_days(store, PLAYLIST_LOG, playlists, days, dates)
 
 
 def stage_catalogs(
@@ -42,40 +58,55 @@ def stage_catalogs(
     captures: DataFrame,
     catalogs: Mapping[TableSpec, TableSpec] = FED_BY,
 ) -> None:
-    """Queue the catalogs, each with its snapshot table, as they are after the ``applied`` captures."""
+    """Write the catalogs, each given with its snapshot table, as they are after the ``applied`` captures."""
     writes, found = materialise_measured(catalog_writes(applied, captures), dates=F.collect_set("snapshot_date"))
+
+    def upsert(catalog: TableSpec) -> None:
+        rows = source.read(catalogs[catalog], found["dates"])
+        store.replace(catalog, apply_writes(catalog, store.read(catalog), writes, rows))
+
     if found["dates"]:
-        for catalog, snapshot in catalogs.items():
-            rows = source.read(snapshot, found["dates"])
-            store.replace(catalog, apply_writes(catalog, store.read(catalog), writes, rows))
+        for_each(store.spark, catalogs, upsert)
+
+
+def stage_arrivals(store: Store, source: Tables, captures: DataFrame) -> None:
+    """Write captures that arrive in any order, with the logs of every day that they change.
+
+    That is a capture's own day and, for a rerun or a late capture, the account's next captured day.
+    """
+    store.create([CAPTURES, *LOGS])
+    logged = store.read(CAPTURES)
+    arrived = materialise(captures.dropDuplicates(["capture_id"]).join(logged, "capture_id", "anti"))
+    in_parallel(
+        store.spark,
+        lambda: stage_comparisons(store, source, affected_days(logged, arrived)),
+        lambda: store.append(CAPTURES, arrived),
+    )
 
 
 def compare_newest(store: Store, source: Tables) -> None:
     """Compare each account's newest snapshot with its baseline: rewrite that day's logs and upsert the catalogs."""
     captures = source.read(CAPTURES)
+    days = newest_days(captures)
     with temporary_tables(store.spark):
-        days = newest_days(captures)
-        stage_comparisons(store, source, days)
-        stage_catalogs(store, source, days, captures)
+        in_parallel(
+            store.spark,
+            lambda: stage_comparisons(store, source, days),
+            lambda: stage_catalogs(store, source, days, captures),
+        )
         store.commit()
 
 
 def backfill(source: Tables, output: Store) -> None:
     """Replace the three logs of ``output`` with those that daily runs would have written for all of ``source``."""
     with temporary_tables(output.spark):
-        days = materialise(snapshot_days(source.read(CAPTURES)))
-        for spec, rows in change_logs(days, read_snapshots(source)).items():
-            output.replace(spec, rows)
+        output.clear(LOGS)
+        stage_comparisons(output, source, snapshot_days(source.read(CAPTURES)))
         output.commit()
 
 
-def stage_arrivals(store: Store, source: Tables, captures: DataFrame) -> None:
-    """Queue captures that arrive in any order, with the logs of every day that they change.
-
-    That is a capture's own day and, for a rerun or a late capture, the account's next captured day.
-    """
-    store.create([CAPTURES, *LOGS])
-    logged = store.read(CAPTURES)
-    arrived = materialise(captures.dropDuplicates(["capture_id"]).join(logged, "capture_id", "anti"))
-    stage_comparisons(store, source, affected_days(logged, arrived))
-    store.append(CAPTURES, arrived)
+def recompare(store: Store, dates: DateRange = ALL_DATES) -> None:
+    """Compare a store's captured days in a range anew. Log rows of days that have no snapshot stay."""
+    with temporary_tables(store.spark):
+        stage_comparisons(store, store, dates.select(snapshot_days(store.read(CAPTURES)), "snapshot_date"))
+        store.commit()

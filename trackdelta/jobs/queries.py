@@ -44,9 +44,9 @@ from trackdelta.schemas import (
     STORE_TABLES,
     TableSpec,
 )
-from trackdelta.sources.scratch import materialise, scratch_folder, temporary_tables
-from trackdelta.sources.store import Store
-from trackdelta.sources.tables import Folder, Tables, dates_in, open_tables, read_snapshots
+from trackdelta.sources.scratch import materialise, materialise_measured, scratch_folder, temporary_tables
+from trackdelta.sources.store import Dates, Store
+from trackdelta.sources.tables import Folder, Tables, open_tables, read_snapshots
 
 
 def scratch_store(source: Tables, *load: TableSpec) -> Store:
@@ -58,16 +58,21 @@ def _scratch_settings(spark: SparkSession, data_dir: str) -> daily.Settings:
     return daily.Settings(str(data_dir), scratch_folder(spark, "store"), scratch_folder(spark, "published"))
 
 
-def _log_of_days(store: Store, spec: TableSpec, days: DataFrame) -> DataFrame:
-    """The stored log rows of some snapshots, with their ``capture_id``."""
+def _dates_written(store: Store, spec: TableSpec) -> Dates:
+    """The dates that jobs have written since the store was set up."""
+    return store.dates_changed_since(Store(store.spark, store.root, version=1), spec)
+
+
+def _log_of_days(store: Store, spec: TableSpec, days: DataFrame, dates: Dates) -> DataFrame:
+    """The stored log rows of some snapshots, which fall on ``dates``, with their ``capture_id``."""
     chosen = days.select("account_id", F.col("snapshot_date").alias("change_date"), "capture_id")
-    return lookup(store.read(spec, dates_in(days, "snapshot_date")), chosen, ACCOUNT_DAY)
+    return lookup(store.read(spec, dates), chosen, ACCOUNT_DAY)
 
 
 def log_of_new_runs(store: Store, spec: TableSpec, inputs: Tables) -> DataFrame:
     """The stored log rows of the snapshots that the store has and ``inputs`` had not logged."""
     days = daily_snapshots(store.read(CAPTURES)).join(inputs.read(CAPTURES), "capture_id", "anti")
-    return _log_of_days(store, spec, days)
+    return _log_of_days(store, spec, days, _dates_written(store, spec))
 
 
 def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +150,8 @@ def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_tables(spark, data_dir)
     store = scratch_store(source, *LOGS, *CATALOGS)
     compare.compare_newest(store, source)
-    return _log_of_days(store, PLAYLIST_LOG, newest_days(source.read(CAPTURES))).drop("capture_id")
+    days = newest_days(source.read(CAPTURES))
+    return _log_of_days(store, PLAYLIST_LOG, days, _dates_written(store, PLAYLIST_LOG)).drop("capture_id")
 
 
 def backfill_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -195,13 +201,18 @@ def late_capture_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(MEMBERSHIP_LOG, membership_diff(snapshot_days(timely), source.read(MEMBERSHIP_SNAPSHOTS)))
     store.commit()
 
-    days = materialise(affected_days(timely, captures.where("late")))
-    before = _log_of_days(store, MEMBERSHIP_LOG, days)
-    corrected = membership_diff(days, source.read(MEMBERSHIP_SNAPSHOTS, dates_in(days, "snapshot_date", "baseline_date")))
-    compare.replace_days(store, days, dates_in(days, "snapshot_date"), {MEMBERSHIP_LOG: corrected})
+    days, found = materialise_measured(
+        affected_days(timely, captures.where("late")),
+        dates=F.collect_set("snapshot_date"),
+        baseline_dates=F.collect_set("baseline_date"),
+    )
+    before = _log_of_days(store, MEMBERSHIP_LOG, days, found["dates"])
+    memberships = source.read(MEMBERSHIP_SNAPSHOTS, {*found["dates"], *found["baseline_dates"]})
+    compare.replace_days(store, MEMBERSHIP_LOG, membership_diff(days, memberships), days, found["dates"])
     store.commit()
+    after = _log_of_days(store, MEMBERSHIP_LOG, days, found["dates"])
 
-    rows = align(sided(before, _log_of_days(store, MEMBERSHIP_LOG, days)), list(MEMBERSHIP_LOG.columns))
+    rows = align(sided(before, after), list(MEMBERSHIP_LOG.columns))
     action = F.when(~F.col("in_new"), "retract").when(~F.col("in_old"), "insert")
     return rows.select(*MEMBERSHIP_LOG.columns, action.alias("action")).where(F.col("action").isNotNull())
 

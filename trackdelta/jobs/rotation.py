@@ -10,6 +10,7 @@ from trackdelta.operators.diff import diff
 from trackdelta.operators.joins import stack
 from trackdelta.plans.captures.days import rows_of, slots
 from trackdelta.schemas import SNAPSHOTS, TableSpec
+from trackdelta.session import for_each
 from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
 from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Tables
@@ -33,11 +34,14 @@ def rotate(store: Store, source: Tables, captures: DataFrame) -> None:
         before = store.read(SLOTS)
         after = materialise(slots(stack([before, captures])))
         turnover, found = materialise_measured(diff(before, after, capture), dates=F.collect_set("snapshot_date"))
-        if dates := found["dates"]:
-            entering = turnover.where(is_type(ADD)).select(*capture)
-            for spec in SNAPSHOTS:
-                kept = rows_of(store.read(spec, dates), after.select(*capture))
-                store.replace(spec, kept.unionByName(rows_of(source.read(spec, dates), entering).distinct()), dates)
+        entering, dates = turnover.where(is_type(ADD)).select(*capture), found["dates"]
+
+        def turn_over(spec: TableSpec) -> None:
+            kept = rows_of(store.read(spec, dates), after.select(*capture))
+            store.replace(spec, kept.unionByName(rows_of(source.read(spec, dates), entering).distinct()), dates)
+
+        if dates:
+            for_each(store.spark, SNAPSHOTS, turn_over)
             store.replace(SLOTS, after)
         store.commit()
 

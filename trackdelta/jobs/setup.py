@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from trackdelta.operators.constraints import null_violations
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.schemas import CAPTURES, SNAPSHOTS, STORE_TABLES, TableSpec
+from trackdelta.session import in_parallel
 from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Tables
 
@@ -20,12 +22,18 @@ FLAGGED_ROWS = TableSpec(
 )
 
 
-def _rows_to_store(source: Tables, spec: TableSpec) -> DataFrame:
+def _load(store: Store, source: Tables, spec: TableSpec) -> None:
     """Snapshot rows may be repeated and get their capture's date; the other tables come with enforced keys."""
     rows = source.read(spec)
-    if spec not in SNAPSHOTS:
-        return rows
-    return lookup(rows.distinct(), source.read(CAPTURES).select("capture_id", "snapshot_date"), "capture_id", "left")
+    if spec in SNAPSHOTS:
+        dates = source.read(CAPTURES).select("capture_id", "snapshot_date")
+        rows = lookup(rows.distinct(), dates, "capture_id", "left")
+    store.replace(spec, rows)
+
+
+def _flag(store: Store, source: Tables, specs: Sequence[TableSpec]) -> None:
+    flagged = (null_violations(source.read(spec), spec).withColumn("table_name", F.lit(spec.name)) for spec in specs)
+    store.append(FLAGGED_ROWS, stack(flagged).distinct())
 
 
 def initialise(store: Store, source: Tables, load: Sequence[TableSpec] = STORE_TABLES) -> Store:
@@ -35,11 +43,10 @@ def initialise(store: Store, source: Tables, load: Sequence[TableSpec] = STORE_T
     Snapshot rows of unlogged captures are stored without a date, where no comparison reads them.
     """
     absent = [spec for spec in load if not store.has(spec) and source.has(spec)]
-    for spec in absent:
-        store.replace(spec, _rows_to_store(source, spec))
-        if spec.required:
-            flagged = null_violations(source.read(spec), spec).distinct()
-            store.append(FLAGGED_ROWS, flagged.withColumn("table_name", F.lit(spec.name)))
+    writes = [partial(_load, store, source, spec) for spec in absent]
+    if with_rules := [spec for spec in absent if spec.required]:
+        writes.append(partial(_flag, store, source, with_rules))
+    in_parallel(store.spark, *writes)
     store.create([*STORE_TABLES, FLAGGED_ROWS])
     store.commit()
     return store

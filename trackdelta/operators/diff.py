@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.changes import ADD, CHG, DEL, differs, is_type
-from trackdelta.operators.joins import stack
+from trackdelta.operators.joins import lookup, stack
 from trackdelta.sources.scratch import materialise
 
 
@@ -51,30 +51,63 @@ def align(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str] = ()) ->
     return rows.groupBy(*keys).agg(*_presence(), *values)
 
 
-def changes(
-    rows: DataFrame, keys: Sequence[str], tracked: Sequence[str] = (), mirrored: Sequence[str] = ()
+def _paired(unmatched: DataFrame, keys: Sequence[str], tracked: Sequence[str], mirrored: Sequence[str]) -> DataFrame:
+    """Changes from the few sided rows that have no equal on the other side."""
+    if not tracked:
+        return unmatched.select(*keys, F.when(F.col("is_new"), ADD).otherwise(DEL).alias("change_type"))
+    return align(unmatched, keys, tracked).select(*keys, _change_type(), *_before_and_after(tracked, mirrored))
+
+
+def diff(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], tracked: Sequence[str] = (), mirrored: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key that was added, deleted or changed in a tracked column, with the values before and after.
 
     Values compare exactly and null equals only null. Where one side is absent, a ``mirrored`` column repeats the
     other side's value; the rest are null.
     """
-    unmatched = rows.groupBy(*keys, *tracked).agg(*_presence()).where(F.col("in_old") != F.col("in_new"))
-    if tracked:
-        # Equal rows have cancelled out by hashing; only the few that are left need sorting into pairs.
-        unmatched = align(unmatched.select(*keys, *tracked, F.col("in_new").alias("is_new")), keys, tracked)
-    return unmatched.select(*keys, _change_type(), *_before_and_after(tracked, mirrored))
+    compared = [*keys, *tracked]
+    unmatched = align(sided(old.select(*compared), new.select(*compared)), compared).where("in_old != in_new")
+    return _paired(unmatched.select(*compared, F.col("in_new").alias("is_new")), keys, tracked, mirrored)
+
+
+def daily_diffs(
+    rows: DataFrame,
+    roles: DataFrame,
+    version: str,
+    keys: Sequence[str],
+    tracked: Sequence[str] = (),
+    mirrored: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`diff` for a whole history of versions, with each change under its ``change_date``.
 
+    ``roles`` says which ``version`` of the rows stands on which side, ``is_new``, of the comparison of a
+    ``change_date``. ``keys`` may come from either frame.
 
-def diff(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], tracked: Sequence[str] = (), mirrored: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`changes` between two separate frames."""
-    return changes(sided(old.select(*keys, *tracked), new.select(*keys, *tracked)), keys, tracked, mirrored)
+    A version is the new side of one day and the old side of the next, and most of its rows recur in every version.
+    So a row is not copied for each role. It carries one bit per day of the month and side, equal rows merge their
+    bits before the shuffle, and a row has changed on the days on which its two bits differ.
+    """
+    owners = [key for key in keys if key in roles.columns]
+    day_bit = F.expr("shiftleft(1, dayofmonth(change_date) - 1)")
+    masks = roles.groupBy(*owners, version, F.trunc("change_date", "month").alias("_month")).agg(
+        F.bit_or(F.when(F.col("is_new"), 0).otherwise(day_bit)).alias("_old_on"),
+        F.bit_or(F.when(F.col("is_new"), day_bit).otherwise(0)).alias("_new_on"),
+    )
+    unmatched = (
+        lookup(rows, masks, version)
+        .groupBy(*keys, *tracked, "_month")
+        .agg(F.bit_or("_old_on").alias("_old_on"), F.bit_or("_new_on").alias("_new_on"))
+        .where("_old_on != _new_on")
+        .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where("getbit(_old_on, _day) != getbit(_new_on, _day)")
+        .withColumns({"change_date": F.date_add("_month", "_day"), "is_new": F.getbit("_new_on", "_day") == 1})
+    )
+    return _paired(unmatched, [*keys, "change_date"], tracked, mirrored)
 
 
-def field_changes(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
-    """For keys on both sides, one row per tracked ``field`` that differs, with both values as text."""
+def field_changes(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """A diff's edits as one row per tracked ``field`` that differs, with both values as text."""
     fields = [
         F.struct(
             F.lit(field).alias("field"),
@@ -84,8 +117,7 @@ def field_changes(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str])
         )
         for field in tracked
     ]
-    changed = changes(rows, keys, tracked).where(is_type(CHG))
-    return changed.select(*keys, F.inline(F.array(*fields))).where("differs").drop("differs")
+    return changes.where(is_type(CHG)).select(*keys, F.inline(F.array(*fields))).where("differs").drop("differs")
 
 
 def roll_up(

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.session import shuffle_partitions
+
 TILE_ROWS = 1024
 
 
@@ -33,11 +35,11 @@ def lookup(
     if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
     theirs = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    matches.append(F.xxhash64(*keys) == F.xxhash64(*theirs.values()))
-    if where is not None:
-        matches.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    own, other = [f"`{key}`" for key in keys], [f"`{key}`" for key in theirs.values()]
+    pairs = [*zip(own, other), (f"xxhash64({', '.join(own)})", f"xxhash64({', '.join(other)})")]
+    matches = F.expr(" AND ".join(f"{left} = {right}" for left, right in pairs))
+    joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
+    return joined.drop(*theirs.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -56,7 +58,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
         .where(F.greatest("_rows", "_columns") > 1)
     )
     tile = [on, "_rows", "_columns"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
 
     def placed(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         return (

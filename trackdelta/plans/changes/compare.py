@@ -15,43 +15,44 @@ from pyspark.sql import functions as F
 from trackdelta.functions.changes import CHG, differs, is_restoration, is_takedown, is_type
 from trackdelta.operators import diff
 from trackdelta.operators.joins import lookup
-from trackdelta.schemas import ACCOUNT_DAY, MEMBERSHIP_LOG, PLAYLIST_LOG, PLAYLIST_SNAPSHOTS, SONG_LOG, TableSpec
-from trackdelta.sources.scratch import materialise_all
+from trackdelta.schemas import ACCOUNT_DAY, MEMBERSHIP_LOG, PLAYLIST_LOG, PLAYLIST_SNAPSHOTS, SONG_LOG
 from trackdelta.sources.tables import Snapshots
 
 
-def _both_sides(snapshot_rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Each snapshot row once per comparison that it takes part in, from a single scan."""
-    parts = F.array(
+def _roles(days: DataFrame) -> DataFrame:
+    """The capture on each side of each comparison. A first day has no old side."""
+    sides = F.array(
         F.struct("capture_id", F.lit(True).alias("is_new")),
         F.struct(F.col("baseline_capture_id").alias("capture_id"), F.lit(False).alias("is_new")),
     )
-    roles = days.select("account_id", F.col("snapshot_date").alias("change_date"), F.inline(parts))
-    return lookup(snapshot_rows, roles, "capture_id").drop("capture_id")
+    return days.select("account_id", F.col("snapshot_date").alias("change_date"), F.inline(sides))
+
+
+def _changes(days: DataFrame, snapshot_rows: DataFrame, ids: Sequence[str], tracked: Sequence[str] = ()) -> DataFrame:
+    return diff.daily_diffs(snapshot_rows, _roles(days), "capture_id", [*ids, "account_id"], tracked, ["name"])
 
 
 def playlist_diff(days: DataFrame, playlists: DataFrame) -> DataFrame:
     """Playlists that were added, deleted or renamed. Only the name is tracked."""
-    changed = diff.changes(_both_sides(playlists, days), PLAYLIST_LOG.key, ["name"], mirrored=["name"])
+    changed = _changes(days, playlists, ["pid"], ["name"])
     return changed.select(*ACCOUNT_DAY, "change_type", "pid", "old_name", "new_name")
 
 
 def song_diff(days: DataFrame, songs: DataFrame) -> DataFrame:
     """Song log rows. On an absent side the name is repeated and the availability is null."""
-    changed = diff.changes(_both_sides(songs, days), SONG_LOG.key, ["available", "name"], mirrored=["name"])
-    return changed.select(*SONG_LOG.columns)
+    return _changes(days, songs, ["sid"], ["available", "name"]).select(*SONG_LOG.columns)
 
 
 def membership_diff(days: DataFrame, memberships: DataFrame) -> DataFrame:
     """Membership log rows: the (playlist, song) pairs found on one side only."""
-    return diff.changes(_both_sides(memberships, days), MEMBERSHIP_LOG.key).select(*MEMBERSHIP_LOG.columns)
+    return _changes(days, memberships, ["sid", "pid"]).select(*MEMBERSHIP_LOG.columns)
 
 
 def playlist_field_changes(
     days: DataFrame, playlists: DataFrame, tracked: Sequence[str] = PLAYLIST_SNAPSHOTS.values
 ) -> DataFrame:
     """One row per tracked column that changed in a playlist present on both sides."""
-    return diff.field_changes(_both_sides(playlists, days), PLAYLIST_LOG.key, tracked)
+    return diff.field_changes(_changes(days, playlists, ["pid"], tracked), PLAYLIST_LOG.key, tracked)
 
 
 def _holders(days: DataFrame, song_changes: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -83,8 +84,9 @@ def roll_up_playlists(
 
     Edits to songs mark the playlist without moving its counters.
     """
+    playlists = lookup(snapshots.playlists, _roles(days), "capture_id")
     touched = _holders(days, song_changes, snapshots.memberships)
-    rolled = diff.roll_up(_both_sides(snapshots.playlists, days), membership_changes, touched, PLAYLIST_LOG.key, ["name"])
+    rolled = diff.roll_up(playlists, membership_changes, touched, PLAYLIST_LOG.key, ["name"])
     counters = {"links_added": "songs_added", "links_deleted": "songs_deleted"}
     return rolled.withColumnsRenamed(counters).select(*PLAYLIST_LOG.columns)
 
@@ -94,10 +96,3 @@ def playlist_changes(days: DataFrame, snapshots: Snapshots) -> DataFrame:
     return roll_up_playlists(
         days, snapshots, song_diff(days, snapshots.songs), membership_diff(days, snapshots.memberships)
     )
-
-
-def change_logs(days: DataFrame, snapshots: Snapshots) -> dict[TableSpec, DataFrame]:
-    """All three logs. The two large comparisons run once, and the playlist log is rolled up from their results."""
-    songs, memberships = materialise_all(song_diff(days, snapshots.songs), membership_diff(days, snapshots.memberships))
-    playlists = roll_up_playlists(days, snapshots, songs, memberships)
-    return {PLAYLIST_LOG: playlists, SONG_LOG: songs, MEMBERSHIP_LOG: memberships}

@@ -1,13 +1,17 @@
-"""Flatten valid payloads into playlists, songs and memberships."""
+"""Flatten valid payloads into playlists, songs and memberships.
+
+``carried`` names columns of the payloads that describe their run, such as its date, to be kept on every row.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.functions.evaluation import computed_once
 from trackdelta.operators.merge import latest_by_key
-from trackdelta.plans.ingest.payloads import DETAIL, LISTING, SONGS, valid_payloads
-from trackdelta.sources.tables import Snapshots
+from trackdelta.plans.ingest.payloads import DETAIL, LISTING, SONGS, is_kind, is_valid, valid_payloads
+from trackdelta.schemas import MEMBERSHIP_SNAPSHOTS, PLAYLIST_SNAPSHOTS, SONG_SNAPSHOTS
 
 # The most song ids that one follow-up request may ask for.
 BATCH_SIZE = 500
@@ -18,11 +22,11 @@ def is_available(status: Column) -> Column:
     return F.coalesce(status >= 0, F.lit(False))
 
 
-def playlists(payloads: DataFrame) -> DataFrame:
+def playlists(payloads: DataFrame, *carried: str) -> DataFrame:
     """One row per element of a valid listing. Null and repeated ids stay, for the key check to see."""
     return (
-        valid_payloads(payloads, (LISTING,), "playlists")
-        .select("capture_id", "seq", F.posexplode("playlists").alias("position", "playlist"))
+        valid_payloads(payloads, (LISTING,), "playlists", *carried)
+        .select("*", F.posexplode("playlists").alias("position", "playlist"))
         .select(
             "capture_id",
             "seq",
@@ -32,34 +36,44 @@ def playlists(payloads: DataFrame) -> DataFrame:
             "playlist.subscribed",
             F.col("playlist.trackCount").alias("track_count"),
             F.col("playlist.coverImgUrl").alias("cover_url"),
+            *carried,
         )
     )
 
 
-def song_entries(payloads: DataFrame, kinds: tuple[str, ...] = (DETAIL, SONGS)) -> DataFrame:
-    """Every description of a song with an id, paired with the privilege at the same position."""
-    status = F.get("statuses", F.col("position"))
+def song_writes(payloads: DataFrame, *carried: str) -> DataFrame:
+    """Every description of a song with an id, paired with the privilege at the same position.
+
+    A repeated response gives repeated rows, which do no harm where only the last write counts.
+    """
+    status = F.col("entry.statuses")
     return (
-        valid_payloads(payloads, kinds, "received_at", "songs", "statuses")
-        .select("*", F.posexplode("songs").alias("position", "song"))
-        .where(F.col("song.id").isNotNull())
+        payloads.where(is_kind(DETAIL, SONGS) & is_valid())
+        .select("*", F.posexplode(F.arrays_zip("songs", "statuses")).alias("position", "entry"))
         .select(
             "capture_id",
             "seq",
             "position",
-            F.col("song.id").alias("sid"),
-            "song.name",
+            F.col("entry.songs.id").alias("sid"),
+            "entry.songs.name",
             is_available(status).alias("available"),
             status.alias("status"),
-            "received_at",
+            *carried,
         )
+        .where(F.col("sid").isNotNull())
     )
 
 
-def songs(payloads: DataFrame) -> DataFrame:
+def song_entries(payloads: DataFrame, kinds: tuple[str, ...] = (DETAIL, SONGS)) -> DataFrame:
+    """:func:`song_writes` of the given kinds of response, each counted once."""
+    return song_writes(valid_payloads(payloads, kinds, "kind", "verdict", "songs", "statuses"))
+
+
+def songs(payloads: DataFrame, *carried: str) -> DataFrame:
     """One row per run and song. The description received last wins."""
-    entries = song_entries(payloads).select("capture_id", "sid", "name", "available", "seq", "position")
-    return latest_by_key(entries, ["capture_id", "sid"], ["seq", "position"]).drop("position")
+    writes = song_writes(payloads, *carried)
+    writes = writes.select("capture_id", "sid", "name", "available", "seq", "position", *carried)
+    return latest_by_key(writes, ["capture_id", "sid"], ["seq", "position"]).drop("position")
 
 
 def member_ids() -> Column:
@@ -67,25 +81,28 @@ def member_ids() -> Column:
     return F.concat("songs.id", "overflow")
 
 
-def memberships(payloads: DataFrame) -> DataFrame:
+def memberships(payloads: DataFrame, *carried: str) -> DataFrame:
     """One row per member of a valid detail. Null and repeated ids stay, for the key check to see."""
     details = payloads.withColumns({"members": member_ids(), "n_inline": F.size("songs")})
+    is_inline = F.col("position") < F.col("n_inline")
     return (
-        valid_payloads(details, (DETAIL,), "pid", "members", "n_inline")
+        valid_payloads(details, (DETAIL,), "pid", "members", "n_inline", *carried)
         .select("*", F.posexplode("members").alias("position", "sid"))
-        .select("capture_id", "seq", "position", "pid", "sid", F.expr("position < n_inline").alias("is_inline"))
+        .select("capture_id", "seq", "position", "pid", "sid", is_inline.alias("is_inline"), *carried)
     )
 
 
-def snapshots(payloads: DataFrame) -> Snapshots:
-    return Snapshots(playlists(payloads), songs(payloads), memberships(payloads))
+SNAPSHOT_ROWS = {PLAYLIST_SNAPSHOTS: playlists, SONG_SNAPSHOTS: songs, MEMBERSHIP_SNAPSHOTS: memberships}
 
 
 def with_batches(payloads: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batches``: a detail's undescribed ids, without nulls, cut in order into arrays of up to ``size``."""
-    ids = F.array_compact("overflow")
-    starts = F.when(F.size(ids) > 0, F.sequence(F.lit(1), F.size(ids), F.lit(size))).otherwise(F.array())
-    return payloads.withColumn("batches", F.transform(starts, lambda start: F.slice(ids, start, size)))
+
+    def cut(ids: Column) -> Column:
+        starts = F.when(F.size(ids) > 0, F.sequence(F.lit(1), F.size(ids), F.lit(size))).otherwise(F.array())
+        return F.transform(starts, lambda start: F.slice(ids, start, size))
+
+    return payloads.withColumn("batches", computed_once(F.array_compact("overflow"), cut))
 
 
 def batch_key(ids: Column) -> Column:

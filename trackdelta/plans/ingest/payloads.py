@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.functions.evaluation import computed_once, fields_of
 from trackdelta.schemas import RESPONSES
+from trackdelta.sources.tables import Tables
 
 LISTING, DETAIL, SONGS = "listing", "detail", "songs"
 VALID = "valid"
@@ -37,6 +39,15 @@ def is_valid() -> Column:
     return F.col("verdict") == VALID
 
 
+def read_responses(tables: Tables) -> DataFrame:
+    """The responses, dealt over all cores if their files would occupy only some.
+
+    Bodies compress well and parse slowly, so files that look small can hold minutes of work.
+    """
+    responses, cores = tables.read(RESPONSES), tables.spark.sparkContext.defaultParallelism
+    return responses.repartition(cores, *RESPONSES.key) if 2 * responses.rdd.getNumPartitions() <= cores else responses
+
+
 def _decode(slot: Column, fields_of: Mapping[str, str]) -> Column:
     """The body read as ``{"<slot>": [<body>, <end marker>]}``, with the declared fields of that slot.
 
@@ -63,18 +74,12 @@ def _judgement() -> Column:
         )
         return F.struct(F.when(well_formed, answer.code).alias("code"), verdict.alias("verdict"))
 
-    # As the argument of a lambda the body is decoded once, however often the result is used.
-    return F.transform(F.array(_decode(F.lit("answers"), {"answers": "code: string, more: variant"})), judged)[0]
-
-
-def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, which stops later filters from each repeating the expressions."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return computed_once(_decode(F.lit("answers"), {"answers": "code: string, more: variant"}), judged)
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """The responses with their ``verdict``: malformed, bad_code, partial (an unfinished listing) or valid."""
-    return _evaluated_once(responses, verdict=_judgement().verdict)
+    return responses.select("*", fields_of(_judgement())).drop("code")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -90,8 +95,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     is_complete = ~is_kind(LISTING) | ~F.get(decoded[LISTING].more, 0)
     plainly_valid = decoded.failed.isNull() & (codes == F.lit([_OK, _END])) & is_complete
     judgement = F.when(plainly_valid, F.struct(F.lit(_OK).alias("code"), F.lit(VALID).alias("verdict")))
-    judged = _evaluated_once(responses, _decoded=F.when(is_kind(*_FIELDS), _decode(F.col("kind"), _FIELDS)))
-    judged = judged.select("*", F.inline(F.array(judgement.otherwise(_judgement()))))
+    content = F.when(is_kind(*_FIELDS), _decode(F.col("kind"), _FIELDS))
+    judged = responses.select("*", fields_of(F.struct(content.alias("_decoded"))))
+    judged = judged.select("*", fields_of(judgement.otherwise(_judgement())))
 
     listing, detail, batch = (F.get(decoded[kind], 0) for kind in (LISTING, DETAIL, SONGS))
     readable = F.col("verdict") != "malformed"
@@ -122,9 +128,9 @@ def without_valid_bodies(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("body", F.when(~is_valid(), F.col("body")))
 
 
-def quarantined(payloads: DataFrame) -> DataFrame:
-    """Each response that is not valid, as received, with its verdict."""
-    return payloads.where(~is_valid()).select(*RESPONSES.columns, "verdict").distinct()
+def quarantined(payloads: DataFrame, *carried: str) -> DataFrame:
+    """Each response that is not valid, as received, with its verdict and any ``carried`` columns."""
+    return payloads.where(~is_valid()).select(*RESPONSES.columns, "verdict", *carried).distinct()
 
 
 def entry_count() -> Column:

@@ -9,11 +9,15 @@ from trackdelta.plans.ingest import admission, flatten, payloads, requests
 from trackdelta.schemas import ACCOUNTS, CAPTURES, FETCH_RUNS, RESPONSES, SONG_SNAPSHOTS
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import materialise, scratch_folder
-from trackdelta.sources.tables import read_table, read_tables
+from trackdelta.sources.tables import open_tables, read_table, read_tables
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.read_responses(open_tables(spark, data_dir))
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.parse_responses(read_table(spark, data_dir, RESPONSES))
+    return payloads.parse_responses(_responses(spark, data_dir))
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +28,7 @@ def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that may be used: code 200 and, for a listing, nothing more to come."""
-    judged = payloads.judge_responses(read_table(spark, data_dir, RESPONSES))
+    judged = payloads.judge_responses(_responses(spark, data_dir))
     return judged.where(payloads.is_valid()).select(*RESPONSES.key, "kind", "request_key").distinct()
 
 
@@ -92,7 +96,7 @@ def song_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request succeeded, ran out of attempts or is still pending."""
-    return requests.request_outcomes(read_table(spark, data_dir, RESPONSES))
+    return requests.request_outcomes(_responses(spark, data_dir))
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

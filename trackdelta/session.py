@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-# Results do not depend on these settings; speed and the handling of hot keys do.
+# Results do not depend on these settings; speed and the handling of hot keys and of large stream state do.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +24,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -31,12 +37,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that the tail of one does not leave executors idle."""
-    actions = list(actions)
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions together, so that the tail of one does not leave executors idle.
+
+    All of them have ended by the time that this returns their results or raises the first one's error.
+    """
     if len(actions) < 2:
         return [action() for action in actions]
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, with_job_properties(action)) for action in actions]
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> list[Result]:
+    """:func:`in_parallel` for one action on each of a few items, such as the three logs."""
+    return in_parallel(spark, *(partial(action, item) for item in items))

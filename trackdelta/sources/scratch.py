@@ -6,12 +6,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from trackdelta.session import in_parallel
+from trackdelta.session import for_each
 from trackdelta.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -49,7 +48,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
-    return in_parallel(frames[0].sparkSession, [partial(materialise, rows) for rows in frames])
+    """Materialise independent frames side by side."""
+    return for_each(frames[0].sparkSession, frames, materialise)
 
 
 def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -1,25 +1,23 @@
 """A folder of date-partitioned Parquet tables that change together.
 
-Jobs only ever add folders, ``<table>/write=<id>/<date column>=<day>``, and finish with one small file under
-``_versions`` that lists the folders in force. So a stopped job is never seen, a job may read the table that it
-rewrites, and a date can be replaced with no rows, none of which overwriting in place allows. Changing a date
-rewrites that date only. A store takes one writing job at a time.
+Jobs only ever add folders, ``<table>/write=<id>/<date column>=<day>``, with Spark's own Parquet writer, and finish
+with one small file under ``_versions`` that lists the folders in force. So a stopped job is never seen, a job may
+read the table that it rewrites, and a date can be replaced with no rows, none of which overwriting in place allows.
+Changing a date rewrites that date only. A store takes one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackdelta.operators.constraints import conform
 from trackdelta.schemas import TableSpec
-from trackdelta.session import in_parallel
 from trackdelta.sources import files
 
 # ``None`` among dates stands for the rows that have no date.
@@ -38,23 +36,16 @@ def _date_of(folder: str) -> date | None:
     return None if text == _NO_DATE else date.fromisoformat(text)
 
 
-@dataclass(frozen=True)
-class _Write:
-    spec: TableSpec
-    rows: DataFrame
-    replaced_dates: Dates | None
-
-
 class Store:
     """One version of the tables under ``root``, the newest by default, and the means to write the next.
 
-    Writes are queued by :meth:`append` and :meth:`replace` and run together by :meth:`flush`. From then on
-    this object reads them; others see them once :meth:`commit` has returned.
+    This object reads its own writes at once; others see them when :meth:`commit` has returned. The threads of one
+    job may write different tables at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         if version is None:
             names = files.list_names(spark, f"{self.root}/{_VERSIONS}")
             version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
@@ -65,7 +56,7 @@ class Store:
         listing = json.loads(self._committed)
         self.notes: dict[str, object] = listing["notes"]
         self._folders: dict[str, list[str]] = listing["tables"]
-        self._queued: list[_Write] = []
+        self._lock = Lock()
 
     @staticmethod
     def found_at(spark: SparkSession, root: str) -> bool:
@@ -80,6 +71,13 @@ class Store:
             raise LookupError(f"the store at {self.root} has no table {spec.name}")
         return self._folders[spec.name]
 
+    def dates(self, spec: TableSpec) -> set[date | None]:
+        """The dates on which a dated table has rows."""
+        return {_date_of(folder) for folder in self.folders(spec)}
+
+    def dates_changed_since(self, earlier: Store, spec: TableSpec) -> set[date | None]:
+        return {_date_of(folder) for folder in set(self.folders(spec)) ^ set(earlier.folders(spec))}
+
     def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
         """The table's declared columns; with ``dates``, only those partitions are listed and read."""
         base = f"{self.root}/{spec.name}"
@@ -87,10 +85,7 @@ class Store:
         if not paths:
             return conform(self.spark.range(0).where("false"), spec)
         reader = self.spark.read.schema(_layout(spec).ddl).option("basePath", base)
-        return reader.parquet(*paths).select(*spec.columns)
-
-    def dates_changed_since(self, earlier: Store, spec: TableSpec) -> set[date | None]:
-        return {_date_of(folder) for folder in set(self.folders(spec)) ^ set(earlier.folders(spec))}
+        return reader.parquet(*paths).selectExpr(*spec.columns)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced data and the remains of stopped jobs.
@@ -110,41 +105,42 @@ class Store:
         for spec in specs:
             self._folders.setdefault(spec.name, [])
 
+    def clear(self, specs: Iterable[TableSpec]) -> None:
+        """Start each table afresh, without rows. Its files stay for the readers of earlier versions."""
+        self._folders.update({spec.name: [] for spec in specs})
+
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._queued.append(_Write(spec, rows, ()))
+        self.replace(spec, rows, dates=())
 
-    def replace(self, spec: TableSpec, rows: DataFrame, dates: Dates | None = None) -> None:
-        """Put ``rows`` in place of the whole table, or of its partitions for ``dates``."""
-        self._queued.append(_Write(spec, rows, dates))
+    def replace(self, spec: TableSpec, rows: DataFrame, dates: Dates | None = None, rebalance: bool = True) -> None:
+        """Write ``rows`` in place of the whole table, or of its partitions for ``dates``.
 
-    def flush(self) -> None:
-        queued, self._queued = self._queued, []
-        written = in_parallel(self.spark, [partial(self._write, write.spec, write.rows) for write in queued])
-        for write, added in zip(queued, written):
-            kept = [] if write.replaced_dates is None else self._folders.get(write.spec.name, [])
-            if write.replaced_dates:
-                kept = [folder for folder in kept if _date_of(folder) not in write.replaced_dates]
-            self._folders[write.spec.name] = kept + added
+        Rebalancing gives a quiet date one file and splits a busy one over many tasks. That shuffle can be saved
+        where each task holds plenty of rows of only a few dates already.
+        """
+        write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
+        rows, folder = conform(rows, _layout(spec)), f"{self.root}/{spec.name}/{write}"
+        if spec.dated_by:
+            rows = rows.hint("rebalance", spec.dated_by) if rebalance else rows
+            rows.write.partitionBy(spec.dated_by).parquet(folder)
+            added = self._date_folders(spec.name, write)
+        else:
+            rows.write.parquet(folder)
+            added = [write]
+        with self._lock:
+            kept = [] if dates is None else self._folders.get(spec.name, [])
+            if dates:
+                kept = [folder for folder in kept if _date_of(folder) not in dates]
+            self._folders[spec.name] = kept + added
 
     def commit(self) -> None:
         """Show all writes and ``notes`` to readers at once. If nothing changed, no version is made."""
-        self.flush()
         listing = json.dumps({"notes": self.notes, "tables": self._folders}, sort_keys=True)
         if listing != self._committed:
             files.create_text(self.spark, f"{self.root}/{_VERSIONS}", f"{self.version + 1:010d}.json", listing)
             self.version += 1
             self._committed = listing
 
-    def _write(self, spec: TableSpec, rows: DataFrame) -> list[str]:
-        write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
-        rows, folder = conform(rows, _layout(spec)), f"{self.root}/{spec.name}/{write}"
-        if not spec.dated_by:
-            rows.write.parquet(folder)
-            return [write]
-        # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
-        rows.hint("rebalance", spec.dated_by).write.partitionBy(spec.dated_by).parquet(folder)
-        return self._date_folders(spec.name, write)
-
     def _date_folders(self, table: str, write: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.root}/{table}/{write}")
         return [f"{write}/{name}" for name in names if "=" in name]

@@ -18,7 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -46,7 +46,7 @@ class Snapshots(NamedTuple):
 
 
 def open_tables(spark: SparkSession, root: str) -> Tables:
-    root = str(root)
+    """The store at ``root`` if there is one, else the plain folder."""
     return Store(spark, root) if Store.found_at(spark, root) else Folder(spark, root)
 
 

@@ -10,6 +10,7 @@ from trackdelta.operators.joins import stack
 from trackdelta.operators.merge import latest_by_key
 from trackdelta.plans.ingest import flatten, payloads, requests
 from trackdelta.schemas import FETCH_RUNS, RESPONSES, TableSpec
+from trackdelta.session import in_parallel
 from trackdelta.sources.scratch import materialise
 from trackdelta.sources.store import Store
 from trackdelta.streaming.sinks import LiveTable, into_store
@@ -79,8 +80,11 @@ def track_songs(responses: DataFrame, root: str) -> DataStreamWriter:
 
     def handle(store: Store, batch: DataFrame, batch_id: int) -> None:
         parsed = materialise(payloads.without_valid_bodies(payloads.parse_responses(batch)))
-        LIVE_SONGS.update(store, flatten.song_entries(parsed), batch_id)
-        INVALID_RESPONSES.update(store, payloads.quarantined(parsed), batch_id)
+        in_parallel(
+            store.spark,
+            lambda: LIVE_SONGS.update(store, flatten.song_writes(parsed, "received_at"), batch_id),
+            lambda: INVALID_RESPONSES.update(store, payloads.quarantined(parsed), batch_id),
+        )
 
     return into_store(responses, root, LIVE_SONGS.spec.name, handle)
 
