@@ -48,6 +48,14 @@ class Wording:
             "link": F.format_string(self.song_link, "sid"),
         }
 
+    def line_columns(self) -> dict[str, Column]:
+        """For a mix of playlist lines, whose ``sid`` is null, and song lines. What a line lacks is null."""
+        playlist, song = self.playlist_columns(), self.song_columns()
+        return {
+            name: F.when(F.col("sid").isNull(), playlist.get(name)).otherwise(song.get(name))
+            for name in ("label", "title", "preview", "old_greyed", "new_greyed", "link")
+        }
+
     def banner_columns(self) -> dict[str, Column]:
         day = F.col("change_date")
         totals = ("playlists_added", "playlists_deleted", "songs_added", "songs_deleted")

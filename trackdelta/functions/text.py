@@ -28,15 +28,16 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def _folded(name: Column) -> Column:
+def folded(name: Column) -> Column:
+    """A name without differences of Unicode form, character width, case or spacing."""
     return F.lower(tidy_spaces(composed(name, compatibility=True)))
 
 
-def work_title(name: Column) -> Column:
-    """A song's name without differences of form, case or spacing and without its edition note; null if empty."""
-    return non_empty(F.regexp_replace(_folded(name), _EDITION_NOTE, ""))
+def work_title(folded_name: Column) -> Column:
+    """A song's name without its edition note; null if that is empty."""
+    return non_empty(F.regexp_replace(folded_name, _EDITION_NOTE, ""))
 
 
-def edition_note(name: Column) -> Column:
+def edition_note(folded_name: Column) -> Column:
     """The part of a song's name that marks an edition, such as ``(live)``; null if it has none."""
-    return non_empty(F.trim(F.regexp_extract(_folded(name), _EDITION_NOTE, 0)))
+    return non_empty(F.trim(F.regexp_extract(folded_name, _EDITION_NOTE, 0)))

@@ -6,47 +6,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.operators.joins import lookup
-from trackdelta.sources.scratch import materialise, materialise_all
+from trackdelta.sources.scratch import materialise, materialise_all, materialise_measured
 
 # Merging stops with the first pass that raises modularity by less than this.
 MIN_GAIN = 0.005
 
 
 def _most_gain(options: DataFrame, chooser: str, option: str) -> DataFrame:
+    """Each chooser's option of the highest ``gain``, the lowest on ties."""
     best = F.min(F.struct((-F.col("gain")).alias("loss"), option))
     return options.groupBy(chooser).agg(best[option].alias(option), (-best["loss"]).alias("gain"))
 
 
-def _gain(weight: str, one_degree: str, other_degree: Column, n_edges: int) -> Column:
+def _gain(one_degree: str, other_degree: str, n_edges: int) -> Column:
     """The rise in modularity from uniting two parts of the given degrees with ``weight`` edges between them."""
-    return F.col(weight) / n_edges - (F.col(one_degree) / n_edges) * (other_degree / n_edges) / 2
-
-
-def _relabelled(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
-    renamed = merges.select(F.col("community").alias(column), F.col("neighbour").alias("merged_into"))
-    return lookup(rows, renamed, column, "left").withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+    return F.col("weight") / n_edges - (F.col(one_degree) / n_edges) * (F.col(other_degree) / n_edges) / 2
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("community", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy("community").agg(F.sum("weight").alias("degree"))
+
+
+def _first_links(edges: DataFrame, founders: DataFrame, parent: str, child: str) -> DataFrame:
+    """The number of edges between any two of the founded communities, in both directions."""
+    there = F.struct(F.col(parent).alias("community"), F.col("founder").alias("neighbour"))
+    back = F.struct(F.col("founder").alias("community"), F.col(parent).alias("neighbour"))
+    return _summed(lookup(edges, founders, child).select(F.inline(F.array(there, back)), F.lit(1).alias("weight")))
+
+
 def _merges(links: DataFrame, n_edges: int) -> DataFrame:
     """Each community picks the larger neighbour that it gains most with, and moves unless it was picked itself."""
-    degrees = links.groupBy("community").agg(F.sum("weight").alias("degree"))
-    options = lookup(lookup(links, degrees, "community"), degrees.toDF("neighbour", "neighbour_degree"), "neighbour")
-    options = options.where(F.array("degree", "community") < F.array("neighbour_degree", "neighbour"))
-    options = options.withColumn("gain", _gain("weight", "degree", F.col("neighbour_degree"), n_edges))
-    picks = _most_gain(options.where(F.col("gain") > 0), "community", "neighbour")
-    roles = F.array(F.struct("community", F.lit(False).alias("picked")), F.struct(F.col("neighbour").alias("community"), F.lit(True).alias("picked")))
+    degrees = _degrees(links)
+    options = (
+        lookup(lookup(links, degrees, "community"), degrees.toDF("neighbour", "neighbour_degree"), "neighbour")
+        .where(F.array("degree", "community") < F.array("neighbour_degree", "neighbour"))
+        .withColumn("gain", _gain("degree", "neighbour_degree", n_edges))
+        .where(F.col("gain") > 0)
+    )
+    picker = F.struct("community", F.lit(False).alias("picked"))
+    picked = F.struct(F.col("neighbour").alias("community"), F.lit(True).alias("picked"))
     return (
-        picks.select(F.inline(roles), "neighbour", "gain")
+        _most_gain(options, "community", "neighbour")
+        .select(F.inline(F.array(picker, picked)), "neighbour", "gain")
         .groupBy("community")
-        .agg(F.max("neighbour").alias("neighbour"), F.max("gain").alias("gain"), F.bool_or("picked").alias("picked"))
+        .agg(F.max("neighbour").alias("merged_into"), F.max("gain").alias("gain"), F.bool_or("picked").alias("picked"))
         .where(~F.col("picked"))
     )
 
 
+def _relabelled(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+    merged = lookup(rows, merges.select(F.col("community").alias(column), "merged_into"), column, "left")
+    return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+
+
 def bipartite_communities(
     edges: DataFrame, parent: str, child: str, min_gain: float = MIN_GAIN
 ) -> tuple[DataFrame, DataFrame]:
@@ -56,28 +72,26 @@ def bipartite_communities(
     its smallest parent. Communities then merge along edges, on a graph that shrinks with each pass, and at the end
     each child moves to the community of its parents that suits it best.
     """
-    n_edges = max(edges.count(), 1)
     sizes = edges.groupBy(parent).agg(F.count("*").alias("size"))
-    founders = materialise(
+    founders, counted = materialise_measured(
         lookup(edges, sizes, parent)
         .groupBy(child)
-        .agg(F.min(F.struct("size", parent))[parent].alias("founder"), F.count("*").alias("child_degree"))
-    )
-    both_ways = F.array(
-        *(F.struct(F.col(one).alias("community"), F.col(other).alias("neighbour")) for one, other in ((parent, "founder"), ("founder", parent)))
+        .agg(F.min(F.struct("size", parent))[parent].alias("founder"), F.count("*").alias("child_degree")),
+        n_edges=F.sum("child_degree"),
     )
-    links = materialise(_summed(lookup(edges, founders, child).select(F.inline(both_ways), F.lit(1).alias("weight"))))
+    n_edges = counted["n_edges"] or 1
+    links = materialise(_first_links(edges, founders, parent, child))
     parents = sizes.select(parent, F.col(parent).alias("community"))
     while True:
-        merges = materialise(_merges(links, n_edges))
+        merges, total = materialise_measured(_merges(links, n_edges), gain=F.sum("gain"))
         merged_links = _summed(_relabelled(_relabelled(links, merges, "community"), merges, "neighbour"))
         links, parents = materialise_all(merged_links, _relabelled(parents, merges, "community"))
-        if (merges.agg(F.sum("gain")).first()[0] or 0) < min_gain:
+        if not total["gain"] or total["gain"] < min_gain:
             break
 
     names = parents.groupBy("community").agg(F.min(parent).alias("name"))
-    described = names.join(links.groupBy("community").agg(F.sum("weight").alias("degree")), "community")
-    parents = materialise(lookup(parents, described, "community").select(parent, F.col("name").alias("community"), "degree"))
-    options = lookup(edges, parents, parent).groupBy(child, "community", "degree").agg(F.count("*").alias("weight"))
-    options = lookup(options, founders, child).withColumn("gain", _gain("weight", "child_degree", F.col("degree"), n_edges))
+    named = lookup(parents, names.join(_degrees(links), "community"), "community")
+    parents = materialise(named.select(parent, F.col("name").alias("community"), "degree"))
+    ties = lookup(edges, parents, parent).groupBy(child, "community", "degree").agg(F.count("*").alias("weight"))
+    options = lookup(ties, founders, child).withColumn("gain", _gain("child_degree", "degree", n_edges))
     return parents.drop("degree"), _most_gain(options, child, "community").drop("gain")

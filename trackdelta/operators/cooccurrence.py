@@ -57,7 +57,8 @@ def _nearest(members: DataFrame, count: int, min_shared: int, short_group: int)
 
     pairs = _pairs_in_short_groups(short, long).where(F.col("shared") >= min_shared)
     with_itself = classes.where(F.col("item") == F.col("representative")).toDF("item", "partner", "shared")
-    class_pairs = stack([pairs.select(F.inline(F.array(_pair("item", "partner"), _pair("partner", "item")))), with_itself])
+    both_ways = pairs.select(F.inline(F.array(_pair("item", "partner"), _pair("partner", "item"))))
+    class_pairs = stack([both_ways, with_itself])
 
     # Twins tie with each other, so only the lowest few of a class can be anyone's partner.
     first_twins = top_k(classes, ["representative"], ["item"], count)
@@ -84,7 +85,7 @@ def top_partners(
     the same groups are searched as one, and pairs are formed only in groups of up to ``short_group`` such classes.
     The long groups are then searched by themselves in the same way, so every group counts and the result is exact.
     """
-    nearest = _nearest(members.select(F.col(group).alias("group"), F.col(item).alias("item")), k + 1, min_shared, short_group)
+    nearest = _nearest(members.select(group, item).toDF("group", "item"), k + 1, min_shared, short_group)
     others = _best(nearest.where(F.col("item") != F.col("partner")), k)
     return others.select(F.col("item").alias(item), "place", "partner", "shared")
 
@@ -112,6 +113,7 @@ def most_frequent_partner(items: DataFrame, partners: DataFrame) -> DataFrame:
         .groupBy("item", "partner")
         .agg(F.sum("shared").alias("shared"))
     )
-    probed = lookup(lookup(candidates, longest, "item"), partners.withColumn("met", F.lit(True)), partners.columns, "left")
+    members = partners.withColumn("met", F.lit(True))
+    probed = lookup(lookup(candidates, longest, "item"), members, ["group", "partner"], "left")
     total = F.col("shared") + F.when(F.col("met"), F.col("weight")).otherwise(0)
     return _best(probed.select("item", "partner", total.alias("shared")), 1).drop("place")

@@ -1,46 +1,65 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Each pass ends in a table in shared scratch space, so a lost executor costs one pass at most. No node's
+Passes end in a table in shared scratch space, so a lost executor costs only the work since the last one. No node's
 neighbours are ever gathered, so a hub is no harder than any other node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.sets import fingerprint
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.similarity import twins
+from trackdelta.session import in_parallel, shuffle_partitions
 from trackdelta.sources.scratch import materialise, materialise_measured
 
+# A node with more edges than this is a hub, whose edges are dealt over several tasks.
 EDGES_PER_SALT = 10_000
 
 _PASSES_PER_TABLE = 4
 
 
+def star_links(rows: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+    """Links from each node to the lowest of its group, which connect the group as all its pairs would."""
+    centres = rows.groupBy(*group).agg(F.min(node).alias("centre"), F.max(node).alias("last"))
+    return lookup(rows, centres.where(F.col("centre") < F.col("last")), group).select(node, "centre")
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's higher neighbours over to its lowest neighbour."""
+    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    return lookup(links, onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and all its lower neighbours to the lowest of them."""
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return lookup(links, _lowest_neighbours(links), "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest node connected to it, for every node but those lowest ones.
 
     ``edges`` has two columns. Large-star and small-star steps (Kiveris et al., 2014) turn each component into a
     star in a number of passes that grows with the logarithm of its size, not with its diameter.
     """
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
 
     def settled(links: DataFrame) -> tuple[DataFrame, dict]:
-        return materialise_measured(links.where(high != low).distinct(), content=fingerprint("high", "low"))
-
-    def lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-        return links.groupBy(high.alias(name)).agg(F.min(low).alias("lowest"))
+        return materialise_measured(links.where("high != low").distinct(), content=fingerprint("high", "low"))
 
-    links, state = settled(edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")))
+    links, state = settled(edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low"))
     previous = None
     while state != previous:
-        large = lookup(links, lowest_neighbours(links, "low"), "low", "left")
-        large = large.select(high, F.coalesce(lowest, low).alias("low"))
-        small = lookup(large, lowest_neighbours(large, "high"), "high")
         previous = state
-        links, state = settled(small.select(F.when(low == lowest, high).otherwise(low), lowest).toDF("high", "low"))
+        links, state = settled(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
@@ -50,35 +69,47 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     ``successors`` has two columns and one row per node. Every pass doubles the distance covered, and a pass that
     brings no node to its end proves that the rest run into cycles.
     """
-    steps = successors.toDF("node", "end")
-    paths, reached, previous = steps.withColumns({"hops": F.lit(1).cast("bigint"), "done": F.lit(False)}), 0, None
-    while reached != previous:
+    done = F.col("done")
+    paths = successors.toDF("node", "end").withColumns({"hops": F.lit(1).cast("bigint"), "done": F.lit(False)})
+    n_done = 0
+    while True:
         onward = paths.toDF("end", "onward_end", "onward_hops", "onward_done")
-        advanced = lookup(paths.where(~F.col("done")), onward, "end", "left").select(
+        advanced = lookup(paths.where(~done), onward, "end", "left").select(
             "node",
             F.coalesce("onward_end", "end").alias("end"),
             (F.col("hops") + F.coalesce("onward_hops", F.lit(0))).alias("hops"),
             F.coalesce("onward_done", F.lit(True)).alias("done"),
         )
-        paths = materialise(stack([paths.where("done"), advanced]))
-        previous, reached = reached, paths.where("done").count()
-    return paths.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops")))
-
-
-def _salts(degree: Column, edges_per_salt: int) -> Column:
-    return F.ceil(degree / edges_per_salt).cast("int")
+        paths = stack([paths.where(done), advanced])
+        paths, counted = materialise_measured(paths, done=F.count_if(done), nodes=F.count("*"))
+        if counted["done"] in (n_done, counted["nodes"]):
+            return paths.select("node", *(F.when(done, F.col(name)).alias(name) for name in ("end", "hops")))
+        n_done = counted["done"]
 
 
-def _laid_out(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """The edges cached by source, a hub's dealt over several salts, so that no pass shuffles or sorts them."""
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = edges.withColumn("salt", F.pmod(F.hash(target), F.col(f"{source}_salts")) + 1)
-    return salted.repartition(tasks, source, "salt").sortWithinPartitions(source, "salt").persist()
+class _Step:
+    """One direction of a walk: its edges, cached by source so that no pass shuffles or sorts them.
 
+    If there are hubs among the sources, their edges are dealt over salts and their values copied to each. If there
+    are none, the sums of the previous step arrive where this one needs them, which saves a shuffle.
+    """
 
-def _passed_on(values: DataFrame, edges: DataFrame, source: str, target: str, amount: Column) -> DataFrame:
-    copies = values.select(source, "value", F.explode(F.sequence(F.lit(1), f"{source}_salts")).alias("salt"))
-    return edges.join(copies, [source, "salt"]).groupBy(target, f"{target}_salts").agg(F.sum(amount).alias("value"))
+    def __init__(self, edges: DataFrame, source: str, target: str, has_hubs: bool):
+        self.source, self.target = source, target
+        self.keys = [source, "salt"] if has_hubs else [source]
+        salted = edges.withColumn("salt", F.pmod(F.hash(target), F.col(f"{source}_salts")) + 1)
+        laid_out = salted.repartition(shuffle_partitions(edges.sparkSession), *self.keys)
+        self.edges = laid_out.select(*self.keys, target, f"{target}_salts", "share").persist()
+
+    def pass_on(self, values: DataFrame, amount: Column) -> DataFrame:
+        """The ``value`` of each target: the sum of ``amount`` over the edges that lead to it."""
+        if "salt" in self.keys:
+            values = values.withColumn("salt", F.explode(F.sequence(F.lit(1), f"{self.source}_salts")))
+        return (
+            self.edges.join(values.hint("shuffle_hash"), self.keys)
+            .groupBy(self.target)
+            .agg(F.sum(amount).alias("value"), F.max(f"{self.target}_salts").alias(f"{self.target}_salts"))
+        )
 
 
 def bipartite_rank(
@@ -90,30 +121,34 @@ def bipartite_rank(
     they walk as one node with a weight. The graph of nodes that share a ``via`` is never built.
     """
     classes = twins(edges, node, via)
-    total = max(classes.count(), 1)
+    n_nodes = max(classes.count(), 1)
     weights = classes.groupBy(F.col("representative").alias(node), "size").agg(F.count("*").alias("twins"))
     merged = lookup(edges, weights, node)
     lengths = merged.groupBy(via).agg(F.sum("twins").alias("length"), F.count("*").alias("classes"))
-    walk = materialise(
+    walk, hubs = materialise_measured(
         lookup(merged, lengths, via).select(
             node,
             via,
             (F.col("twins") / F.col("size") / F.col("length")).alias("share"),
-            _salts(F.col("size"), edges_per_salt).alias(f"{node}_salts"),
-            _salts(F.col("classes"), edges_per_salt).alias(f"{via}_salts"),
-        )
+            F.ceil(F.col("size") / edges_per_salt).alias(f"{node}_salts"),
+            F.ceil(F.col("classes") / edges_per_salt).alias(f"{via}_salts"),
+        ),
+        among_nodes=F.count_if(F.col(f"{node}_salts") > 1) > 0,
+        among_vias=F.count_if(F.col(f"{via}_salts") > 1) > 0,
     )
-    outward, back = _laid_out(walk, node, via), _laid_out(walk.drop("share"), via, node)
+    outward, back = _Step(walk, node, via, hubs["among_nodes"]), _Step(walk, via, node, hubs["among_vias"])
     try:
-        scores = walk.select(node, f"{node}_salts").distinct().withColumn("value", F.lit(1 / total))
+        # Spark can plan with the layout of a cache only once it is filled.
+        in_parallel(edges.sparkSession, outward.edges.count, back.edges.count)
+        scores = walk.select(node, f"{node}_salts").distinct().withColumn("value", F.lit(1 / n_nodes))
         for done in range(1, passes + 1):
-            received = _passed_on(scores, outward, node, via, F.col("value") * F.col("share"))
-            returned = _passed_on(received, back, via, node, F.col("value"))
-            scores = returned.withColumn("value", (1 - damping) / total + damping * F.col("value"))
+            received = outward.pass_on(scores, F.col("value") * F.col("share"))
+            returned = back.pass_on(received, F.col("value"))
+            scores = returned.withColumn("value", (1 - damping) / n_nodes + damping * F.col("value"))
             if done % _PASSES_PER_TABLE == 0 or done == passes:
                 scores = materialise(scores)
     finally:
-        outward.unpersist()
-        back.unpersist()
+        outward.edges.unpersist()
+        back.edges.unpersist()
     scores = scores.select(F.col(node).alias("representative"), F.col("value").alias("score"))
     return lookup(classes, scores, "representative").select(node, "score", F.col("size").alias("degree"))

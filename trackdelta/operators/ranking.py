@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackdelta.session import shuffle_partitions
 from trackdelta.sources.scratch import materialise
 
 Order = Sequence[Column | str]
@@ -16,9 +17,10 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, amount: C
     """Add ``name``: the sum of ``amount`` over the group's rows up to and including this one.
 
     A window would sort a whole group in one task. Here the table is cut into evenly sized ranges, each range is
-    summed by itself, and a group that spans ranges carries its total from one into the next.
-    ``group`` must have no nulls, and ``order`` no ties within a group.
+    summed by one task, and a group that spans ranges carries its total from one into the next. The result still
+    lies in those ranges. ``group`` must have no nulls, and ``order`` no ties within a group.
     """
+    # The ranges come from a sample, so they are written down: a task that is run again must find the same ones.
     ranged = materialise(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
     earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -29,8 +31,9 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, amount: C
         .where(F.col("_carried").isNotNull())
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_ranges = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     # Only the first group of a range can have begun earlier, so there is at most one carried row per partition.
-    return ranged.join(F.broadcast(carried), piece, "left").select(
+    return in_ranges.join(F.broadcast(carried), piece, "left").select(
         *rows.columns, (F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))).alias(name)
     )
 

@@ -53,8 +53,11 @@ def similar_sets(
         return chosen.select(F.col(owner).alias(side), F.col("representative").alias(f"{side}_set"))
 
     def probes(side: str, allowed: Column | None) -> DataFrame:
-        named = prefixes.select(element, owner, "size", "reach").toDF(element, *(f"{side}_{x}" for x in ("set", "size", "reach")))
-        return named if allowed is None else lookup(named, owners(side, allowed).drop(side).distinct(), f"{side}_set", "semi")
+        names = {owner: f"{side}_set", "size": f"{side}_size", "reach": f"{side}_reach"}
+        named = prefixes.select(element, *names).withColumnsRenamed(names)
+        if allowed is None:
+            return named
+        return lookup(named, owners(side, allowed).drop(side).distinct(), f"{side}_set", "semi")
 
     def union_size(shared: Column) -> Column:
         return F.col("left_size") + F.col("right_size") - shared

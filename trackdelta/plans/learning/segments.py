@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.plans.learning.classifier import save_report
+from trackdelta.session import shuffle_partitions
 from trackdelta.sources.scratch import materialise
 
 FEATURES = ("n_playlists", "active_days", "songs_added", "songs_deleted")
@@ -53,7 +54,7 @@ def account_segments(playlist_log: DataFrame, model_dir: str, k: int = 5) -> Dat
         for name, scale in scaling.items()
     ]
     # The seeded start samples rows by their place, so the rows are given places that depend on nothing else.
-    tasks = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(accounts.sparkSession)
     placed = accounts.repartition(tasks, "account_id").sortWithinPartitions("account_id")
     model = KMeans(k=k, seed=_SEED, tol=1e-3).fit(placed.select(array_to_vector(F.array(*point)).alias("features")))
     centres = sorted((centre.round(_DECIMALS).tolist() for centre in model.clusterCenters()), key=sum)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.changes import ADD, DEL, is_type
-from trackdelta.functions.text import edition_note, non_empty, work_title
+from trackdelta.functions.text import non_empty
 from trackdelta.operators.cooccurrence import most_frequent_partner
-from trackdelta.operators.graph import chain_ends, connected_components
+from trackdelta.operators.graph import chain_ends
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.similarity import similar_sets
 from trackdelta.plans.history.memberships import moves
-from trackdelta.plans.network.structure import NEAR_COPY, star_links
+from trackdelta.plans.network.structure import NEAR_COPY
 from trackdelta.schemas import ACCOUNT_DAY, PLAYLIST_LOG, SONG_CATALOG
 from trackdelta.sources.scratch import materialise
 
@@ -53,55 +53,11 @@ def replacement_chains(membership_log: DataFrame, song_catalog: DataFrame) -> Da
     titles = song_catalog.select(*SONG_CATALOG.key, "available", non_empty(F.lower("name")).alias("title")).dropna()
     group = F.struct(*PLAYLIST_LOG.key, "title").alias("group")
     titled = lookup(moves(membership_log), titles, SONG_CATALOG.key)
-    withdrawn = materialise(titled.where(~F.col("added") & ~F.col("available")).select(group, F.col("sid").alias("item")))
+    withdrawn = titled.where(~F.col("added") & ~F.col("available"))
+    withdrawn = materialise(withdrawn.select(group, F.col("sid").alias("item")))
     arrivals = titled.where("added").select(group, F.col("sid").alias("partner"))
     arrivals = materialise(lookup(arrivals, withdrawn.select("group").distinct(), "group", "semi"))
 
     successors = materialise(most_frequent_partner(withdrawn, arrivals)).toDF("sid", "next_sid", "n_swaps")
     ends = chain_ends(successors.select("sid", "next_sid")).toDF("sid", "final_sid", "hops")
     return successors.join(ends, "sid").withColumn("hops", F.col("hops").cast("int"))
-
-
-def song_editions(song_catalog: DataFrame, song_log: DataFrame, membership_log: DataFrame) -> DataFrame:
-    """Each named song with the work that it is an edition of, and that work's most widely playable edition.
-
-    Songs are compared by every name that they ever had, without notes such as "(Live)". Many works share a
-    title, so an equal title links two songs only with more evidence: a playlist has held both, or no two songs
-    of the service bear that title without a note. A work is a connected group of songs, named after its lowest.
-    """
-    logged = song_log.select("sid", "change_date", F.posexplode(F.array("old_name", "new_name")).alias("side", "name"))
-    names = (
-        stack([song_catalog.select("sid", "name", "available"), logged])
-        .where(F.col("name").isNotNull())
-        .groupBy("sid", "name")
-        .agg(
-            F.count("available").alias("catalogs"),
-            F.count_if("available").alias("playable_for"),
-            F.max(2 * F.unix_date("change_date") + F.col("side")).alias("last_logged"),
-        )
-    )
-    names = materialise(names.withColumns({"title": work_title(F.col("name")), "edition": edition_note(F.col("name"))}))
-    titles = names.select("sid", "title").dropna().distinct()
-    originals = F.count_distinct(F.when(F.col("edition").isNull(), F.col("sid")))
-    shared = (
-        names.groupBy("title")
-        .agg((F.min("sid") < F.max("sid")).alias("shared"), (originals <= 1).alias("unambiguous"))
-        .where("shared")
-    )
-    namesakes = materialise(lookup(titles, shared, "title"))
-    in_playlists = lookup(membership_log.select("pid", "sid"), namesakes.where(~F.col("unambiguous")), "sid")
-    links = [star_links(namesakes.where("unambiguous"), ["title"], "sid"), star_links(in_playlists, ["pid", "title"], "sid")]
-    works = connected_components(stack(links)).toDF("sid", "root")
-
-    usual = F.max(F.struct("catalogs", "last_logged", "name", "edition"))
-    songs = materialise(
-        names.groupBy("sid")
-        .agg(usual["name"].alias("name"), usual["edition"].alias("edition"), F.sum("playable_for").alias("playable_for"))
-        .join(works, "sid", "left")
-        .withColumn("work_sid", F.coalesce("root", "sid"))
-    )
-    most_playable = F.min_by("sid", F.when(F.col("playable_for") > 0, F.struct(-F.col("playable_for"), "sid")))
-    summary = songs.groupBy("work_sid").agg(F.count("*").alias("n_editions"), most_playable.alias("surviving_sid"))
-    return lookup(songs, summary, "work_sid").select(
-        "sid", "name", "edition", "playable_for", "work_sid", "n_editions", "surviving_sid"
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackdelta.plans.network import lineage, structure
+from trackdelta.plans.network import editions, lineage, structure
 from trackdelta.schemas import CAPTURES, MEMBERSHIP_LOG, MEMBERSHIP_SNAPSHOTS, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG
 from trackdelta.sources.tables import read_tables
 
@@ -50,4 +50,4 @@ def song_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_song_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs grouped into works, so that a lost song can be traced to an edition that still plays."""
-    return lineage.song_editions(*read_tables(spark, data_dir, SONG_CATALOG, SONG_LOG, MEMBERSHIP_LOG))
+    return editions.song_editions(*read_tables(spark, data_dir, SONG_CATALOG, SONG_LOG, MEMBERSHIP_LOG))

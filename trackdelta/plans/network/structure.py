@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackdelta.operators.communities import bipartite_communities
 from trackdelta.operators.cooccurrence import top_partners
-from trackdelta.operators.graph import bipartite_rank, connected_components
+from trackdelta.operators.graph import bipartite_rank, connected_components, star_links
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.similarity import similar_sets
 from trackdelta.plans.captures.days import latest_captures, rows_of
@@ -21,12 +21,6 @@ def current_edges(captures: DataFrame, memberships: DataFrame) -> DataFrame:
     return materialise(rows_of(memberships, latest_captures(captures)).select("pid", "sid").distinct())
 
 
-def star_links(rows: DataFrame, group: list[str], node: str) -> DataFrame:
-    """Links from each node to the lowest of its group, which connect the group as all its pairs would."""
-    centres = rows.groupBy(*group).agg(F.min(node).alias("centre"), F.max(node).alias("last"))
-    return lookup(rows, centres.where(F.col("centre") < F.col("last")), group).select(node, "centre")
-
-
 def listed_together(edges: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """Each song's ``k`` most frequent companions; ``confidence`` is the share of its playlists that hold both."""
     degrees = edges.groupBy("sid").agg(F.count("*").alias("n_playlists"))
@@ -61,7 +55,9 @@ def components(edges: DataFrame) -> DataFrame:
         .join(roots, "pid", "left")
         .select("pid", F.coalesce("root", "pid").alias("component_pid"), "own_songs")
     )
-    sizes = playlists.groupBy("component_pid").agg(F.count("*").alias("n_playlists"), F.sum("own_songs").alias("n_songs"))
+    sizes = playlists.groupBy("component_pid").agg(
+        F.count("*").alias("n_playlists"), F.sum("own_songs").alias("n_songs")
+    )
     return lookup(playlists.drop("own_songs"), sizes, "component_pid")
 
 

@@ -43,7 +43,7 @@ def in_reading_order(playlist_report: DataFrame) -> DataFrame:
 def tree(playlist_report: DataFrame, report_items: DataFrame) -> DataFrame:
     """The ordered playlists, each with its ordered ``items``. Items whose playlist has no row are dropped.
 
-    A row holds one playlist's changes of one day; :func:`page` has the same content without any list.
+    A row holds one playlist's changes of one day; :func:`lines` has the same content without any list.
     """
     sortable = F.struct(type_order().alias("order"), "sid", *_ITEM_VALUES)
     listed = F.transform(F.sort_array(F.collect_list(sortable)), lambda item: item.dropFields("order"))
@@ -54,22 +54,24 @@ def tree(playlist_report: DataFrame, report_items: DataFrame) -> DataFrame:
     )
 
 
-def page(playlist_report: DataFrame, report_items: DataFrame, wording: Wording = DEFAULT_WORDING) -> DataFrame:
-    """The report as numbered lines: each playlist, then its items. No day or playlist is gathered in one task."""
+def lines(playlist_report: DataFrame, report_items: DataFrame) -> DataFrame:
+    """Each playlist, then its items, with their ``line_no`` in the account's report of the day.
+
+    ``sid`` is null on a playlist's own line. No day or playlist is gathered in one task, and the result lies in
+    ranges of dates.
+    """
     playlists = _in_sections(playlist_report)
-    songs = lookup(report_items, playlists.select(*PLAYLIST_LOG.key, "section"), PLAYLIST_LOG.key)
-    playlist_text = wording.playlist_columns()
-    song_text = wording.song_columns() | {"item_order": type_order()}
-    lines = stack(
-        [
-            playlists.withColumns(playlist_text).select(*PLAYLIST_LOG.key, "section", *playlist_text),
-            songs.withColumns(song_text).select(*PLAYLIST_LOG.key, "section", "sid", *song_text),
-        ]
-    )
+    sections = playlists.select(*PLAYLIST_LOG.key, "section")
+    songs = lookup(report_items.drop("overrides"), sections, PLAYLIST_LOG.key).withColumn("item_order", type_order())
     order = ["section", "pid", F.asc_nulls_first("item_order"), "sid"]
-    return numbered(lines, ACCOUNT_DAY, order, "line_no").select(
-        *ACCOUNT_DAY, "line_no", "pid", "sid", "label", "title", "preview", "old_greyed", "new_greyed", "link"
-    )
+    ordered = numbered(stack([playlists, songs]), ["change_date", "account_id"], order, "line_no")
+    return ordered.drop("section", "item_order")
+
+
+def page(report_lines: DataFrame, wording: Wording = DEFAULT_WORDING) -> DataFrame:
+    """The :func:`lines` as readers see them: label, title, preview, greying and link."""
+    text = wording.line_columns()
+    return report_lines.withColumns(text).select(*ACCOUNT_DAY, "line_no", "pid", "sid", *text)
 
 
 def daily_totals(playlist_report: DataFrame) -> DataFrame:

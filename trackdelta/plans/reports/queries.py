@@ -62,6 +62,10 @@ def song_labels(
     return report_items(spark, data_dir, dates).withColumns(text).select(*PLAYLIST_LOG.key, "sid", *text)
 
 
+def _lines(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    return layout.lines(playlist_report(spark, data_dir, dates), report_items(spark, data_dir, dates))
+
+
 def report_page(
     spark: SparkSession,
     data_dir: str,
@@ -70,8 +74,8 @@ def report_page(
     output: str | None = None,
 ) -> DataFrame:
     """Write the report as readers see it, line by line, one subfolder per date."""
-    lines = layout.page(playlist_report(spark, data_dir, dates), report_items(spark, data_dir, dates), wording)
-    return export_parquet(lines, output or scratch_folder(spark, "report-page"), by="change_date")
+    page = layout.page(_lines(spark, data_dir, dates), wording)
+    return export_parquet(page, output or scratch_folder(spark, "report-page"), by="change_date", rebalance=False)
 
 
 def report_json(

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.operators.joins import stack
 from trackdelta.plans.captures.days import daily_snapshots, rows_of
 from trackdelta.plans.quality.snapshots import with_stored_songs
 
@@ -33,7 +34,8 @@ def daily_reach(captures: DataFrame, memberships: DataFrame) -> DataFrame:
     """Distinct songs, playlists and memberships per snapshot date, and under a null date for all together."""
     things = {"n_songs": "sid", "n_playlists": "pid", "n_memberships": F.xxhash64("pid", "sid")}
     daily = rows_of(memberships, daily_snapshots(captures)).groupBy("snapshot_date").agg(*_sketched(things))
-    return daily.rollup("snapshot_date").agg(*_estimated(list(things)))
+    overall = daily.agg(*_estimated(list(things)))
+    return stack([daily.withColumns({name: F.hll_sketch_estimate(name) for name in things}), overall])
 
 
 def daily_change_sketches(membership_log: DataFrame) -> DataFrame:

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
-def _writer(rows: DataFrame, by: str | None) -> DataFrameWriter:
-    return rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+def _writer(rows: DataFrame, by: str | None, rebalance: bool) -> DataFrameWriter:
+    if not by:
+        return rows.write
+    return (rows.hint("rebalance", by) if rebalance else rows).write.partitionBy(by)
 
 
-def export_parquet(rows: DataFrame, folder: str, by: str | None = None) -> DataFrame:
-    """Write ``rows``, in one subfolder per value of ``by``, and return them read back."""
-    _writer(rows, by).parquet(folder)
+def export_parquet(rows: DataFrame, folder: str, by: str | None = None, rebalance: bool = True) -> DataFrame:
+    """Write ``rows``, in one subfolder per value of ``by``, and return them read back.
+
+    Rebalancing makes for few and even files. Rows that lie in ranges of ``by`` already can do without.
+    """
+    _writer(rows, by, rebalance).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def export_json_lines(rows: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+def export_json_lines(rows: DataFrame, folder: str, by: str | None = None, rebalance: bool = True) -> DataFrame:
     """The same as UTF-8 JSON lines, with nulls written out."""
-    _writer(rows, by).json(folder, encoding="UTF-8", ignoreNullFields=False)
+    _writer(rows, by, rebalance).json(folder, encoding="UTF-8", ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(folder).select(*rows.columns)
