@@ -43,6 +43,11 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Order, name: str) ->
     return running_total(rows, group, order, F.lit(1), name)
 
 
+def batch_number(place: str, size: int) -> Column:
+    """The batch, from 0, that a row falls in when :func:`numbered` rows are cut into batches of ``size``."""
+    return F.floor((F.col(place) - 1) / size).cast("int")
+
+
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows of each group, with their place.
 

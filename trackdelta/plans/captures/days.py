@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trackdelta.functions.dates import ALL_DATES, known_zone, local_date, local_time
+from trackdelta.functions.dates import ALL_DATES, known_zone, latest_date, local_date, local_time
 from trackdelta.operators.joins import lookup
 from trackdelta.operators.ranking import top_k
 
@@ -32,6 +32,13 @@ def with_local_time(runs: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def finished_runs(fetch_runs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each run that came to its end, once, as a capture of the local day on which it started."""
+    finished = fetch_runs.where(F.col("exit_code") == 0)
+    runs = finished.select("capture_id", "account_id", F.col("started_at").alias("captured_at")).distinct()
+    return with_local_time(runs, accounts)
+
+
 def daily_snapshots(captures: DataFrame) -> DataFrame:
     """``account_id``, ``snapshot_date`` and the ``capture_id`` that stands for the day."""
     return captures.groupBy("account_id", "snapshot_date").agg(F.max("capture_id").alias("capture_id"))
@@ -53,6 +60,23 @@ def newest_days(captures: DataFrame) -> DataFrame:
     return snapshot_days(captures).withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")
 
 
+def spanning_days(captures: DataFrame) -> DataFrame:
+    """Like :func:`newest_days`, with the account's first snapshot as the baseline. It takes two captured days."""
+    snapshot = F.struct("snapshot_date", "capture_id")
+    return (
+        daily_snapshots(captures)
+        .groupBy("account_id")
+        .agg(F.max(snapshot).alias("last"), F.min(snapshot).alias("first"))
+        .where(F.col("first") < F.col("last"))
+        .select(
+            "account_id",
+            "last.*",
+            F.col("first.snapshot_date").alias("baseline_date"),
+            F.col("first.capture_id").alias("baseline_capture_id"),
+        )
+    )
+
+
 def affected_days(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of :func:`snapshot_days` whose snapshot or baseline is among the ``arrived`` captures.
 
@@ -124,3 +148,26 @@ def capture_calendar(accounts: DataFrame, captures: DataFrame) -> DataFrame:
             F.last("capture_id", ignorenulls=True).over(earlier_days).alias("baseline_capture_id"),
         )
     )
+
+
+def freshness(accounts: DataFrame, captures: DataFrame) -> DataFrame:
+    """How well each account is being watched: its captured days, the days missed, reruns and late arrivals."""
+    days = (
+        with_lateness(captures)
+        .groupBy("account_id", "snapshot_date")
+        .agg((F.count("*") - 1).alias("reruns"), F.count_if("late").alias("late"))
+        .withColumn("skipped", F.datediff("snapshot_date", F.lag("snapshot_date").over(_account_days())) - 1)
+    )
+    watched = days.groupBy("account_id").agg(
+        F.count("*").alias("n_days"),
+        F.sum("reruns").alias("n_reruns"),
+        F.sum("late").alias("n_late"),
+        F.max("skipped").alias("longest_gap"),
+        F.max("snapshot_date").alias("last_date"),
+    )
+    return (
+        accounts.select("account_id")
+        .join(watched, "account_id", "left")
+        .fillna(0, ["n_days", "n_reruns", "n_late"])
+        .withColumn("days_behind", F.datediff(latest_date(captures, "snapshot_date"), "last_date"))
+    )

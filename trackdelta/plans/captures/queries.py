@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdelta.plans.captures import days
-from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_SNAPSHOTS, TableSpec
-from trackdelta.sources.tables import read_tables
+from trackdelta.schemas import CAPTURES, PLAYLIST_SNAPSHOTS, TableSpec
+from trackdelta.sources.tables import open_tables, read_accounts, read_tables
 
 
 def capture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and calendar day: how often it was captured, which capture counts and what its baseline is."""
-    return days.capture_calendar(*read_tables(spark, data_dir, ACCOUNTS, CAPTURES))
+    tables = open_tables(spark, data_dir)
+    return days.capture_calendar(read_accounts(tables), tables.read(CAPTURES))
+
+
+def capture_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: how far its last capture lags behind the newest, its longest gap, reruns and late arrivals."""
+    tables = open_tables(spark, data_dir)
+    return days.freshness(read_accounts(tables), tables.read(CAPTURES))
 
 
 def baseline_snapshot(spark: SparkSession, data_dir: str, table: TableSpec = PLAYLIST_SNAPSHOTS) -> DataFrame:
@@ -21,7 +28,8 @@ def baseline_snapshot(spark: SparkSession, data_dir: str, table: TableSpec = PLA
     baselines = days.snapshot_days(captures).select(
         "account_id", "snapshot_date", "baseline_date", F.col("baseline_capture_id").alias("capture_id")
     )
-    return days.rows_of(rows, baselines).select("account_id", "snapshot_date", "baseline_date", *table.columns).distinct()
+    compared_with = days.rows_of(rows, baselines)
+    return compared_with.select("account_id", "snapshot_date", "baseline_date", *table.columns).distinct()
 
 
 def replace_snapshot(spark: SparkSession, data_dir: str, table: TableSpec = PLAYLIST_SNAPSHOTS) -> DataFrame:

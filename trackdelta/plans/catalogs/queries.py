@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackdelta.plans.captures.current import current_songs
 from trackdelta.plans.catalogs import service, upsert
 from trackdelta.schemas import CAPTURES, PLAYLIST_CATALOG, SONG_CATALOG, SONG_SNAPSHOTS, TableSpec
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import scratch_folder
-from trackdelta.sources.tables import read_tables
+from trackdelta.sources.tables import open_tables, read_accounts, read_tables
 
 
 def _after_all_captures(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -34,4 +35,10 @@ def service_song_catalog(spark: SparkSession, data_dir: str, output: str | None
 
 def playable_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A playable song of the same title for each song that an account cannot play."""
-    return service.playable_substitutes(*read_tables(spark, data_dir, CAPTURES, SONG_SNAPSHOTS))
+    return service.playable_substitutes(current_songs(open_tables(spark, data_dir)))
+
+
+def regional_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs that are blocked for a whole time zone and playable elsewhere, as opposed to withdrawn for everyone."""
+    tables = open_tables(spark, data_dir)
+    return service.regional_blocks(current_songs(tables), read_accounts(tables))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackdelta.functions.text import non_empty
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.ranking import numbered
-from trackdelta.plans.captures.days import latest_captures, rows_of
+from trackdelta.plans.captures.days import rows_of
 from trackdelta.sources.scratch import materialise
 
 
@@ -30,18 +30,13 @@ def merged_song_catalog(captures: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def playable_substitutes(captures: DataFrame, songs: DataFrame) -> DataFrame:
+def playable_substitutes(current_songs: DataFrame) -> DataFrame:
     """For each song that an account cannot play now, the most widely playable song of the same title.
 
     Songs that the account itself cannot play are passed over. Instead of pairing each song with every namesake,
     the candidates of a title are ranked once, and an account takes the first rank that it has not blocked.
     """
-    current = materialise(
-        rows_of(songs, latest_captures(captures))
-        .select("account_id", "sid", "name", "available")
-        .distinct()
-        .withColumn("title", non_empty(F.lower(F.trim("name"))))
-    )
+    current = materialise(current_songs.withColumn("title", non_empty(F.lower(F.trim("name")))))
     unplayable = current.where(~F.col("available"))
     wanted = unplayable.select("account_id", "title").dropna()
     offers = current.where("available").groupBy("title", "sid").agg(F.count("*").alias("n_accounts"))
@@ -71,3 +66,19 @@ def playable_substitutes(captures: DataFrame, songs: DataFrame) -> DataFrame:
     return lookup(unplayable, chosen, ["account_id", "title"], "left").select(
         "account_id", "sid", "name", "substitute_sid", F.coalesce("n_accounts", F.lit(0)).alias("n_accounts")
     )
+
+
+def regional_blocks(current_songs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Songs that no account of a time zone can play, although accounts elsewhere can. Zones stand in for regions."""
+    by_zone = (
+        lookup(current_songs, accounts, "account_id", "left")
+        .fillna("UTC", "time_zone")
+        .groupBy("sid", "time_zone")
+        .agg(F.count("*").alias("n_accounts"), F.count_if("available").alias("playable"))
+    )
+    # After the aggregation a song has one row per time zone, however many accounts hold it.
+    return (
+        by_zone.withColumn("playable_elsewhere", F.sum("playable").over(Window.partitionBy("sid")))
+        .where((F.col("playable") == 0) & (F.col("playable_elsewhere") > 0))
+        .drop("playable")
+    )

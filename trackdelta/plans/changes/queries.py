@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdelta.functions.changes import ADD, CHG, DEL, is_type
+from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.operators.diff import compare_periods
 from trackdelta.operators.joins import lookup
 from trackdelta.operators.merge import insert_missing
-from trackdelta.plans.captures.days import snapshot_days
-from trackdelta.plans.changes import compare, counters, repair
+from trackdelta.plans.captures.days import finished_runs, snapshot_days, spanning_days
+from trackdelta.plans.changes import compare, counters, ordering, repair
+from trackdelta.plans.ingest.payloads import parse_responses, read_responses
 from trackdelta.schemas import (
+    ACCOUNTS,
     CAPTURES,
+    FETCH_RUNS,
     MEMBERSHIP_LOG,
     MEMBERSHIP_SNAPSHOTS,
     PLAYLIST_CATALOG,
@@ -23,7 +27,7 @@ from trackdelta.schemas import (
     SONG_LOG,
     SONG_SNAPSHOTS,
 )
-from trackdelta.sources.tables import Folder, open_tables, read_snapshots, read_table
+from trackdelta.sources.tables import Folder, dates_in, open_tables, read_snapshots, read_table
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +124,21 @@ def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.playlist_changes(_days(spark, data_dir), read_snapshots(open_tables(spark, data_dir)))
 
 
+def net_playlist_changes(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
+    """What changed between each account's first and last snapshot of a period, without what was undone meanwhile."""
+    tables = open_tables(spark, data_dir)
+    days = spanning_days(dates.select(tables.read(CAPTURES), "snapshot_date"))
+    changed = compare.playlist_changes(days, read_snapshots(tables, dates_in(days, "snapshot_date", "baseline_date")))
+    return lookup(changed, days.select("account_id", "baseline_date"), "account_id")
+
+
+def playlist_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playlists whose songs changed order from one fetched day to the next, which snapshots do not record."""
+    tables = open_tables(spark, data_dir)
+    finished = finished_runs(tables.read(FETCH_RUNS), tables.read(ACCOUNTS))
+    return ordering.reordered_playlists(finished, parse_responses(read_responses(tables)))
+
+
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The membership log's counts in the declared shape of the playlist log, with its default change type."""
     return counters.as_log_rows(_logged_counts(spark, data_dir), read_table(spark, data_dir, PLAYLIST_CATALOG))

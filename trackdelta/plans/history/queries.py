@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackdelta.operators.joins import stack
+from trackdelta.plans.captures.current import current_memberships, current_songs
 from trackdelta.plans.captures.days import snapshot_days
 from trackdelta.plans.changes.compare import song_diff
 from trackdelta.plans.history import memberships, songs
@@ -35,6 +38,16 @@ def availability_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.outages(read_table(spark, data_dir, SONG_LOG))
 
 
+def lost_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs in each account's playlists that it cannot play now: since when, and what they were called."""
+    tables = open_tables(spark, data_dir)
+    compared = song_diff(snapshot_days(tables.read(CAPTURES)), tables.read(SONG_SNAPSHOTS))
+    # The log reaches further back than the snapshots, and the snapshots may not have been compared yet.
+    sources = enumerate((tables.read(SONG_LOG), compared))
+    changes = stack(rows.withColumn("precedence", F.lit(precedence)) for precedence, rows in sources)
+    return songs.losses(changes, current_songs(tables), current_memberships(tables))
+
+
 def stable_membership_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership changes with the song as it was on the day, beside the song as it is now."""
     return songs.memberships_as_they_were(*read_tables(spark, data_dir, MEMBERSHIP_LOG, SONG_LOG, SONG_CATALOG))

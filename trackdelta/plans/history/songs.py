@@ -12,6 +12,7 @@ from trackdelta.functions.changes import DEL, is_takedown, is_type
 from trackdelta.functions.dates import during, latest_date
 from trackdelta.functions.text import non_empty
 from trackdelta.operators.joins import lookup
+from trackdelta.operators.merge import latest_by_key
 from trackdelta.plans.captures.days import rows_of
 from trackdelta.schemas import MEMBERSHIP_LOG, SONG_CATALOG
 from trackdelta.sources.tables import Snapshots
@@ -57,6 +58,26 @@ def outages(song_log: DataFrame) -> DataFrame:
     )
 
 
+def losses(song_changes: DataFrame, current_songs: DataFrame, current_memberships: DataFrame) -> DataFrame:
+    """The songs in an account's playlists that it cannot play now, with the day and the name of their last takedown.
+
+    Both are null for a song that was unplayable from the start. Where two takedowns have the same date, the one of
+    the higher ``precedence`` counts.
+    """
+    takedowns = song_changes.where(is_takedown()).select(
+        *SONG, F.col("change_date").alias("lost_on"), F.col("old_name").alias("name_before"), "precedence"
+    )
+    last_takedowns = latest_by_key(takedowns, SONG, ["lost_on", "precedence"]).drop("precedence")
+    subscribed = F.col("subscribed").eqNullSafe(True)
+    return (
+        lookup(current_memberships, current_songs.where(~F.col("available")), SONG)
+        .distinct()
+        .groupBy(*SONG, "name")
+        .agg(F.count_if(~subscribed).alias("n_own_playlists"), F.count_if(subscribed).alias("n_subscribed_playlists"))
+        .join(last_takedowns, list(SONG), "left")
+    )
+
+
 def memberships_as_they_were(membership_log: DataFrame, song_log: DataFrame, song_catalog: DataFrame) -> DataFrame:
     """Membership changes with the song as logged up to that day and as last known, and whether it ``drifted``."""
     states = song_log.select(

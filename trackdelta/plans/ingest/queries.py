@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdelta.plans.ingest import admission, flatten, payloads, requests
+from trackdelta.plans.ingest import admission, flatten, payloads, requests, tuning
 from trackdelta.schemas import ACCOUNTS, CAPTURES, FETCH_RUNS, RESPONSES, SONG_SNAPSHOTS
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import materialise, scratch_folder
@@ -56,12 +56,12 @@ def song_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_inline_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that playlist details describe themselves."""
-    return flatten.song_entries(_payloads(spark, data_dir), (payloads.DETAIL,)).drop("status", "received_at")
+    return flatten.song_entries(_payloads(spark, data_dir), (payloads.DETAIL,)).drop("status")
 
 
 def extract_batch_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that follow-up batches describe."""
-    return flatten.song_entries(_payloads(spark, data_dir), (payloads.SONGS,)).drop("status", "received_at")
+    return flatten.song_entries(_payloads(spark, data_dir), (payloads.SONGS,)).drop("status")
 
 
 def extract_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,11 @@ def overflow_batches(spark: SparkSession, data_dir: str, size: int = flatten.BAT
     return flatten.overflow_batches(_payloads(spark, data_dir), size)
 
 
+def merged_song_batches(spark: SparkSession, data_dir: str, size: int = flatten.BATCH_SIZE) -> DataFrame:
+    """The fewest follow-up requests that describe all of a run's songs, planned across its playlists."""
+    return tuning.merged_batches(_payloads(spark, data_dir), size)
+
+
 def misaligned_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with more or fewer privileges than songs."""
     return flatten.misaligned(_payloads(spark, data_dir))
@@ -99,6 +104,11 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_outcomes(_responses(spark, data_dir))
 
 
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each further attempt at a request succeeds, to set the number of retries and the delay by."""
+    return tuning.retry_yield(_responses(spark, data_dir))
+
+
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run should have fetched and has no valid response for."""
     return requests.capture_gaps(read_table(spark, data_dir, FETCH_RUNS), _payloads(spark, data_dir))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackdelta.plans.network import editions, lineage, structure
-from trackdelta.schemas import CAPTURES, MEMBERSHIP_LOG, MEMBERSHIP_SNAPSHOTS, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG
-from trackdelta.sources.tables import read_tables
+from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG
+from trackdelta.sources.tables import open_tables, read_tables
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return structure.current_edges(*read_tables(spark, data_dir, CAPTURES, MEMBERSHIP_SNAPSHOTS))
+    return structure.current_edges(open_tables(spark, data_dir))
 
 
 def songs_listed_together(spark: SparkSession, data_dir: str) -> DataFrame:

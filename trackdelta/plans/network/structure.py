@@ -10,15 +10,17 @@ from trackdelta.operators.cooccurrence import top_partners
 from trackdelta.operators.graph import bipartite_rank, connected_components, star_links
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.similarity import similar_sets
-from trackdelta.plans.captures.days import latest_captures, rows_of
+from trackdelta.plans.captures.current import current_rows
+from trackdelta.schemas import MEMBERSHIP_SNAPSHOTS
 from trackdelta.sources.scratch import materialise
+from trackdelta.sources.tables import Tables
 
 NEAR_COPY = 0.8
 
 
-def current_edges(captures: DataFrame, memberships: DataFrame) -> DataFrame:
+def current_edges(tables: Tables) -> DataFrame:
     """The distinct (``pid``, ``sid``) of all latest snapshots, materialised. A followed playlist counts once."""
-    return materialise(rows_of(memberships, latest_captures(captures)).select("pid", "sid").distinct())
+    return materialise(current_rows(tables, MEMBERSHIP_SNAPSHOTS).select("pid", "sid").distinct())
 
 
 def listed_together(edges: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:

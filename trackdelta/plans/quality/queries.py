@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackdelta.plans.quality import logs, snapshots
+from trackdelta.plans.quality import agreement, logs, snapshots
 from trackdelta.schemas import (
     CAPTURES,
     LOGS,
@@ -48,3 +48,14 @@ def false_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames of playlists and songs, sorted into cosmetic and real ones."""
     return logs.classified_renames({spec: read_table(spark, data_dir, spec) for spec in (PLAYLIST_LOG, SONG_LOG)})
+
+
+def unlogged_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the playlists replayed from the membership log differ from each account's latest snapshot."""
+    tables = read_tables(spark, data_dir, MEMBERSHIP_LOG, CAPTURES, MEMBERSHIP_SNAPSHOTS)
+    return agreement.unlogged_membership_changes(*tables)
+
+
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged playlists and songs that no catalog row describes, so that reports silently drop them."""
+    return agreement.catalog_gaps(open_tables(spark, data_dir))

@@ -12,31 +12,10 @@ from pyspark.sql import DataFrame
 
 from trackdelta.functions.changes import CHG, is_type
 from trackdelta.functions.dates import ALL_DATES, DateRange
-from trackdelta.operators.joins import lookup, stack
-from trackdelta.plans.captures.days import latest_captures, rows_of
-from trackdelta.schemas import (
-    ACCOUNTS,
-    CAPTURES,
-    MEMBERSHIP_LOG,
-    MEMBERSHIP_SNAPSHOTS,
-    PLAYLIST_CATALOG,
-    PLAYLIST_LOG,
-    PLAYLIST_SNAPSHOTS,
-    SONG_CATALOG,
-    SONG_LOG,
-    TableSpec,
-)
-from trackdelta.sources.tables import Tables
-
-
-def current_memberships(tables: Tables) -> DataFrame:
-    """``account_id``, ``pid``, ``subscribed`` and ``sid`` of the listed playlists in each latest snapshot.
-
-    Repeated membership rows stay repeated: it is cheaper to drop them after a join that keeps few.
-    """
-    playlists = rows_of(tables.read(PLAYLIST_SNAPSHOTS), latest_captures(tables.read(CAPTURES)))
-    listed = playlists.select("capture_id", "pid", "account_id", "subscribed").distinct()
-    return lookup(tables.read(MEMBERSHIP_SNAPSHOTS), listed, ["capture_id", "pid"]).drop("capture_id")
+from trackdelta.operators.joins import lookup
+from trackdelta.plans.captures.current import current_memberships
+from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_CATALOG, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG, TableSpec
+from trackdelta.sources.tables import Tables, read_accounts
 
 
 @dataclass(frozen=True)
@@ -62,13 +41,8 @@ class Reports:
         return held.select(*SONG_LOG.columns, "pid").distinct()
 
     def account_days(self) -> DataFrame:
-        """Every account on every date, quiet or not. A store has no account list, so its data supplies one."""
-        if self.tables.has(ACCOUNTS):
-            accounts = self.tables.read(ACCOUNTS).select("account_id")
-        else:
-            seen = (self.tables.read(spec).select("account_id") for spec in (CAPTURES, PLAYLIST_CATALOG))
-            accounts = stack(seen).distinct()
-        return self.dates.each_day(accounts, self.tables.read(PLAYLIST_LOG))
+        """Every account on every date, quiet or not."""
+        return self.dates.each_day(read_accounts(self.tables).select("account_id"), self.tables.read(PLAYLIST_LOG))
 
     def _log(self, spec: TableSpec) -> DataFrame:
         return self.dates.select(self.tables.read(spec))

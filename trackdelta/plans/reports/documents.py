@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.operators.joins import stack
+from trackdelta.operators.ranking import batch_number, numbered
 from trackdelta.plans.reports.daily import Reports
 from trackdelta.schemas import ACCOUNT_DAY
-from trackdelta.sources.exports import export_json_lines
 
 # The document format: the three arrays, and the keys of their elements in order.
 _ARRAYS = {
@@ -18,6 +18,8 @@ _ARRAYS = {
 }
 _LENGTHS = ("n_playlists", "n_memberships", "n_songs")
 
+PAGE_ELEMENTS = 1000
+
 
 def _elements(reports: Reports) -> DataFrame:
     """Every report row as JSON text, with the ``array`` that it belongs in."""
@@ -43,12 +45,19 @@ def _assembled() -> list[Column]:
 
 
 def documents(reports: Reports) -> DataFrame:
-    """One ``report`` per account and day; a quiet day has three empty arrays."""
+    """One ``report`` per account and day; a quiet day has three empty arrays.
+
+    The format puts all of an account's changes of a day into one value. :func:`paged_documents` has no such limit.
+    """
     wanted = reports.account_days().withColumn("wanted", F.lit(True))
     assembled = stack([_elements(reports), wanted]).groupBy(*ACCOUNT_DAY)
     return assembled.agg(*_assembled(), F.bool_or("wanted").alias("wanted")).where("wanted").drop("wanted")
 
 
-def export_documents(reports: Reports, folder: str) -> DataFrame:
-    """Write the documents as JSON lines, one subfolder per date, and return them read back."""
-    return export_json_lines(documents(reports), folder, by="change_date")
+def paged_documents(reports: Reports, page_elements: int = PAGE_ELEMENTS) -> DataFrame:
+    """The days with changes as documents of the same format, of at most ``page_elements`` elements each."""
+    return (
+        numbered(_elements(reports), ACCOUNT_DAY, ["array", "element"], "place")
+        .groupBy(*ACCOUNT_DAY, (batch_number("place", page_elements) + 1).alias("page_no"))
+        .agg(*_assembled())
+    )

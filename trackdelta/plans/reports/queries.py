@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trackdelta.functions.changes import CHANGE_TYPES, is_type
 from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
-from trackdelta.plans.reports import documents, layout
+from trackdelta.plans.reports import documents, layout, web
 from trackdelta.plans.reports.daily import Reports
 from trackdelta.schemas import ACCOUNT_DAY, PLAYLIST_LOG
-from trackdelta.sources.exports import export_parquet
+from trackdelta.sources.exports import export_json_lines, export_parquet
 from trackdelta.sources.scratch import scratch_folder
 from trackdelta.sources.tables import open_tables
 
@@ -78,12 +78,37 @@ def report_page(
     return export_parquet(page, output or scratch_folder(spark, "report-page"), by="change_date", rebalance=False)
 
 
+def report_html(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = ALL_DATES,
+    wording: Wording = DEFAULT_WORDING,
+    page_lines: int = web.PAGE_LINES,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the report as web pages with banner, links and greyed songs, one subfolder per date."""
+    pages = web.pages(_lines(spark, data_dir, dates), daily_totals(spark, data_dir, dates), wording, page_lines)
+    return export_parquet(pages, output or scratch_folder(spark, "report-html"), by="change_date")
+
+
 def report_json(
     spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, output: str | None = None
 ) -> DataFrame:
     """Write one JSON document per account and day with everything that changed."""
-    reports = Reports(open_tables(spark, data_dir), dates)
-    return documents.export_documents(reports, output or scratch_folder(spark, "report-json"))
+    whole_days = documents.documents(Reports(open_tables(spark, data_dir), dates))
+    return export_json_lines(whole_days, output or scratch_folder(spark, "report-json"), by="change_date")
+
+
+def report_json_pages(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = ALL_DATES,
+    page_elements: int = documents.PAGE_ELEMENTS,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the JSON documents in pages of bounded size, for accounts whose day would not fit into one."""
+    paged = documents.paged_documents(Reports(open_tables(spark, data_dir), dates), page_elements)
+    return export_json_lines(paged, output or scratch_folder(spark, "report-json-pages"), by="change_date")
 
 
 def daily_totals(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from trackdelta.plans.reports.daily import Reports
 from trackdelta.plans.trends import rankings, sketches, volumes
 from trackdelta.schemas import (
-    ACCOUNTS,
     CAPTURES,
     MEMBERSHIP_LOG,
     MEMBERSHIP_SNAPSHOTS,
@@ -17,7 +16,7 @@ from trackdelta.schemas import (
 )
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import scratch_folder
-from trackdelta.sources.tables import open_tables, read_table, read_tables
+from trackdelta.sources.tables import open_tables, read_accounts, read_table, read_tables
 
 
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def takedown_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change volumes by week, time zone and kind of playlist, with all subtotals."""
     tables = open_tables(spark, data_dir)
-    return volumes.volume_cube(Reports(tables).playlists(), tables.read(ACCOUNTS))
+    return volumes.volume_cube(Reports(tables).playlists(), read_accounts(tables))
 
 
 def change_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +40,11 @@ def change_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.spikes(read_table(spark, data_dir, PLAYLIST_LOG))
 
 
+def playlist_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the watched accounts follow each playlist, from one change of that number to the next."""
+    return volumes.followers(Reports(open_tables(spark, data_dir)).playlists())
+
+
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many songs, playlists and memberships the monitor covers, per day and overall."""
     return sketches.daily_reach(*read_tables(spark, data_dir, CAPTURES, MEMBERSHIP_SNAPSHOTS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackdelta.functions.changes import CHG, differs, is_type, playlist_totals
+from trackdelta.functions.changes import ADD, CHG, DEL, differs, is_type, playlist_totals
 from trackdelta.functions.dates import week_start
 from trackdelta.schemas import ACCOUNT_DAY
 
@@ -47,3 +47,20 @@ def spikes(playlist_log: DataFrame, lookback_days: int = 14, factor: int = 5, mi
         .withColumn("usual_volume", F.col("recent") / lookback_days)
         .select(*ACCOUNT_DAY, "songs_added", "songs_deleted", "usual_volume", "top_pid")
     )
+
+
+def followers(playlist_report: DataFrame) -> DataFrame:
+    """Per subscribed playlist and day on which its audience changed: accounts gained, lost and following after.
+
+    Adding a playlist that the account follows already, or deleting one that it does not, changes nothing.
+    """
+    account_days = Window.partitionBy("account_id", "pid").orderBy("change_date")
+    playlist_days = Window.partitionBy("pid").orderBy("change_date")
+    return (
+        playlist_report.where(F.col("subscribed") & is_type(ADD, DEL))
+        .withColumn("previous_type", F.lag("change_type", default=DEL).over(account_days))
+        .where(F.col("change_type") != F.col("previous_type"))
+        .groupBy("pid", "change_date")
+        .agg(F.count_if(is_type(ADD)).alias("gained"), F.count_if(is_type(DEL)).alias("lost"))
+        .withColumn("followers", F.sum(F.col("gained") - F.col("lost")).over(playlist_days))
+    )

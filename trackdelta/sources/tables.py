@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdelta.schemas import SNAPSHOTS, TableSpec
+from trackdelta.operators.constraints import conform
+from trackdelta.operators.joins import stack
+from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_CATALOG, SNAPSHOTS, TableSpec
 from trackdelta.sources import files
 from trackdelta.sources.store import Dates, Store
 
@@ -63,6 +65,14 @@ def read_snapshots(tables: Tables, dates: Dates | None = None) -> Snapshots:
     return Snapshots(*(tables.read(spec, dates) for spec in SNAPSHOTS))
 
 
+def read_accounts(tables: Tables) -> DataFrame:
+    """The account list. A store has none, so there it is the accounts that have data, without time zones."""
+    if tables.has(ACCOUNTS):
+        return tables.read(ACCOUNTS)
+    seen = stack(tables.read(spec).select("account_id") for spec in (CAPTURES, PLAYLIST_CATALOG))
+    return conform(seen.distinct(), ACCOUNTS)
+
+
 def dates_in(rows: DataFrame, *columns: str) -> set[date]:
     """The dates that occur in ``columns``, to choose partitions by. The calendar bounds their number."""
     days = rows.select(F.explode(F.array(*columns)).alias("day")).dropna().distinct()

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from trackdelta.functions.changes import CHANGE_TYPES, CHG, is_restoration, is_takedown, is_type, playlist_totals
 from trackdelta.operators.joins import lookup
 from trackdelta.operators.merge import missing_from
+from trackdelta.plans.captures.current import current_memberships
 from trackdelta.plans.history.memberships import MEMBERSHIP, last_moves, moves
-from trackdelta.plans.reports.daily import current_memberships
 from trackdelta.schemas import PLAYLIST_CATALOG, SONG_LOG, TableSpec
 from trackdelta.sources.scratch import materialise_measured
 from trackdelta.sources.store import Store
