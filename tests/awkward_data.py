@@ -64,7 +64,8 @@ class _Builder:
     def snapshot(self, capture_id: int) -> None:
         for pid in self.some(PIDS, 0.8):
             count, cover = self.random.choice([None, 0, 3, 4, 5]), self.random.choice([None, "a", "a", "b"])
-            self.add(schemas.PLAYLIST_SNAPSHOTS, capture_id, pid, self.name(pid), self.flag(), count, cover, repeats=True)
+            values = self.name(pid), self.flag(), count, cover
+            self.add(schemas.PLAYLIST_SNAPSHOTS, capture_id, pid, *values, repeats=True)
         for sid in self.some(SIDS, 0.85):
             self.add(schemas.SONG_SNAPSHOTS, capture_id, sid, self.name(sid), self.chance(0.75), repeats=True)
         for place, pid in enumerate(PIDS):

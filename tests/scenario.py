@@ -23,6 +23,10 @@ class Run:
     songs: dict[int, tuple[str, bool]]
     failing_pids: tuple[int, ...] = ()
 
+    @property
+    def started_at(self) -> datetime:
+        return datetime.combine(self.day, time(12), timezone.utc)
+
     def answers(self) -> list[tuple[str, str, dict]]:
         """The service's answers. A detail describes its first song only, so the others need a batch."""
 
@@ -90,7 +94,7 @@ def fetched(*runs: Run) -> dict[TableSpec, list[tuple]]:
     """The input tables after the fetcher has made these runs."""
     tables = defaultdict(list, {ACCOUNTS: [(ACCOUNT, None)]})
     for run in runs:
-        noon = datetime.combine(run.day, time(12), timezone.utc)
+        noon = run.started_at
         tables[FETCH_RUNS].append((run.capture_id, ACCOUNT, noon, noon, 0))
         for seq, (kind, key, body) in enumerate(run.answers()):
             tables[RESPONSES].append((run.capture_id, seq, kind, key, json.dumps(body), noon, noon))

@@ -7,7 +7,8 @@ import pytest
 from tests.scenario import FIRST, SECOND, THIRD, fetched
 from tests.support import assert_same_tables, write_tables
 from trackdelta.cli import main
-from trackdelta.schemas import LOGS
+from trackdelta.registry import all_queries
+from trackdelta.schemas import LOGS, PLAYLIST_LOG
 from trackdelta.sources.store import Store
 
 
@@ -34,3 +35,17 @@ def test_a_missing_folder_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["daily", "--input", "in", "--store", "store"])
     assert "--publish" in capsys.readouterr().err
+
+
+def test_the_daily_job_takes_its_settings_from_a_file(spark, tmp_path):
+    inputs, store = write_tables(tmp_path / "input", fetched(FIRST)), f"{tmp_path}/store"
+    (tmp_path / "daily.args").write_text(f"--input={inputs}\n--store={store}\n--publish={tmp_path}/published\n")
+    main(["daily", f"@{tmp_path}/daily.args"])
+    assert Store(spark, f"{tmp_path}/published").read(PLAYLIST_LOG).count() == len(FIRST.playlists)
+
+
+def test_help_says_what_every_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    described = capsys.readouterr().out
+    assert all(f"\n{name}: " in described for name in all_queries())

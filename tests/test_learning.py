@@ -68,7 +68,8 @@ def test_return_forecast_covers_recent_takedowns_and_ignores_the_future(spark, a
     assert_same_rows(scored.where("probability BETWEEN 0 AND 1").drop("probability"), run_sql(awkward_dir, expected))
 
     is_later = F.col("change_date") > days_before_the_end(log, 7)
-    rescored = forecasts.song_returns(log.withColumn("new_available", is_later | F.col("new_available")), f"{tmp_path}/b")
+    altered = log.withColumn("new_available", is_later | F.col("new_available"))
+    rescored = forecasts.song_returns(altered, f"{tmp_path}/b")
     assert_same_rows(scored.drop("returned"), rescored.drop("returned"))
 
 

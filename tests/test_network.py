@@ -15,6 +15,7 @@ from trackdelta.operators.cooccurrence import most_frequent_partner, top_partner
 from trackdelta.operators.graph import bipartite_rank, chain_ends
 from trackdelta.operators.similarity import similar_sets
 from trackdelta.plans.network import queries, structure
+from trackdelta.plans.network.editions import song_editions
 from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG
 from trackdelta.statements import statement
 
@@ -64,7 +65,8 @@ def test_top_partners_is_exact_whatever_counts_as_short(spark, short_group):
     expected = []
     for sid, pids in holders.items():
         ranked = sorted((-len(pids & others), other) for other, others in holders.items() if other != sid)
-        expected += [(sid, place, other, -shared) for place, (shared, other) in enumerate(ranked[:3], 1) if shared <= -2]
+        best = [(other, -shared) for shared, other in ranked[:3] if shared <= -2]
+        expected += [(sid, place, *partner) for place, partner in enumerate(best, 1)]
     assert_same_rows(top_partners(frame(spark, EDGE, edges), "pid", "sid", 3, short_group=short_group), expected)
 
 
@@ -83,7 +85,9 @@ def test_most_frequent_partner(spark):
     members, met = grouped(partners), defaultdict(Counter)
     for group, item in items:
         met[item].update(members[group])
-    best = [(item, *min(counts.items(), key=lambda entry: (-entry[1], entry[0]))) for item, counts in met.items() if counts]
+    best = [
+        (item, *min(counts.items(), key=lambda entry: (-entry[1], entry[0]))) for item, counts in met.items() if counts
+    ]
     found = most_frequent_partner(
         frame(spark, "group bigint, item bigint", items), frame(spark, "group bigint, partner bigint", partners)
     )
@@ -109,7 +113,8 @@ def test_rank_equals_the_plain_walk_when_hubs_are_salted(spark):
     songs_of, lists_of = grouped(edges), grouped((sid, pid) for pid, sid in edges)
     scores = dict.fromkeys(lists_of, 1 / len(lists_of))
     for _ in range(20):
-        handed = {pid: sum(scores[sid] / len(lists_of[sid]) for sid in sids) / len(sids) for pid, sids in songs_of.items()}
+        shares = {sid: score / len(lists_of[sid]) for sid, score in scores.items()}
+        handed = {pid: sum(shares[sid] for sid in sids) / len(sids) for pid, sids in songs_of.items()}
         scores = {sid: 0.15 / len(scores) + 0.85 * sum(handed[pid] for pid in pids) for sid, pids in lists_of.items()}
     ranked = bipartite_rank(frame(spark, EDGE, edges), "sid", "pid", 20, 0.85, edges_per_salt=4).collect()
     assert {row.sid: row.score for row in ranked} == pytest.approx(scores, rel=1e-12)
@@ -175,3 +180,13 @@ def test_editions_join_a_work_but_namesakes_do_not(spark, tmp_path):
         + [(10, None, 10, 2, 12), (12, None, 10, 2, 12), (11, None, 11, 1, 11)]
         + [(20, None, 20, 1, 20), (21, None, 21, 1, None)],
     )
+
+
+def test_a_song_with_many_names_in_many_playlists_is_not_multiplied_out(spark):
+    # Song -1 has 30,000 names, each shared with another song, and is in 30,000 playlists: 900 million combinations.
+    number = F.col("id")
+    rows = spark.range(30_000).withColumns({"name": number.cast("string"), "available": F.lit(True), "pid": number})
+    catalog = rows.withColumn("sid", F.explode(F.array(F.lit(-1), number)))
+    memberships = rows.withColumn("sid", F.lit(-1).cast("bigint"))
+    works = song_editions(catalog, frame(spark, SONG_LOG.ddl, []), memberships)
+    assert_same_rows(works.groupBy("n_editions").count(), [(1, 30_001)])

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 from random import Random
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, frame, plan_of, rows_in
 from trackdelta.operators.constraints import conform
-from trackdelta.operators.diff import diff
+from trackdelta.operators.diff import daily_diffs, diff
 from trackdelta.operators.joins import lookup, tiled_join
 from trackdelta.operators.merge import insert_missing, latest_by_key, update_matched
 from trackdelta.operators.ranking import running_total, top_k
@@ -42,6 +42,23 @@ def test_applying_the_diff_to_the_old_version_gives_the_new(spark, old, new):
     assert patched == new
 
 
+def test_daily_diffs_hold_across_months_years_and_gaps(spark):
+    random = Random(0)
+    offsets = [0, 1, 2, 3, 31, 32, 33, 61, 62, 63, 200, 367, 398]
+    days = [date(2023, 12, 30) + timedelta(offset) for offset in offsets]
+    history = [{key: random.choice([None, "a", "a", "b"]) for key in range(12) if random.random() < 0.8} for _ in days]
+    roles = [(number - is_old, day, not is_old) for number, day in enumerate(days) for is_old in (False, True)]
+    rows = [(number, key, name) for number, version in enumerate(history) for key, name in version.items()]
+    expected = [
+        (key, day, "ADD" if key not in old else "DEL" if key not in new else "CHG", old.get(key), new.get(key))
+        for day, old, new in zip(days, [{}, *history], history)
+        for key in {key for key, _ in old.items() ^ new.items()}
+    ]
+    versioned = frame(spark, "version int, id bigint, name string", rows * 2)
+    comparisons = frame(spark, "version int, change_date date, is_new boolean", roles)
+    assert_same_rows(daily_diffs(versioned, comparisons, "version", ["id"], ["name"]), expected)
+
+
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
@@ -63,7 +80,8 @@ def test_lookup_rejects_keys_that_would_hash_differently(spark):
 
 
 def test_tiled_join_equals_a_join_and_spreads_a_crowded_key(spark):
-    left = frame(spark, "key bigint, a bigint", [(max(a - 100, 0), a) for a in range(110)] + [(-1, a) for a in range(30)])
+    unmatched = [(-1, a) for a in range(30)]
+    left = frame(spark, "key bigint, a bigint", [(max(a - 100, 0), a) for a in range(110)] + unmatched)
     right = frame(spark, "key bigint, b bigint", [(max(b - 80, 0), b) for b in range(85)] + [(None, 1)])
     with configured(spark, AS_IF_LARGE):
         tiled = tiled_join(left, right, "key", tile_rows=10)
@@ -104,5 +122,5 @@ def test_latest_row_wins_whole_even_with_nulls(spark):
 
 
 def test_omitted_columns_take_defaults_and_explicit_nulls_stay(spark):
-    given_rows = frame(spark, "pid int, change_date string, songs_added bigint, extra int", [(7, "2024-01-02", None, 1)])
-    assert_same_rows(conform(given_rows, PLAYLIST_LOG), [(None, date(2024, 1, 2), "CHG", 7, None, None, None, 0)])
+    rows = frame(spark, "pid int, change_date string, songs_added bigint, extra int", [(7, "2024-01-02", None, 1)])
+    assert_same_rows(conform(rows, PLAYLIST_LOG), [(None, date(2024, 1, 2), "CHG", 7, None, None, None, 0)])

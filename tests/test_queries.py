@@ -6,35 +6,50 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of
-from trackdelta.cli import all_queries
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
+from trackdelta.registry import all_queries
 from trackdelta.statements import has_statement, statement
 
 QUERIES = all_queries()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# A session unlike the library's own: every join is shuffled, as on a cluster, and the clock and SQL mode differ.
+FOREIGN_SETTINGS = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.ansi.enabled": "false",
+}
+SETUPS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "foreign": ("other_awkward_dir", FOREIGN_SETTINGS),
+    "empty": ("empty_dir", {}),
+}
+
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """Starts all selected cases at once: on small tables a query mostly waits, so several can share the cores."""
+    sessions = {setup: spark.newSession() for setup in SETUPS}
+    for setup, (_, settings) in SETUPS.items():
+        for setting, value in settings.items():
+            sessions[setup].conf.set(setting, value)
 
-    def run(name: str, data_dir: str):
-        result = QUERIES[name](spark, data_dir)
-        return plan_of(result), result.toArrow()
+    def run(name: str, setup: str, data_dir: str):
+        result = QUERIES[name](sessions[setup], data_dir)
+        return plan_of(result), result.toArrow(), data_dir
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    folders = {setup: request.getfixturevalue(fixture) for setup, (fixture, _) in SETUPS.items()}
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["setup"]): pool.submit(run, **case, data_dir=folders[case["setup"]]) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query(request, runs, name, tables):
-    plan, rows = runs[name, tables].result()
+def test_query(runs, name, setup):
+    plan, rows, data_dir = runs[name, setup].result()
     assert not [operator for operator in UNSCALABLE if operator in plan]
     if has_statement(name):
-        assert_matches_sql(rows, request.getfixturevalue(tables), statement(name))
+        assert_matches_sql(rows, data_dir, statement(name))

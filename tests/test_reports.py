@@ -3,12 +3,14 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import date
+from html.parser import HTMLParser
 
 from tests.scenario import DAY_1, DAY_2, DAY_3
-from tests.support import assert_same_rows, plan_of, rows_in, run_sql
+from tests.support import assert_same_rows, plan_of, rows_in, run_sql, write_tables
 from trackdelta.functions.dates import DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING
 from trackdelta.plans.reports import queries
+from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_CATALOG, PLAYLIST_LOG, SONG_CATALOG
 from trackdelta.statements import statement
 
 SECOND_DAY = DateRange.on(DAY_2)
@@ -83,3 +85,66 @@ def test_json_documents_parse_back_into_the_three_reports(spark, awkward_dir, tm
     assert_same_rows([document[:2] for document in documents], run_sql(awkward_dir, statement("account_days")))
     assert_documents_hold_the_reports(documents, awkward_dir)
     assert (tmp_path / "out" / f"change_date={documents[0].change_date}").is_dir()
+
+
+def test_json_pages_are_bounded_and_add_up_to_the_three_reports(spark, awkward_dir):
+    pages = queries.report_json_pages(spark, awkward_dir, page_elements=7).collect()
+    assert max(page.n_playlists + page.n_memberships + page.n_songs for page in pages) == 7
+    watched = {account_id for account_id, _ in rows_in(run_sql(awkward_dir, "FROM accounts"))}
+    assert_documents_hold_the_reports([page for page in pages if page.account_id in watched], awkward_dir)
+
+
+class PageReader(HTMLParser):
+    """What a browser would show of a page: the banner, and each line's text, link and greyed names."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.blocks = []
+        self.feed(html)
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("h1", "li"):
+            self.blocks.append({"text": "", "link": None, "greyed": []})
+        elif tag == "a":
+            self.blocks[-1]["link"] = dict(attrs)["href"]
+        elif tag == "span":
+            self.blocks[-1]["greyed"].append(("class", "unplayable") in attrs)
+
+    def handle_data(self, data):
+        if self.blocks:
+            self.blocks[-1]["text"] += data
+
+
+def test_web_pages_show_every_line_in_order_under_the_days_banner(spark, awkward_dir):
+    shown, banners = [], set()
+    for page in queries.report_html(spark, awkward_dir, page_lines=5).collect():
+        banner, *lines = PageReader(page.html).blocks
+        assert len(lines) == page.n_lines <= 5
+        banners.add((*page[:2], banner["text"]))
+        shown += [(*page[:2], line_no, *line.values()) for line_no, line in enumerate(lines, 5 * page.page_no - 4)]
+    expected = f"""
+        SELECT account_id, change_date, line_no, concat(label, title, ' ' || preview), link,
+               CASE WHEN sid IS NULL THEN [] WHEN label = '歌曲：' THEN [old_greyed, new_greyed] ELSE [new_greyed] END
+        FROM ({statement("report_page")})"""
+    assert_same_rows(shown, run_sql(awkward_dir, expected))
+    headings = f"SELECT account_id, change_date, heading || ' ' || summary FROM ({statement('day_banner')})"
+    assert_same_rows(banners, run_sql(awkward_dir, headings))
+
+
+def test_a_name_cannot_put_markup_into_a_web_page(spark, tmp_path):
+    # A hostile name, made up for the test.
+    name = '</a><script>alert("&amp; %s")</script>'
+    tables = {
+        PLAYLIST_LOG: [(1, DAY_1, "ADD", 2, name, name, 1, 0)],
+        PLAYLIST_CATALOG: [(1, 2, name, False, 1, None)],
+        MEMBERSHIP_LOG: [(1, DAY_1, "ADD", 3, 2)],
+        SONG_CATALOG: [(1, 3, name, True)],
+    }
+    (page,) = queries.report_html(spark, write_tables(tmp_path, tables)).collect()
+    assert "<script" not in page.html
+    assert [name in line["text"] for line in PageReader(page.html).blocks] == [False, True, True]
+
+
+def test_the_song_report_reads_only_the_latest_snapshots_of_a_store(spark, scenario_store):
+    snapshot_files = [name for name in queries.song_report(spark, scenario_store.root).inputFiles() if "_snap" in name]
+    assert snapshot_files and all(f"snapshot_date={DAY_3}" in name for name in snapshot_files)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,17 +38,19 @@ def test_rolling_changes(spark, data_dir):
         for seen, one in zip(changed[day], ids):
             seen.add(one)
     calendar = [min(changed) + timedelta(days) for days in range((max(changed) - min(changed)).days + 1)]
-    exact = {
-        (end, length): tuple(len(set().union(*sets)) for sets in zip(*(changed[end - timedelta(n)] for n in range(length))))
-        for end in calendar
-        for length in (7, 28)
-    }
+
+    def counts(end: date, length: int) -> tuple[int, ...]:
+        days = [changed[end - timedelta(back)] for back in range(length)]
+        return tuple(len(set().union(*sets)) for sets in zip(*days))
+
+    exact = {(end, length): counts(end, length) for end in calendar for length in (7, 28)}
     assert_estimates({row[:2]: row[2:] for row in rows_in(queries.approx_rolling_changes(spark, data_dir))}, exact)
 
 
 def test_playlist_sizes(spark, data_dir):
     exact = f"""SELECT snapshot_date, coalesce(subscribed, false), list(stored_songs)
-                FROM ({statement("snapshot_days")}) JOIN ({statement("playlist_sizes")}) USING (capture_id) GROUP BY ALL"""
+                FROM ({statement("snapshot_days")}) JOIN ({statement("playlist_sizes")}) USING (capture_id)
+                GROUP BY ALL"""
     groups = {row[:2]: row[2] for row in rows_in(run_sql(data_dir, exact))}
     for day, subscribed, count, *quantiles, longest in rows_in(queries.approx_playlist_sizes(spark, data_dir)):
         sizes = groups.pop((day, subscribed))

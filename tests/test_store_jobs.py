@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.support import assert_same_rows, assert_same_tables, run_sql
+from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, ingest, maintenance, rotation
 from trackdelta.jobs.publish import publish
 from trackdelta.jobs.queries import scratch_store
@@ -42,8 +45,8 @@ def test_comparing_the_newest_day_keeps_other_rows_and_can_be_repeated(source):
     compare.compare_newest(store, store)
 
     for spec, name in ((SONG_LOG, "song_diff"), (MEMBERSHIP_LOG, "membership_diff")):
-        newest = "(account_id, change_date) IN (SELECT (account_id, max(snapshot_date)) FROM captures GROUP BY account_id)"
-        expected = f"FROM {spec.name} UNION ALL FROM ({statement(name)}) WHERE {newest}"
+        newest = "SELECT (account_id, max(snapshot_date)) FROM captures GROUP BY account_id"
+        expected = f"FROM {spec.name} UNION ALL FROM ({statement(name)}) WHERE (account_id, change_date) IN ({newest})"
         assert_same_rows(store.read(spec), run_sql(source.root, expected))
     last_known = f"""
         SELECT account_id, sid, name, available
@@ -57,6 +60,14 @@ def test_comparing_the_newest_day_keeps_other_rows_and_can_be_repeated(source):
     assert_same_tables(again, store, LOGS + CATALOGS)
 
 
+def test_comparing_a_range_anew_keeps_the_older_log(source):
+    store = scratch_store(source, CAPTURES, *SNAPSHOTS, PLAYLIST_LOG)
+    compare.recompare(store, DateRange(date(2024, 3, 3), date(2024, 3, 6)))
+    in_range = "change_date BETWEEN '2024-03-03' AND '2024-03-06'"
+    expected = f"FROM playlist_log UNION ALL FROM ({statement('playlist_changes')}) WHERE {in_range}"
+    assert_same_rows(store.read(PLAYLIST_LOG), run_sql(source.root, expected))
+
+
 def test_second_backfill_replaces_the_first(source, scenario_store):
     output = scratch_store(source, *LOGS)
     compare.backfill(scenario_store, output)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import trackdelta
 from trackdelta.functions.dates import DateRange
@@ -17,9 +14,11 @@ from trackdelta.jobs import compare, maintenance
 from trackdelta.jobs.daily import Settings, run_daily
 from trackdelta.jobs.ingest import ingest_runs
 from trackdelta.jobs.publish import publish
+from trackdelta.jobs.rotation import rotate
 from trackdelta.jobs.setup import initialise, load_summary
-from trackdelta.plans.reports.queries import report_json, report_page
-from trackdelta.schemas import FETCH_RUNS
+from trackdelta.plans.reports.queries import report_html, report_json, report_json_pages, report_page
+from trackdelta.registry import all_queries
+from trackdelta.schemas import CAPTURES, FETCH_RUNS
 from trackdelta.session import build_session
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import temporary_tables
@@ -28,6 +27,8 @@ from trackdelta.sources.tables import Folder, open_tables
 from trackdelta.streaming.captures import load_landing_runs
 from trackdelta.streaming.landing import drain, read_landed
 
+_REPORTS = {"json": report_json, "json-pages": report_json_pages, "lines": report_page, "html": report_html}
+
 _OPTIONS = {
     "--input": dict(required=True, help="folder of <table>.parquet with accounts, fetched runs and any existing data"),
     "--store": dict(required=True, help="folder of the working store"),
@@ -37,24 +38,12 @@ _OPTIONS = {
     "--markers": dict(required=True, help="folder in which run markers land as Parquet files"),
     "--first": dict(type=date.fromisoformat, help="first date, YYYY-MM-DD; the earliest by default"),
     "--last": dict(type=date.fromisoformat, help="last date, YYYY-MM-DD; the latest by default"),
-    "--format": dict(choices=["json", "lines"], default="json", help="JSON documents, or the page as Parquet lines"),
+    "--format": dict(choices=list(_REPORTS), default="json", help="JSON documents by default"),
     "--allow-partial": dict(action="store_true", help="also load runs in which a request ran out of attempts"),
     "--every": dict(help="keep running and look for markers this often, such as '5 minutes'"),
 }
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of (spark, data_dir) in the library's ``queries`` modules, by name."""
-    found = {}
-    for module in pkgutil.walk_packages(trackdelta.__path__, "trackdelta."):
-        if module.name.endswith(".queries"):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
-
-
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the store's tables and load the existing data into them."""
     source = Folder(spark, args.input)
@@ -88,11 +77,22 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
     compare.compare_newest(store, store)
 
 
+def _recompare(spark: SparkSession, args: Namespace) -> None:
+    """Compare the store's captured days in a range anew, keeping the log rows of all other days."""
+    compare.recompare(Store(spark, args.store), DateRange(args.first, args.last))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build the change logs of the whole snapshot history, in place of those in the output."""
     compare.backfill(open_tables(spark, args.tables), Store(spark, args.output))
 
 
+def _rotate(spark: SparkSession, args: Namespace) -> None:
+    """Keep only each account's current and baseline snapshot, in a store of their own."""
+    source = open_tables(spark, args.tables)
+    rotate(Store(spark, args.output), source, source.read(CAPTURES))
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Fill in one-sided names, and finish the playlist log of days whose comparison stopped half way."""
     store = Store(spark, args.store)
@@ -107,8 +107,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Export what changed on each day."""
-    export = report_json if args.format == "json" else report_page
-    export(spark, args.tables, DateRange(args.first, args.last), output=args.output)
+    _REPORTS[args.format](spark, args.tables, DateRange(args.first, args.last), output=args.output)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +127,9 @@ _COMMANDS = {
     "ingest": (_ingest, "--input", "--store", "--allow-partial"),
     "stream": (_stream, "--input", "--markers", "--store", "--allow-partial", "--every"),
     "compare": (_compare, "--store"),
+    "recompare": (_recompare, "--store", "--first", "--last"),
     "backfill": (_backfill, "--tables", "--output"),
+    "rotate": (_rotate, "--tables", "--output"),
     "repair": (_repair, "--store"),
     "publish": (_publish, "--tables", "--publish"),
     "report": (_report, "--tables", "--output", "--first", "--last", "--format"),
@@ -138,14 +139,23 @@ _COMMANDS = {
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="trackdelta", description=trackdelta.__doc__)
+    parser = ArgumentParser(
+        prog="trackdelta",
+        description=trackdelta.__doc__,
+        epilog="Options can be kept in a file, one --option=value per line, and given as @file.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, *options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    commands.choices["query"].add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+
+    queries, command = all_queries(), commands.choices["query"]
+    command.add_argument("name", choices=sorted(queries), metavar="name", help="one of the queries below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in sorted(queries.items()))
     return parser
 
 

@@ -89,8 +89,8 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.ingest_runs(store, inputs)
 
     stored, playlist = read_snapshots(store), ["capture_id", "pid"]
-    listed = rows_of(stored.playlists, store.read(CAPTURES)).select(
-        "capture_id", "account_id", "snapshot_date", "pid", F.col("name").alias("playlist_name"), "subscribed", "track_count"
+    listed = rows_of(stored.playlists.withColumnRenamed("name", "playlist_name"), store.read(CAPTURES)).select(
+        "capture_id", "account_id", "snapshot_date", "pid", "playlist_name", "subscribed", "track_count"
     )
     songs = stored.songs.withColumnRenamed("name", "song_name")
     members = lookup(lookup(stored.memberships, songs, ["capture_id", "sid"], "left"), listed, playlist)
@@ -132,7 +132,7 @@ def resume_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     store = daily.run_daily(spark, settings)
 
     captures = store.read(CAPTURES)
-    totals = {"playlist_rows": F.count("*"), "songs_added": F.sum("songs_added"), "songs_deleted": F.sum("songs_deleted")}
+    totals = dict(playlist_rows=F.count("*"), songs_added=F.sum("songs_added"), songs_deleted=F.sum("songs_deleted"))
     written = log_of_new_runs(store, PLAYLIST_LOG, inputs).groupBy("account_id")
     accounts = captures.join(inputs.read(CAPTURES), "capture_id", "anti").select("account_id").distinct()
     for figures in (

@@ -12,7 +12,8 @@ from trackdelta.sources.tables import read_table
 
 def predict_playlist_change(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each playlist was to change on each of the last seven days, and whether it did."""
-    return forecasts.playlist_changes(read_table(spark, data_dir, PLAYLIST_LOG), output or scratch_folder(spark, "model"))
+    log = read_table(spark, data_dir, PLAYLIST_LOG)
+    return forecasts.playlist_changes(log, output or scratch_folder(spark, "model"))
 
 
 def predict_song_return(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,4 +29,5 @@ def recommend_songs(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def cluster_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Accounts in five segments of activity, to choose a capture schedule for each."""
-    return segments.account_segments(read_table(spark, data_dir, PLAYLIST_LOG), output or scratch_folder(spark, "model"))
+    log = read_table(spark, data_dir, PLAYLIST_LOG)
+    return segments.account_segments(log, output or scratch_folder(spark, "model"))

@@ -16,6 +16,7 @@ from trackdelta.functions.dates import latest_date
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.ranking import numbered, top_k
 from trackdelta.plans.learning.classifier import save_report
+from trackdelta.session import shuffle_partitions
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import materialise, materialise_all
 
@@ -23,6 +24,7 @@ MIN_HASHES = 8
 
 _EVERYBODY, _ACCOUNT, _SONG = range(3)
 _CIRCLE = ["circle_type", "circle_id"]
+_RANKS_PER_BLOCK = 10_000
 
 # Shares are summed as whole billionths, because sums of floats depend on their order.
 _WHOLE = 10**9
@@ -69,7 +71,12 @@ def _best_unheld(pairs: DataFrame, circles: DataFrame, songs: DataFrame, k: int)
     """The exact top ``k`` of all songs: a playlist can need no more of a list than its own length plus ``k``."""
     lengths = songs.groupBy(*_CIRCLE).agg(F.max("rank").alias("listed"))
     depth = F.least(F.col("length") + k, "listed")
-    wanted = lookup(circles, lengths, _CIRCLE).select("pid", *_CIRCLE, F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
+    # Ranks are listed block by block, so that a huge playlist never makes a huge array.
+    first_of_block = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK)))
+    rank = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, depth)))
+    blocks = lookup(circles, lengths, _CIRCLE).withColumn("first", first_of_block)
+    spread = blocks.repartition(shuffle_partitions(pairs.sparkSession), "pid", "first")
+    wanted = spread.select("pid", *_CIRCLE, rank.alias("rank"))
     candidates = (
         stack([lookup(wanted, songs, [*_CIRCLE, "rank"]), pairs.withColumn("held", F.lit(True))])
         .groupBy("pid", "sid")
@@ -85,7 +92,8 @@ def recommend(membership_log: DataFrame, model_dir: str, k: int = 10, held_out_d
     additions = membership_log.where(is_type(ADD))
     accounts = [F.min("account_id").alias("first_account"), F.max("account_id").alias("last_account")]
     pairs, later = materialise_all(
-        additions.where(is_past).groupBy("pid", "sid").agg(*accounts), additions.where(~is_past).select("pid", "sid").distinct()
+        additions.where(is_past).groupBy("pid", "sid").agg(*accounts),
+        additions.where(~is_past).select("pid", "sid").distinct(),
     )
     circles, songs = _train(pairs, model_dir)
     recommended = export_parquet(_best_unheld(pairs, circles, songs, k), f"{model_dir}/recommendations")

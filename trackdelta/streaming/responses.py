@@ -36,7 +36,8 @@ LIVE_SONGS = LiveTable(
 )
 
 INVALID_RESPONSES = LiveTable(
-    TableSpec("invalid_responses", RESPONSES.plus(verdict="string").columns, RESPONSES.key), lambda rows: rows.distinct()
+    TableSpec("invalid_responses", RESPONSES.plus(verdict="string").columns, RESPONSES.key),
+    lambda rows: rows.distinct(),
 )
 
 REQUEST_ATTEMPTS = LiveTable(
