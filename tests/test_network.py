@@ -57,6 +57,13 @@ def test_similar_sets_finds_every_pair(spark, threshold):
     assert_same_rows(found, [pair for pair in pairs if pair[3] >= threshold])
 
 
+def test_playlists_built_around_the_same_hits_are_not_paired_up(spark):
+    # 100,000 playlists hold the same four hits and a song of their own, which only the last two share.
+    own_song = F.least("id", F.lit(99_998))
+    edges = spark.range(100_000).select("id", F.explode(F.array_append(F.lit([-1, -2, -3, -4]), own_song)))
+    assert_same_rows(structure.near_copies(edges.toDF("pid", "sid")), [(99_998, 99_999, 5, 1.0)])
+
+
 @pytest.mark.parametrize("short_group", [12, 1000])
 def test_top_partners_is_exact_whatever_counts_as_short(spark, short_group):
     edges = random_edges(2)

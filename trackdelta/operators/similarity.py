@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -25,61 +26,82 @@ def without_twins(members: DataFrame, classes: DataFrame, owner: str) -> DataFra
     return lookup(members, classes.where(F.col(owner) == F.col("representative")).select(owner, "size"), owner)
 
 
+def _reaches(shared: Column, one_size: str, other_size: str, ratio: Fraction) -> Column:
+    """Whether sets of these sizes with ``shared`` elements are similar enough, in whole numbers."""
+    return shared * ratio.denominator >= (F.col(one_size) + F.col(other_size) - shared) * ratio.numerator
+
+
+def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The rarest elements of each set, of which any similar set must have one.
+
+    Counted from the commonest element, an element's place is its ``reach``: the most that the set can share with
+    one that has none of its rarer elements.
+    """
+    frequencies = sets.groupBy("element").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
+    placed = numbered(lookup(sets, frequencies, "element"), ["owner"], [F.desc("frequency"), "element"], "reach")
+    return materialise(placed.where(F.col("reach") * ratio.denominator >= F.col("size") * ratio.numerator))
+
+
+def _candidates(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Pairs of a ``small`` and a ``large`` set whose prefixes meet early enough, the small one's ``side`` wanted."""
+
+    def as_role(rows: DataFrame, role: str, side: str) -> DataFrame:
+        token = F.struct("element", F.col(side).alias("side"))
+        return rows.select(token, "owner", "size", "reach").toDF("token", role, f"{role}_size", f"{role}_reach")
+
+    # The smaller set must share at least what it would with one of its own size, so a shorter prefix will do for it.
+    small = as_role(prefixes.where(_reaches(F.col("reach"), "size", "size", ratio)), "small", "side")
+    small_size, large_size = F.col("small_size"), F.col("large_size")
+    return (
+        tiled_join(small, as_role(prefixes, "large", "wanted_side"), "token")
+        .where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
+        .where(_reaches(F.least("small_reach", "large_reach"), "small_size", "large_size", ratio))
+        .select("small", "large", small_size, large_size)
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
+    """The candidates that are similar, in both orders, with their exact overlap."""
+    of_small = lookup(members.toDF("small", "element"), candidates, "small")
+    in_both = lookup(of_small, members.toDF("large", "element"), ["large", "element"], "semi")
+    there = F.struct(F.col("small").alias("left_set"), F.col("large").alias("right_set"))
+    back = F.struct(F.col("large").alias("left_set"), F.col("small").alias("right_set"))
+    similarity = F.col("shared") / (F.col("small_size") + F.col("large_size") - F.col("shared"))
+    return (
+        in_both.groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .where(_reaches(F.col("shared"), "small_size", "large_size", ratio))
+        .select(F.inline(F.array(there, back)), "shared", similarity.alias("similarity"))
+    )
+
+
 def similar_sets(
-    members: DataFrame,
-    owner: str,
-    element: str,
-    threshold: float,
-    on_left: Column | None = None,
-    on_right: Column | None = None,
+    members: DataFrame, owner: str, element: str, threshold: float, is_left: Callable[[Column], Column] | None = None
 ) -> DataFrame:
     """Every ordered pair of owners, ``left`` and ``right``, whose Jaccard ``similarity`` reaches ``threshold``.
 
-    ``members`` must be distinct and is read several times. The predicates on ``owner`` limit who may stand on
-    which side. Equal sets are searched once. Two sets are compared only if they share an element early enough,
-    rarest first, for the rest to reach the threshold (the prefix and position filters of Xiao et al., 2008).
-    That loses no pair, and an element that is in most sets makes next to no candidates.
+    ``members`` must be distinct and is read several times. With ``is_left``, a predicate on owners, only pairs of
+    one that meets it and one that does not are sought. Equal sets are searched once. Two sets are compared only if
+    they share an element early enough, rarest first, for the rest to reach the threshold (the prefix and position
+    filters of Xiao et al., 2008). That loses no pair, and an element that is in most sets makes next to no candidates.
     """
     ratio = Fraction(str(threshold))
-    classes = twins(members, owner, element)
-    distinct_sets = without_twins(members, classes, owner)
-    frequencies = distinct_sets.groupBy(element).agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    # Counted from the commonest element, a position is the most that two sets can share from that element on.
-    shareable = numbered(lookup(distinct_sets, frequencies, element), [owner], [F.desc("frequency"), element], "reach")
-    prefixes = materialise(shareable.where(F.col("reach") * ratio.denominator >= F.col("size") * ratio.numerator))
-
-    def owners(side: str, allowed: Column | None) -> DataFrame:
-        chosen = classes if allowed is None else classes.where(allowed)
-        return chosen.select(F.col(owner).alias(side), F.col("representative").alias(f"{side}_set"))
-
-    def probes(side: str, allowed: Column | None) -> DataFrame:
-        names = {owner: f"{side}_set", "size": f"{side}_size", "reach": f"{side}_reach"}
-        named = prefixes.select(element, *names).withColumnsRenamed(names)
-        if allowed is None:
-            return named
-        return lookup(named, owners(side, allowed).drop(side).distinct(), f"{side}_set", "semi")
-
-    def union_size(shared: Column) -> Column:
-        return F.col("left_size") + F.col("right_size") - shared
-
-    def enough(shared: Column) -> Column:
-        return shared * ratio.denominator >= union_size(shared) * ratio.numerator
-
-    pair = ["left_set", "right_set", "left_size", "right_size"]
-    candidates = (
-        tiled_join(probes("left", on_left), probes("right", on_right), element)
-        .where((F.col("left_set") != F.col("right_set")) & enough(F.least("left_reach", "right_reach")))
-        .select(*pair)
-        .distinct()
-    )
-    left_elements = lookup(members.select(F.col(owner).alias("left_set"), element), candidates, "left_set")
-    right_elements = members.select(F.col(owner).alias("right_set"), element)
-    near = lookup(left_elements, right_elements, ["right_set", element], "semi").groupBy(*pair).count()
-    equal = classes.where(F.col(owner) != F.col("representative")).drop(owner).distinct()
-    matches = materialise(
-        near.where(enough(F.col("count")))
-        .union(equal.select("representative", "representative", "size", "size", "size"))
-        .withColumns({"shared": F.col("count"), "similarity": F.col("count") / union_size(F.col("count"))})
-    )
-    matched = tiled_join(lookup(owners("left", on_left), matches, "left_set"), owners("right", on_right), "right_set")
-    return matched.where(F.col("left") != F.col("right")).select("left", "right", "shared", "similarity")
+    members = members.select(owner, element).toDF("owner", "element")
+    classes = twins(members, "owner", "element")
+    prefixes = _prefixes(without_twins(members, classes, "owner"), ratio)
+    if is_left is None:
+        lefts = rights = classes
+        prefixes = prefixes.withColumns({"side": F.lit(True), "wanted_side": F.lit(True)})
+    else:
+        side = is_left(F.col("owner"))
+        lefts, rights = classes.where(side), classes.where(~side)
+        sides = classes.select("representative", side, ~side).toDF("owner", "side", "wanted_side").distinct()
+        prefixes = lookup(prefixes, sides, "owner")
+
+    equal = classes.where(F.col("owner") != F.col("representative")).drop("owner").distinct()
+    equal = equal.select("representative", "representative", "size", F.lit(1.0))
+    matches = materialise(_verified(_candidates(prefixes, ratio), members, ratio).union(equal))
+    lefts = lookup(lefts.drop("size").toDF("left", "left_set"), matches, "left_set")
+    pairs = tiled_join(lefts, rights.drop("size").toDF("right", "right_set"), "right_set")
+    return pairs.where(F.col("left") != F.col("right")).select("left", "right", "shared", "similarity")

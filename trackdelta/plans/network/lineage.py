@@ -22,27 +22,27 @@ def recreated_playlists(
 ) -> DataFrame:
     """Each deleted playlist with the playlists of nearly the same songs that its account added soon after."""
     event = [*PLAYLIST_LOG.key, "change_type"]
-    deletions = playlist_log.where(is_type(DEL))
-    soon_after = F.explode(F.sequence("change_date", F.date_add("change_date", within_days))).alias("change_date")
-    open_days = deletions.select("account_id", soon_after).distinct()
-    events = stack([deletions, lookup(playlist_log.where(is_type(ADD)), open_days, ACCOUNT_DAY, "semi")]).select(*event)
-    # With the account in each element, the sets of different accounts never meet.
+    deletions = playlist_log.where(is_type(DEL)).withColumn("deleted_on", F.col("change_date"))
+    soon_after = F.explode(F.sequence("deleted_on", F.date_add("deleted_on", within_days))).alias("change_date")
+    open_days = deletions.select("account_id", "deleted_on", soon_after).distinct()
+    additions = lookup(playlist_log.where(is_type(ADD)), open_days, ACCOUNT_DAY)
+    # An addition stands once for each day of deletions that it may answer. With that day and the account in every
+    # element, sets meet only where a match would count.
     members = materialise(
-        lookup(membership_log, events, event, "semi").select(
-            F.struct(*event).alias("event"), F.struct("account_id", "sid").alias("song")
+        lookup(membership_log, stack([deletions, additions]).select(*event, "deleted_on"), event).select(
+            F.struct(*event, "deleted_on").alias("event"), F.struct("account_id", "deleted_on", "sid").alias("song")
         )
     )
-    event_type = F.col("event.change_type")
-    pairs = similar_sets(members, "event", "song", threshold, on_left=event_type == DEL, on_right=event_type == ADD)
-    return pairs.select(
+    pairs = similar_sets(members, "event", "song", threshold, is_left=lambda one: one.change_type == DEL)
+    return pairs.where(F.col("left.pid") != F.col("right.pid")).select(
         "left.account_id",
         F.col("left.pid").alias("old_pid"),
-        F.col("left.change_date").alias("deleted_on"),
+        "left.deleted_on",
         F.col("right.pid").alias("new_pid"),
         F.col("right.change_date").alias("added_on"),
         F.col("shared").alias("shared_songs"),
         "similarity",
-    ).where((F.col("old_pid") != F.col("new_pid")) & F.datediff("added_on", "deleted_on").between(0, within_days))
+    )
 
 
 def replacement_chains(membership_log: DataFrame, song_catalog: DataFrame) -> DataFrame:
