@@ -15,6 +15,7 @@ from trackdelta.schemas import (
     SONG_SNAPSHOTS,
     TableSpec,
 )
+from trackdelta.sources.scratch import materialise
 from trackdelta.sources.store import Dates, Store
 from trackdelta.sources.tables import Tables, dates_in
 
@@ -39,12 +40,14 @@ def current_songs(tables: Tables) -> DataFrame:
     return current_rows(tables, SONG_SNAPSHOTS).select(*SONG_CATALOG.columns).distinct()
 
 
-def current_memberships(tables: Tables) -> DataFrame:
-    """``account_id``, ``pid``, ``subscribed`` and ``sid`` of the listed playlists in each latest snapshot.
+def in_current_playlists(tables: Tables, songs: DataFrame) -> DataFrame:
+    """Each row of ``songs`` once per listed playlist that holds the song now, with its ``pid`` and ``subscribed``.
 
-    Repeated membership rows stay repeated: it is cheaper to drop them after a join that keeps few.
+    ``songs`` has an ``account_id`` and a ``sid``, and at most one row per day for each.
     """
     latest, dates = _latest(tables)
-    playlists = rows_of(tables.read(PLAYLIST_SNAPSHOTS, dates), latest)
-    listed = playlists.select("capture_id", "pid", "account_id", "subscribed").distinct()
-    return lookup(tables.read(MEMBERSHIP_SNAPSHOTS, dates), listed, ["capture_id", "pid"]).drop("capture_id")
+    # Once written down the songs have a size, so if they are few the memberships are matched without a shuffle.
+    sought = materialise(lookup(songs, latest, "account_id"))
+    held = lookup(tables.read(MEMBERSHIP_SNAPSHOTS, dates), sought, ["capture_id", "sid"]).distinct()
+    listed = rows_of(tables.read(PLAYLIST_SNAPSHOTS, dates), latest).select("capture_id", "pid", "subscribed")
+    return lookup(held, listed.distinct(), ["capture_id", "pid"]).select(*songs.columns, "pid", "subscribed")

@@ -16,6 +16,7 @@ from trackdelta.functions.changes import CHG, differs, is_restoration, is_takedo
 from trackdelta.operators import diff
 from trackdelta.operators.joins import lookup
 from trackdelta.schemas import ACCOUNT_DAY, MEMBERSHIP_LOG, PLAYLIST_LOG, PLAYLIST_SNAPSHOTS, SONG_LOG
+from trackdelta.sources.scratch import materialise
 from trackdelta.sources.tables import Snapshots
 
 
@@ -58,7 +59,8 @@ def playlist_field_changes(
 def _holders(days: DataFrame, song_changes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each edited song's log row, once per membership row of the song in that day's snapshot."""
     captures = days.select("account_id", F.col("snapshot_date").alias("change_date"), "capture_id")
-    edited = lookup(song_changes.where(is_type(CHG)), captures, ACCOUNT_DAY)
+    # Once written down the edits have a size, so if they are few the memberships are matched without a shuffle.
+    edited = materialise(lookup(song_changes.where(is_type(CHG)), captures, ACCOUNT_DAY))
     return lookup(memberships, edited, ["capture_id", "sid"])
 
 
@@ -92,7 +94,7 @@ def roll_up_playlists(
 
 
 def playlist_changes(days: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """The playlist log alone, as one lazy plan."""
+    """The playlist log alone, without keeping the other two."""
     return roll_up_playlists(
         days, snapshots, song_diff(days, snapshots.songs), membership_diff(days, snapshots.memberships)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdelta.operators.joins import stack
-from trackdelta.plans.captures.current import current_memberships, current_songs
+from trackdelta.plans.captures.current import current_songs, in_current_playlists
 from trackdelta.plans.captures.days import snapshot_days
 from trackdelta.plans.changes.compare import song_diff
 from trackdelta.plans.history import memberships, songs
@@ -45,7 +45,7 @@ def lost_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     # The log reaches further back than the snapshots, and the snapshots may not have been compared yet.
     sources = enumerate((tables.read(SONG_LOG), compared))
     changes = stack(rows.withColumn("precedence", F.lit(precedence)) for precedence, rows in sources)
-    return songs.losses(changes, current_songs(tables), current_memberships(tables))
+    return songs.losses(changes, in_current_playlists(tables, current_songs(tables).where(~F.col("available"))))
 
 
 def stable_membership_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ def outages(song_log: DataFrame) -> DataFrame:
     )
 
 
-def losses(song_changes: DataFrame, current_songs: DataFrame, current_memberships: DataFrame) -> DataFrame:
-    """The songs in an account's playlists that it cannot play now, with the day and the name of their last takedown.
+def losses(song_changes: DataFrame, unplayable: DataFrame) -> DataFrame:
+    """Each ``unplayable`` song, given once per playlist that holds it, with the day and name of its last takedown.
 
     Both are null for a song that was unplayable from the start. Where two takedowns have the same date, the one of
     the higher ``precedence`` counts.
@@ -70,9 +70,7 @@ def losses(song_changes: DataFrame, current_songs: DataFrame, current_membership
     last_takedowns = latest_by_key(takedowns, SONG, ["lost_on", "precedence"]).drop("precedence")
     subscribed = F.col("subscribed").eqNullSafe(True)
     return (
-        lookup(current_memberships, current_songs.where(~F.col("available")), SONG)
-        .distinct()
-        .groupBy(*SONG, "name")
+        unplayable.groupBy(*SONG, "name")
         .agg(F.count_if(~subscribed).alias("n_own_playlists"), F.count_if(subscribed).alias("n_subscribed_playlists"))
         .join(last_takedowns, list(SONG), "left")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from trackdelta.functions.changes import CHG, is_type
 from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.operators.joins import lookup
-from trackdelta.plans.captures.current import current_memberships
+from trackdelta.plans.captures.current import in_current_playlists
 from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_CATALOG, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG, TableSpec
 from trackdelta.sources.tables import Tables, read_accounts
 
@@ -36,9 +36,7 @@ class Reports:
 
     def songs(self) -> DataFrame:
         """The log rows of edited songs, once for each ``pid`` that holds the song now."""
-        edits = self._log(SONG_LOG).where(is_type(CHG))
-        held = lookup(current_memberships(self.tables), edits, ["account_id", "sid"])
-        return held.select(*SONG_LOG.columns, "pid").distinct()
+        return in_current_playlists(self.tables, self._log(SONG_LOG).where(is_type(CHG))).drop("subscribed")
 
     def account_days(self) -> DataFrame:
         """Every account on every date, quiet or not."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackdelta.functions.changes import ADD, CHANGE_TYPES, CHG, DEL, is_type, playlist_totals, type_order
+from trackdelta.functions.changes import ADD, CHANGE_TYPES, DEL, is_type, playlist_totals, type_order
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.ranking import numbered
@@ -20,10 +20,12 @@ def items(membership_report: DataFrame, song_report: DataFrame) -> DataFrame:
     key = [*PLAYLIST_LOG.key, "sid"]
     both_sides = {f"{side}_{field}": F.col(field) for field in ("name", "available") for side in ("old", "new")}
     moves = membership_report.where(is_type(ADD, DEL)).withColumns(both_sides)
+    moved = moves.select(*key, F.struct(*_ITEM_VALUES).alias("move"))
+    edited = song_report.select(*key, F.struct(*_ITEM_VALUES).alias("edit"))
+    overrides = F.col("move").isNotNull() & F.col("edit").isNotNull()
     return (
-        stack(report.select(*key, *_ITEM_VALUES) for report in (moves, song_report))
-        .groupBy(*key)
-        .agg(F.max_by(F.struct(*_ITEM_VALUES), is_type(CHG)).alias("item"), (F.count("*") > 1).alias("overrides"))
+        moved.join(edited, key, "full")
+        .withColumns({"item": F.coalesce("edit", "move"), "overrides": overrides})
         .select(*key, "item.*", "overrides")
     )
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackdelta.functions.changes import CHANGE_TYPES, CHG, is_restoration, is_takedown, is_type, playlist_totals
-from trackdelta.operators.joins import lookup
 from trackdelta.operators.merge import missing_from
-from trackdelta.plans.captures.current import current_memberships
+from trackdelta.plans.captures.current import in_current_playlists
 from trackdelta.plans.history.memberships import MEMBERSHIP, last_moves, moves
 from trackdelta.schemas import PLAYLIST_CATALOG, SONG_LOG, TableSpec
 from trackdelta.sources.scratch import materialise_measured
@@ -84,11 +83,13 @@ def alert_on_takedowns(song_log: DataFrame, snapshot_dir: str, root: str) -> Dat
     def handle(store: Store, batch: DataFrame, batch_id: int) -> None:
         store.create([ALERTS])
         events, found = materialise_measured(batch.distinct(), dates=F.collect_set("change_date"))
-        own = current_memberships(open_tables(store.spark, snapshot_dir)).where(~F.col("subscribed").eqNullSafe(True))
+        if not found["dates"]:
+            return
         alerts = (
-            lookup(own, events, ["account_id", "sid"])
+            in_current_playlists(open_tables(store.spark, snapshot_dir), events)
+            .where(~F.col("subscribed").eqNullSafe(True))
             .groupBy(*events.columns)
-            .agg(F.sort_array(F.collect_set("pid")).alias("pids"))
+            .agg(F.sort_array(F.collect_list("pid")).alias("pids"))
         )
         store.append(ALERTS, missing_from(store.read(ALERTS, found["dates"]), alerts, ALERTS.key))
 
