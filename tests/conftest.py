@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can lose one.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_in, run_sql
+from tests.support import assert_same_rows, configured, rows_in, run_sql
 from trackdelta.plans.learning import forecasts, queries, recommendations, segments
 from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_LOG, SONG_LOG
 from trackdelta.sources.tables import read_table
@@ -117,7 +117,8 @@ def test_segments_are_tight_and_repeatable(request, spark, tmp_path, tables):
     assert set(accounts.segment) <= set(range(len(json.loads((tmp_path / "a/model.json").read_text())["centres"])))
 
     reordered = read_table(spark, data_dir, PLAYLIST_LOG).repartition(3)
-    assert_same_rows(segments.account_segments(reordered, f"{tmp_path}/b"), segmented)
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(segments.account_segments(reordered, f"{tmp_path}/b"), segmented)
 
 
 def test_equal_accounts_share_one_segment(spark, tmp_path):

@@ -76,8 +76,9 @@ def test_page_takes_other_wording(spark, scenario_store):
 
 
 def test_a_date_range_prunes_the_stored_log(spark, scenario_store):
-    plan = plan_of(queries.membership_report(spark, scenario_store.root, DateRange.on(DAY_1)))
-    assert "PartitionFilters: [isnotnull(change_date" in plan
+    report = queries.membership_report(spark, scenario_store.root, DateRange.on(DAY_1))
+    assert "PartitionFilters: [isnotnull(change_date" in plan_of(report)
+    assert all(f"change_date={DAY_1}" in name for name in report.inputFiles() if "membership_log" in name)
 
 
 def test_json_documents_parse_back_into_the_three_reports(spark, awkward_dir, tmp_path):

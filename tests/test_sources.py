@@ -5,13 +5,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from trackdelta.schemas import TableSpec
 from trackdelta.sources.exports import export_parquet
-from trackdelta.sources.scratch import CHECKPOINT_DIR, materialise, materialise_all, scratch_folder, temporary_tables
+from trackdelta.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialise,
+    materialise_all,
+    materialise_measured,
+    scratch_folder,
+    temporary_tables,
+)
 from trackdelta.sources.store import Store
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -90,6 +98,18 @@ def test_only_the_tables_of_a_block_are_removed(spark):
     assert set(shared.iterdir()) == before and kept.count() == 3
 
 
+def test_a_task_that_dies_half_way_is_neither_stored_nor_counted_twice(spark):
+    def dies_on_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("loss of a task, made up for the test")
+            yield batch
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(dies_on_the_first_attempt, "id bigint")
+    table, measured = materialise_measured(rows, n=F.count("*"))
+    assert measured["n"] == table.count() == 100_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):

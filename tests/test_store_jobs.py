@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, assert_same_tables, run_sql
+from tests.support import assert_same_rows, assert_same_tables, frame, run_sql
 from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, ingest, maintenance, rotation
 from trackdelta.jobs.publish import publish
@@ -40,6 +40,24 @@ def test_setup_flags_nulls_and_is_done_once(source):
     assert initialise(Store(source.spark, store.root), source).version == store.version
 
 
+def test_columns_that_an_old_log_file_lacks_take_their_defaults(spark, tmp_path):
+    day, key = date(2024, 1, 1), "account_id bigint, change_date date, pid bigint"
+    older = frame(spark, key, [(1, day, 1)])
+    newer = frame(spark, f"{key}, change_type string, songs_added bigint", [(1, day, 2, "ADD", None)])
+    for rows in (older, newer):
+        rows.write.parquet(f"{tmp_path}/playlist_log.parquet", mode="append")
+    stored = scratch_store(Folder(spark, tmp_path), *STORE_TABLES).read(PLAYLIST_LOG)
+    assert_same_rows(stored, [(1, day, "CHG", 1, None, None, 0, 0), (1, day, "ADD", 2, None, None, None, 0)])
+
+
+def test_applying_captures_twice_leaves_the_catalogs_as_they_were(source):
+    store, captures = scratch_store(source, *CATALOGS), source.read(CAPTURES)
+    for _ in range(2):
+        compare.stage_catalogs(store, source, captures, captures)
+        for spec in CATALOGS:
+            assert_same_rows(store.read(spec), run_sql(source.root, statement(spec.name)))
+
+
 def test_comparing_the_newest_day_keeps_other_rows_and_can_be_repeated(source):
     store = scratch_store(source, *STORE_TABLES)
     compare.compare_newest(store, store)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
@@ -16,6 +17,7 @@ from trackdelta.jobs.ingest import ingest_runs
 from trackdelta.jobs.publish import publish
 from trackdelta.jobs.rotation import rotate
 from trackdelta.jobs.setup import initialise, load_summary
+from trackdelta.plans.history.queries import restore_playlists_as_of
 from trackdelta.plans.reports.queries import report_html, report_json, report_json_pages, report_page
 from trackdelta.registry import all_queries
 from trackdelta.schemas import CAPTURES, FETCH_RUNS
@@ -38,6 +40,7 @@ _OPTIONS = {
     "--markers": dict(required=True, help="folder in which run markers land as Parquet files"),
     "--first": dict(type=date.fromisoformat, help="first date, YYYY-MM-DD; the earliest by default"),
     "--last": dict(type=date.fromisoformat, help="last date, YYYY-MM-DD; the latest by default"),
+    "--as-of": dict(required=True, type=date.fromisoformat, help="the date, YYYY-MM-DD"),
     "--format": dict(choices=list(_REPORTS), default="json", help="JSON documents by default"),
     "--allow-partial": dict(action="store_true", help="also load runs in which a request ran out of attempts"),
     "--every": dict(help="keep running and look for markers this often, such as '5 minutes'"),
@@ -110,6 +113,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _REPORTS[args.format](spark, args.tables, DateRange(args.first, args.last), output=args.output)
 
 
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Export every playlist as it stood on a past date, rebuilt from the logs."""
+    restore_playlists_as_of(spark, args.tables, args.as_of, args.output)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a store that its newest version does not read."""
     for folder in Store(spark, args.store).unused_folders():
@@ -133,6 +141,7 @@ _COMMANDS = {
     "repair": (_repair, "--store"),
     "publish": (_publish, "--tables", "--publish"),
     "report": (_report, "--tables", "--output", "--first", "--last", "--format"),
+    "restore": (_restore, "--tables", "--as-of", "--output"),
     "unused": (_unused, "--store"),
     "query": (_query, "--tables", "--output"),
 }
@@ -161,6 +170,8 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(trackdelta.__name__).setLevel(logging.INFO)
     spark = build_session()
     with temporary_tables(spark):
         args.run(spark, args)

@@ -59,6 +59,9 @@ class DateRange:
     def on(cls, day: date) -> DateRange:
         return cls(day, day)
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first is None or self.first <= day) and (self.last is None or day <= self.last)
+
     def select(self, rows: DataFrame, column: str = "change_date") -> DataFrame:
         """The rows in the range. On a stored table this prunes partitions."""
         if self.first:
@@ -69,9 +72,11 @@ class DateRange:
 
     def each_day(self, rows: DataFrame, dated: DataFrame, column: str = "change_date") -> DataFrame:
         """``rows`` once for every date in the range. An open end stops where the dates of ``dated`` do."""
-        first = F.coalesce(F.lit(self.first), F.min(column))
-        last = F.coalesce(F.lit(self.last), F.max(column))
-        calendar = dated.agg(F.when(first <= last, F.sequence(first, last))).scalar()
+        first = F.lit(self.first) if self.first else F.min(column)
+        last = F.lit(self.last) if self.last else F.max(column)
+        calendar = F.when(first <= last, F.sequence(first, last))
+        if not (self.first and self.last):
+            calendar = dated.agg(calendar).scalar()
         return rows.withColumn("_calendar", calendar).select(*rows.columns, F.explode("_calendar").alias(column))
 
 

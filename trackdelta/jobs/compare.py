@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.operators.merge import replace_groups
 from trackdelta.plans.captures.days import affected_days, newest_days, snapshot_days
-from trackdelta.plans.catalogs.upsert import FED_BY, apply_writes, catalog_writes
+from trackdelta.plans.catalogs.upsert import FED_BY, apply_writes, captures_from, catalog_writes
 from trackdelta.plans.changes.compare import membership_diff, roll_up_playlists, song_diff
 from trackdelta.schemas import CAPTURES, LOGS, MEMBERSHIP_LOG, PLAYLIST_LOG, SONG_LOG, TableSpec
 from trackdelta.session import for_each, in_parallel
 from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
 from trackdelta.sources.store import Dates, Store
-from trackdelta.sources.tables import Tables, read_snapshots
+from trackdelta.sources.tables import Snapshots, Tables, read_snapshots
 
 
 def replace_days(store: Store, spec: TableSpec, rows: DataFrame, days: DataFrame, dates: Dates) -> None:
@@ -37,11 +37,18 @@ def stage_comparisons(store: Store, source: Tables, days: DataFrame) -> None:
     The two large comparisons run once, and the playlist log is rolled up from what they wrote.
     """
     days, found = materialise_measured(
-        days, dates=F.collect_set("snapshot_date"), baseline_dates=F.collect_set("baseline_date")
+        days,
+        dates=F.collect_set("snapshot_date"),
+        baseline_dates=F.collect_set("baseline_date"),
+        first_id=F.min(F.least("capture_id", "baseline_capture_id")),
+        last_id=F.max(F.greatest("capture_id", "baseline_capture_id")),
     )
     if not (dates := found["dates"]):
         return
-    snapshots = read_snapshots(source, {*dates, *found["baseline_dates"]})
+    # A plain folder has no dates to prune by, but its scan can skip row groups by the range of ids.
+    in_range = F.col("capture_id").between(found["first_id"], found["last_id"])
+    stored = read_snapshots(source, {*dates, *found["baseline_dates"]})
+    snapshots = Snapshots(*(rows.where(in_range) for rows in stored))
     in_parallel(
         store.spark,
         lambda: replace_days(store, SONG_LOG, song_diff(days, snapshots.songs), days, dates),
@@ -69,6 +76,15 @@ def stage_catalogs(
         for_each(store.spark, catalogs, upsert)
 
 
+def stage_changes(store: Store, source: Tables, days: DataFrame, applied: DataFrame, captures: DataFrame) -> None:
+    """Write the logs of ``days`` and, side by side with them, the catalogs after the ``applied`` captures."""
+    in_parallel(
+        store.spark,
+        lambda: stage_comparisons(store, source, days),
+        lambda: stage_catalogs(store, source, applied, captures),
+    )
+
+
 def stage_arrivals(store: Store, source: Tables, captures: DataFrame) -> None:
     """Write captures that arrive in any order, with the logs of every day that they change.
 
@@ -89,11 +105,7 @@ def compare_newest(store: Store, source: Tables) -> None:
     captures = source.read(CAPTURES)
     days = newest_days(captures)
     with temporary_tables(store.spark):
-        in_parallel(
-            store.spark,
-            lambda: stage_comparisons(store, source, days),
-            lambda: stage_catalogs(store, source, days, captures),
-        )
+        stage_changes(store, source, days, days, captures)
         store.commit()
 
 
@@ -106,7 +118,10 @@ def backfill(source: Tables, output: Store) -> None:
 
 
 def recompare(store: Store, dates: DateRange = ALL_DATES) -> None:
-    """Compare a store's captured days in a range anew. Log rows of days that have no snapshot stay."""
+    """Compare a store's captured days in a range anew, and upsert the catalogs. Log rows of other days stay."""
+    captures = store.read(CAPTURES)
+    days = dates.select(snapshot_days(captures), "snapshot_date")
+    applied = captures_from(dates.select(captures, "snapshot_date"), captures)
     with temporary_tables(store.spark):
-        stage_comparisons(store, store, dates.select(snapshot_days(store.read(CAPTURES)), "snapshot_date"))
+        stage_changes(store, store, days, applied, captures)
         store.commit()

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.plans.learning.classifier import save_report
-from trackdelta.session import shuffle_partitions
-from trackdelta.sources.scratch import materialise
+from trackdelta.sources.scratch import materialise_measured
 
 FEATURES = ("n_playlists", "active_days", "songs_added", "songs_deleted")
 
 _SEED = 1
+_ACCOUNTS_PER_TASK = 100_000
 
 # Distributed sums differ in their last bits from run to run. The model is kept to this many decimals, so it does not.
 _DECIMALS = 9
@@ -38,15 +40,16 @@ def _scaling(accounts: DataFrame) -> dict[str, dict[str, float]]:
 
 def account_segments(playlist_log: DataFrame, model_dir: str, k: int = 5) -> DataFrame:
     """Each account's activity and its k-means ``segment``, numbered from the quietest to the busiest."""
-    accounts = materialise(
+    accounts, counted = materialise_measured(
         playlist_log.groupBy("account_id").agg(
             F.count_distinct("pid").alias("n_playlists"),
             F.count_distinct("change_date").alias("active_days"),
             F.sum("songs_added").alias("songs_added"),
             F.sum("songs_deleted").alias("songs_deleted"),
-        )
+        ),
+        accounts=F.count("*"),
     )
-    if accounts.isEmpty():
+    if not counted["accounts"]:
         return accounts.withColumn("segment", F.lit(0))
     scaling = _scaling(accounts)
     point = [
@@ -54,7 +57,7 @@ def account_segments(playlist_log: DataFrame, model_dir: str, k: int = 5) -> Dat
         for name, scale in scaling.items()
     ]
     # The seeded start samples rows by their place, so the rows are given places that depend on nothing else.
-    tasks = shuffle_partitions(accounts.sparkSession)
+    tasks = math.ceil(counted["accounts"] / _ACCOUNTS_PER_TASK)
     placed = accounts.repartition(tasks, "account_id").sortWithinPartitions("account_id")
     model = KMeans(k=k, seed=_SEED, tol=1e-3).fit(placed.select(array_to_vector(F.array(*point)).alias("features")))
     centres = sorted((centre.round(_DECIMALS).tolist() for centre in model.clusterCenters()), key=sum)

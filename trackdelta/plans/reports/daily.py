@@ -15,7 +15,7 @@ from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.operators.joins import lookup
 from trackdelta.plans.captures.current import in_current_playlists
 from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_CATALOG, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG, TableSpec
-from trackdelta.sources.tables import Tables, read_accounts
+from trackdelta.sources.tables import Tables, read_accounts, read_range
 
 
 @dataclass(frozen=True)
@@ -43,4 +43,4 @@ class Reports:
         return self.dates.each_day(read_accounts(self.tables).select("account_id"), self.tables.read(PLAYLIST_LOG))
 
     def _log(self, spec: TableSpec) -> DataFrame:
-        return self.dates.select(self.tables.read(spec))
+        return read_range(self.tables, spec, self.dates)

@@ -9,6 +9,7 @@ Changing a date rewrites that date only. A store takes one writing job at a time
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable
 from datetime import date
 from threading import Lock
@@ -20,6 +21,8 @@ from trackdelta.operators.constraints import conform
 from trackdelta.schemas import TableSpec
 from trackdelta.sources import files
 
+_log = logging.getLogger(__name__)
+
 # ``None`` among dates stands for the rows that have no date.
 Dates = Collection[date | None]
 
@@ -140,6 +143,7 @@ class Store:
             files.create_text(self.spark, f"{self.root}/{_VERSIONS}", f"{self.version + 1:010d}.json", listing)
             self.version += 1
             self._committed = listing
+            _log.info("committed version %d of %s", self.version, self.root)
 
     def _date_folders(self, table: str, write: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.root}/{table}/{write}")

@@ -7,7 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trackdelta.functions.dates import DateRange
 from trackdelta.operators.constraints import conform
 from trackdelta.operators.joins import stack
 from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_CATALOG, SNAPSHOTS, TableSpec
@@ -15,6 +17,14 @@ from trackdelta.sources import files
 from trackdelta.sources.store import Dates, Store
 
 
+def _with_defaults(spec: TableSpec) -> StructType:
+    """The declared schema, marked so that Spark reads a column which a file lacks as its default rather than null."""
+    schema = StructType.fromDDL(spec.ddl)
+    for name, default in spec.defaults.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": f"CAST('{default}' AS {spec.columns[name]})"}
+    return schema
+
+
 class Folder:
     """Tables kept as ``<root>/<name>.parquet``, each a file or a folder of files, read with declared schemas."""
 
@@ -30,7 +40,7 @@ class Folder:
 
     def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
         """The table. ``dates`` narrows those that carry their date; snapshots do not, and come whole."""
-        rows = self.spark.read.schema(spec.ddl).parquet(self.path(spec.name))
+        rows = self.spark.read.schema(_with_defaults(spec) if spec.defaults else spec.ddl).parquet(self.path(spec.name))
         if dates is not None and spec.dated_by in spec.columns:
             return rows.where(F.col(spec.dated_by).isin(list(dates)))
         return rows
@@ -61,12 +71,18 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     return open_tables(spark, root).read(spec)
 
 
+def read_range(tables: Tables, spec: TableSpec, dates: DateRange) -> DataFrame:
+    """A log's rows in a range of dates. Of a store, the other dates are not even listed."""
+    stored = [day for day in tables.dates(spec) if day in dates] if isinstance(tables, Store) else None
+    return dates.select(tables.read(spec, stored), spec.dated_by)
+
+
 def read_snapshots(tables: Tables, dates: Dates | None = None) -> Snapshots:
     return Snapshots(*(tables.read(spec, dates) for spec in SNAPSHOTS))
 
 
 def read_accounts(tables: Tables) -> DataFrame:
-    """The account list. A store has none, so there it is the accounts that have data, without time zones."""
+    """The account list or, in a store that has none yet, the accounts that have data, without time zones."""
     if tables.has(ACCOUNTS):
         return tables.read(ACCOUNTS)
     seen = stack(tables.read(spec).select("account_id") for spec in (CAPTURES, PLAYLIST_CATALOG))
