@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.scenario import FIRST, SECOND, THIRD, fetched
-from tests.support import assert_same_tables, write_tables
+from tests.support import assert_same_rows, assert_same_tables, write_tables
 from trackdelta.cli import main
 from trackdelta.registry import all_queries
 from trackdelta.schemas import LOGS, PLAYLIST_LOG
@@ -31,6 +31,23 @@ def test_from_responses_to_a_report(spark, scenario_store, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/spells").count() == 14
 
 
+def test_ingesting_several_days_and_comparing_them_later_equals_the_daily_job(spark, scenario_store, tmp_path):
+    inputs, store = write_tables(tmp_path / "input", fetched(FIRST, SECOND, THIRD)), f"{tmp_path}/store"
+    main(["ingest", "--input", inputs, "--store", store])
+    main(["recompare", "--store", store])
+    assert_same_tables(Store(spark, store), scenario_store)
+
+
+def test_a_deleted_playlist_is_restored_and_found_with_sql(spark, scenario_store, tmp_path):
+    main(["restore", "--tables", scenario_store.root, "--as-of", "2024-03-01", "--output", f"{tmp_path}/restored"])
+    restored = spark.read.parquet(f"{tmp_path}/restored").where("pid = 3")
+    assert_same_rows(restored.select("name", "sids"), [("Old", [11, 13])])
+
+    deleted = "SELECT pid FROM playlist_log WHERE change_type = 'DEL'"
+    main(["sql", deleted, "--tables", scenario_store.root, "--output", f"{tmp_path}/deleted"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/deleted"), [(3,)])
+
+
 def test_a_missing_folder_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["daily", "--input", "in", "--store", "store"])

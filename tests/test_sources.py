@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from trackdelta.schemas import TableSpec
+from trackdelta.schemas import RESPONSES, TableSpec
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import (
     CHECKPOINT_DIR,
@@ -21,6 +22,7 @@ from trackdelta.sources.scratch import (
     temporary_tables,
 )
 from trackdelta.sources.store import Store
+from trackdelta.sources.tables import Folder
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 PLAYS = TableSpec("plays", dict(day="date", n="bigint"), key=("day", "n"), dated_by="day")
@@ -83,6 +85,15 @@ def test_unknown_table_is_an_error_and_a_created_one_is_empty(store):
     assert (store.read(TOTALS).count(), store.read(PLAYS).count()) == (0, 3)
 
 
+def test_tables_can_land_as_json_lines(spark, awkward_dir, tmp_path):
+    responses = Folder(spark, awkward_dir).read(RESPONSES)
+    lines = (json.dumps(row, default=datetime.isoformat) for row in responses.toArrow().to_pylist())
+    (tmp_path / "responses.json").write_text("\n".join(lines))
+    assert_same_rows(Folder(spark, tmp_path).read(RESPONSES), responses)
+    with pytest.raises(LookupError):
+        Folder(spark, tmp_path).read(PLAYS)
+
+
 def test_export_never_overwrites(spark, tmp_path):
     with pytest.raises(AnalysisException):
         export_parquet(spark.range(1), str(tmp_path))

@@ -13,28 +13,29 @@ import trackdelta
 from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, maintenance
 from trackdelta.jobs.daily import Settings, run_daily
-from trackdelta.jobs.ingest import ingest_runs
+from trackdelta.jobs.ingest import LOADED_GAPS, QUARANTINE, REFUSED_RUNS, ingest_runs
 from trackdelta.jobs.publish import publish
 from trackdelta.jobs.rotation import rotate
-from trackdelta.jobs.setup import initialise, load_summary
+from trackdelta.jobs.setup import FLAGGED_ROWS, initialise, load_summary
 from trackdelta.plans.history.queries import restore_playlists_as_of
 from trackdelta.plans.reports.queries import report_html, report_json, report_json_pages, report_page
 from trackdelta.registry import all_queries
-from trackdelta.schemas import CAPTURES, FETCH_RUNS
+from trackdelta.schemas import ACCOUNTS, CAPTURES, FETCH_RUNS, RESPONSES, STORE_TABLES
 from trackdelta.session import build_session
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import temporary_tables
 from trackdelta.sources.store import Store
-from trackdelta.sources.tables import Folder, open_tables
+from trackdelta.sources.tables import Folder, create_views, open_tables
 from trackdelta.streaming.captures import load_landing_runs
 from trackdelta.streaming.landing import drain, read_landed
 
 _REPORTS = {"json": report_json, "json-pages": report_json_pages, "lines": report_page, "html": report_html}
 
 _OPTIONS = {
-    "--input": dict(required=True, help="folder of <table>.parquet with accounts, fetched runs and any existing data"),
+    "select": dict(help="the query; each table is a view of its own name"),
+    "--input": dict(required=True, help="folder of tables with accounts, fetched runs and any existing data"),
     "--store": dict(required=True, help="folder of the working store"),
-    "--tables": dict(required=True, help="a store, a published copy or a folder of <table>.parquet"),
+    "--tables": dict(required=True, help="a store, a published copy or a plain folder of tables"),
     "--publish": dict(required=True, help="folder of the readers' copy"),
     "--output": dict(required=True, help="folder to write to"),
     "--markers": dict(required=True, help="folder in which run markers land as Parquet files"),
@@ -129,6 +130,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     export_parquet(all_queries()[args.name](spark, args.tables), args.output)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query on the tables and write its result as Parquet."""
+    side_tables = (QUARANTINE, REFUSED_RUNS, LOADED_GAPS, FLAGGED_ROWS)
+    create_views(open_tables(spark, args.tables), (ACCOUNTS, FETCH_RUNS, RESPONSES, *STORE_TABLES, *side_tables))
+    export_parquet(spark.sql(args.select), args.output)
+
+
 _COMMANDS = {
     "init": (_init, "--input", "--store"),
     "daily": (_daily, "--input", "--store", "--publish", "--allow-partial"),
@@ -144,6 +152,7 @@ _COMMANDS = {
     "restore": (_restore, "--tables", "--as-of", "--output"),
     "unused": (_unused, "--store"),
     "query": (_query, "--tables", "--output"),
+    "sql": (_sql, "select", "--tables", "--output"),
 }
 
 

@@ -15,7 +15,7 @@ from trackdelta.operators.merge import replace_groups
 from trackdelta.plans.captures.days import affected_days, newest_days, snapshot_days
 from trackdelta.plans.catalogs.upsert import FED_BY, apply_writes, captures_from, catalog_writes
 from trackdelta.plans.changes.compare import membership_diff, roll_up_playlists, song_diff
-from trackdelta.schemas import CAPTURES, LOGS, MEMBERSHIP_LOG, PLAYLIST_LOG, SONG_LOG, TableSpec
+from trackdelta.schemas import CAPTURES, LOGS, MEMBERSHIP_LOG, MEMBERSHIP_SNAPSHOTS, PLAYLIST_LOG, SONG_LOG, TableSpec
 from trackdelta.session import for_each, in_parallel
 from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
 from trackdelta.sources.store import Dates, Store
@@ -54,6 +54,8 @@ def stage_comparisons(store: Store, source: Tables, days: DataFrame) -> None:
         lambda: replace_days(store, SONG_LOG, song_diff(days, snapshots.songs), days, dates),
         lambda: replace_days(store, MEMBERSHIP_LOG, membership_diff(days, snapshots.memberships), days, dates),
     )
+    # Edited songs are looked for in the new memberships only, so the baselines' are not read again.
+    snapshots = snapshots._replace(memberships=source.read(MEMBERSHIP_SNAPSHOTS, dates).where(in_range))
     playlists = roll_up_playlists(days, snapshots, store.read(SONG_LOG, dates), store.read(MEMBERSHIP_LOG, dates))
     replace_days(store, PLAYLIST_LOG, playlists, days, dates)
 

@@ -32,15 +32,25 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("trackdelta").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from trackdelta.session import for_each
+from trackdelta.session import for_each, is_local
 from trackdelta.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -23,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="trackdelta-"))
     return context.getCheckpointDir()

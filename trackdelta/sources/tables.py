@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -16,6 +17,9 @@ from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_CATALOG, SNAPSHOTS,
 from trackdelta.sources import files
 from trackdelta.sources.store import Dates, Store
 
+# The formats of a plain folder, in order of preference, with their read options. A broken line must not become nulls.
+_FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
+
 
 def _with_defaults(spec: TableSpec) -> StructType:
     """The declared schema, marked so that Spark reads a column which a file lacks as its default rather than null."""
@@ -26,25 +30,34 @@ def _with_defaults(spec: TableSpec) -> StructType:
 
 
 class Folder:
-    """Tables kept as ``<root>/<name>.parquet``, each a file or a folder of files, read with declared schemas."""
+    """Tables kept as ``<root>/<name>.parquet`` or, as JSON lines, ``<root>/<name>.json``.
+
+    Each is a file or a folder of files, and is read with its declared schema.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+    def path(self, name: str, file_format: str = "parquet") -> str:
+        return f"{self.root}/{name}.{file_format}"
 
     def has(self, spec: TableSpec) -> bool:
-        return files.exists(self.spark, self.path(spec.name))
+        return self._format_of(spec) is not None
 
     def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
         """The table. ``dates`` narrows those that carry their date; snapshots do not, and come whole."""
-        rows = self.spark.read.schema(_with_defaults(spec) if spec.defaults else spec.ddl).parquet(self.path(spec.name))
+        if not (file_format := self._format_of(spec)):
+            raise LookupError(f"the folder {self.root} has no table {spec.name}")
+        reader = self.spark.read.schema(_with_defaults(spec) if spec.defaults else spec.ddl)
+        rows = reader.load(self.path(spec.name, file_format), file_format, **_FORMATS[file_format])
         if dates is not None and spec.dated_by in spec.columns:
             return rows.where(F.col(spec.dated_by).isin(list(dates)))
         return rows
 
+    def _format_of(self, spec: TableSpec) -> str | None:
+        return next((name for name in _FORMATS if files.exists(self.spark, self.path(spec.name, name))), None)
+
 
 Tables = Folder | Store
 
@@ -89,6 +102,13 @@ def read_accounts(tables: Tables) -> DataFrame:
     return conform(seen.distinct(), ACCOUNTS)
 
 
+def create_views(tables: Tables, specs: Iterable[TableSpec]) -> None:
+    """Make each of the tables that is there a temporary view of the same name, for Spark SQL."""
+    for spec in specs:
+        if tables.has(spec):
+            tables.read(spec).createOrReplaceTempView(spec.name)
+
+
 def dates_in(rows: DataFrame, *columns: str) -> set[date]:
     """The dates that occur in ``columns``, to choose partitions by. The calendar bounds their number."""
     days = rows.select(F.explode(F.array(*columns)).alias("day")).dropna().distinct()
