@@ -72,6 +72,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
     with configured(spark, SPLIT_EARLY):
         assert "skew=true" not in final_plan(rows.join(sizes, "key"))
         assert "skew=true" in final_plan(lookup(rows, sizes, "key"))
+        in_a_row = lookup(lookup(rows, spark.range(-5, 0).toDF("key"), "key", "anti"), sizes, "key")
+        assert final_plan(in_a_row).count("skew=true") == 2
 
 
 def test_lookup_rejects_keys_that_would_hash_differently(spark):

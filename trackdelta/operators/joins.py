@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from trackdelta.session import shuffle_partitions
 
 TILE_ROWS = 1024
 
+_lookups = count()
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -25,8 +28,8 @@ def lookup(
 
     Spark broadcasts a side that it measures to be small. Otherwise adaptive execution splits a hot key over many
     tasks, but only if the join has its two shuffles to itself: not if it shares one with an aggregation, window or
-    join on the same key, before or after it. Matching on the hash of the key as well gives the join a
-    partitioning that no neighbour shares, so the split is always possible.
+    join on the same key, before or after it. Matching on a hash of the key as well, seeded anew for each lookup,
+    gives the join a partitioning that no neighbour shares, so the split is always possible.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` is a further join condition.
     """
@@ -36,8 +39,10 @@ def lookup(
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
     theirs = {key: f"_table_{key}" for key in keys}
     own, other = [f"`{key}`" for key in keys], [f"`{key}`" for key in theirs.values()]
-    pairs = [*zip(own, other), (f"xxhash64({', '.join(own)})", f"xxhash64({', '.join(other)})")]
-    matches = F.expr(" AND ".join(f"{left} = {right}" for left, right in pairs))
+    # As text the seed stays out of the generated code, which Spark can then reuse from one pass to the next.
+    seed = f"'{next(_lookups)}'"
+    hashes = [f"xxhash64({seed}, {', '.join(side)})" for side in (own, other)]
+    matches = F.expr(" AND ".join(f"{left} = {right}" for left, right in [*zip(own, other), hashes]))
     joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
     return joined.drop(*theirs.values())
 
