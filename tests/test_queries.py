@@ -1,12 +1,17 @@
-"""Every query runs on realistic, awkward and empty tables, with a sound plan, and agrees with its SQL if it has any."""
+"""Every query runs on realistic, awkward and empty tables.
+
+It must have a sound plan, the columns and the key that the query guide gives it, and the rows of its SQL, if any.
+"""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_in
 from trackdelta.registry import all_queries
 from trackdelta.statements import has_statement, statement
 
@@ -27,6 +32,13 @@ SETUPS = {
 }
 
 
+def documented_columns(name: str) -> tuple[list[str], list[str]]:
+    """A query's columns in the guide, and those among them that are set in bold as its key."""
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    listed = re.search(rf"^### {name}$.*?^- Columns: (.*?)$", guide, re.DOTALL | re.MULTILINE).group(1)
+    return re.findall(r"`(\w+)`", listed), re.findall(r"\*\*`(\w+)`", listed)
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """Starts all selected cases at once: on small tables a query mostly waits, so several can share the cores."""
@@ -51,5 +63,8 @@ def runs(request, spark):
 def test_query(runs, name, setup):
     plan, rows, data_dir = runs[name, setup].result()
     assert not [operator for operator in UNSCALABLE if operator in plan]
+    columns, key = documented_columns(name)
+    assert rows.column_names == columns
+    assert len(set(rows_in(rows.select(key)))) == rows.num_rows
     if has_statement(name):
         assert_matches_sql(rows, data_dir, statement(name))

@@ -76,14 +76,22 @@ def log_of_new_runs(store: Store, spec: TableSpec, inputs: Tables) -> DataFrame:
 
 
 def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill a store, set it up a second time, and count what it holds."""
+    """Create and fill a store, set it up a second time, and count what it holds.
+
+    Repeated snapshot rows are stored once. Rows that break a not-null rule are stored too, and listed in a side
+    table.
+    """
     source = open_tables(spark, data_dir)
     root = scratch_store(source, *STORE_TABLES).root
     return load_summary(initialise(Store(spark, root), source), source)
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the accepted runs as snapshots, and list their playlists with their songs."""
+    """Store the accepted runs as snapshots, and list their playlists with their songs.
+
+    Invalid responses go to the quarantine and refused runs are recorded. An empty playlist has one row without a
+    song.
+    """
     inputs = Folder(spark, data_dir)
     store = scratch_store(inputs, CAPTURES)
     ingest.ingest_runs(store, inputs)
@@ -100,13 +108,20 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job from end to end, and return the playlist log rows that the new runs wrote."""
+    """Run the daily job from end to end, and return the playlist log rows that the new runs wrote.
+
+    The store starts from the given tables. Accepted runs become snapshots, logs and catalog rows, are logged last,
+    and are published. A refused run causes no deletions and is never a baseline.
+    """
     store = daily.run_daily(spark, _scratch_settings(spark, data_dir))
     return log_of_new_runs(store, PLAYLIST_LOG, Folder(spark, data_dir))
 
 
 def run_partial_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load runs in spite of their gaps, and mark as ``doubtful`` the deletions that a gap may have faked."""
+    """Load runs in spite of their gaps, and mark as ``doubtful`` the deletions that a gap may have faked.
+
+    A deletion is doubtful if its run has no valid listing, or no valid detail of that playlist.
+    """
     inputs = Folder(spark, data_dir)
     store = scratch_store(inputs, CAPTURES, *SNAPSHOTS)
     daily.load_runs(store, inputs, inputs.read(FETCH_RUNS), allow_partial=True)
@@ -123,7 +138,11 @@ def run_partial_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: stop the daily job short of the capture log, run it twice more, and show what readers saw."""
+    """A restart drill: stop the daily job short of the capture log, run it twice more, and show what readers saw.
+
+    Per account with a new run: its latest capture at the stop and at the end, and the totals of the new log rows.
+    They show that nothing appeared early, was lost or was doubled.
+    """
     inputs, settings = Folder(spark, data_dir), _scratch_settings(spark, data_dir)
     with temporary_tables(spark):
         daily.stage_load(initialise(Store(spark, settings.store_dir), inputs), inputs, inputs.read(FETCH_RUNS))
@@ -146,7 +165,10 @@ def resume_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which playlists changed on each account's newest captured day, and how many songs each gained and lost."""
+    """Which playlists changed on each account's newest captured day, and how many songs each gained and lost.
+
+    That day is replaced in all three stored logs, and both catalogs take the baseline's rows and then the snapshot's.
+    """
     source = open_tables(spark, data_dir)
     store = scratch_store(source, *LOGS, *CATALOGS)
     compare.compare_newest(store, source)
@@ -155,14 +177,20 @@ def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the three logs of the whole snapshot history, and return the playlist log."""
+    """Write the three logs of the whole snapshot history, and return the playlist log.
+
+    The result is what daily runs would have written. A second run into the same ``output`` replaces the first.
+    """
     logs = Store(spark, output or scratch_folder(spark, "backfill"))
     compare.backfill(open_tables(spark, data_dir), logs)
     return logs.read(PLAYLIST_LOG)
 
 
 def replace_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every day from its first run, let the reruns replace their days, and count the rows before and after."""
+    """Log every day from its first run, let the reruns replace their days, and count the rows before and after.
+
+    ``rows_undone`` counts the changes that the first run logged and the last one no longer sees.
+    """
     source = open_tables(spark, data_dir)
     store, captures = scratch_store(source), source.read(CAPTURES)
     first_runs = captures.groupBy("account_id", "snapshot_date").agg(F.min("capture_id").alias("first_run"))
@@ -193,7 +221,11 @@ def replace_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_capture_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log memberships without the late captures, take those in, and list the rows retracted and inserted."""
+    """Log memberships without the late captures, take those in, and list the rows retracted and inserted.
+
+    A capture is late if a later day of its account was logged before it. Only its own day and the next captured one
+    are compared again.
+    """
     source = open_tables(spark, data_dir)
     store = scratch_store(source)
     captures = materialise(with_lateness(source.read(CAPTURES)))
@@ -235,7 +267,10 @@ def log_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rotate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a two-slot store from all but each account's last capture, apply those, and count what the slots hold."""
+    """Fill a two-slot store from all but each account's last capture, apply those, and count what the slots hold.
+
+    A capture of a new date moves ``current`` to ``baseline``; a rerun replaces ``current`` only.
+    """
     source, store = open_tables(spark, data_dir), Store(spark, scratch_folder(spark, "slots"))
     captures = source.read(CAPTURES)
     last = latest_captures(captures)
@@ -254,7 +289,11 @@ def _upserted(spark: SparkSession, data_dir: str, catalog: TableSpec) -> DataFra
 
 
 def upsert_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every capture to a stored song catalog, noting which capture each row came from."""
+    """Apply every capture to a stored song catalog, noting which capture each row came from.
+
+    Each capture writes its baseline's rows and then its own, so a song that a rerun lacks returns to its baseline
+    values. Nothing is ever deleted.
+    """
     return _upserted(spark, data_dir, SONG_CATALOG)
 
 
@@ -264,7 +303,11 @@ def upsert_playlist_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the membership log's counts into a stored playlist log, and say what happened to each row."""
+    """Merge the membership log's counts into a stored playlist log, and say what happened to each row.
+
+    This finishes days whose comparison stopped half way. A positive count replaces its counter, and a counted
+    playlist without a row gets one if the catalog knows its name.
+    """
     source = open_tables(spark, data_dir)
     store = scratch_store(source, PLAYLIST_LOG)
     maintenance.merge_counters(store, source)
@@ -291,7 +334,10 @@ def repair_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the nine tables for readers, and count the copy by table and date."""
+    """Publish the nine tables for readers, and count the copy by table and date.
+
+    Snapshots of replaced and unlogged captures are left out. Readers switch to the new copy at once.
+    """
     published = Store(spark, output or scratch_folder(spark, "published"))
     publish.publish(open_tables(spark, data_dir), published)
     return publish.manifest(published)

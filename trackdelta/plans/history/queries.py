@@ -27,7 +27,11 @@ from trackdelta.sources.tables import open_tables, read_snapshots, read_table, r
 
 
 def song_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the song snapshots as a history of versions with validity periods."""
+    """Write the song snapshots as a history of versions with validity periods.
+
+    A version lasts while the account's snapshots show the song unchanged. ``valid_to`` is exclusive, and null while
+    it lasts.
+    """
     captures, rows = read_tables(spark, data_dir, CAPTURES, SONG_SNAPSHOTS)
     history = songs.versions(song_diff(snapshot_days(captures), rows))
     return export_parquet(history, output or scratch_folder(spark, "song-versions"))
@@ -67,19 +71,28 @@ def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_playlists_as_of(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 15), output: str | None = None
 ) -> DataFrame:
-    """Write every playlist as it stood on a past date, rebuilt from the logs alone."""
+    """Write every playlist as it stood on a past date, rebuilt from the logs alone.
+
+    This recovers playlists that were deleted or emptied since, even where their snapshots are gone.
+    """
     restored = memberships.playlists_as_of(*read_tables(spark, data_dir, PLAYLIST_LOG, MEMBERSHIP_LOG), as_of)
     return export_parquet(restored, output or scratch_folder(spark, "restored-playlists"))
 
 
 def compact_membership_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the membership log as net changes per week, one subfolder each."""
+    """Write the membership log as net changes per week, one subfolder each.
+
+    Changes undone within their week are dropped, so replaying the weeks gives the same playlists from fewer rows.
+    """
     weekly = memberships.weekly_net_changes(read_table(spark, data_dir, MEMBERSHIP_LOG))
     return export_parquet(weekly, output or scratch_folder(spark, "weekly-memberships"), by="week_start")
 
 
 def song_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs that an account moved between its own playlists."""
+    """Songs that an account moved between its own playlists.
+
+    The log shows a move as an unrelated deletion and addition on one day.
+    """
     return memberships.moved_songs(*read_tables(spark, data_dir, MEMBERSHIP_LOG, PLAYLIST_CATALOG))
 
 

@@ -33,7 +33,11 @@ def valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each response's code, verdict and number of entries; the invalid ones are written to a quarantine."""
+    """Each response's code, verdict and number of entries; the invalid ones are written to a quarantine.
+
+    A response is ``malformed`` unless it is one JSON object, has a ``bad_code`` unless that is 200, and is
+    ``partial`` if it is a listing with more to come. Otherwise it is ``valid``.
+    """
     judged = materialise(
         payloads.without_valid_bodies(_payloads(spark, data_dir))
         .select(*RESPONSES.columns, "code", "verdict", payloads.entry_count().alias("n_entries"))
@@ -100,7 +104,10 @@ def song_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request succeeded, ran out of attempts or is still pending."""
+    """Whether each request succeeded, ran out of attempts or is still pending.
+
+    Only the first five attempts decide, as the fetcher gives up after those.
+    """
     return requests.request_outcomes(_responses(spark, data_dir))
 
 
@@ -115,7 +122,11 @@ def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetched run may be loaded and, if not, why."""
+    """Whether each fetched run may be loaded and, if not, why.
+
+    The ``status`` is the first that applies of logged, unfinished, late, short_privileges, bad_key, incomplete and
+    accepted.
+    """
     runs, accounts, captures = read_tables(spark, data_dir, FETCH_RUNS, ACCOUNTS, CAPTURES)
     parsed = materialise(_payloads(spark, data_dir).drop("body"))
     screened = admission.screen_runs(runs, accounts, captures)
@@ -123,7 +134,10 @@ def capture_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How many launches each try of the fetcher took; the tries that gave up are written to an error log."""
+    """How many launches each try of the fetcher took; the tries that gave up are written to an error log.
+
+    A try ends at its first successful launch or its fifth; until then it is ``open``.
+    """
     series = materialise(requests.launch_series(read_table(spark, data_dir, FETCH_RUNS)))
     export_parquet(series.where(F.col("status") == "gave_up"), output or scratch_folder(spark, "launch-errors"))
     return series

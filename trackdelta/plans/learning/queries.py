@@ -11,7 +11,10 @@ from trackdelta.sources.tables import read_table
 
 
 def predict_playlist_change(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How likely each playlist was to change on each of the last seven days, and whether it did."""
+    """How likely each playlist was to change on each of the last seven days, and whether it did.
+
+    The fetcher can visit the likely ones first. The model is trained on earlier days only.
+    """
     log = read_table(spark, data_dir, PLAYLIST_LOG)
     return forecasts.playlist_changes(log, output or scratch_folder(spark, "model"))
 
@@ -22,7 +25,10 @@ def predict_song_return(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def recommend_songs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The ten songs that each playlist is most likely to gain next."""
+    """The ten songs that each playlist is most likely to gain next.
+
+    The last 14 days are held out, and the report compares the hits in them with those of plain popularity.
+    """
     log = read_table(spark, data_dir, MEMBERSHIP_LOG)
     return recommendations.recommend(log, output or scratch_folder(spark, "model"))
 

@@ -14,17 +14,26 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_listed_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each song, the five songs that share the most playlists with it."""
+    """For each song, the five songs that share the most playlists with it.
+
+    A pair must share at least two. Playlists of every length count, each once however many accounts follow it.
+    """
     return structure.listed_together(_edges(spark, data_dir))
 
 
 def near_copy_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of playlists that hold nearly the same songs."""
+    """All pairs of playlists that hold nearly the same songs.
+
+    At least 80% of the songs in either must be in both. The search is exact.
+    """
     return structure.near_copies(_edges(spark, data_dir))
 
 
 def playlist_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of playlists that share no song with any other group."""
+    """Groups of playlists that share no song with any other group.
+
+    These are private islands, and the shards in which the graph could be processed independently.
+    """
     return structure.components(_edges(spark, data_dir))
 
 
@@ -34,17 +43,27 @@ def playlist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each song is in the web of playlists."""
+    """How central each song is in the web of playlists.
+
+    The score is PageRank after 20 passes of a walk from song to playlist to song. Scores sum to 1.
+    """
     return structure.song_rank(_edges(spark, data_dir))
 
 
 def recreated_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deleted playlists that came back under a new id within a week."""
+    """Deleted playlists that came back under a new id within a week.
+
+    They are matched by their songs, 80% of which must agree, so that a playlist's history survives the change of id.
+    """
     return lineage.recreated_playlists(*read_tables(spark, data_dir, PLAYLIST_LOG, MEMBERSHIP_LOG))
 
 
 def song_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Withdrawn songs followed through their re-releases to the id that carries them now."""
+    """Withdrawn songs followed through their re-releases to the id that carries them now.
+
+    A re-release shows as an unplayable song swapped for one of the same title. A chain that runs into a cycle has no
+    end.
+    """
     return lineage.replacement_chains(*read_tables(spark, data_dir, MEMBERSHIP_LOG, SONG_CATALOG))
 
 

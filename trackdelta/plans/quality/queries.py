@@ -36,17 +36,27 @@ def shared_playlist_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows that add what is there, or delete or change what is not."""
+    """Log rows that add what is there, or delete or change what is not.
+
+    Such a row betrays a day that was lost or only half written.
+    """
     return logs.impossible_sequences({spec: read_table(spark, data_dir, spec) for spec in LOGS})
 
 
 def false_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a playlist was emptied, and whether that looks like a failed fetch."""
+    """Days on which a playlist was emptied, and whether that looks like a failed fetch.
+
+    It is ``suspect`` if more than half of the songs are back with the playlist's next change.
+    """
     return logs.emptied_playlists(read_table(spark, data_dir, MEMBERSHIP_LOG))
 
 
 def rename_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renames of playlists and songs, sorted into cosmetic and real ones."""
+    """Renames of playlists and songs, sorted into cosmetic and real ones.
+
+    The cosmetic kinds, which a report may hide, are spacing, unicode_form and case; the real ones extended, shortened
+    and other.
+    """
     return logs.classified_renames({spec: read_table(spark, data_dir, spec) for spec in (PLAYLIST_LOG, SONG_LOG)})
 
 

@@ -26,7 +26,10 @@ def membership_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL
 
 
 def song_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
-    """Renamed, withdrawn and restored songs, under each playlist that holds them now."""
+    """Renamed, withdrawn and restored songs, under each playlist that holds them now.
+
+    The latest snapshot decides, so a song that is in no playlist any more has no row.
+    """
     return Reports(open_tables(spark, data_dir), dates).songs()
 
 
@@ -41,7 +44,11 @@ def report_order(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATE
 
 
 def report_tree(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
-    """Playlist changes in reading order, each with its list of items."""
+    """Playlist changes in reading order, each with its list of items.
+
+    Own playlists come before subscribed ones. Playlists and items are ordered added, deleted, changed, and then by
+    id.
+    """
     return layout.tree(playlist_report(spark, data_dir, dates), report_items(spark, data_dir, dates))
 
 
@@ -94,7 +101,10 @@ def report_html(
 def report_json(
     spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, output: str | None = None
 ) -> DataFrame:
-    """Write one JSON document per account and day with everything that changed."""
+    """Write one JSON document per account and day with everything that changed.
+
+    A document holds the playlist, membership and song report as three arrays, which are empty on a quiet day.
+    """
     whole_days = documents.documents(Reports(open_tables(spark, data_dir), dates))
     return export_json_lines(whole_days, output or scratch_folder(spark, "report-json"), by="change_date")
 

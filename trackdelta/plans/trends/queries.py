@@ -36,7 +36,10 @@ def change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account changed far more than in the two weeks before."""
+    """Days on which an account changed far more than in the two weeks before.
+
+    That is at least ten songs added or deleted, and over five times the daily mean.
+    """
     return volumes.spikes(read_table(spark, data_dir, PLAYLIST_LOG))
 
 
@@ -63,5 +66,9 @@ def approx_playlist_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs behind a thousandth or more of all membership changes."""
+    """The songs behind a thousandth or more of all membership changes.
+
+    No such song is missed, and each count is within 0.02% of all changes. It takes one pass and no shuffle of the
+    log.
+    """
     return sketches.frequent_songs(read_table(spark, data_dir, MEMBERSHIP_LOG))

@@ -45,7 +45,10 @@ def stream_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare captures as they are logged, and return the three change logs stacked."""
+    """Compare captures as they are logged, and return the three change logs stacked.
+
+    A rerun or a late capture corrects its own day and the next, so the logs end up equal to a backfill.
+    """
     root = scratch_folder(spark, "store")
     job = partial(captures.compare_landing_captures, snapshot_dir=data_dir, root=root)
     replay(job, _feed(spark, data_dir, CAPTURES))
@@ -69,7 +72,11 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of failed responses in one-hour windows that slide by a quarter of an hour."""
+    """The share of failed responses in one-hour windows that slide by a quarter of an hour.
+
+    A rise shows that the service is throttling the fetcher. Late responses count in the windows in which they were
+    received.
+    """
     root = scratch_folder(spark, "store")
     replay(partial(responses.track_failure_rates, root=root), _feed(spark, data_dir, RESPONSES))
     return responses.FAILURE_WINDOWS.read(Store(spark, root))
