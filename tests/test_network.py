@@ -128,20 +128,35 @@ def test_rank_equals_the_plain_walk_when_hubs_are_salted(spark):
     assert {row.sid: row.degree for row in ranked} == {sid: len(pids) for sid, pids in lists_of.items()}
 
 
-def test_communities_are_modular_and_stay_within_components(spark, sample_dir):
-    edges = rows_in(run_sql(sample_dir, statement("current_edges")))
-    rows = rows_in(queries.playlist_communities(spark, sample_dir))
+def checked_modularity(edges: list[tuple], rows: list[tuple]) -> float:
+    """The modularity of communities that cover every node, keep within components and bear their lowest pid."""
     community = {(kind, node): name for kind, node, name in rows}
     assert len(rows) == len({pid for pid, _ in edges}) + len({sid for _, sid in edges})
+    components = component_of(edges)
+    assert all(node in components[name][kind == "song"] for kind, node, name in rows)
+    playlists = grouped((name, node) for kind, node, name in rows if kind == "playlist")
+    assert all(name == min(playlists[name]) for name in community.values())
 
     ends = [(community["playlist", pid], community["song", sid]) for pid, sid in edges]
     degrees = Counter(name for pair in ends for name in pair)
     inside = sum(one == other for one, other in ends) / len(edges)
-    assert inside - sum((degree / 2 / len(edges)) ** 2 for degree in degrees.values()) >= 0.5
+    return inside - sum((degree / 2 / len(edges)) ** 2 for degree in degrees.values())
+
+
+def test_communities_are_modular_and_stay_within_components(spark, sample_dir):
+    edges = rows_in(run_sql(sample_dir, statement("current_edges")))
+    assert checked_modularity(edges, rows_in(queries.playlist_communities(spark, sample_dir))) >= 0.5
 
-    components = component_of(edges)
-    assert all(node in components[name][kind == "song"] for kind, node, name in rows)
-    assert all(name == min(pids) for name, pids in grouped((r[2], r[1]) for r in rows if r[0] == "playlist").items())
+
+def test_communities_keep_planted_tastes_apart_whatever_the_order_of_the_rows(spark):
+    # Six tastes of twenty playlists each draw on their own songs; one hit is in all of them, and one list is an island.
+    random = Random(7)
+    edges = [(pid, sid + 100 * (pid // 20)) for pid in range(120) for sid in random.sample(range(30), 10)]
+    edges += [(pid, -1) for pid in range(120)] + [(-1, 2**62)]
+    found = rows_in(structure.communities(frame(spark, EDGE, edges)))
+    assert checked_modularity(edges, found) >= 0.5
+    assert all(node // 20 == name // 20 for kind, node, name in found if kind == "playlist")
+    assert_same_rows(structure.communities(frame(spark, EDGE, edges[::-1]).repartition(3)), found)
 
 
 def test_recreated_playlists_need_the_same_account_and_week(spark, tmp_path):
@@ -197,3 +212,31 @@ def test_a_song_with_many_names_in_many_playlists_is_not_multiplied_out(spark):
     memberships = rows.withColumn("sid", F.lit(-1).cast("bigint"))
     works = song_editions(catalog, frame(spark, SONG_LOG.ddl, []), memberships)
     assert_same_rows(works.groupBy("n_editions").count(), [(1, 30_001)])
+
+
+def test_editions_equal_a_pairwise_search(spark, tmp_path):
+    random, notes = Random(8), ["", "", " (Live)", " - Edit"]
+    first = {sid: (f"title {random.randrange(40)}", random.choice(notes)) for sid in range(-5, 115)}
+    usual = first | {sid: (f"title {random.randrange(40)}", random.choice(notes)) for sid in range(0, 115, 7)}
+    pids = {sid: set(random.sample(range(6), random.randrange(3))) for sid in first}
+    tables = {
+        SONG_CATALOG: [(account, sid, "".join(usual[sid]).upper(), True) for sid in usual for account in (1, 2)],
+        SONG_LOG: [(1, START, "ADD", sid, None, True, None, "".join(first[sid])) for sid in first],
+        MEMBERSHIP_LOG: [(1, START, "ADD", sid, pid) for sid in pids for pid in pids[sid]],
+    }
+    originals = grouped((title, sid) for names in (first, usual) for sid, (title, note) in names.items() if not note)
+
+    def linked(one: int, other: int) -> bool:
+        titles = {first[one][0], usual[one][0]} & {first[other][0], usual[other][0]}
+        return one == other or any(len(originals[title]) <= 1 or pids[one] & pids[other] for title in titles)
+
+    works = component_of([(one, other) for one in first for other in first if linked(one, other)])
+    found = queries.match_song_editions(spark, write_tables(tmp_path, tables))
+    assert_same_rows(found.select("sid", "work_sid"), [(sid, min(sids)) for sid, (sids, _) in works.items()])
+
+
+def test_editions_find_the_re_releases_that_listeners_swapped_in(spark, large_sample_dir):
+    work = dict(rows_in(queries.match_song_editions(spark, large_sample_dir).select("sid", "work_sid")))
+    swaps = rows_in(run_sql(large_sample_dir, f"SELECT sid, next_sid FROM ({statement('song_replacement_chains')})"))
+    assert sum(work[old] == work[new] for old, new in swaps) >= 0.95 * len(swaps) > 0
+    assert len(set(work.values())) >= 0.9 * len(work)

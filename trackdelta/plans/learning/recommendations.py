@@ -16,7 +16,7 @@ from trackdelta.functions.dates import latest_date
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.ranking import numbered, top_k
 from trackdelta.plans.learning.classifier import save_report
-from trackdelta.session import shuffle_partitions
+from trackdelta.session import in_parallel, shuffle_partitions
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import materialise, materialise_all
 
@@ -96,10 +96,16 @@ def recommend(membership_log: DataFrame, model_dir: str, k: int = 10, held_out_d
         additions.where(~is_past).select("pid", "sid").distinct(),
     )
     circles, songs = _train(pairs, model_dir)
-    recommended = export_parquet(_best_unheld(pairs, circles, songs, k), f"{model_dir}/recommendations")
-
     by_popularity = _best_unheld(pairs, circles.where(F.col("circle_type") == _EVERYBODY), songs, k)
-    contenders = {"hits": recommended, "popularity_hits": by_popularity}
-    quality = {name: rows.join(later, ["pid", "sid"]).count() for name, rows in contenders.items()}
+
+    def hits(rows: DataFrame) -> int:
+        return rows.join(later, ["pid", "sid"]).count()
+
+    recommended, popularity_hits = in_parallel(
+        pairs.sparkSession,
+        lambda: export_parquet(_best_unheld(pairs, circles, songs, k), f"{model_dir}/recommendations"),
+        lambda: hits(by_popularity),
+    )
+    quality = {"hits": hits(recommended), "popularity_hits": popularity_hits}
     save_report(pairs.sparkSession, model_dir, "quality", quality)
     return recommended

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from trackdelta.functions.changes import ADD, CHANGE_TYPES, CHG, DEL, is_type
 from trackdelta.functions.text import composed, non_empty, tidy_spaces
-from trackdelta.operators.joins import stack
+from trackdelta.operators.joins import lookup, stack
 from trackdelta.plans.history.memberships import membership_days, moves
-from trackdelta.schemas import ACCOUNT_DAY, LOG_NAMES, TableSpec
+from trackdelta.schemas import ACCOUNT_DAY, LOG_NAMES, MEMBERSHIP_LOG, TableSpec
 
 
 def stack_logs(logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -79,6 +79,23 @@ def emptied_playlists(membership_log: DataFrame) -> DataFrame:
     )
 
 
+def without_false_deletions(membership_log: DataFrame) -> DataFrame:
+    """The log's additions and deletions, less each song's loss and return where a playlist only seemed emptied."""
+    interlude = ["account_id", "pid", "lost_on", "back_on"]
+    suspects = emptied_playlists(membership_log).where("suspect")
+    interludes = suspects.select("account_id", "pid", "change_date", "next_date").toDF(*interlude)
+    added, day, days = F.col("added"), F.col("change_date"), membership_days()
+    is_loss, is_return = ~added & F.lead(added).over(days), added & ~F.lag(added).over(days)
+    dated = moves(membership_log).withColumns(
+        {
+            "lost_on": F.when(is_loss, day).when(is_return, F.lag(day).over(days)),
+            "back_on": F.when(is_loss, F.lead(day).over(days)).when(is_return, day),
+            "change_type": F.when(added, ADD).otherwise(DEL),
+        }
+    )
+    return lookup(dated, interludes, interlude, "anti").select(*MEMBERSHIP_LOG.columns)
+
+
 def classified_renames(logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Each logged rename with its ``rename_kind``: the first cleaning step that makes both names equal, if any."""
     renames = stack_logs(logs).where(is_type(CHG) & (F.col("old_name") != F.col("new_name")))

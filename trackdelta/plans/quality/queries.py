@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackdelta.plans.quality import agreement, logs, snapshots
+from trackdelta.plans.ingest.payloads import parse_responses, read_responses
+from trackdelta.plans.quality import agreement, logs, responses, snapshots
 from trackdelta.schemas import (
     CAPTURES,
     LOGS,
@@ -51,6 +52,14 @@ def false_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.emptied_playlists(read_table(spark, data_dir, MEMBERSHIP_LOG))
 
 
+def healed_membership_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The membership log without the deletions that failed fetches faked, and the additions that undid them.
+
+    Spells, retention and charts computed from it are not distorted by such days. Songs that stayed away stay deleted.
+    """
+    return logs.without_false_deletions(read_table(spark, data_dir, MEMBERSHIP_LOG))
+
+
 def rename_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames of playlists and songs, sorted into cosmetic and real ones.
 
@@ -69,3 +78,11 @@ def unlogged_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged playlists and songs that no catalog row describes, so that reports silently drop them."""
     return agreement.catalog_gaps(open_tables(spark, data_dir))
+
+
+def missing_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field that the monitor reads is absent from valid responses, day by day.
+
+    If the service renames a field, nothing fails: every song just seems renamed or withdrawn. This shows the cause.
+    """
+    return responses.missing_fields(parse_responses(read_responses(open_tables(spark, data_dir))))
