@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.changes import ADD, CHG, DEL, differs, is_type
+from trackdelta.operators.day_masks import bit_of, month_of, on_each_day
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.sources.scratch import materialise
 
@@ -89,20 +90,17 @@ def daily_diffs(
     bits before the shuffle, and a row has changed on the days on which its two bits differ.
     """
     owners = [key for key in keys if key in roles.columns]
-    day_bit = F.expr("shiftleft(1, dayofmonth(change_date) - 1)")
-    masks = roles.groupBy(*owners, version, F.trunc("change_date", "month").alias("_month")).agg(
-        F.bit_or(F.when(F.col("is_new"), 0).otherwise(day_bit)).alias("_old_on"),
-        F.bit_or(F.when(F.col("is_new"), day_bit).otherwise(0)).alias("_new_on"),
+    masks = roles.groupBy(*owners, version, month_of("change_date")).agg(
+        F.bit_or(F.when(F.col("is_new"), 0).otherwise(bit_of("change_date"))).alias("_old_on"),
+        F.bit_or(F.when(F.col("is_new"), bit_of("change_date")).otherwise(0)).alias("_new_on"),
     )
-    unmatched = (
+    differs_on = F.col("_old_on").bitwiseXOR(F.col("_new_on"))
+    merged = (
         lookup(rows, masks, version)
-        .groupBy(*keys, *tracked, "_month")
+        .groupBy(*keys, *tracked, "month")
         .agg(F.bit_or("_old_on").alias("_old_on"), F.bit_or("_new_on").alias("_new_on"))
-        .where("_old_on != _new_on")
-        .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(30))))
-        .where("getbit(_old_on, _day) != getbit(_new_on, _day)")
-        .withColumns({"change_date": F.date_add("_month", "_day"), "is_new": F.getbit("_new_on", "_day") == 1})
     )
+    unmatched = on_each_day(merged.where(differs_on != 0), differs_on, "change_date", is_new="_new_on")
     return _paired(unmatched, [*keys, "change_date"], tracked, mirrored)
 
 

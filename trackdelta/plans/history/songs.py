@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackdelta.functions.changes import DEL, is_takedown, is_type
 from trackdelta.functions.dates import during, latest_date
 from trackdelta.functions.text import non_empty
+from trackdelta.operators.day_masks import bit_of, month_of, on_each_day
 from trackdelta.operators.joins import lookup
 from trackdelta.operators.merge import latest_by_key
 from trackdelta.plans.captures.days import rows_of
@@ -19,6 +20,8 @@ from trackdelta.sources.tables import Snapshots
 
 SONG = SONG_CATALOG.key
 
+_PLAYLIST_DAY = ["account_id", "snapshot_date", "pid"]
+
 
 def _song_days() -> WindowSpec:
     return Window.partitionBy(*SONG).orderBy("change_date")
@@ -98,31 +101,40 @@ def memberships_as_they_were(membership_log: DataFrame, song_log: DataFrame, son
     return lookup(then, now, SONG, "left").select(*MEMBERSHIP_LOG.columns, *described, drifted.alias("drifted"))
 
 
+def _song_tallies(days: DataFrame, snapshots: Snapshots) -> DataFrame:
+    """The songs of each playlist that has any, per captured day and by what is known of their availability."""
+    marks = days.select("capture_id", "account_id", month_of("snapshot_date"), bit_of("snapshot_date").alias("day"))
+    song_month, playable_day = [*SONG, "month"], F.when(F.col("available"), F.col("day"))
+    flags = (
+        rows_of(snapshots.songs, marks)
+        .groupBy(*song_month)
+        .agg(F.bit_or(playable_day).alias("playable_on"), F.bit_or("day").alias("known_on"))
+    )
+    held = rows_of(snapshots.memberships, marks).groupBy(*song_month, "pid").agg(F.bit_or("day").alias("held_on"))
+    members = lookup(held, flags, song_month, "left").fillna(0)
+    playable, known = F.col("playable"), F.col("known")
+    return (
+        on_each_day(members, F.col("held_on"), "snapshot_date", playable="playable_on", known="known_on")
+        .groupBy(*_PLAYLIST_DAY)
+        .agg(
+            F.count("*").alias("n_songs"),
+            F.count_if(playable).alias("n_playable"),
+            F.count_if(known & ~playable).alias("n_unplayable"),
+            F.count_if(~known).alias("n_unknown"),
+        )
+    )
+
+
 def playability(days: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Per playlist and captured day: its playable, unplayable and unknown songs, and the change in unplayable ones."""
-    playlist, available = ["capture_id", "pid"], F.col("available")
-    flags = snapshots.songs.select("capture_id", "sid", "available").distinct()
-    tallies = {
-        "n_songs": F.count("*"),
-        "n_playable": F.count_if(available),
-        "n_unplayable": F.count_if(~available),
-        "n_unknown": F.count_if(available.isNull()),
-    }
-    counts = (
-        lookup(snapshots.memberships, flags, ["capture_id", "sid"], "left")
-        .distinct()
-        .groupBy(*playlist)
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-    )
-    counted = snapshots.playlists.select(*playlist).distinct().join(counts, playlist, "left").fillna(0, list(tallies))
+    listed = rows_of(snapshots.playlists, days).select(*_PLAYLIST_DAY, "baseline_date").distinct()
     playlist_days = Window.partitionBy("account_id", "pid").orderBy("snapshot_date")
     was_in_baseline = F.lag("snapshot_date").over(playlist_days) == F.col("baseline_date")
     change = F.when(was_in_baseline, F.col("n_unplayable") - F.lag("n_unplayable").over(playlist_days))
-    return rows_of(counted, days).select(
-        "account_id",
-        "snapshot_date",
-        "pid",
-        *tallies,
-        F.try_divide("n_playable", F.col("n_playable") + F.col("n_unplayable")).alias("playable_share"),
-        change.alias("unplayable_change"),
+    share = F.try_divide("n_playable", F.col("n_playable") + F.col("n_unplayable"))
+    return (
+        listed.join(_song_tallies(days, snapshots), _PLAYLIST_DAY, "left")
+        .fillna(0)
+        .withColumns({"playable_share": share, "unplayable_change": change})
+        .drop("baseline_date")
     )
