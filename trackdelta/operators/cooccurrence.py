@@ -1,4 +1,15 @@
-"""Exact best partners by shared groups, without forming the pairs of a long group."""
+"""Exact best partners by shared groups, without forming the pairs of a long group.
+
+:func:`top_partners` searches in levels. At each level:
+
+1. Items that are in exactly the same groups, *twins*, are replaced by one representative.
+2. Representatives are paired up within the groups that are short now. Each pair's long groups are probed, so its
+   count is complete.
+3. A pair that meets in no short group has all its count from long ones. The next level therefore searches the long
+   groups alone. There far more items are twins, so those groups shrink, most of them to a handful.
+
+A pair may be found at several levels, and its highest count is the true one.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +24,7 @@ from trackdelta.sources.scratch import materialise, materialise_measured
 SHORT_GROUP = 128
 
 # By how much the length that counts as short grows at each level of the search, which bounds its depth.
-_GROWTH = 2
+_GROWTH = 4
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
@@ -56,24 +67,20 @@ def _nearest(members: DataFrame, count: int, min_shared: int, short_group: int)
     long = marked.where("long").select("group", "item") if found["long"] else None
 
     pairs = _pairs_in_short_groups(short, long).where(F.col("shared") >= min_shared)
-    with_itself = classes.where(F.col("item") == F.col("representative")).toDF("item", "partner", "shared")
     both_ways = pairs.select(F.inline(F.array(_pair("item", "partner"), _pair("partner", "item"))))
-    class_pairs = stack([both_ways, with_itself])
+    with_itself = classes.where(F.col("item") == F.col("representative")).toDF("item", "partner", "shared")
+    best_classes = _best(stack([both_ways, with_itself]), count).withColumnRenamed("partner", "representative")
 
     # Twins tie with each other, so only the lowest few of a class can be anyone's partner.
-    first_twins = top_k(classes, ["representative"], ["item"], count)
-    first_twins = first_twins.select(F.col("representative").alias("partner"), F.col("item").alias("twin"))
-    of_class = lookup(_best(class_pairs, count), first_twins, "partner").withColumn("partner", F.col("twin"))
-    of_class = _best(of_class, count).select(F.col("item").alias("representative"), "partner", "shared")
-    nearest = lookup(classes, of_class, "representative").select("item", "partner", "shared")
-    if long is None:
-        return nearest
+    first_twins = top_k(classes, ["representative"], ["item"], count).select("representative", "item")
+    candidates = lookup(best_classes, first_twins.toDF("representative", "partner"), "representative")
+    if long is not None:
+        in_long_groups = lookup(long.toDF("group", "representative"), first_twins, "representative")
+        deeper = _nearest(materialise(in_long_groups.select("group", "item")), count, min_shared, short_group * _GROWTH)
+        candidates = stack([candidates, deeper]).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
-    # Items that meet in long groups only are ranked by those alone, where far more of them are twins.
-    in_long_groups = materialise(lookup(members, long.select("group").distinct(), "group", "semi"))
-    through_long = _nearest(in_long_groups, count, min_shared, short_group * _GROWTH)
-    merged = stack([nearest, through_long]).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
-    return _best(merged, count).drop("place")
+    of_class = _best(candidates, count).select(F.col("item").alias("representative"), "partner", "shared")
+    return lookup(classes, of_class, "representative").select("item", "partner", "shared")
 
 
 def top_partners(
@@ -81,9 +88,8 @@ def top_partners(
 ) -> DataFrame:
     """For each item, the ``k`` others that share the most groups with it: ``place``, ``partner`` and ``shared``.
 
-    Ties go to the lowest partner. ``members`` must be distinct and is read several times. Items that are in exactly
-    the same groups are searched as one, and pairs are formed only in groups of up to ``short_group`` such classes.
-    The long groups are then searched by themselves in the same way, so every group counts and the result is exact.
+    Ties go to the lowest partner. ``members`` must be distinct and is read several times. ``short_group`` is the
+    length that counts as short at the first level; it affects the cost and never the result.
     """
     nearest = _nearest(members.select(group, item).toDF("group", "item"), k + 1, min_shared, short_group)
     others = _best(nearest.where(F.col("item") != F.col("partner")), k)
