@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +36,7 @@ SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +57,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions for a moment. A stream started in the block keeps that number."""
+    with _changing_partitions:
+        before = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(partitions, before))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that the tail of one does not leave executors idle.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,10 @@ from trackdelta.streaming.landing import Feed, replay
 _ARRIVED_AT = {FETCH_RUNS: "started_at", RESPONSES: "landed_at", CAPTURES: "logged_at"}
 
 
-def _feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> Feed:
+def _feed(spark: SparkSession, data_dir: str, spec: TableSpec, unread: Sequence[str] = ()) -> Feed:
+    """A whole table in its order of arrival. Large columns that the job leaves ``unread`` need not be landed."""
     arrival = F.unix_date("change_date") if spec in LOGS else F.unix_micros(_ARRIVED_AT[spec])
-    return Feed(spec, read_table(spark, data_dir, spec), arrival)
+    return Feed(spec, read_table(spark, data_dir, spec).drop(*unread), arrival)
 
 
 def stream_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,22 +80,23 @@ def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     received.
     """
     root = scratch_folder(spark, "store")
-    replay(partial(responses.track_failure_rates, root=root), _feed(spark, data_dir, RESPONSES))
+    replay(partial(responses.track_failure_rates, root=root), _feed(spark, data_dir, RESPONSES), stateful=True)
     return responses.FAILURE_WINDOWS.read(Store(spark, root))
 
 
 def stream_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each run's responses had all landed, from a join of the marker and response streams."""
     root = scratch_folder(spark, "store")
-    feeds = [_feed(spark, data_dir, spec) for spec in (FETCH_RUNS, RESPONSES)]
-    replay(partial(responses.track_runs, root=root), *feeds)
+    feeds = _feed(spark, data_dir, FETCH_RUNS), _feed(spark, data_dir, RESPONSES, unread=["body", "request_key"])
+    replay(partial(responses.track_runs, root=root), *feeds, stateful=True)
     return responses.RUN_SUMMARIES.read(Store(spark, root))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals over all accounts, kept from the playlist log."""
     root, catalog = scratch_folder(spark, "store"), read_table(spark, data_dir, PLAYLIST_CATALOG)
-    replay(partial(logs.track_daily_totals, playlist_catalog=catalog, root=root), _feed(spark, data_dir, PLAYLIST_LOG))
+    job = partial(logs.track_daily_totals, playlist_catalog=catalog, root=root)
+    replay(job, _feed(spark, data_dir, PLAYLIST_LOG), stateful=True)
     return logs.DAILY_TOTALS.read(Store(spark, root))
 
 
