@@ -5,10 +5,11 @@ import json
 import pytest
 
 from tests.scenario import FIRST, SECOND, THIRD, fetched
-from tests.support import assert_same_rows, assert_same_tables, write_tables
+from tests.support import assert_same_rows, assert_same_tables, frame, write_tables
 from trackdelta.cli import main
+from trackdelta.jobs.rotation import SLOTS
 from trackdelta.registry import all_queries
-from trackdelta.schemas import LOGS, PLAYLIST_LOG
+from trackdelta.schemas import FETCH_RUNS, LOGS, PLAYLIST_LOG
 from trackdelta.sources.store import Store
 
 
@@ -66,3 +67,16 @@ def test_help_says_what_every_query_does(capsys):
         main(["query", "--help"])
     described = capsys.readouterr().out
     assert all(f"\n{name}: " in described for name in all_queries())
+
+
+def test_streaming_markers_and_rotating(spark, scenario_store, tmp_path):
+    tables, store = fetched(FIRST, SECOND, THIRD), f"{tmp_path}/store"
+    inputs = write_tables(tmp_path / "input", tables)
+    frame(spark, FETCH_RUNS.ddl, tables[FETCH_RUNS]).write.parquet(f"{tmp_path}/markers")
+    main(["init", "--input", inputs, "--store", store])
+    main(["stream", "--input", inputs, "--markers", f"{tmp_path}/markers", "--store", store])
+    assert_same_tables(Store(spark, store), scenario_store)
+
+    main(["rotate", "--tables", store, "--output", f"{tmp_path}/slots"])
+    slots = Store(spark, f"{tmp_path}/slots").read(SLOTS).select("slot", "capture_id")
+    assert_same_rows(slots, [("current", THIRD.capture_id), ("baseline", SECOND.capture_id)])

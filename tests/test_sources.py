@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
+from trackdelta.jobs.maintenance import stage_compaction
 from trackdelta.schemas import RESPONSES, TableSpec
 from trackdelta.sources.exports import export_parquet
 from trackdelta.sources.scratch import (
@@ -46,6 +47,15 @@ def test_a_date_can_be_replaced_with_nothing(store):
     assert empty_write.name.startswith("write=v2") and not list(empty_write.rglob("*.parquet"))
 
 
+def test_compaction_merges_the_folders_of_settled_dates_only(store):
+    for n in (10, 20):
+        store.append(PLAYS, frame(store.spark, PLAYS.ddl, [(MONDAY, n), (TUESDAY, n)]))
+    before = store.read(PLAYS)
+    stage_compaction(store, [PLAYS], open_dates=1, most_folders=2)
+    assert store.folders_per_date(PLAYS) == {MONDAY: 1, TUESDAY: 3, None: 1}
+    assert_same_rows(store.read(PLAYS), before)
+
+
 def test_reading_a_date_lists_only_its_files(store):
     assert all("day=2024-01-02" in name for name in store.read(PLAYS, [TUESDAY]).inputFiles())
     assert_same_rows(store.read(PLAYS, [None]), [(None, 3)])

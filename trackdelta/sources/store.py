@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
 from threading import Lock
@@ -76,7 +77,10 @@ class Store:
 
     def dates(self, spec: TableSpec) -> set[date | None]:
         """The dates on which a dated table has rows."""
-        return {_date_of(folder) for folder in self.folders(spec)}
+        return set(self.folders_per_date(spec))
+
+    def folders_per_date(self, spec: TableSpec) -> Counter[date | None]:
+        return Counter(map(_date_of, self.folders(spec)))
 
     def dates_changed_since(self, earlier: Store, spec: TableSpec) -> set[date | None]:
         return {_date_of(folder) for folder in set(self.folders(spec)) ^ set(earlier.folders(spec))}

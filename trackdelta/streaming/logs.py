@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackdelta.functions.changes import CHANGE_TYPES, CHG, is_restoration, is_takedown, is_type, playlist_totals
+from trackdelta.jobs.maintenance import stage_compaction
 from trackdelta.operators.merge import missing_from
 from trackdelta.plans.captures.current import in_current_playlists
 from trackdelta.plans.history.memberships import MEMBERSHIP, last_moves, moves
@@ -82,6 +83,7 @@ def alert_on_takedowns(song_log: DataFrame, snapshot_dir: str, root: str) -> Dat
 
     def handle(store: Store, batch: DataFrame, batch_id: int) -> None:
         store.create([ALERTS])
+        stage_compaction(store, [ALERTS])
         events, found = materialise_measured(batch.distinct(), dates=F.collect_set("change_date"))
         if not found["dates"]:
             return
