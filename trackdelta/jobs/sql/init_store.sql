@@ -2,7 +2,8 @@ WITH copies AS (
     SELECT 'playlist_snapshots' AS table_name, count(*) AS n,
            name IS NULL OR subscribed IS NULL OR track_count IS NULL AS flagged
     FROM playlist_snapshots GROUP BY capture_id, pid, name, subscribed, track_count, cover_url
-    UNION ALL SELECT 'song_snapshots', count(*), name IS NULL FROM song_snapshots GROUP BY capture_id, sid, name, available
+    UNION ALL SELECT 'song_snapshots', count(*), name IS NULL
+              FROM song_snapshots GROUP BY capture_id, sid, name, available
     UNION ALL SELECT 'membership_snapshots', count(*), false FROM membership_snapshots t GROUP BY t
     UNION ALL SELECT 'captures', count(*), false FROM captures t GROUP BY t
     UNION ALL SELECT 'playlist_log', count(*), false FROM playlist_log t GROUP BY t

@@ -4,7 +4,8 @@ WITH timely_days AS (
            lead(snapshot_date) OVER (PARTITION BY account_id ORDER BY snapshot_date) AS next_date
     FROM captures c
     WHERE NOT EXISTS (FROM captures o
-                      WHERE o.account_id = c.account_id AND o.snapshot_date > c.snapshot_date AND o.logged_at < c.logged_at)
+                      WHERE o.account_id = c.account_id AND o.snapshot_date > c.snapshot_date
+                        AND o.logged_at < c.logged_at)
     GROUP BY account_id, snapshot_date
 ), members AS (
     FROM timely_days JOIN membership_snapshots USING (capture_id)

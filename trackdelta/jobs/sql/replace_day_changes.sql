@@ -30,7 +30,8 @@ WITH first_runs AS (
           UNION ALL SELECT account_id, change_date, log_name, pid, sid, false FROM stacked_changes)
     GROUP BY ALL
 )
-SELECT account_id, change_date, log_name, count(*) FILTER (early) AS rows_before, count(*) FILTER (finally) AS rows_after,
+SELECT account_id, change_date, log_name, count(*) FILTER (early) AS rows_before,
+       count(*) FILTER (finally) AS rows_after,
        count(*) FILTER (early AND NOT finally) AS rows_undone
 FROM (SELECT *, unnest(['playlist', 'song', 'membership']) AS log_name FROM first_runs)
 LEFT JOIN logged USING (account_id, change_date, log_name)

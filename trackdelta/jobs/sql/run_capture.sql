@@ -18,7 +18,8 @@ WITH playlists AS (
     SELECT account_id, change_date,
            CASE WHEN o.pid IS NULL THEN 'ADD' WHEN n.pid IS NULL THEN 'DEL' ELSE 'CHG' END AS change_type, pid,
            if(o.pid IS NULL, n.name, o.name) AS old_name, if(n.pid IS NULL, o.name, n.name) AS new_name
-    FROM (FROM playlists WHERE NOT is_new) o FULL JOIN (FROM playlists WHERE is_new) n USING (account_id, change_date, pid)
+    FROM (FROM playlists WHERE NOT is_new) o
+    FULL JOIN (FROM playlists WHERE is_new) n USING (account_id, change_date, pid)
 )
 SELECT compared.*, if(change_type = 'DEL', 0, coalesce(gained, 0)) AS songs_added,
        if(change_type = 'ADD', 0, coalesce(lost, 0)) AS songs_deleted, capture_id

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,15 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _broken(rules: Mapping[str, Column]) -> Column:
-    names = [F.when(is_broken, F.lit(rule)) for rule, is_broken in rules.items()]
-    return F.explode(F.array_compact(F.array(*names))).alias("rule")
+def _offenders(rows: DataFrame, columns: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+    """The ``columns`` of each row, once per ``rule`` that it breaks. The many sound rows are dropped first."""
+    broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
+    return rows.where(reduce(or_, rules.values())).select(*columns, F.explode(broken).alias("rule"))
 
 
 def null_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The key and ``rule`` for every required column that is null."""
-    return rows.select(*spec.key, _broken({f"null_{name}": F.col(name).isNull() for name in spec.required}))
+    return _offenders(rows, spec.key, {f"null_{name}": F.col(name).isNull() for name in spec.required})
 
 
 def violations(spec: TableSpec, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -41,4 +44,4 @@ def violations(spec: TableSpec, tables: Mapping[TableSpec, DataFrame]) -> DataFr
         known = tables[target].select(*target.key).distinct().withColumn(f"_{target.name}", F.lit(True))
         keys = lookup(keys, known, target.key, "left")
         rules[rule] = F.col(f"_{target.name}").isNull()
-    return keys.select(*spec.key, "n_rows", _broken(rules))
+    return _offenders(keys, [*spec.key, "n_rows"], rules)

@@ -11,4 +11,5 @@ WITH counted AS (
 )
 SELECT c.* EXCLUDE (baseline_date), c.n_playable / nullif(c.n_playable + c.n_unplayable, 0) AS playable_share,
        c.n_unplayable - b.n_unplayable AS unplayable_change
-FROM counted c LEFT JOIN counted b ON b.account_id = c.account_id AND b.pid = c.pid AND b.snapshot_date = c.baseline_date
+FROM counted c
+LEFT JOIN counted b ON b.account_id = c.account_id AND b.pid = c.pid AND b.snapshot_date = c.baseline_date

@@ -2,7 +2,8 @@ WITH RECURSIVE runs AS (
     SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY started_at, capture_id) AS turn
     FROM (SELECT DISTINCT capture_id, account_id, started_at, exit_code IS NOT DISTINCT FROM 0 AS ok FROM fetch_runs)
 ), walk AS (
-    SELECT account_id, turn, ok, capture_id AS first_capture_id, capture_id AS last_capture_id, started_at, 1 AS launches
+    SELECT account_id, turn, ok, capture_id AS first_capture_id, capture_id AS last_capture_id,
+           started_at, 1 AS launches
     FROM runs WHERE turn = 1
     UNION ALL
     SELECT r.account_id, r.turn, r.ok,

@@ -3,7 +3,8 @@ WITH requests AS (
     SELECT capture_id, kind, request_key, count(*) AS n_responses,
            min(attempt) FILTER (verdict = 'valid' AND attempt <= 5) AS ok_attempt,
            min(seq) FILTER (verdict = 'valid' AND attempt <= 5) AS ok_seq
-    FROM (SELECT *, row_number() OVER (PARTITION BY capture_id, kind, request_key ORDER BY seq) AS attempt FROM payloads)
+    FROM (SELECT *, row_number() OVER (PARTITION BY capture_id, kind, request_key ORDER BY seq) AS attempt
+          FROM payloads)
     GROUP BY ALL
 )
 SELECT capture_id, kind, request_key,

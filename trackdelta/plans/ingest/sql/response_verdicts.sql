@@ -1,4 +1,5 @@
 -- uses: payloads
 SELECT capture_id, seq, kind, code, verdict,
-       CASE WHEN verdict = 'valid' THEN CASE kind WHEN 'listing' THEN len(playlists) ELSE len(songs) END END AS n_entries
+       CASE WHEN verdict = 'valid' THEN CASE kind WHEN 'listing' THEN len(playlists) ELSE len(songs) END END
+           AS n_entries
 FROM payloads

@@ -7,7 +7,8 @@ WITH all_rows AS (
     SELECT 'song_snapshots', capture_id, NULL, sid, [if(name IS NULL, 'null_name', NULL)] FROM song_snapshots
     UNION ALL
     SELECT 'membership_snapshots', capture_id, pid, sid,
-           [if(EXISTS (FROM song_snapshots s WHERE s.capture_id = m.capture_id AND s.sid = m.sid), NULL, 'unknown_song'),
+           [if(EXISTS (FROM song_snapshots s WHERE s.capture_id = m.capture_id AND s.sid = m.sid),
+               NULL, 'unknown_song'),
             if(EXISTS (FROM playlist_snapshots p WHERE p.capture_id = m.capture_id AND p.pid = m.pid),
                NULL, 'unknown_playlist')]
     FROM membership_snapshots m

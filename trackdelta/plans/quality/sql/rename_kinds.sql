@@ -5,10 +5,12 @@ WITH renames AS (
     SELECT 'song', account_id, change_date, sid, old_name, new_name
     FROM song_log WHERE change_type = 'CHG' AND old_name <> new_name
 ), cleaned AS (
-    SELECT *, [trim(regexp_replace(n, '[ \t\n\r\x{00A0}\x{3000}]+', ' ', 'g'), ' ') FOR n IN [old_name, new_name]] AS spaced
+    SELECT *, [trim(regexp_replace(n, '[ \t\n\r\x{00A0}\x{3000}]+', ' ', 'g'), ' ')
+               FOR n IN [old_name, new_name]] AS spaced
     FROM renames
 ), folded AS (
-    SELECT *, [nfc_normalize(n) FOR n IN spaced] AS normal, [lower(nfc_normalize(n)) FOR n IN spaced] AS small FROM cleaned
+    SELECT *, [nfc_normalize(n) FOR n IN spaced] AS normal, [lower(nfc_normalize(n)) FOR n IN spaced] AS small
+    FROM cleaned
 )
 SELECT log_name, account_id, change_date, id, old_name, new_name,
        CASE WHEN spaced[1] = spaced[2] THEN 'spacing' WHEN normal[1] = normal[2] THEN 'unicode_form'

@@ -1,6 +1,7 @@
 -- uses: snapshot_days
 WITH copies AS (
-    SELECT snapshot_date, pid, account_id, coalesce(list(DISTINCT sid ORDER BY sid) FILTER (sid IS NOT NULL), []) AS sids
+    SELECT snapshot_date, pid, account_id,
+           coalesce(list(DISTINCT sid ORDER BY sid) FILTER (sid IS NOT NULL), []) AS sids
     FROM snapshot_days JOIN playlist_snapshots USING (capture_id) LEFT JOIN membership_snapshots USING (capture_id, pid)
     GROUP BY ALL
 ), versions AS (
