@@ -39,7 +39,8 @@ MARCH = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
 class _Builder:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, start: datetime):
+        self.start = start
         self.random = Random(seed)
         self.tables: dict[TableSpec, list[tuple]] = defaultdict(list)
         self.capture_ids = iter(self.random.sample(range(-50, 5000), 1000))
@@ -75,7 +76,8 @@ class _Builder:
     def captures(self, account_id: int) -> None:
         for _ in range(self.random.choice([0, 1, 6, 9, 12])):
             capture_id, day = next(self.capture_ids), self.random.randrange(8)
-            started, logged = MARCH + timedelta(day), MARCH + timedelta(day + self.random.choice([0, 0, 0, 1, 3]))
+            started = self.start + timedelta(day)
+            logged = started + timedelta(self.random.choice([0, 0, 0, 1, 3]))
             self.add(schemas.CAPTURES, capture_id, account_id, started.date(), started, logged)
             if self.chance(0.9):
                 self.snapshot(capture_id)
@@ -113,7 +115,7 @@ class _Builder:
 
     def fetch_run(self, account_id: int, failure_rate: float) -> None:
         capture_id = next(self.capture_ids)
-        started = MARCH + timedelta(days=6, minutes=90 * self.random.randrange(80), microseconds=999_999)
+        started = self.start + timedelta(days=6, minutes=90 * self.random.randrange(80), microseconds=999_999)
         exit_code = self.random.choice([None, 1, -1]) if self.chance(failure_rate) else 0
         finished = None if self.chance(0.1) else started + timedelta(minutes=5)
         if self.chance(0.95):
@@ -161,8 +163,9 @@ class _Builder:
             self.add(LINEITEM, self.random.randrange(70), self.random.choice([None, 1, 2, 3]), repeats=True)
 
 
-def awkward_tables(seed: int) -> dict[TableSpec, list[tuple]]:
-    builder = _Builder(seed)
+def awkward_tables(seed: int, start: datetime = MARCH) -> dict[TableSpec, list[tuple]]:
+    """Logs of January and February 2024, and eleven days of snapshots and fetched runs from ``start`` on."""
+    builder = _Builder(seed, start)
     # The last id has data but no account, and account 100 has no data.
     for account_id, zone in [*zip(ACCOUNT_IDS, ZONES), (100, None)]:
         builder.add(schemas.ACCOUNTS, account_id, zone)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 
@@ -51,7 +52,9 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def other_awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=3))
+    """Its snapshots run across the turn of a year."""
+    tables = awkward_tables(seed=3, start=datetime(2024, 12, 28, tzinfo=timezone.utc))
+    return write_tables(tmp_path_factory.mktemp("awkward"), tables)
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,14 @@ _ARROW_TYPES = {
 # Settings under which a handful of rows is shuffled and spread the way that large tables are.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Under these a few thousand rows make a hot key.
+SPLIT_EARLY = AS_IF_LARGE | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.shuffle.partitions": "40",
+}
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -59,11 +67,12 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(dict(column.split() for column in ddl.split(",")), rows))
 
 
-def write_tables(folder: Path, tables: Mapping[TableSpec, Iterable[tuple]]) -> str:
+def write_tables(folder: Path, tables: Mapping[TableSpec, Iterable[tuple]], row_group_size: int | None = None) -> str:
     """Write a folder with every table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for spec in ALL_TABLES:
-        pq.write_table(_arrow_table(spec.columns, tables.get(spec, [])), folder / f"{spec.name}.parquet")
+        table = _arrow_table(spec.columns, tables.get(spec, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet", row_group_size)
     return str(folder)
 
 

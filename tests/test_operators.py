@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, frame, plan_of, rows_in
+from tests.support import AS_IF_LARGE, SPLIT_EARLY, assert_same_rows, configured, frame, plan_of, rows_in
 from trackdelta.operators.constraints import conform
 from trackdelta.operators.diff import daily_diffs, diff
 from trackdelta.operators.joins import lookup, tiled_join
@@ -17,13 +17,6 @@ from trackdelta.operators.merge import insert_missing, latest_by_key, update_mat
 from trackdelta.operators.ranking import running_total, top_k
 from trackdelta.schemas import PLAYLIST_LOG
 
-SPLIT_EARLY = AS_IF_LARGE | {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.shuffle.partitions": "40",
-}
-
 versions = st.dictionaries(st.integers(-4, 4), st.sampled_from([None, "", "a", "A", "a "]))
 
 

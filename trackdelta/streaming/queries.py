@@ -34,7 +34,7 @@ _ARRIVED_AT = {FETCH_RUNS: "started_at", RESPONSES: "landed_at", CAPTURES: "logg
 
 def _feed(spark: SparkSession, data_dir: str, spec: TableSpec, unread: Sequence[str] = ()) -> Feed:
     """A whole table in its order of arrival. Large columns that the job leaves ``unread`` need not be landed."""
-    arrival = F.unix_date("change_date") if spec in LOGS else F.unix_micros(_ARRIVED_AT[spec])
+    arrival = F.col("change_date" if spec in LOGS else _ARRIVED_AT[spec])
     return Feed(spec, read_table(spark, data_dir, spec).drop(*unread), arrival)
 
 
