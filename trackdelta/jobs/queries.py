@@ -41,7 +41,6 @@ from trackdelta.schemas import (
     SNAPSHOTS,
     SONG_CATALOG,
     SONG_LOG,
-    STORE_TABLES,
     TableSpec,
 )
 from trackdelta.sources.scratch import materialise, materialise_measured, scratch_folder, temporary_tables
@@ -75,14 +74,14 @@ def log_of_new_runs(store: Store, spec: TableSpec, inputs: Tables) -> DataFrame:
     return _log_of_days(store, spec, days, _dates_written(store, spec))
 
 
-def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def init_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create and fill a store, set it up a second time, and count what it holds.
 
     Repeated snapshot rows are stored once. Rows that break a not-null rule are stored too, and listed in a side
     table.
     """
-    source = open_tables(spark, data_dir)
-    root = scratch_store(source, *STORE_TABLES).root
+    source, root = open_tables(spark, data_dir), output or scratch_folder(spark, "store")
+    initialise(Store(spark, root), source)
     return load_summary(initialise(Store(spark, root), source), source)
 
 

@@ -122,13 +122,14 @@ class Store:
     def replace(self, spec: TableSpec, rows: DataFrame, dates: Dates | None = None, rebalance: bool = True) -> None:
         """Write ``rows`` in place of the whole table, or of its partitions for ``dates``.
 
-        Rebalancing gives a quiet date one file and splits a busy one over many tasks. That shuffle can be saved
-        where each task holds plenty of rows of only a few dates already.
+        Rebalancing gives a quiet date one file and splits a busy one over many tasks; sorted by key, the files
+        compress well. That shuffle can be saved where each task holds plenty of rows of only a few dates already.
         """
         write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
         rows, folder = conform(rows, _layout(spec)), f"{self.root}/{spec.name}/{write}"
         if spec.dated_by:
-            rows = rows.hint("rebalance", spec.dated_by) if rebalance else rows
+            if rebalance:
+                rows = rows.hint("rebalance", spec.dated_by).sortWithinPartitions(spec.dated_by, *spec.key)
             rows.write.partitionBy(spec.dated_by).parquet(folder)
             added = self._date_folders(spec.name, write)
         else:
