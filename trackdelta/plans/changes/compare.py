@@ -44,6 +44,11 @@ def song_diff(days: DataFrame, songs: DataFrame) -> DataFrame:
     return _changes(days, songs, ["sid"], ["available", "name"]).select(*SONG_LOG.columns)
 
 
+def song_edits(days: DataFrame, songs: DataFrame) -> DataFrame:
+    """The song log rows of renames and changes of availability alone. A first day has none, and is not compared."""
+    return song_diff(days.where(F.col("baseline_capture_id").isNotNull()), songs).where(is_type(CHG))
+
+
 def membership_diff(days: DataFrame, memberships: DataFrame) -> DataFrame:
     """Membership log rows: the (playlist, song) pairs found on one side only."""
     return _changes(days, memberships, ["sid", "pid"]).select(*MEMBERSHIP_LOG.columns)
@@ -96,5 +101,5 @@ def roll_up_playlists(
 def playlist_changes(days: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The playlist log alone, without keeping the other two."""
     return roll_up_playlists(
-        days, snapshots, song_diff(days, snapshots.songs), membership_diff(days, snapshots.memberships)
+        days, snapshots, song_edits(days, snapshots.songs), membership_diff(days, snapshots.memberships)
     )

@@ -116,7 +116,7 @@ def deleted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_song_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames, takedowns and restorations of songs, counted under every playlist that holds them."""
     days, snapshots = _days(spark, data_dir), read_snapshots(open_tables(spark, data_dir))
-    return compare.propagate_song_changes(days, compare.song_diff(days, snapshots.songs), snapshots)
+    return compare.propagate_song_changes(days, compare.song_edits(days, snapshots.songs), snapshots)
 
 
 def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackdelta.operators.joins import stack
 from trackdelta.plans.captures.current import current_songs, in_current_playlists
 from trackdelta.plans.captures.days import snapshot_days
-from trackdelta.plans.changes.compare import song_diff
+from trackdelta.plans.changes.compare import song_diff, song_edits
 from trackdelta.plans.history import memberships, songs
 from trackdelta.schemas import (
     CAPTURES,
@@ -45,7 +45,7 @@ def availability_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs in each account's playlists that it cannot play now: since when, and what they were called."""
     tables = open_tables(spark, data_dir)
-    compared = song_diff(snapshot_days(tables.read(CAPTURES)), tables.read(SONG_SNAPSHOTS))
+    compared = song_edits(snapshot_days(tables.read(CAPTURES)), tables.read(SONG_SNAPSHOTS))
     # The log reaches further back than the snapshots, and the snapshots may not have been compared yet.
     sources = enumerate((tables.read(SONG_LOG), compared))
     changes = stack(rows.withColumn("precedence", F.lit(precedence)) for precedence, rows in sources)
