@@ -17,6 +17,7 @@ from trackdelta.schemas import (
     CATALOGS,
     LOGS,
     MEMBERSHIP_LOG,
+    PLAYLIST_CATALOG,
     PLAYLIST_LOG,
     SNAPSHOTS,
     SONG_CATALOG,
@@ -99,6 +100,15 @@ def test_publishing_again_replaces_the_earlier_copy(source, scenario_store, tmp_
     assert_same_tables(Store(source.spark, target.root), scenario_store)
 
 
+def test_another_store_at_the_same_path_is_published_in_full(source, tmp_path):
+    path, target = tmp_path / "store", Store(source.spark, tmp_path / "published")
+    for filled in (SONG_CATALOG, PLAYLIST_CATALOG):
+        path.unlink(missing_ok=True)
+        path.symlink_to(initialise(Store(source.spark, tmp_path / filled.name), source, [filled]).root)
+        publish(Store(source.spark, path), target)
+    assert_same_tables(target, Store(source.spark, path), CATALOGS)
+
+
 @pytest.mark.parametrize(
     "job",
     [lambda store, source: maintenance.repair_names(store), maintenance.merge_counters, ingest.log_finished_runs],

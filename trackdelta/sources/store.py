@@ -13,6 +13,7 @@ import logging
 from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
+from hashlib import sha256
 from threading import Lock
 from uuid import uuid4
 
@@ -66,6 +67,11 @@ class Store:
     def found_at(spark: SparkSession, root: str) -> bool:
         return files.exists(spark, f"{root}/{_VERSIONS}")
 
+    @property
+    def digest(self) -> str:
+        """Tells this version from one of the same number in another store, even at the same path."""
+        return sha256(self._committed.encode()).hexdigest()
+
     def has(self, spec: TableSpec) -> bool:
         return spec.name in self._folders
 
