@@ -1,4 +1,4 @@
-"""The library's queries by name."""
+"""The monitor's queries by name."""
 
 from __future__ import annotations
 
@@ -9,18 +9,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import trackdelta
+from trackdelta import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of (spark, data_dir) in the library's ``queries`` modules."""
+    """Every public function of (spark, data_dir) in the monitor's ``queries`` modules."""
+    subjects = [f"plans.{module.name}" for module in pkgutil.iter_modules(plans.__path__) if module.ispkg]
     found = {}
-    for module in pkgutil.walk_packages(trackdelta.__path__, "trackdelta."):
-        if module.name.endswith(".queries"):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+    for package in ("jobs", *subjects, "streaming"):
+        module = importlib.import_module(f"trackdelta.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
+                found[name] = function
     return found
