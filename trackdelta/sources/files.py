@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Where an output folder keeps what has been replaced in it. Readers skip names that begin with an underscore.
+REPLACED = "_replaced"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``."""
@@ -26,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The highest number among the files ``<number>.json`` in a folder; 0 if there are none."""
+    names = list_names(spark, folder)
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = locate(spark, path)
     stream = system.open(target)
@@ -36,7 +46,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make a small file appear whole or not at all. Fails if the name is taken."""
+    """Make a small file appear whole or not at all. Fails if the name is taken.
+
+    Where a rename overwrites or is not atomic, as on local disks and object stores, two callers that pass the check at
+    the same moment can both succeed. This catches a mistake; it is no lock.
+    """
     system, draft = locate(spark, f"{folder}/_draft-{uuid4().hex}")
     _, target = locate(spark, f"{folder}/{name}")
     stream = system.create(draft, False)
@@ -46,3 +60,28 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name} exists already")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, target = locate(spark, folder)
+    system.mkdirs(target)
+
+
+def move(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a path that nothing has yet."""
+    (system, source), (_, target) = locate(spark, folder), locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {folder} to {new_path}")
+
+
+def exchange(spark: SparkSession, folder: str, work: str, leaving: Collection[str], entering: Collection[str]) -> None:
+    """Move subfolders from ``folder`` to ``work/old``, and from ``work/new`` to ``folder``.
+
+    Each is named by the rest of its path, which is empty for the folder itself.
+    """
+    for name in sorted({*leaving, *entering}):
+        if name in leaving:
+            move(spark, folder + name, f"{work}/old{name}")
+        if name in entering:
+            move(spark, f"{work}/new{name}", folder + name)
