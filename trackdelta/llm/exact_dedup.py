@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackdelta.llm.corpus import WHITE_SPACE, settle, settle_measured, text_or_empty
+from trackdelta.llm.corpus import WHITE_SPACE, text_or_empty
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.sources import files
-from trackdelta.sources.scratch import temporary_tables
+from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
 
 BATCH_BYTES = 256 << 30
 
@@ -51,6 +52,7 @@ class ExactDeduplicator:
         self._spark = spark
         self._source = source.rstrip("/")
         self._checkpoint, self._ledger = f"{state_dir}/checkpoint", f"{state_dir}/ledger"
+        self._finished = f"{self._ledger}/_finished"
         self._digest = digest
 
     def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
@@ -81,9 +83,8 @@ class ExactDeduplicator:
 
         ``colliding`` is null unless the text differs from the first one with its digest; then it is that text.
         """
-        committed = [name for name in files.list_names(self._spark, f"{self._checkpoint}/commits") if name.isdigit()]
-        batches = [f"{self._ledger}/{batch}" for batch in range(max(map(int, committed), default=-1) + 1)]
-        return self._spark.read.schema(_LEDGER).parquet(*batches)
+        batches = files.list_names(self._spark, self._finished)
+        return self._spark.read.schema(_LEDGER).parquet(*(f"{self._ledger}/{name}" for name in batches))
 
     def verdicts(self) -> DataFrame:
         """The ledger's rows with the ``keep_id`` and ``group_size`` of their text, and whether they are ``kept``.
@@ -141,26 +142,30 @@ class ExactDeduplicator:
         return self._located(source.where(source.metadataColumn("_metadata")["file_path"].isin(wanted)))
 
     def _record(self, updates: DataFrame, batch: int) -> None:
-        """Write the batch's part of the ledger. A batch that is run again writes the same rows in its place."""
-        with temporary_tables(updates.sparkSession):
-            updates = settle(updates)
+        """Write the batch's part of the ledger. It counts once it is marked as finished, and only once."""
+        spark, folder = updates.sparkSession, f"{batch}-{uuid4().hex}"
+        if any(name.startswith(f"{batch}-") for name in files.list_names(spark, self._finished)):
+            # The state is saved only when the updates are consumed.
+            updates.write.format("noop").mode("append").save()
+            return
+        with temporary_tables(spark):
+            updates = materialise(updates)
             entries = updates.where("file IS NULL").select("digest", "first.locator", "copies")
             arrivals = self._read_files(updates.select("file").dropna()).drop("text")
             arrivals = lookup(arrivals, entries.drop("copies"), "locator", "left")
-            arrivals, counted = settle_measured(arrivals, hits=F.count_if(F.isnull("digest")))
+            arrivals, counted = materialise_measured(arrivals, hits=F.count_if(F.isnull("digest")))
             rows = arrivals.where("digest IS NOT NULL").withColumn("is_new", F.lit(True))
             if counted["hits"]:
                 rows = stack([rows, self._checked(arrivals.where("digest IS NULL"), entries.where("copies > 1"))])
-            rows.write.mode("overwrite").parquet(f"{self._ledger}/{batch}")
+            rows.write.parquet(f"{self._ledger}/{folder}")
+        files.make_folder(spark, f"{self._finished}/{folder}")
 
     def _checked(self, hits: DataFrame, entries: DataFrame) -> DataFrame:
         """Ledger rows for ``hits``, once their bytes have been compared with those that the state points to."""
-        wanted = stack(
-            rows.select("locator", F.lit(rows is entries).alias("is_new")) for rows in (hits, entries)
-        )
+        wanted = stack(rows.select("locator", F.lit(rows is entries).alias("is_new")) for rows in (hits, entries))
         fetched = lookup(self._read_files(wanted.select("locator.file")), wanted, "locator")
         contents = fetched.select("doc_id", "locator", "is_new", normalised_bytes().alias("content"))
-        contents = settle(contents.withColumn("digest", self._digest(F.col("content"))))
+        contents = materialise(contents.withColumn("digest", self._digest(F.col("content"))))
         originals = contents.where("is_new").select("digest", F.col("content").alias("original"))
         original = F.coalesce("original", F.raise_error("a source file was changed or removed after it landed"))
         return lookup(contents.where("NOT is_new"), originals, "digest", "left").select(
