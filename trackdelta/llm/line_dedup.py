@@ -15,6 +15,7 @@ from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.corpus import identity, settle
 from trackdelta.llm.simhash import blocks, with_fingerprints
 from trackdelta.operators.joins import lookup, stack, tiled_join
+from trackdelta.sources.scratch import materialise
 
 # Identical lines are recognised by these two 64-bit hashes.
 _DIGEST = ["high", "low"]
@@ -104,7 +105,8 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits
     See :func:`remove_repeated_lines`.
     """
     lines = _lines(documents).drop("line")
-    occurrences = settle(lookup(lines, _line_groups(documents, min_similarity, block_bits), _DIGEST).drop(*_DIGEST))
+    groups = _line_groups(documents, min_similarity, block_bits)
+    occurrences = materialise(lookup(lines, groups, _DIGEST).drop(*_DIGEST))
     position = F.struct("document", "line_no")
     firsts = occurrences.groupBy("group").agg(F.min(position).alias("kept"))
     return lookup(occurrences, firsts, "group").where(position != F.col("kept")).drop("group")
@@ -122,7 +124,7 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blo
     result. Other columns pass through, whatever their names, and no rows give no rows.
     """
     removals = repeated_lines(documents, min_similarity, block_bits).groupBy("document")
-    removals = settle(removals.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    removals = materialise(removals.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
     rows = documents.select(identity().alias("document"), F.struct("*").alias("original"))
     text = F.col("original.text").cast("string")
 

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.llm.corpus import settle, settle_measured
 from trackdelta.llm.kdtree import KdTree, split_into_leaves
 from trackdelta.operators.ranking import top_k
 from trackdelta.session import shuffle_partitions
+from trackdelta.sources.scratch import materialise, materialise_measured
 
 # A shard of the index, or a block of queries, holds about this many vector components.
 GROUP_VALUES = 1 << 20
@@ -61,9 +61,10 @@ def _dealt(vectors: DataFrame, name: str, group_values: int) -> tuple[DataFrame,
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
     distinct = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(vector).alias("vector"))
-    distinct, total = settle_measured(distinct.withColumn("dimension", F.size("vector")), values=F.sum("dimension"))
+    sized = distinct.withColumn("dimension", F.size("vector"))
+    sized, total = materialise_measured(sized, values=F.sum("dimension"))
     n_groups = math.ceil((total["values"] or 1) / group_values)
-    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")), n_groups
+    return sized.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")), n_groups
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -97,7 +98,7 @@ def build_index(
 
     sharded, n_shards = _dealt(vectors, "shard", shard_values)
     schema = "vec_id bigint, vector array<double>, dimension int, shard int, point array<double>, leaf bigint"
-    rows = settle(sharded.groupBy("dimension", "shard").applyInArrow(plant, schema))
+    rows = materialise(sharded.groupBy("dimension", "shard").applyInArrow(plant, schema))
     return ProjectionIndex(rows, n_shards, n_projections, seed)
 
 

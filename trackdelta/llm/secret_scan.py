@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackdelta.llm.corpus import identity, settle, settle_measured, text_or_empty
+from trackdelta.llm.corpus import identity, text_or_empty
 from trackdelta.llm.forest import grow_forest
 from trackdelta.operators.joins import lookup
+from trackdelta.sources.scratch import materialise, materialise_measured
 
 # A candidate is a value of 8 or more characters after = or :, or any token of 16 or more, which may have dotted parts.
 _ASSIGNMENT = r"""[=:][ \t]{0,4}["']?"""
@@ -80,7 +81,7 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
         (F.length("gap") + F.length("match")).alias("advance"),
     )
     start = F.sum("advance").over(Window.partitionBy("row").orderBy("number")) - F.length("candidate")
-    return settle(candidates).select("document", start.alias("start"), "candidate", "before", "after", "path")
+    return materialise(candidates).select("document", start.alias("start"), "candidate", "before", "after", "path")
 
 
 def frequent_words(documents: DataFrame, n_words: int = 2000) -> list[str]:
@@ -151,7 +152,8 @@ def train_secret_model(
     labelled = findings.select("candidate", "before", "after", "path", F.col("is_secret").cast("double"))
     labelled = labelled.where("candidate != '' AND is_secret IS NOT NULL").distinct()
     sample = labelled.orderBy(F.xxhash64(F.lit(seed), *labelled.columns)).limit(max_examples)
-    examples, found = settle_measured(sample.withColumns(features).select(*features, "is_secret"))
+    described = sample.withColumns(features).select(*features, "is_secret")
+    examples, found = materialise_measured(described, count=F.count("*"))
     forest = grow_forest(examples, list(features), "is_secret", n_trees, depth, seed) if found["count"] else "1D"
     return SecretModel(words, forest)
 
