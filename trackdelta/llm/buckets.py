@@ -12,15 +12,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.llm.corpus import settle, settle_measured
+from trackdelta.llm.corpus import settle
 from trackdelta.operators.graph import connected_components
 from trackdelta.operators.joins import lookup, stack
+from trackdelta.sources.scratch import materialise, materialise_measured
 
 Linker = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes two tables of ``bucket``, ``node``, ``size``, ``place`` and ``label``, and returns pairs of similar nodes.
 
-It compares a left row with the right rows of its bucket that have a higher label. Rows of a bucket with the same
-label are connected already, and a pair whose nodes are connected may be left out.
+It compares a left row, which comes first in a pair, with the right rows of its bucket that have a higher label.
+Rows of a bucket with the same label are connected already, and a pair whose nodes are connected may be left out.
 """
 
 # New leaders are tried, a few times, while the comparisons left outnumber the members this many times over.
@@ -34,21 +35,29 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     """The members of shared buckets, with the bucket's ``leader``: its heaviest node outside its largest group."""
     claim = F.when(F.col("label") != _LARGEST_GROUP, F.col("weight"))
     buckets = members.groupBy("bucket").agg(F.max_by("node", claim).alias("leader"), F.count("*").alias("members"))
-    return settle(lookup(members, buckets.where("members > 1").drop("members"), "bucket"))
+    return materialise(lookup(members, buckets.where("members > 1").drop("members"), "bucket"))
 
 
 def _links_to_leaders(members: DataFrame, link: Linker) -> DataFrame:
-    """A leader's followers from all its buckets form one new bucket, so each of them is compared with it once."""
+    """``leader``, its ``weight``, and each ``node`` that is similar to it.
+
+    A leader's followers from all its buckets form one new bucket, so each of them is compared with it once.
+    """
     label = F.when(F.col("node") == F.col("leader"), _LEADER).otherwise(F.col("node"))
-    rows = members.select(F.col("leader").alias("bucket"), "node", "size", F.lit(0).alias("place"), label.alias("label"))
-    rows = settle(rows.distinct())
-    return link(rows.where(F.col("label") == _LEADER), rows.where(F.col("label") != _LEADER))
+    rows = members.withColumns({"bucket": F.col("leader"), "place": F.lit(0), "label": label})
+    rows = materialise(rows.distinct())
+    leaders, followers = rows.where(F.col("label") == _LEADER), rows.where(F.col("label") != _LEADER)
+    return settle(lookup(link(leaders, followers).toDF("leader", "node"), leaders.select("leader", "weight"), "leader"))
+
 
+def _undecided(members: DataFrame, links: DataFrame) -> tuple[DataFrame, dict]:
+    """The followers in buckets that still span several groups, and the ``comparisons`` left among them.
 
-def _undecided(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, dict]:
-    """The followers in buckets that still span several groups, labelled by group, and the ``comparisons`` left."""
+    A group is labelled by the heaviest leader that its members are linked to.
+    """
+    groups = links.groupBy("node").agg(F.max(F.struct("weight", "leader"))["leader"].alias("group"))
     followers = lookup(members.where("node != leader").drop("leader"), groups, "node", "left")
-    followers = followers.withColumn("label", F.coalesce("component", "node")).drop("component")
+    followers = followers.withColumn("label", F.coalesce("group", "node")).drop("group")
     buckets = (
         followers.groupBy("bucket", "label")
         .count()
@@ -61,15 +70,8 @@ def _undecided(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, dict]:
         "label", F.when(in_largest, _LARGEST_GROUP).otherwise(F.col("label"))
     )
     comparisons = F.sum(F.when(F.col("label") != _LARGEST_GROUP, F.col("members").cast("double")))
-    undecided, measured = settle_measured(labelled.drop("largest"), comparisons=comparisons)
-    return undecided.drop("members"), measured
-
-
-def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    links, found = settle_measured(links.toDF("node", "component"))
-    if not found["count"]:
-        return links if groups is None else groups
-    return connected_components(links if groups is None else stack([groups, links]))
+    undecided, left = materialise_measured(labelled.drop("largest"), count=F.count("*"), comparisons=comparisons)
+    return undecided.drop("members"), left
 
 
 def connect_buckets(postings: DataFrame, link: Linker, crowded: int = _CROWDED) -> DataFrame:
@@ -78,13 +80,14 @@ def connect_buckets(postings: DataFrame, link: Linker, crowded: int = _CROWDED)
     ``postings`` has one row per ``bucket`` and ``node``, both bigint. Nodes of high ``weight`` should be those most
     likely to resemble the rest. The node's ``size`` and the posting's ``place`` are passed on to ``link``.
     """
-    members, groups = postings.withColumn("label", F.col("node")), None
+    members, links = postings.withColumn("label", F.col("node")), []
     for _ in range(_LEADER_PASSES):
         members = _with_leaders(members)
-        groups = _merged(groups, _links_to_leaders(members, link))
-        members, left = _undecided(members, groups)
-        if not left["count"]:
-            return groups
-        if left["comparisons"] <= crowded * left["count"]:
+        links.append(_links_to_leaders(members, link))
+        members, left = _undecided(members, stack(links))
+        if not left["count"] or left["comparisons"] <= crowded * left["count"]:
             break
-    return _merged(groups, link(members.where(F.col("label") != _LARGEST_GROUP), members))
+    if left["count"]:
+        outsiders = members.where(F.col("label") != _LARGEST_GROUP)
+        links.append(settle(link(outsiders, members).toDF("leader", "node")))
+    return connected_components(stack(found.select("leader", "node") for found in links))
