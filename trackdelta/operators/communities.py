@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.operators.joins import lookup
-from trackdelta.sources.scratch import materialise, materialise_all, materialise_measured
+from trackdelta.sources.scratch import materialise, materialise_all, materialise_measured, release
 
 # Merging stops with the first pass that raises modularity by less than this.
 MIN_GAIN = 0.005
@@ -85,7 +85,9 @@ def bipartite_communities(
     while True:
         merges, total = materialise_measured(_merges(links, n_edges), gain=F.sum("gain"))
         merged_links = _summed(_relabelled(_relabelled(links, merges, "community"), merges, "neighbour"))
+        spent = links, parents, merges
         links, parents = materialise_all(merged_links, _relabelled(parents, merges, "community"))
+        release(*spent)
         if not total["gain"] or total["gain"] < min_gain:
             break
 

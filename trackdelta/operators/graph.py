@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Passes end in a table in shared scratch space, so a lost executor costs only the work since the last one. No node's
-neighbours are ever gathered, so a hub is no harder than any other node.
+Passes end in a table in shared scratch space, so a lost executor costs only the work since the last one. Each is
+removed once the next is written. No node's neighbours are ever gathered, so a hub is no harder than any other node.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from trackdelta.functions.sets import fingerprint
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.similarity import twins
 from trackdelta.session import in_parallel, shuffle_partitions
-from trackdelta.sources.scratch import materialise, materialise_measured
+from trackdelta.sources.scratch import materialise, materialise_measured, release
 
 # A node with more edges than this is a hub, whose edges are dealt over several tasks.
 EDGES_PER_SALT = 10_000
@@ -58,8 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, state = settled(edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low"))
     previous = None
     while state != previous:
-        previous = state
+        spent, previous = links, state
         links, state = settled(_small_star(_large_star(links)))
+        release(spent)
     return links.toDF("node", "component")
 
 
@@ -80,8 +81,9 @@ def chain_ends(successors: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("onward_hops", F.lit(0))).alias("hops"),
             F.coalesce("onward_done", F.lit(True)).alias("done"),
         )
-        paths = stack([paths.where(done), advanced])
+        spent, paths = paths, stack([paths.where(done), advanced])
         paths, counted = materialise_measured(paths, done=F.count_if(done), nodes=F.count("*"))
+        release(spent)
         if counted["done"] in (n_done, counted["nodes"]):
             return paths.select("node", *(F.when(done, F.col(name)).alias(name) for name in ("end", "hops")))
         n_done = counted["done"]
@@ -141,12 +143,15 @@ def bipartite_rank(
         # Spark can plan with the layout of a cache only once it is filled.
         in_parallel(edges.sparkSession, outward.edges.count, back.edges.count)
         scores = walk.select(node, f"{node}_salts").distinct().withColumn("value", F.lit(1 / n_nodes))
+        saved = scores
         for done in range(1, passes + 1):
             received = outward.pass_on(scores, F.col("value") * F.col("share"))
             returned = back.pass_on(received, F.col("value"))
             scores = returned.withColumn("value", (1 - damping) / n_nodes + damping * F.col("value"))
             if done % _PASSES_PER_TABLE == 0 or done == passes:
                 scores = materialise(scores)
+                release(saved)
+                saved = scores
     finally:
         outward.edges.unpersist()
         back.edges.unpersist()

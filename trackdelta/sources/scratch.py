@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,7 @@ from trackdelta.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     if (made := _temporary.get()) is not None:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, table = files.locate(spark, folder)
+    system.delete(table, True)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialise` returned, once nothing reads them. Other frames are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
@@ -69,5 +85,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for folder in made:
-            system, table = files.locate(spark, folder)
-            system.delete(table, True)
+            _remove(spark, folder)
+
+
+def materialise_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and remove the tables that it made on the way."""
+    outside = copy_context()
+    with temporary_tables(spark):
+        return outside.run(materialise, build())
