@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdelta.sources.scratch import materialise_measured
+from trackdelta.sources.scratch import materialise, materialise_alone, materialise_measured
 
 # The characters that separate words, as the inside of a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 IDENTITY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
+_LISTENER_WAIT_MS = 5000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -34,17 +40,33 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def settle_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """End a step: write ``rows`` to shared scratch space, with their count as the measure ``count``.
+def _free_shuffles(spark: SparkSession) -> None:
+    """Spark frees a shuffle's files only once the JVM has collected the plan behind it, which can take half an hour.
 
-    Spark frees a shuffle's files only once the JVM has collected the plan behind it, which can take half an hour.
     Collecting now means that a job of many steps needs the disk of its largest step rather than of all of them.
     """
+    # The listeners hold on to a plan until they have heard of its end.
+    with suppress(Py4JJavaError):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(_LISTENER_WAIT_MS)
+    spark._jvm.System.gc()
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """End a step with large shuffles: write ``rows`` to shared scratch space, and free the shuffles' files."""
+    table = materialise(rows)
+    _free_shuffles(rows.sparkSession)
+    return table
+
+
+def settle_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`settle`, with the rows' ``count`` and any other aggregates of them."""
     settled = materialise_measured(rows, count=F.count("*"), **measures)
-    rows.sparkSession._jvm.System.gc()
+    _free_shuffles(rows.sparkSession)
     return settled
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """:func:`settle_measured` without the measures."""
-    return settle_measured(rows)[0]
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`settle` what ``build`` returns, and remove the tables that it made on the way."""
+    table = materialise_alone(spark, build)
+    _free_shuffles(spark)
+    return table

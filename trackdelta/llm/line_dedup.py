@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.llm.buckets import connect_buckets
-from trackdelta.llm.corpus import identity, settle
+from trackdelta.llm.corpus import identity, settle, settle_alone
 from trackdelta.llm.simhash import blocks, with_fingerprints
 from trackdelta.operators.joins import lookup, stack, tiled_join
 from trackdelta.sources.scratch import materialise
@@ -123,8 +123,12 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blo
     lines. Lines of any length are compared whole. Rows equal in id and text are one document and get the same
     result. Other columns pass through, whatever their names, and no rows give no rows.
     """
-    removals = repeated_lines(documents, min_similarity, block_bits).groupBy("document")
-    removals = materialise(removals.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+
+    def removed_per_document() -> DataFrame:
+        repeated = repeated_lines(documents, min_similarity, block_bits)
+        return repeated.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+
+    removals = settle_alone(documents.sparkSession, removed_per_document)
     rows = documents.select(identity().alias("document"), F.struct("*").alias("original"))
     text = F.col("original.text").cast("string")
 

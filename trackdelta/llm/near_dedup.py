@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trackdelta.llm.batches import bounds_of, chunks, row_sums
 from trackdelta.llm.buckets import connect_buckets
-from trackdelta.llm.corpus import IDENTITY_TYPE, identity, settle, settle_measured, text_or_empty
+from trackdelta.llm.corpus import IDENTITY_TYPE, identity, settle, settle_alone, settle_measured, text_or_empty
 from trackdelta.llm.minhash import VALUE_BITS, match_threshold, shingle_sets, signatures
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.session import shuffle_partitions
@@ -231,6 +231,10 @@ def near_duplicate_groups(documents: DataFrame, settings: NearDedupSettings = Ne
 
 def drop_near_duplicates(documents: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`: one with its smallest id."""
-    keepers = _with_keepers(documents, settings).where("document = keeper").select("document").distinct()
+
+    def one_per_group() -> DataFrame:
+        return _with_keepers(documents, settings).where("document = keeper").select("document").distinct()
+
+    keepers = settle_alone(documents.sparkSession, one_per_group)
     rows = documents.select(identity().alias("document"), F.struct("*").alias("columns")).dropDuplicates(["document"])
     return rows.join(keepers, "document", "semi").select("columns.*")
