@@ -86,15 +86,15 @@ def _fill_gaps(windows: list[Window], shorter: list[Piece]) -> Iterator[list[Pie
 
 def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[int, list[Piece]]]:
     """The tier and pieces of each sequence for documents of the given lengths. All but the last are full."""
-    waiting = [Piece(length, document, 0) for document, length in enumerate(lengths)]
-    descending = sorted(set(tiers), reverse=True)
-    for tier, next_tier in zip(descending, [*descending[1:], 0]):
-        waiting = sorted(
-            Piece(min(tier, piece.length - done), piece.document, piece.start + done)
-            for piece in waiting
-            for done in range(0, piece.length, tier)
-        )
-        n_shorter = bisect_right(waiting, next_tier, key=_first)
+    sizes, longest = sorted({0, *tiers}), max(tiers)
+    waiting = sorted(
+        Piece(min(longest, length - start), document, start)
+        for document, length in enumerate(lengths)
+        for start in range(0, length, longest)
+    )
+    while waiting:
+        place = bisect_left(sizes, waiting[-1].length)
+        tier, n_shorter = sizes[place], bisect_right(waiting, sizes[place - 1], key=_first)
         waiting, routed = waiting[:n_shorter], waiting[n_shorter:]
         for pieces in _fill_gaps(_best_fit(routed, tier), waiting):
             yield tier, pieces
