@@ -18,6 +18,9 @@ IDENTITY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 _LISTENER_WAIT_MS = 5000
 
+# A table of up to this many narrow rows makes a broadcast of some tens of megabytes.
+_BROADCAST_ROWS = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -70,3 +73,8 @@ def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
     table = materialise_alone(spark, build)
     _free_shuffles(spark)
     return table
+
+
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Spare the other side of a join its shuffle if ``table`` has few rows of a few numbers each, by a true count."""
+    return F.broadcast(table) if n_rows <= _BROADCAST_ROWS else table

@@ -1,7 +1,7 @@
 """Removal of lines that recur, exactly or nearly, anywhere in a corpus, in DataFrame operations only.
 
 Each distinct line is normalised and fingerprinted with SimHash. Lines whose fingerprints share a block are linked if
-their edit similarity is high enough, and of each connected group the first occurrence stays.
+their edit similarity, word for word, is high enough, and of each connected group the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.functions.evaluation import computed_once
 from trackdelta.llm.buckets import connect_buckets
-from trackdelta.llm.corpus import identity, settle, settle_alone
+from trackdelta.llm.corpus import broadcast_if_few, identity, settle, settle_alone, settle_measured
 from trackdelta.llm.simhash import blocks, with_fingerprints
 from trackdelta.operators.joins import lookup, stack, tiled_join
-from trackdelta.sources.scratch import materialise
+from trackdelta.sources.scratch import materialise, materialise_measured
 
 # Identical lines are recognised by these two 64-bit hashes.
 _DIGEST = ["high", "low"]
 
+# For Levenshtein each word is hashed to one of the characters beyond the basic plane.
+_FIRST_CODE, _N_CODES = 0x10000, 0x100000
+_LONG_LINE_WORDS = 100
 
-def normalised(line: Column) -> Column:
-    """The line's words of letters and digits, in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
-
-def _features(line: Column, min_similarity: float) -> Column:
-    """The words of a normalised line. Its numbers all read alike if they are too small a part to set it apart."""
-    few_digits = F.regexp_count(line, F.lit("[0-9]")).between(1, F.length(line) * (1 - min_similarity))
-    return F.split(F.when(few_digits, F.regexp_replace(line, "[0-9]+", "0")).otherwise(line), " ")
+def normalised_words(line: Column) -> Column:
+    """The line's runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
@@ -37,19 +36,32 @@ def _allowed_edits(length: Column, other_length: Column, min_similarity: float)
     return F.floor(F.greatest(length, other_length) * share).cast("int")
 
 
-def edit_similar(line: Column, other: Column, min_similarity: float) -> Column:
-    """Whether 1 - Levenshtein distance / greater length reaches ``min_similarity``.
+def _features(words: Column, min_similarity: float) -> Column:
+    """The words, with all numbers reading alike if they are too few to set the line apart."""
+
+    def is_number(word: Column) -> Column:
+        return word < "a"
+
+    few = F.size(F.filter(words, is_number)) <= _allowed_edits(F.size(words), F.size(words), min_similarity)
+    alike = F.transform(words, lambda word: F.when(is_number(word), "0").otherwise(word))
+    return F.when(is_number(F.array_min(words)) & few, alike).otherwise(words)
 
-    Editing word by word bounds the distance from above in linear time, which settles most pairs of near copies.
-    """
-    allowed = _allowed_edits(F.length(line), F.length(other), min_similarity)
 
-    def edits(word: Column, counterpart: Column) -> Column:
-        unmatched = F.length(F.coalesce(word, counterpart)) + 1
-        return F.when(word == counterpart, 0).otherwise(F.coalesce(F.levenshtein(word, counterpart), unmatched))
+def word_codes(words: Column) -> Column:
+    """A string with one character per word. Two different words get the same one about once in a million times."""
+    codes = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), _N_CODES) + _FIRST_CODE), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
-    by_word = F.aggregate(F.zip_with(F.split(line, " "), F.split(other, " "), edits), F.lit(0), lambda a, b: a + b)
-    return (by_word <= allowed) | (F.call_function("levenshtein", line, other, allowed) >= 0)
+
+def edit_similar(codes: Column, other: Column, min_similarity: float) -> Column:
+    """Whether 1 - Levenshtein distance / greater length reaches ``min_similarity``.
+
+    Comparing place by place bounds the distance from above in linear time, which settles most long near copies.
+    """
+    allowed = _allowed_edits(F.length(codes), F.length(other), min_similarity)
+    agree = F.zip_with(F.split(codes, ""), F.split(other, ""), lambda own, theirs: own.eqNullSafe(theirs))
+    plainly_similar = (F.length(codes) > _LONG_LINE_WORDS) & (F.size(F.array_remove(agree, True)) <= allowed)
+    return plainly_similar | (F.call_function("levenshtein", codes, other, allowed) >= 0)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -60,11 +72,11 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def fingerprint_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
-    """Each distinct line with a letter or digit: its digest, ``copies``, normalised ``size`` and ``fingerprint``."""
+    """Each distinct line with a letter or digit: its digest, ``copies``, ``size`` in words and ``fingerprint``."""
     distinct = _lines(documents).groupBy(*_DIGEST).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    distinct = distinct.withColumn("line", F.explode(F.array(normalised(F.col("line")))))
-    worded = distinct.withColumn("size", F.length("line")).where("size > 0")
-    return with_fingerprints(worded, [*_DIGEST, "copies", "size"], _features(F.col("line"), min_similarity))
+    worded = distinct.withColumn("words", F.explode(F.array(normalised_words(F.col("line")))))
+    sized = worded.withColumn("size", F.size("words"))
+    return with_fingerprints(sized, [*_DIGEST, "copies", "size"], _features(F.col("words"), min_similarity))
 
 
 def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -78,25 +90,29 @@ def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataF
         .select("node", "other")
         .distinct()
     )
-    pairs = lookup(lookup(pairs, texts, "node"), texts.toDF("other", "other_line"), "other")
-    return pairs.where(edit_similar(F.col("line"), F.col("other_line"), min_similarity)).select("node", "other")
+    pairs = lookup(lookup(pairs, texts, "node"), texts.toDF("other", "other_codes"), "other")
+    return pairs.where(edit_similar(F.col("codes"), F.col("other_codes"), min_similarity)).select("node", "other")
 
 
 def _line_groups(documents: DataFrame, min_similarity: float, block_bits: int) -> DataFrame:
     """The digest and ``group`` of each distinct line that has a copy or a near copy."""
     nodes = settle(fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id()))
     postings = nodes.select("node", F.posexplode(blocks(F.col("fingerprint"), block_bits)).alias("place", "bucket"))
-    shared = settle(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    shared, buckets = settle_measured(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    postings = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket", "semi")
     details = nodes.select("node", *_DIGEST, "size", F.col("copies").alias("weight"))
-    postings = settle(lookup(lookup(postings, shared, "bucket", "semi"), details, "node"))
+    postings, candidates = settle_measured(lookup(postings, details, "node"))
 
-    wanted = lookup(_lines(documents), postings.select(*_DIGEST, "node").distinct(), _DIGEST)
-    texts = settle(wanted.groupBy("node").agg(normalised(F.first("line")).alias("line")))
+    digests = broadcast_if_few(postings.select(*_DIGEST, "node").distinct(), candidates["count"])
+    wanted = lookup(_lines(documents), digests, _DIGEST)
+    texts = settle(wanted.groupBy("node").agg(word_codes(normalised_words(F.first("line"))).alias("codes")))
     components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
 
     linked = stack([components, components.select(F.col("component").alias("node"), "component").distinct()])
     grouped = lookup(nodes, linked, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    return grouped.select(*_DIGEST, F.coalesce("component", "node").alias("group"))
+    named = grouped.select(*_DIGEST, F.coalesce("component", "node").alias("group"))
+    groups, recurring = materialise_measured(named, count=F.count("*"))
+    return broadcast_if_few(groups, recurring["count"])
 
 
 def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits: int = 32) -> DataFrame:
@@ -136,8 +152,7 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blo
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    # Passing the lines as an argument splits the text once, rather than once for each line that stays.
-    shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
+    shortened = computed_once(F.split(text, "\n"), remaining)
     return lookup(rows, removals, "document", "left").select(
         "original",
         F.when(F.isnull("removed"), text).otherwise(shortened).alias("text"),

@@ -14,8 +14,47 @@ FINGERPRINT_BITS = 64 * _PARTS
 _LANE_BITS = 16
 _LANES = sum(1 << lane for lane in range(0, 64, _LANE_BITS))
 _MAX_VOTES = 2 ** (_LANE_BITS - 1) - 1
+
+# Features vote in panels, whose tallies fit into three bits. Updating the sums is the costly part.
+_PANEL = 7
+
+# The highest bit of every lane. In the top lane it is the sign, and in the others a guard against borrowing.
 _SIGN = -(2**63)
 _GUARDS = _LANES * (_MAX_VOTES + 1) + _SIGN
+_TOP_LANE = _SIGN >> (_LANE_BITS - 1)
+
+
+def _lowest(hashes: Column) -> Column:
+    return F.when(F.size(hashes) > _MAX_VOTES, F.slice(F.sort_array(hashes), 1, _MAX_VOTES)).otherwise(hashes)
+
+
+def _tally(ballots: list[str]) -> list[str]:
+    """SQL for the binary digits, lowest first, of how many ``ballots`` have each bit set: a chain of full adders."""
+    digits = []
+    while ballots:
+        total, carries = ballots[0], []
+        for a, b in zip(ballots[1::2], ballots[2::2]):
+            carries.append(f"(({a} & {b}) | ({total} & ({a} | {b})))")
+            total = f"({total} ^ {a} ^ {b})"
+        digits.append(total)
+        ballots = carries
+    return digits
+
+
+def _panel_tallies(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
+    """One row per panel of a row's ``n_voters``, with ``tally<part>_<digit>`` for each 64-bit part of their hashes."""
+    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
+    voters = rows.select(*keys, F.explode(F.transform(F.array(hashes), _lowest)).alias("voters"))
+    firsts = F.expr(f"explode(if(size(voters) > 0, sequence(0, size(voters) - 1, {_PANEL}), NULL))")
+    names = [[f"ballot{part}_{seat}" for seat in range(_PANEL)] for part in range(_PARTS)]
+    ballots = (
+        f"if(first + {seat} < size(voters), xxhash64(get(voters, first + {seat}), {part}), 0) AS {names[part][seat]}"
+        for part in range(_PARTS)
+        for seat in range(_PANEL)
+    )
+    panels = voters.withColumn("first", firsts).selectExpr(*keys, "size(voters) AS n_voters", *ballots)
+    digits = ((part, *digit) for part in range(_PARTS) for digit in enumerate(_tally(names[part])))
+    return panels.selectExpr(*keys, "n_voters", *(f"{sql} AS tally{part}_{digit}" for part, digit, sql in digits))
 
 
 def with_fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
@@ -25,18 +64,23 @@ def with_fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) ->
     summing keeps the votes in generated code, and needs no shuffle if ``rows`` are partitioned by some of ``keys``.
     Of more than 32,767 distinct features, those with the lowest hashes vote, which similar rows agree on.
     """
-    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
-    voters = rows.select(*keys, F.explode(F.slice(F.sort_array(hashes), 1, _MAX_VOTES)).alias("feature"))
-    ballots = voters.select(*keys, *(F.xxhash64("feature", F.lit(part)).alias(f"part{part}") for part in range(_PARTS)))
 
-    def majorities(part: int, shift: int) -> str:
-        votes = f"sum(shiftright(part{part}, {shift}) & {_LANES})"
-        # Taking a bare majority from every lane clears the guard bit of those that lack it, or sets the sign.
-        guards = f"(({votes} | {_GUARDS}) - (count(*) DIV 2 + 1) * {_LANES}) ^ {_SIGN}"
-        return f"shiftleft(shiftright({guards}, {_LANE_BITS - 1}) & {_LANES}, {shift})"
+    def lanes(part: int, shift: int) -> str:
+        digits = range(_PANEL.bit_length())
+        return " | ".join(f"shiftleft(shiftright(tally{part}_{digit}, {shift}) & {_LANES}, {digit})" for digit in digits)
+
+    def votes(part: int) -> Column:
+        sums = ", ".join(f"sum({lanes(part, shift)})" for shift in range(_LANE_BITS))
+        return F.expr(f"array({sums}) AS votes{part}")
+
+    def decided(part: int) -> Column:
+        # Taking a bare majority from every lane clears the guard of those that lack it, or sets the sign.
+        shift_in = f"(bits, votes) -> shiftrightunsigned(bits, 1) | ((votes + handicap) & {_SIGN | _GUARDS})"
+        return F.expr(f"aggregate(votes{part}, 0L, {shift_in}) ^ {_TOP_LANE}")
 
-    parts = (" | ".join(majorities(part, shift) for shift in range(_LANE_BITS)) for part in range(_PARTS))
-    return ballots.groupBy(*keys).agg(F.array(*map(F.expr, parts)).alias("fingerprint"))
+    handicap = F.expr(f"{_GUARDS} - (max(n_voters) DIV 2 + 1) * {_LANES} AS handicap")
+    counted = _panel_tallies(rows, keys, features).groupBy(*keys).agg(handicap, *map(votes, range(_PARTS)))
+    return counted.select(*keys, F.array(*map(decided, range(_PARTS))).alias("fingerprint"))
 
 
 def blocks(fingerprint: Column, block_bits: int) -> Column:
