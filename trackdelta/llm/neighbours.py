@@ -26,7 +26,8 @@ from trackdelta.sources.scratch import materialise, materialise_measured
 # A shard of the index, or a block of queries, holds about this many vector components.
 GROUP_VALUES = 1 << 20
 
-_VERIFIED_AT_ONCE = 1024
+# The stopping test is renewed after the first few points, and then whenever their number has doubled.
+_FIRST_VERIFIED = 16
 # Slack in the stopping test, so that rounding cannot hide a tie.
 _ROUNDING = 1e-12
 
@@ -114,12 +115,13 @@ class _Shard:
         self, query_id: int, vector: np.ndarray, norm: float, point: np.ndarray, k: int, quantile: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` best points that were verified before the stopping test held."""
-        ids, scores, radius = np.zeros(0, np.int64), np.zeros(0), np.inf
+        ids, scores, radius, n_verified = np.zeros(0, np.int64), np.zeros(0), np.inf, 0
         for run, distances in self.tree.nearest_first(point):
-            for first in range(0, len(run), _VERIFIED_AT_ONCE):
-                if distances[first] > radius:
+            while len(run):
+                taken = min(max(n_verified, _FIRST_VERIFIED), distances.searchsorted(radius, "right"))
+                if not taken:
                     return ids, scores
-                rows = run[first : min(first + _VERIFIED_AT_ONCE, np.searchsorted(distances, radius, "right"))]
+                rows, run, distances, n_verified = run[:taken], run[taken:], distances[taken:], n_verified + taken
                 rows = rows[self.ids[rows] != query_id]
                 cosines = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector) / (self.norms[rows] * norm)
                 better = cosines >= (scores[-1] if len(scores) == k else -np.inf)
