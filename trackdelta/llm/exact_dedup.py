@@ -26,6 +26,8 @@ _STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition of the state reserves megabytes of disk, however little it holds.
+    "rocksdb.allowFAllocate": "false",
 }
 _DOCUMENTS = "doc_id bigint, text string"
 _LEDGER = "doc_id bigint, locator struct<file: string, row: bigint>, digest binary, is_new boolean, colliding binary"
