@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, configured, frame, plan_of
 from trackdelta.plans.captures.days import with_local_time
 from trackdelta.plans.ingest import flatten, queries
-from trackdelta.plans.ingest.payloads import judge_responses, parse_responses
+from trackdelta.plans.ingest.payloads import entry_count, judge_responses, parse_responses
 from trackdelta.schemas import ACCOUNTS, RESPONSES
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
@@ -51,6 +51,7 @@ def test_verdicts_agree_with_a_strict_json_parser(spark, kind, judged):
     good = json.dumps({"playlist": playlist, "privileges": [{"st": -1}], "code": 200, "more": False})
     bodies = [None, good, f" {good}\n", f"{good}x", f"{good},{good}", f"[{good}]", f"{good}]", "{'code':200}"]
     bodies += ['{"code":200,"x":NaN}', '{"code":"200","more":false}', '{"code":200,"more":"false"}', '{"code":301}']
+    bodies.append('{"code":200,"songs":[{"id":1}]},{"code":"end of body"}]} trailing junk')
     bodies += [good[:cut] for cut in range(len(good))] + [good[:cut] + good[cut + 1 :] for cut in range(len(good))]
     random = Random(0)
     for _ in range(3000):
@@ -62,6 +63,12 @@ def test_verdicts_agree_with_a_strict_json_parser(spark, kind, judged):
     )
 
 
+def test_a_value_of_the_wrong_type_costs_only_itself(spark):
+    body = {"songs": [{"id": 1}, 7, {"id": 3}, {"id": [4], "name": "four"}], "privileges": [[], {"st": 0}], "code": 200}
+    parsed = parse_responses(responses(spark, "songs", [body])).select("verdict", entry_count(), "songs", "statuses")
+    assert_same_rows(parsed, [("valid", 4, [(1, None), None, (3, None), (None, "four")], [None, 0])])
+
+
 def test_each_body_is_parsed_once(spark, sample_dir):
     # The second expression is reached only by bodies that the first has found fault with.
     assert plan_of(queries.extract_songs(spark, sample_dir)).count("from_json(") == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ _FIELDS = {
 _OK = "200"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
-_END = "end of body"
+# Drawn anew by every process, so that no body can hold it.
+_END = uuid4().hex
 
 
 def is_kind(*kinds: str) -> Column:
@@ -48,15 +50,31 @@ def read_responses(tables: Tables) -> DataFrame:
     return responses.repartition(cores, *RESPONSES.key) if 2 * responses.rdd.getNumPartitions() <= cores else responses
 
 
+def _framed(slot: Column) -> Column:
+    return F.concat(F.lit('{"'), slot, F.lit('":['), "body", F.lit(f',{{"code":"{_END}"}}]}}'))
+
+
+def _frame_fields(fields_of: Mapping[str, str]) -> str:
+    slots = ", ".join(f"{name}: array<struct<{fields}>>" for name, fields in fields_of.items())
+    return f"struct<{slots}, failed: string>"
+
+
 def _decode(slot: Column, fields_of: Mapping[str, str]) -> Column:
     """The body read as ``{"<slot>": [<body>, <end marker>]}``, with the declared fields of that slot.
 
     ``from_json`` ignores whatever follows the first object; the end marker makes it account for every character.
     It also reads on after an error, so the result counts only if ``failed`` is null.
     """
-    framed = F.concat(F.lit('{"'), slot, F.lit('":['), "body", F.lit(f',{{"code":"{_END}"}}]}}'))
-    slots = ", ".join(f"{name} array<struct<{fields}>>" for name, fields in fields_of.items())
-    return F.from_json(framed, f"{slots}, failed string", _STRICT_JSON)
+    return F.from_json(_framed(slot), _frame_fields(fields_of), _STRICT_JSON)
+
+
+def _salvaged(decoded: Column, is_readable: Column) -> Column:
+    """``decoded``, read anew if the body is sound but has a value of the wrong type.
+
+    ``from_json`` loses the whole array around such a value. Cast from a variant, only the value itself is null.
+    """
+    lenient = F.try_variant_get(F.try_parse_json(_framed(F.col("kind"))), "$", _frame_fields(_FIELDS))
+    return F.coalesce(F.when(decoded.failed.isNotNull() & is_readable, lenient), decoded)
 
 
 def _judgement() -> Column:
@@ -98,9 +116,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     content = F.when(is_kind(*_FIELDS), _decode(F.col("kind"), _FIELDS))
     judged = responses.select("*", fields_of(F.struct(content.alias("_decoded"))))
     judged = judged.select("*", fields_of(judgement.otherwise(_judgement())))
-
-    listing, detail, batch = (F.get(decoded[kind], 0) for kind in (LISTING, DETAIL, SONGS))
     readable = F.col("verdict") != "malformed"
+    judged = judged.select("*", fields_of(F.struct(_salvaged(decoded, readable).alias("_content"))))
+
+    listing, detail, batch = (F.get(F.col("_content")[kind], 0) for kind in (LISTING, DETAIL, SONGS))
 
     def array_of(*sources: Column) -> Column:
         return F.coalesce(F.when(readable, F.coalesce(*sources)), F.array())
