@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackdelta.functions.dates import known_zone
 from trackdelta.functions.text import non_empty
 from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.ranking import numbered
 from trackdelta.plans.captures.days import rows_of
 from trackdelta.sources.scratch import materialise
 
+# A block is put down to the region if it would hit all of the region's accounts by chance at most this often.
+_CHANCE = 0.05
+
 
 def merged_song_catalog(captures: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per song ever sighted: its last name, when it was seen, and for how many accounts it is blocked."""
@@ -69,16 +73,24 @@ def playable_substitutes(current_songs: DataFrame) -> DataFrame:
 
 
 def regional_blocks(current_songs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Songs that no account of a time zone can play, although accounts elsewhere can. Zones stand in for regions."""
+    """Songs that no account of a time zone can play, although accounts elsewhere can. Zones stand in for regions.
+
+    The ``evidence`` is ``single`` if one account is all there is, which shows nothing about its region. With more it is
+    ``strong`` if chance, at the song's overall rate of blocks, is an unlikely cause, and otherwise ``weak``.
+    """
+    zones = accounts.select("account_id", known_zone(F.col("time_zone")).alias("time_zone"))
     by_zone = (
-        lookup(current_songs, accounts, "account_id", "left")
+        lookup(current_songs, zones, "account_id", "left")
         .fillna("UTC", "time_zone")
         .groupBy("sid", "time_zone")
         .agg(F.count("*").alias("n_accounts"), F.count_if("available").alias("playable"))
     )
     # After the aggregation a song has one row per time zone, however many accounts hold it.
+    playable, holders = (F.sum(name).over(Window.partitionBy("sid")) for name in ("playable", "n_accounts"))
+    by_chance = F.pow(1 - playable / holders, "n_accounts")
+    evidence = F.when(F.col("n_accounts") == 1, "single").when(by_chance <= _CHANCE, "strong").otherwise("weak")
     return (
-        by_zone.withColumn("playable_elsewhere", F.sum("playable").over(Window.partitionBy("sid")))
+        by_zone.withColumns({"playable_elsewhere": playable, "evidence": evidence})
         .where((F.col("playable") == 0) & (F.col("playable_elsewhere") > 0))
         .drop("playable")
     )
