@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackdelta.operators.joins import stack
 from trackdelta.plans.captures import days
-from trackdelta.schemas import CAPTURES, PLAYLIST_SNAPSHOTS, TableSpec
-from trackdelta.sources.tables import open_tables, read_accounts, read_tables
+from trackdelta.schemas import CAPTURES, SNAPSHOTS
+from trackdelta.sources.tables import Tables, open_tables, read_accounts
+
+_SNAPSHOT_FIELDS = ("pid", "sid", "name", "subscribed", "track_count", "cover_url", "available")
 
 
 def capture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,18 +25,22 @@ def capture_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.freshness(read_accounts(tables), tables.read(CAPTURES))
 
 
-def baseline_snapshot(spark: SparkSession, data_dir: str, table: TableSpec = PLAYLIST_SNAPSHOTS) -> DataFrame:
-    """For each captured day, the rows that it is compared with: those of the account's previous captured day."""
-    captures, rows = read_tables(spark, data_dir, CAPTURES, table)
-    baselines = days.snapshot_days(captures).select(
+def _whole_snapshots(tables: Tables, captures: DataFrame) -> DataFrame:
+    """The playlists, songs and memberships of ``captures``, stacked under their ``table_name``."""
+    rows = stack(tables.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in SNAPSHOTS)
+    return days.rows_of(rows, captures).select("table_name", *captures.columns, *_SNAPSHOT_FIELDS).distinct()
+
+
+def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each captured day, the playlists, songs and memberships of the account's previous captured day."""
+    tables = open_tables(spark, data_dir)
+    baselines = days.snapshot_days(tables.read(CAPTURES)).select(
         "account_id", "snapshot_date", "baseline_date", F.col("baseline_capture_id").alias("capture_id")
     )
-    compared_with = days.rows_of(rows, baselines)
-    return compared_with.select("account_id", "snapshot_date", "baseline_date", *table.columns).distinct()
+    return _whole_snapshots(tables, baselines)
 
 
-def replace_snapshot(spark: SparkSession, data_dir: str, table: TableSpec = PLAYLIST_SNAPSHOTS) -> DataFrame:
-    """The snapshot history once every same-day rerun has replaced the runs before it."""
-    captures, rows = read_tables(spark, data_dir, CAPTURES, table)
-    history = days.rows_of(rows, days.daily_snapshots(captures))
-    return history.select("account_id", "snapshot_date", *table.columns).distinct()
+def replace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All playlists, songs and memberships of the history, once each same-day rerun has replaced the runs before it."""
+    tables = open_tables(spark, data_dir)
+    return _whole_snapshots(tables, days.daily_snapshots(tables.read(CAPTURES)))
