@@ -26,6 +26,9 @@ SHORT_GROUP = 128
 # By how much the length that counts as short grows at each level of the search, which bounds its depth.
 _GROWTH = 4
 
+# Half of a tile on the diagonal is wasted, so tiles are small.
+_TILE_ROWS = 256
+
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
     return top_k(candidates, ["item"], [F.desc("shared"), "partner"], count)
@@ -43,9 +46,12 @@ def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None) -> DataFram
         counted = long.groupBy("item").agg(F.count("*").alias("n_long"))
         short = materialise(lookup(short, counted, "item", "left").fillna(0, "n_long"))
     partners = short.withColumnsRenamed({"item": "partner", "n_long": "partner_n_long"})
+    item, partner, n_long, partner_n_long = map(F.col, ("item", "partner", "n_long", "partner_n_long"))
+    in_order = (n_long < partner_n_long) | ((n_long == partner_n_long) & (item < partner))
     pairs = (
-        tiled_join(short, partners, "group")
-        .where(F.array("n_long", "item") < F.array("partner_n_long", "partner"))
+        tiled_join(short, partners, "group", _TILE_ROWS, unordered=("item", "partner"))
+        .select(F.when(in_order, item).otherwise(partner), F.when(in_order, partner).otherwise(item))
+        .toDF("item", "partner")
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
     )
@@ -61,10 +67,16 @@ def _nearest(members: DataFrame, count: int, min_shared: int, short_group: int)
     """Each item's ``count`` best partners, of which it may itself be one."""
     classes = twins(members, "item", "group").where(F.col("size") >= min_shared)
     distinct_items = without_twins(members, classes, "item")
-    lengths = distinct_items.groupBy("group").agg((F.count("*") > short_group).alias("long"))
-    marked, found = materialise_measured(lookup(distinct_items, lengths, "group"), long=F.count_if("long"))
-    short = marked.where(~F.col("long")).select("group", "item")
-    long = marked.where("long").select("group", "item") if found["long"] else None
+    lengths = distinct_items.groupBy("group").agg(F.count("*").alias("length"))
+    marked, found = materialise_measured(
+        lookup(distinct_items, lengths, "group"), shortest=F.min("length"), longest=F.max("length")
+    )
+    # A level at which no group is short would only hand the same rows on to the next.
+    while short_group < (found["shortest"] or 0):
+        short_group *= _GROWTH
+    is_long = F.col("length") > short_group
+    short = marked.where(~is_long).select("group", "item")
+    long = marked.where(is_long).select("group", "item") if (found["longest"] or 0) > short_group else None
 
     pairs = _pairs_in_short_groups(short, long).where(F.col("shared") >= min_shared)
     both_ways = pairs.select(F.inline(F.array(_pair("item", "partner"), _pair("partner", "item"))))

@@ -47,11 +47,16 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS, unordered: tuple[str, str] | None = None
+) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
     Such a key is small to read but large to answer, which adaptive execution cannot see. Its matches are cut into
     tiles of about ``tile_rows`` by ``tile_rows``, and the tiles are spread over all tasks. Each side is read twice.
+
+    If both sides are the same rows, ``unordered`` may name their id on each. Then two different rows meet once, either
+    way round, and the tiles that mirror others are skipped.
     """
     sides = stack([left.select(on, F.lit(True).alias("_left")), right.select(on, F.lit(False).alias("_left"))])
     crowded = (
@@ -65,14 +70,20 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
     tile = [on, "_rows", "_columns"]
     tasks = shuffle_partitions(left.sparkSession)
 
-    def placed(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+    def placed(side: DataFrame, dealt_by: Sequence[str], own_axis: str, other_axis: str) -> DataFrame:
         return (
             lookup(side, crowded, on, "left")
             .fillna(1, [own_axis, other_axis])
             .where(F.col(other_axis) > 0)
-            .withColumn(own_axis, F.pmod(F.xxhash64(*side.columns), F.col(own_axis)) + 1)
+            .withColumn(own_axis, F.pmod(F.xxhash64(*dealt_by), F.col(own_axis)) + 1)
             .withColumn(other_axis, F.explode(F.sequence(F.lit(1), other_axis)))
+            .where("_rows <= _columns" if unordered else "true")
             .repartition(tasks, *tile)
         )
 
-    return placed(left, "_rows", "_columns").join(placed(right, "_columns", "_rows"), tile).drop("_rows", "_columns")
+    left = placed(left, unordered[:1] if unordered else left.columns, "_rows", "_columns")
+    right = placed(right, unordered[1:] if unordered else right.columns, "_columns", "_rows")
+    joined = left.join(right, tile)
+    if unordered:
+        joined = joined.where((F.col("_rows") < F.col("_columns")) | (F.col(unordered[0]) < F.col(unordered[1])))
+    return joined.drop("_rows", "_columns")
