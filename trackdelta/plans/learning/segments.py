@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,7 +13,9 @@ from trackdelta.sources.scratch import materialise_measured
 FEATURES = ("n_playlists", "active_days", "songs_added", "songs_deleted")
 
 _SEED = 1
-_ACCOUNTS_PER_TASK = 100_000
+
+# The seeded start depends on the number of partitions, so that is fixed. Each account takes about 100 bytes in one.
+PARTITIONS = 32
 
 # Distributed sums differ in their last bits from run to run. The model is kept to this many decimals, so it does not.
 _DECIMALS = 9
@@ -38,7 +38,7 @@ def _scaling(accounts: DataFrame) -> dict[str, dict[str, float]]:
     }
 
 
-def account_segments(playlist_log: DataFrame, model_dir: str, k: int = 5) -> DataFrame:
+def account_segments(playlist_log: DataFrame, model_dir: str, k: int = 5, partitions: int = PARTITIONS) -> DataFrame:
     """Each account's activity and its k-means ``segment``, numbered from the quietest to the busiest."""
     accounts, counted = materialise_measured(
         playlist_log.groupBy("account_id").agg(
@@ -57,8 +57,7 @@ def account_segments(playlist_log: DataFrame, model_dir: str, k: int = 5) -> Dat
         for name, scale in scaling.items()
     ]
     # The seeded start samples rows by their place, so the rows are given places that depend on nothing else.
-    tasks = math.ceil(counted["accounts"] / _ACCOUNTS_PER_TASK)
-    placed = accounts.repartition(tasks, "account_id").sortWithinPartitions("account_id")
+    placed = accounts.repartition(partitions, "account_id").sortWithinPartitions("account_id")
     model = KMeans(k=k, seed=_SEED, tol=1e-3).fit(placed.select(array_to_vector(F.array(*point)).alias("features")))
     centres = sorted((centre.round(_DECIMALS).tolist() for centre in model.clusterCenters()), key=sum)
     save_report(accounts.sparkSession, model_dir, "model", {"scaling": scaling, "centres": centres})
