@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -11,10 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from trackdelta.schemas import ACCOUNTS, FETCH_RUNS, RESPONSES, STORE_TABLES, TableSpec
-from trackdelta.sources.store import Store
+from trackdelta.sources.tables import Tables
 
 ORDERS = TableSpec("orders", dict(o_orderkey="bigint", o_custkey="bigint", o_orderdate="date"), key=("o_orderkey",))
 LINEITEM = TableSpec("lineitem", dict(l_orderkey="bigint", l_partkey="bigint"), key=())
@@ -43,14 +44,17 @@ SPLIT_EARLY = AS_IF_LARGE | {
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -58,6 +62,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def before_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every frame that is written in the block. That is where a job's real work is planned."""
+
+    def inspected(write: Callable) -> Callable:
+        def inspect_and_write(writer: DataFrameWriter, *arguments, **options):
+            inspect(writer._df)
+            return write(writer, *arguments, **options)
+
+        return inspect_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "json", "save"):
+            patch.setattr(DataFrameWriter, name, inspected(getattr(DataFrameWriter, name)))
+        yield
+
+
 def _arrow_table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns.items())
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
@@ -122,7 +143,7 @@ def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
-def assert_same_tables(actual: Store, expected: Store, specs: Iterable[TableSpec] = STORE_TABLES) -> None:
-    """The same rows in both stores, whenever they were logged."""
+def assert_same_tables(actual: Tables, expected: Tables, specs: Iterable[TableSpec] = STORE_TABLES) -> None:
+    """The same rows in both, whenever they were logged."""
     for spec in specs:
         assert_same_rows(actual.read(spec).drop("logged_at"), expected.read(spec).drop("logged_at"))

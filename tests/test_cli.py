@@ -7,9 +7,9 @@ import pytest
 from tests.scenario import FIRST, SECOND, THIRD, fetched
 from tests.support import assert_same_rows, assert_same_tables, frame, write_tables
 from trackdelta.cli import main
-from trackdelta.jobs.rotation import SLOTS
 from trackdelta.registry import all_queries
-from trackdelta.schemas import FETCH_RUNS, LOGS, PLAYLIST_LOG
+from trackdelta.schemas import FETCH_RUNS, LOGS, PLAYLIST_LOG, SLOTS
+from trackdelta.sources.published import Published
 from trackdelta.sources.store import Store
 
 
@@ -21,7 +21,7 @@ def test_from_responses_to_a_report(spark, scenario_store, tmp_path):
     main(["compare", "--store", store])
     main(["repair", "--store", store])
     main(["publish", "--tables", store, "--publish", published])
-    assert_same_tables(Store(spark, published), scenario_store, LOGS)
+    assert_same_tables(Published(spark, published), scenario_store, LOGS)
 
     main(["report", "--tables", published, "--output", f"{tmp_path}/report", "--first", "2024-03-05"])
     (part,) = (tmp_path / "report").glob("*/*.json")
@@ -49,6 +49,13 @@ def test_a_deleted_playlist_is_restored_and_found_with_sql(spark, scenario_store
     assert_same_rows(spark.read.parquet(f"{tmp_path}/deleted"), [(3,)])
 
 
+def test_an_exported_web_page_can_be_printed(scenario_store, tmp_path, capsys):
+    main(["report", "--tables", scenario_store.root, "--format", "html", "--output", str(tmp_path)])
+    main(["page", "--pages", str(tmp_path), "--account", "42", "--date", "2024-03-02"])
+    printed = capsys.readouterr().out
+    assert printed.startswith("<!DOCTYPE html>") and "Road 2" in printed
+
+
 def test_a_missing_folder_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["daily", "--input", "in", "--store", "store"])
@@ -59,7 +66,7 @@ def test_the_daily_job_takes_its_settings_from_a_file(spark, tmp_path):
     inputs, store = write_tables(tmp_path / "input", fetched(FIRST)), f"{tmp_path}/store"
     (tmp_path / "daily.args").write_text(f"--input={inputs}\n--store={store}\n--publish={tmp_path}/published\n")
     main(["daily", f"@{tmp_path}/daily.args"])
-    assert Store(spark, f"{tmp_path}/published").read(PLAYLIST_LOG).count() == len(FIRST.playlists)
+    assert Published(spark, f"{tmp_path}/published").read(PLAYLIST_LOG).count() == len(FIRST.playlists)
 
 
 def test_help_says_what_every_query_does(capsys):
@@ -70,12 +77,12 @@ def test_help_says_what_every_query_does(capsys):
 
 
 def test_streaming_markers_and_rotating(spark, scenario_store, tmp_path):
-    tables, store = fetched(FIRST, SECOND, THIRD), f"{tmp_path}/store"
+    tables, store, copy = fetched(FIRST, SECOND, THIRD), f"{tmp_path}/store", f"{tmp_path}/published"
     inputs = write_tables(tmp_path / "input", tables)
     frame(spark, FETCH_RUNS.ddl, tables[FETCH_RUNS]).write.parquet(f"{tmp_path}/markers")
-    main(["init", "--input", inputs, "--store", store])
-    main(["stream", "--input", inputs, "--markers", f"{tmp_path}/markers", "--store", store])
-    assert_same_tables(Store(spark, store), scenario_store)
+    main(["init", "--input", inputs, "--store", store, "--buckets", "2"])
+    main(["stream", "--input", inputs, "--markers", f"{tmp_path}/markers", "--store", store, "--publish-to", copy])
+    assert_same_tables(Published(spark, copy), scenario_store)
 
     main(["rotate", "--tables", store, "--output", f"{tmp_path}/slots"])
     slots = Store(spark, f"{tmp_path}/slots").read(SLOTS).select("slot", "capture_id")

@@ -1,6 +1,7 @@
 """Every query runs on realistic, awkward and empty tables.
 
-It must have a sound plan, the columns and the key that the query guide gives it, and the rows of its SQL, if any.
+Its result and everything that it writes must have sound plans. It must have the columns and the key that the query
+guide gives it, and the rows of its SQL, if any.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_in
+from tests.support import AS_IF_LARGE, assert_matches_sql, before_each_write, plan_of, rows_in
 from trackdelta.registry import all_queries
 from trackdelta.statements import has_statement, statement
 
@@ -39,6 +40,10 @@ def documented_columns(name: str) -> tuple[list[str], list[str]]:
     return re.findall(r"`(\w+)`", listed), re.findall(r"\*\*`(\w+)`", listed)
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """Starts all selected cases at once: on small tables a query mostly waits, so several can share the cores."""
@@ -54,15 +59,19 @@ def runs(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     folders = {setup: request.getfixturevalue(fixture) for setup, (fixture, _) in SETUPS.items()}
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["setup"]): pool.submit(run, **case, data_dir=folders[case["setup"]]) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with before_each_write(lambda rows: assert_scalable(plan_of(rows))):
+        yield {
+            (case["name"], case["setup"]): pool.submit(run, **case, data_dir=folders[case["setup"]]) for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query(runs, name, setup):
     plan, rows, data_dir = runs[name, setup].result()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scalable(plan)
+    assert rows.num_rows or setup != "sample"
     columns, key = documented_columns(name)
     assert rows.column_names == columns
     assert len(set(rows_in(rows.select(key)))) == rows.num_rows

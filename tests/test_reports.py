@@ -91,8 +91,27 @@ def test_json_documents_parse_back_into_the_three_reports(spark, awkward_dir, tm
 def test_json_pages_are_bounded_and_add_up_to_the_three_reports(spark, awkward_dir):
     pages = queries.report_json_pages(spark, awkward_dir, page_elements=7).collect()
     assert max(page.n_playlists + page.n_memberships + page.n_songs for page in pages) == 7
-    watched = {account_id for account_id, _ in rows_in(run_sql(awkward_dir, "FROM accounts"))}
-    assert_documents_hold_the_reports([page for page in pages if page.account_id in watched], awkward_dir)
+    first_pages = [page[:2] for page in pages if page.page_no == 1]
+    assert_same_rows(first_pages, run_sql(awkward_dir, statement("account_days")))
+    assert_documents_hold_the_reports(pages, awkward_dir)
+
+
+def test_days_are_exported_into_one_folder_and_a_repeated_day_replaces_only_itself(spark, scenario_store, tmp_path):
+    def export(day: date) -> set:
+        assert queries.report_json(spark, scenario_store.root, DateRange.on(day), f"{tmp_path}/out").count() == 1
+        return set(tmp_path.glob("out/change_date=*/*.json"))
+
+    first, both, again = export(DAY_1), export(DAY_2), export(DAY_2)
+    assert both & again == first
+    assert_same_rows(spark.read.json(f"{tmp_path}/out").select("change_date", "n_playlists"), [(DAY_1, 6), (DAY_2, 7)])
+
+
+def test_the_archive_shows_a_day_as_it_was_while_the_report_drifts(spark, scenario_store):
+    archive = queries.archive_daily_reports(spark, scenario_store.root)
+    newest = queries.report_page(spark, scenario_store.root, DateRange.on(DAY_3))
+    assert_same_rows(DateRange.on(DAY_3).select(archive), newest)
+    renamed_or_moved_since = SECOND_DAY.select(archive).where("sid IN (10, 15)").select("pid", "title")
+    assert_same_rows(renamed_or_moved_since, [(1, "Alpha ⇒ Alpha 2"), (1, "Fugue"), (2, "Fugue"), (6, "Fugue")])
 
 
 class PageReader(HTMLParser):
@@ -147,5 +166,5 @@ def test_a_name_cannot_put_markup_into_a_web_page(spark, tmp_path):
 
 
 def test_the_song_report_reads_only_the_latest_snapshots_of_a_store(spark, scenario_store):
-    snapshot_files = [name for name in queries.song_report(spark, scenario_store.root).inputFiles() if "_snap" in name]
+    snapshot_files = [name for name in queries.song_report(spark, scenario_store.root).inputFiles() if "/slot_" in name]
     assert snapshot_files and all(f"snapshot_date={DAY_3}" in name for name in snapshot_files)

@@ -11,14 +11,17 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
+from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.jobs.maintenance import stage_compaction
 from trackdelta.schemas import RESPONSES, TableSpec
-from trackdelta.sources.exports import export_parquet
+from trackdelta.sources.exports import export_dates, export_parquet
 from trackdelta.sources.scratch import (
     CHECKPOINT_DIR,
     materialise,
     materialise_all,
+    materialise_alone,
     materialise_measured,
+    release,
     scratch_folder,
     temporary_tables,
 )
@@ -109,6 +112,23 @@ def test_export_never_overwrites(spark, tmp_path):
         export_parquet(spark.range(1), str(tmp_path))
 
 
+def test_an_exported_date_can_be_replaced_with_nothing_and_no_file_is_removed(spark, tmp_path):
+    rows = frame(spark, "change_date date, n bigint", [(MONDAY, 1), (TUESDAY, 2)])
+    export_dates(rows, str(tmp_path), ALL_DATES)
+    assert_same_rows(export_dates(rows.limit(0), str(tmp_path), DateRange.on(MONDAY)), [(TUESDAY, 2)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_spent_tables_are_removed_and_their_result_stays_until_it_is_released(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    result = materialise_alone(spark, lambda: materialise(spark.range(3)).where("id > 0"))
+    release(result.select("id"))
+    assert len(set(shared.iterdir()) - before) == 1 and result.count() == 2
+    release(result)
+    assert set(shared.iterdir()) == before
+
+
 def test_only_the_tables_of_a_block_are_removed(spark):
     shared = Path(spark.conf.get(CHECKPOINT_DIR))
     kept = materialise(spark.range(3))

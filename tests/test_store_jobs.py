@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, assert_same_tables, frame, run_sql
+from tests.scenario import DAY_1, DAY_2, FIRST
+from tests.support import assert_same_rows, assert_same_tables, frame, run_sql, write_tables
 from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, ingest, maintenance, rotation
 from trackdelta.jobs.publish import publish
-from trackdelta.jobs.queries import scratch_store
+from trackdelta.jobs.queries import backfill_changes, scratch_store, stitch_history
 from trackdelta.jobs.setup import FLAGGED_ROWS, initialise
 from trackdelta.schemas import (
     CAPTURES,
     CATALOGS,
     LOGS,
     MEMBERSHIP_LOG,
+    MEMBERSHIP_SNAPSHOTS,
     PLAYLIST_CATALOG,
     PLAYLIST_LOG,
+    PLAYLIST_SNAPSHOTS,
+    SLOT_ROWS,
+    SLOTS,
     SNAPSHOTS,
     SONG_CATALOG,
     SONG_LOG,
+    SONG_SNAPSHOTS,
     STORE_TABLES,
 )
+from trackdelta.sources.published import Draft, Published
 from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Folder
 from trackdelta.statements import statement
@@ -87,26 +95,74 @@ def test_comparing_a_range_anew_keeps_the_older_log(source):
     assert_same_rows(store.read(PLAYLIST_LOG), run_sql(source.root, expected))
 
 
-def test_second_backfill_replaces_the_first(source, scenario_store):
-    output = scratch_store(source, *LOGS)
-    compare.backfill(scenario_store, output)
-    assert_same_tables(output, scenario_store, LOGS)
-
-
-def test_publishing_again_replaces_the_earlier_copy(source, scenario_store, tmp_path):
-    target = Store(source.spark, str(tmp_path))
-    publish(source, target)
-    publish(scenario_store, target)
-    assert_same_tables(Store(source.spark, target.root), scenario_store)
+def test_second_backfill_replaces_the_first_for_plain_readers(spark, source, scenario_store, tmp_path):
+    for tables in (source, scenario_store):
+        backfill_changes(spark, tables.root, str(tmp_path))
+    for spec in LOGS:
+        plain = spark.read.parquet(Published(spark, tmp_path).path(spec))
+        assert_same_rows(plain.select(*spec.columns), scenario_store.read(spec))
+
+
+def test_backfill_refuses_to_clear_logs_that_it_cannot_rebuild(source):
+    store = scratch_store(source, CAPTURES, SONG_LOG)
+    with pytest.raises(ValueError, match="without a snapshot"):
+        compare.backfill(store, Store(source.spark, f"file://{store.root}"))
+
+
+def test_stitching_compares_a_first_snapshot_with_the_older_log_and_can_be_repeated(spark, tmp_path):
+    before, noon = date(2024, 2, 1), FIRST.started_at
+    tables = {
+        PLAYLIST_LOG: [(1, before, kind, pid, "a", "a", 0, 0) for pid, kind in ((1, "ADD"), (2, "CHG"), (3, "DEL"))],
+        SONG_LOG: [(1, before, "ADD", 5, None, True, "five", "five")],
+        MEMBERSHIP_LOG: [(1, before, "ADD", 5, 1), (1, before, "ADD", 5, 2), (1, DAY_1, "ADD", 9, 9)],
+        CAPTURES: [(10, 1, DAY_1, noon, noon), (20, 1, DAY_2, noon, noon)],
+        PLAYLIST_SNAPSHOTS: [(10, 1, "a", False, 1, None), (20, 1, "b", False, 1, None)],
+        SONG_SNAPSHOTS: [(10, 5, "five", False), (20, 5, "five", False)],
+        MEMBERSHIP_SNAPSHOTS: [(10, 5, 1), (20, 5, 1)],
+    }
+    folders = write_tables(tmp_path / "input", tables), f"{tmp_path}/logs"
+    stitched = stitch_history(spark, *folders)
+    assert stitched.where("origin = 'log'").count() == 6
+    assert_same_rows(
+        stitched.where("origin != 'log'").select("origin", "change_type", "pid", "sid", "songs_deleted"),
+        [
+            ("bridge", "CHG", 1, None, 0),
+            ("bridge", "DEL", 2, None, 1),
+            ("bridge", "CHG", None, 5, None),
+            ("bridge", "DEL", 2, 5, None),
+            ("snapshots", "CHG", 1, None, 0),
+        ],
+    )
+    assert_same_rows(stitch_history(spark, *folders), stitched)
+
+
+def test_plain_readers_see_one_whole_copy_through_republishing_and_a_stop(source, scenario_store, tmp_path, monkeypatch):
+    def assert_readers_see(tables) -> None:
+        copy = json.loads(max(tmp_path.glob("_current/*.json")).read_text())["copy"]
+        plain = source.spark.read.parquet(f"{tmp_path}/{copy}/playlist_log")
+        assert_same_rows(plain.select(*PLAYLIST_LOG.columns), tables.read(PLAYLIST_LOG))
+
+    def crash(draft: Draft) -> None:
+        raise RuntimeError("crash made up for the test")
+
+    other = scratch_store(source, PLAYLIST_LOG)
+    publish(scenario_store, str(tmp_path))
+    publish(other, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Draft, "commit", crash)
+        publish(scratch_store(source), str(tmp_path))
+    assert_readers_see(other)
+    assert_same_tables(publish(scenario_store, str(tmp_path)), scenario_store)
+    assert_readers_see(scenario_store)
 
 
 def test_another_store_at_the_same_path_is_published_in_full(source, tmp_path):
-    path, target = tmp_path / "store", Store(source.spark, tmp_path / "published")
+    path, target = tmp_path / "store", f"{tmp_path}/published"
     for filled in (SONG_CATALOG, PLAYLIST_CATALOG):
         path.unlink(missing_ok=True)
         path.symlink_to(initialise(Store(source.spark, tmp_path / filled.name), source, [filled]).root)
         publish(Store(source.spark, path), target)
-    assert_same_tables(target, Store(source.spark, path), CATALOGS)
+    assert_same_tables(Published(source.spark, target), Store(source.spark, path), CATALOGS)
 
 
 @pytest.mark.parametrize(
@@ -126,7 +182,7 @@ def test_rotation_keeps_only_the_slots_and_ignores_repeats(source, tmp_path):
     store, captures = Store(source.spark, str(tmp_path)), source.read(CAPTURES)
     rotation.rotate(store, source, captures.where("snapshot_date < '2024-03-05'"))
     rotation.rotate(store, source, captures)
-    for spec in SNAPSHOTS:
-        assert store.read(spec).join(store.read(rotation.SLOTS), "capture_id", "anti").isEmpty()
+    for spec in SLOT_ROWS.values():
+        assert store.read(spec).join(store.read(SLOTS), "capture_id", "anti").isEmpty()
     rotation.rotate(store, source, captures)
     assert store.version == 2

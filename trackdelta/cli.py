@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import logging
+import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 import trackdelta
 from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, maintenance
 from trackdelta.jobs.daily import Settings, run_daily
-from trackdelta.jobs.ingest import LOADED_GAPS, QUARANTINE, REFUSED_RUNS, ingest_runs
+from trackdelta.jobs.ingest import LOADED_GAPS, OPEN_RUNS, QUARANTINE, REFUSED_RUNS, ingest_runs
 from trackdelta.jobs.publish import publish
 from trackdelta.jobs.rotation import rotate
 from trackdelta.jobs.setup import FLAGGED_ROWS, initialise, load_summary
+from trackdelta.jobs.stitch import stitch
 from trackdelta.plans.history.queries import restore_playlists_as_of
+from trackdelta.plans.reports.archive import export_days
 from trackdelta.plans.reports.queries import report_html, report_json, report_json_pages, report_page
 from trackdelta.registry import all_queries
-from trackdelta.schemas import ACCOUNTS, CAPTURES, FETCH_RUNS, RESPONSES, STORE_TABLES
+from trackdelta.schemas import ACCOUNTS, CAPTURES, FETCH_RUNS, RESPONSES, SLOT_ROWS, SLOTS, STORE_TABLES
 from trackdelta.session import build_session
 from trackdelta.sources.exports import export_parquet
+from trackdelta.sources.published import Draft
 from trackdelta.sources.scratch import temporary_tables
 from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Folder, create_views, open_tables
-from trackdelta.streaming.captures import load_landing_runs
+from trackdelta.streaming.captures import load_landing_runs, load_open_runs
 from trackdelta.streaming.landing import drain, read_landed
 
 _REPORTS = {"json": report_json, "json-pages": report_json_pages, "lines": report_page, "html": report_html}
@@ -44,19 +49,25 @@ _OPTIONS = {
     "--as-of": dict(required=True, type=date.fromisoformat, help="the date, YYYY-MM-DD"),
     "--format": dict(choices=list(_REPORTS), default="json", help="JSON documents by default"),
     "--allow-partial": dict(action="store_true", help="also load runs in which a request ran out of attempts"),
-    "--every": dict(help="keep running and look for markers this often, such as '5 minutes'"),
+    "--every": dict(help="keep running and look for markers and late responses this often, such as '5 minutes'"),
+    "--publish-to": dict(help="folder of a readers' copy to refresh after every load"),
+    "--buckets": dict(type=int, help="account buckets of a new store, a power of two up to 64; by default as fits"),
+    "--pages": dict(required=True, help="folder that `report --format html` wrote"),
+    "--account": dict(required=True, type=int, help="the account's id"),
+    "--date": dict(required=True, type=date.fromisoformat, help="the day, YYYY-MM-DD"),
+    "--page": dict(type=int, default=1, help="the page of a long day, from 1"),
 }
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the store's tables and load the existing data into them."""
     source = Folder(spark, args.input)
-    load_summary(initialise(Store(spark, args.store), source), source).show()
+    load_summary(initialise(Store(spark, args.store), source, n_buckets=args.buckets), source).show()
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load the fetched runs, log what changed, update the catalogs and publish."""
-    run_daily(spark, Settings(args.input, args.store, args.publish, args.allow_partial))
+    run_daily(spark, Settings(args.input, args.store, args.publish, args.allow_partial, args.buckets))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -66,13 +77,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Load runs as their markers land."""
+    """Load runs as their markers, or their last responses, land."""
     initialise(Store(spark, args.store), Folder(spark, args.input))
-    writer = load_landing_runs(read_landed(spark, args.markers, FETCH_RUNS), args.input, args.store, args.allow_partial)
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        drain(writer)
+    pause = spark.range(1).select(F.expr(f"INTERVAL '{args.every}'")).first()[0] if args.every else None
+    settings = args.input, args.store, args.allow_partial, args.publish_to
+    while True:
+        drain(load_landing_runs(read_landed(spark, args.markers, FETCH_RUNS), *settings))
+        load_open_runs(spark, *settings)
+        if pause is None:
+            return
+        time.sleep(pause.total_seconds())
 
 
 def _compare(spark: SparkSession, args: Namespace) -> None:
@@ -88,7 +102,14 @@ def _recompare(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build the change logs of the whole snapshot history, in place of those in the output."""
-    compare.backfill(open_tables(spark, args.tables), Store(spark, args.output))
+    output = Store if Store.found_at(spark, args.output) else Draft
+    compare.backfill(open_tables(spark, args.tables), output(spark, args.output))
+
+
+def _stitch(spark: SparkSession, args: Namespace) -> None:
+    """Log all captured days, comparing each account's first snapshot with what its older log left."""
+    store = Store(spark, args.store)
+    stitch(store, store)
 
 
 def _rotate(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +127,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Bring the readers' copy up to date."""
-    publish(open_tables(spark, args.tables), Store(spark, args.publish))
+    publish(open_tables(spark, args.tables), args.publish)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +135,20 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _REPORTS[args.format](spark, args.tables, DateRange(args.first, args.last), output=args.output)
 
 
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Print one exported web page, to be saved and opened in a browser."""
+    chosen = (F.col("change_date") == args.date) & (F.col("account_id") == args.account)
+    page = spark.read.parquet(args.pages).where(chosen & (F.col("page_no") == args.page)).first()
+    if page is None:
+        raise SystemExit("there is no such page")
+    print(page.html)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add days to an archive of reports, each as readers saw it on its own day."""
+    export_days(open_tables(spark, args.tables), DateRange(args.first, args.last), args.output)
+
+
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Export every playlist as it stood on a past date, rebuilt from the logs."""
     restore_playlists_as_of(spark, args.tables, args.as_of, args.output)
@@ -132,23 +167,26 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query on the tables and write its result as Parquet."""
-    side_tables = (QUARANTINE, REFUSED_RUNS, LOADED_GAPS, FLAGGED_ROWS)
+    side_tables = (QUARANTINE, REFUSED_RUNS, OPEN_RUNS, LOADED_GAPS, FLAGGED_ROWS, SLOTS, *SLOT_ROWS.values())
     create_views(open_tables(spark, args.tables), (ACCOUNTS, FETCH_RUNS, RESPONSES, *STORE_TABLES, *side_tables))
     export_parquet(spark.sql(args.select), args.output)
 
 
 _COMMANDS = {
-    "init": (_init, "--input", "--store"),
-    "daily": (_daily, "--input", "--store", "--publish", "--allow-partial"),
+    "init": (_init, "--input", "--store", "--buckets"),
+    "daily": (_daily, "--input", "--store", "--publish", "--allow-partial", "--buckets"),
     "ingest": (_ingest, "--input", "--store", "--allow-partial"),
-    "stream": (_stream, "--input", "--markers", "--store", "--allow-partial", "--every"),
+    "stream": (_stream, "--input", "--markers", "--store", "--publish-to", "--allow-partial", "--every"),
     "compare": (_compare, "--store"),
     "recompare": (_recompare, "--store", "--first", "--last"),
     "backfill": (_backfill, "--tables", "--output"),
+    "stitch": (_stitch, "--store"),
     "rotate": (_rotate, "--tables", "--output"),
     "repair": (_repair, "--store"),
     "publish": (_publish, "--tables", "--publish"),
     "report": (_report, "--tables", "--output", "--first", "--last", "--format"),
+    "page": (_page, "--pages", "--account", "--date", "--page"),
+    "archive": (_archive, "--tables", "--output", "--first", "--last"),
     "restore": (_restore, "--tables", "--as-of", "--output"),
     "unused": (_unused, "--store"),
     "query": (_query, "--tables", "--output"),

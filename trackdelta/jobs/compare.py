@@ -11,28 +11,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import ALL_DATES, DateRange
+from trackdelta.operators.joins import stack
 from trackdelta.operators.merge import replace_groups
+from trackdelta.plans.captures.current import SnapshotReader
 from trackdelta.plans.captures.days import affected_days, newest_days, snapshot_days
 from trackdelta.plans.catalogs.upsert import FED_BY, apply_writes, captures_from, catalog_writes
 from trackdelta.plans.changes.compare import membership_diff, roll_up_playlists, song_diff
-from trackdelta.schemas import CAPTURES, LOGS, MEMBERSHIP_LOG, MEMBERSHIP_SNAPSHOTS, PLAYLIST_LOG, SONG_LOG, TableSpec
+from trackdelta.schemas import (
+    ACCOUNT_DAY,
+    CAPTURES,
+    LOGS,
+    MEMBERSHIP_LOG,
+    MEMBERSHIP_SNAPSHOTS,
+    PLAYLIST_LOG,
+    SNAPSHOTS,
+    SONG_LOG,
+    TableSpec,
+)
 from trackdelta.session import for_each, in_parallel
+from trackdelta.sources.partitions import Buckets, Dates, account_bucket
+from trackdelta.sources.published import Draft
 from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
-from trackdelta.sources.store import Dates, Store
-from trackdelta.sources.tables import Snapshots, Tables, read_snapshots
+from trackdelta.sources.store import Store
+from trackdelta.sources.tables import Snapshots, Tables
 
 
-def replace_days(store: Store, spec: TableSpec, rows: DataFrame, days: DataFrame, dates: Dates) -> None:
-    """Write ``rows`` in place of a log's stored rows of ``days``, which fall on ``dates``, even if there are none.
+def _account_days(days: DataFrame) -> DataFrame:
+    return days.select("account_id", F.col("snapshot_date").alias("change_date"))
 
-    Other accounts keep their rows of those dates, and other dates are not read.
+
+def replace_days(
+    store: Store | Draft, spec: TableSpec, rows: DataFrame, days: DataFrame, dates: Dates, buckets: Buckets | None = None
+) -> None:
+    """Write ``rows`` in place of a log's stored rows of ``days``, even if there are none.
+
+    ``days`` lie within ``dates`` and ``buckets``. Other accounts keep their rows there, and nothing else is read.
     """
-    account_days = days.select("account_id", F.col("snapshot_date").alias("change_date"))
-    store.replace(spec, replace_groups(store.read(spec, dates), account_days, rows), dates)
+    kept = store.read(spec, dates, buckets)
+    store.replace(spec, replace_groups(kept, _account_days(days), rows), dates, buckets)
 
 
-def stage_comparisons(store: Store, source: Tables, days: DataFrame) -> None:
-    """Compare ``days``, reading only their and their baselines' dates from ``source``, and write the three logs.
+def stage_comparisons(store: Store | Draft, source: Tables, days: DataFrame) -> None:
+    """Compare ``days``, reading only their and their baselines' folders of ``source``, and write the three logs.
 
     The two large comparisons run once, and the playlist log is rolled up from what they wrote.
     """
@@ -40,24 +60,31 @@ def stage_comparisons(store: Store, source: Tables, days: DataFrame) -> None:
         days,
         dates=F.collect_set("snapshot_date"),
         baseline_dates=F.collect_set("baseline_date"),
+        buckets=F.collect_set(account_bucket()),
         first_id=F.min(F.least("capture_id", "baseline_capture_id")),
         last_id=F.max(F.greatest("capture_id", "baseline_capture_id")),
     )
-    if not (dates := found["dates"]):
+    dates, buckets = found["dates"], found["buckets"]
+    if not dates:
         return
+    both_sides = days.select("capture_id", "snapshot_date").union(days.select("baseline_capture_id", "baseline_date"))
+    reader = SnapshotReader(source, both_sides, buckets)
     # A plain folder has no dates to prune by, but its scan can skip row groups by the range of ids.
     in_range = F.col("capture_id").between(found["first_id"], found["last_id"])
-    stored = read_snapshots(source, {*dates, *found["baseline_dates"]})
-    snapshots = Snapshots(*(rows.where(in_range) for rows in stored))
-    in_parallel(
+    snapshots = Snapshots(*(reader.read(spec, dates + found["baseline_dates"]).where(in_range) for spec in SNAPSHOTS))
+
+    def write(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        replace_days(store, spec, rows, days, dates, buckets)
+        return store.read(spec, dates, buckets)
+
+    songs, memberships = in_parallel(
         store.spark,
-        lambda: replace_days(store, SONG_LOG, song_diff(days, snapshots.songs), days, dates),
-        lambda: replace_days(store, MEMBERSHIP_LOG, membership_diff(days, snapshots.memberships), days, dates),
+        lambda: write(SONG_LOG, song_diff(days, snapshots.songs)),
+        lambda: write(MEMBERSHIP_LOG, membership_diff(days, snapshots.memberships)),
     )
     # Edited songs are looked for in the new memberships only, so the baselines' are not read again.
-    snapshots = snapshots._replace(memberships=source.read(MEMBERSHIP_SNAPSHOTS, dates).where(in_range))
-    playlists = roll_up_playlists(days, snapshots, store.read(SONG_LOG, dates), store.read(MEMBERSHIP_LOG, dates))
-    replace_days(store, PLAYLIST_LOG, playlists, days, dates)
+    snapshots = snapshots._replace(memberships=reader.read(MEMBERSHIP_SNAPSHOTS, dates).where(in_range))
+    write(PLAYLIST_LOG, roll_up_playlists(days, snapshots, songs, memberships))
 
 
 def stage_catalogs(
@@ -68,14 +95,18 @@ def stage_catalogs(
     catalogs: Mapping[TableSpec, TableSpec] = FED_BY,
 ) -> None:
     """Write the catalogs, each given with its snapshot table, as they are after the ``applied`` captures."""
-    writes, found = materialise_measured(catalog_writes(applied, captures), dates=F.collect_set("snapshot_date"))
+    writes, found = materialise_measured(
+        catalog_writes(applied, captures), dates=F.collect_set("snapshot_date"), buckets=F.collect_set(account_bucket())
+    )
+    if not (buckets := found["buckets"]):
+        return
+    reader = SnapshotReader(source, writes, buckets)
 
     def upsert(catalog: TableSpec) -> None:
-        rows = source.read(catalogs[catalog], found["dates"])
-        store.replace(catalog, apply_writes(catalog, store.read(catalog), writes, rows))
+        stored, rows = store.read(catalog, buckets=buckets), reader.read(catalogs[catalog], found["dates"])
+        store.replace(catalog, apply_writes(catalog, stored, writes, rows), buckets=buckets)
 
-    if found["dates"]:
-        for_each(store.spark, catalogs, upsert)
+    for_each(store.spark, catalogs, upsert)
 
 
 def stage_changes(store: Store, source: Tables, days: DataFrame, applied: DataFrame, captures: DataFrame) -> None:
@@ -111,8 +142,18 @@ def compare_newest(store: Store, source: Tables) -> None:
         store.commit()
 
 
-def backfill(source: Tables, output: Store) -> None:
-    """Replace the three logs of ``output`` with those that daily runs would have written for all of ``source``."""
+def backfill(source: Tables, output: Store | Draft) -> None:
+    """Replace the three logs of ``output`` with those that daily runs would have written for all of ``source``.
+
+    Refuses to do so in ``source`` itself if that would lose log rows which no snapshot can rebuild.
+    """
+    same_store = isinstance(source, Store) and isinstance(output, Store) and source.digest == output.digest
+    if same_store:
+        logged = stack(source.read(spec).select(*ACCOUNT_DAY) for spec in LOGS).distinct()
+        if not logged.subtract(_account_days(source.read(CAPTURES))).isEmpty():
+            raise ValueError("the store's logs have days without a snapshot; use recompare or stitch, which keep them")
+    elif source.root == output.root:
+        raise ValueError("the logs need a folder apart from the tables that they are built from")
     with temporary_tables(output.spark):
         output.clear(LOGS)
         stage_comparisons(output, source, snapshot_days(source.read(CAPTURES)))

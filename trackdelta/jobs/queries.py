@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdelta.functions.changes import DEL, is_type
-from trackdelta.jobs import compare, daily, ingest, maintenance, publish, rotation
+from trackdelta.jobs import compare, daily, ingest, maintenance, publish, rotation, stitch
 from trackdelta.jobs.setup import initialise, load_summary
 from trackdelta.operators.diff import align, sided
 from trackdelta.operators.joins import lookup, stack
@@ -43,8 +43,10 @@ from trackdelta.schemas import (
     SONG_LOG,
     TableSpec,
 )
+from trackdelta.sources.partitions import Dates
+from trackdelta.sources.published import Draft
 from trackdelta.sources.scratch import materialise, materialise_measured, scratch_folder, temporary_tables
-from trackdelta.sources.store import Dates, Store
+from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Folder, Tables, open_tables, read_snapshots
 
 
@@ -59,7 +61,7 @@ def _scratch_settings(spark: SparkSession, data_dir: str) -> daily.Settings:
 
 def _dates_written(store: Store, spec: TableSpec) -> Dates:
     """The dates that jobs have written since the store was set up."""
-    return store.dates_changed_since(Store(store.spark, store.root, version=1), spec)
+    return {day for day, _ in store.changed_since(Store(store.spark, store.root, version=1), spec)}
 
 
 def _log_of_days(store: Store, spec: TableSpec, days: DataFrame, dates: Dates) -> DataFrame:
@@ -178,13 +180,34 @@ def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three logs of the whole snapshot history, and return the playlist log.
 
-    The result is what daily runs would have written. A second run into the same ``output`` replaces the first.
+    The result is what daily runs would have written, laid out as a published copy. A second run into the same
+    ``output`` replaces the first.
     """
-    logs = Store(spark, output or scratch_folder(spark, "backfill"))
+    logs = Draft(spark, output or scratch_folder(spark, "backfill"))
     compare.backfill(open_tables(spark, data_dir), logs)
     return logs.read(PLAYLIST_LOG)
 
 
+def whole_logs(tables: Tables) -> DataFrame:
+    """The three change logs stacked under their ``log_name``."""
+    values = ["old_name", "new_name", "old_available", "new_available", "songs_added", "songs_deleted"]
+    stacked = stack_logs({spec: tables.read(spec) for spec in LOGS})
+    return stacked.select("log_name", *ACCOUNT_DAY, "change_type", "pid", "sid", *values)
+
+
+def stitch_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Join the old logs and the later snapshots into one history, so that a first snapshot is not all new.
+
+    ``origin`` is ``log`` for a row that was kept, ``bridge`` on an account's first captured day, else ``snapshots``.
+    """
+    source = open_tables(spark, data_dir)
+    store = initialise(Store(spark, output or scratch_folder(spark, "store")), source, LOGS)
+    stitch.stitch(store, source)
+    origin = F.when(F.col("baseline_date").isNull(), "bridge").otherwise("snapshots")
+    origins = snapshot_days(source.read(CAPTURES)).select("account_id", "snapshot_date", origin)
+    return lookup(whole_logs(store), origins.toDF(*ACCOUNT_DAY, "origin"), ACCOUNT_DAY, "left").fillna("log", "origin")
+
+
 def replace_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every day from its first run, let the reruns replace their days, and count the rows before and after.
 
@@ -337,6 +360,4 @@ def publish_tables(spark: SparkSession, data_dir: str, output: str | None = None
 
     Snapshots of replaced and unlogged captures are left out. Readers switch to the new copy at once.
     """
-    published = Store(spark, output or scratch_folder(spark, "published"))
-    publish.publish(open_tables(spark, data_dir), published)
-    return publish.manifest(published)
+    return publish.manifest(publish.publish(open_tables(spark, data_dir), output or scratch_folder(spark, "published")))

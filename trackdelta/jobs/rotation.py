@@ -1,54 +1,65 @@
-"""A working store that keeps just two snapshots per account, for monitors that need no history."""
+"""Keep each account's current and baseline snapshot in tables of their own, to be read without the history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.functions.changes import ADD, is_type
-from trackdelta.operators.diff import diff
 from trackdelta.operators.joins import stack
 from trackdelta.plans.captures.days import rows_of, slots
-from trackdelta.schemas import SNAPSHOTS, TableSpec
+from trackdelta.schemas import SLOT_ROWS, SLOTS, SNAPSHOTS, TableSpec
 from trackdelta.session import for_each
-from trackdelta.sources.scratch import materialise, materialise_measured, temporary_tables
+from trackdelta.sources.partitions import account_bucket
+from trackdelta.sources.scratch import materialise_measured, temporary_tables
 from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Tables
 
-SLOTS = TableSpec(
-    "slots",
-    dict(account_id="bigint", slot="string", capture_id="bigint", snapshot_date="date"),
-    key=("account_id", "slot"),
-)
+_CAPTURE = ["capture_id", "account_id", "snapshot_date"]
 
 
-def rotate(store: Store, source: Tables, captures: DataFrame) -> None:
-    """Apply captures: one of a new date moves current to baseline, and a rerun replaces current only.
+def stage_rotation(store: Store, source: Tables, captures: DataFrame) -> None:
+    """Apply captures, without committing: one of a new date moves current to baseline, a rerun replaces current.
 
-    A snapshot changes slot by its entry in ``slots``. Rows are rewritten only for dates on which a capture
-    enters or leaves the store.
+    A snapshot changes slot by its entry in ``slots``. Rows are rewritten only for the dates and account buckets in
+    which a capture enters or leaves, and ``source`` is read only for those in which one enters.
     """
-    store.create([SLOTS, *SNAPSHOTS])
-    capture = ["capture_id", "snapshot_date"]
+    store.create([SLOTS, *SLOT_ROWS.values()])
+    before = store.read(SLOTS)
+    held = before.select(*_CAPTURE, F.lit(True).alias("held"))
+    enters, leaves = F.col("held").isNull(), F.col("slot").isNull()
+    turnover, found = materialise_measured(
+        slots(stack([before, captures])).join(held, _CAPTURE, "full"),
+        dates=F.collect_set(F.when(enters | leaves, F.col("snapshot_date"))),
+        new_dates=F.collect_set(F.when(enters, F.col("snapshot_date"))),
+        buckets=F.collect_set(F.when(enters, account_bucket())),
+    )
+    dates, buckets = found["dates"], found["buckets"]
+    entering, staying = (turnover.where(test).select(*_CAPTURE) for test in (enters, ~enters & ~leaves))
+
+    def turn_over(spec: TableSpec) -> None:
+        if spec is SLOTS:
+            store.replace(SLOTS, turnover.where(~leaves))
+            return
+        kept = rows_of(store.read(SLOT_ROWS[spec], dates, buckets).select(*spec.columns), staying)
+        added = rows_of(source.read(spec, found["new_dates"], buckets), entering)
+        rows = kept.unionByName(added if isinstance(source, Store) else added.distinct())
+        store.replace(SLOT_ROWS[spec], rows, dates, buckets)
+
+    if dates:
+        for_each(store.spark, (*SNAPSHOTS, SLOTS), turn_over)
+
+
+def rotate(store: Store, source: Tables, captures: DataFrame) -> None:
+    """Rotate a store that holds nothing but the two snapshots per account, for monitors that need no history."""
     with temporary_tables(store.spark):
-        before = store.read(SLOTS)
-        after = materialise(slots(stack([before, captures])))
-        turnover, found = materialise_measured(diff(before, after, capture), dates=F.collect_set("snapshot_date"))
-        entering, dates = turnover.where(is_type(ADD)).select(*capture), found["dates"]
-
-        def turn_over(spec: TableSpec) -> None:
-            kept = rows_of(store.read(spec, dates), after.select(*capture))
-            store.replace(spec, kept.unionByName(rows_of(source.read(spec, dates), entering).distinct()), dates)
-
-        if dates:
-            for_each(store.spark, SNAPSHOTS, turn_over)
-            store.replace(SLOTS, after)
+        stage_rotation(store, source, captures)
         store.commit()
 
 
 def slot_sizes(store: Store) -> DataFrame:
     """Each filled slot with its numbers of playlists, songs and memberships."""
     names = ("n_playlists", "n_songs", "n_memberships")
-    rows = stack(store.read(spec).select("capture_id", F.lit(True).alias(name)) for spec, name in zip(SNAPSHOTS, names))
+    tables = zip(SLOT_ROWS.values(), names)
+    rows = stack(store.read(spec).select("capture_id", F.lit(True).alias(name)) for spec, name in tables)
     sizes = rows.groupBy("capture_id").agg(*(F.count(name).alias(name) for name in names))
     return store.read(SLOTS).join(sizes, "capture_id", "left").fillna(0, names).select(*SLOTS.columns, *names)

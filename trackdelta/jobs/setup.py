@@ -8,13 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.jobs.rotation import stage_rotation
 from trackdelta.operators.constraints import null_violations
 from trackdelta.operators.joins import lookup, stack
-from trackdelta.schemas import CAPTURES, SNAPSHOTS, STORE_TABLES, TableSpec
+from trackdelta.schemas import ACCOUNTS, CAPTURES, SNAPSHOTS, STORE_TABLES, TableSpec
 from trackdelta.session import in_parallel
-from trackdelta.sources.store import Store
+from trackdelta.sources.partitions import MAX_BUCKETS
+from trackdelta.sources.scratch import temporary_tables
+from trackdelta.sources.store import N_BUCKETS, Store
 from trackdelta.sources.tables import Tables
 
+# Fewer accounts than this do not repay a folder of their own on every date.
+_ACCOUNTS_PER_BUCKET = 10_000
+
 FLAGGED_ROWS = TableSpec(
     "flagged_rows",
     dict(table_name="string", rule="string", capture_id="bigint", pid="bigint", sid="bigint"),
@@ -23,11 +29,11 @@ FLAGGED_ROWS = TableSpec(
 
 
 def _load(store: Store, source: Tables, spec: TableSpec) -> None:
-    """Snapshot rows may be repeated and get their capture's date; the other tables come with enforced keys."""
+    """Snapshot rows may be repeated and get their capture's account and date; the rest come with enforced keys."""
     rows = source.read(spec)
     if spec in SNAPSHOTS:
-        dates = source.read(CAPTURES).select("capture_id", "snapshot_date")
-        rows = lookup(rows.distinct(), dates, "capture_id", "left")
+        owners = source.read(CAPTURES).select("capture_id", "account_id", "snapshot_date")
+        rows = lookup(rows.distinct(), owners, "capture_id", "left")
     store.replace(spec, rows)
 
 
@@ -36,17 +42,39 @@ def _flag(store: Store, source: Tables, specs: Sequence[TableSpec]) -> None:
     store.append(FLAGGED_ROWS, stack(flagged).distinct())
 
 
-def initialise(store: Store, source: Tables, load: Sequence[TableSpec] = STORE_TABLES) -> Store:
+def _fitting_buckets(source: Tables) -> int:
+    """The largest power of two that leaves enough accounts in each bucket."""
+    n_accounts = source.read(ACCOUNTS).count() if source.has(ACCOUNTS) else 0
+    return min(MAX_BUCKETS, 2 ** (n_accounts // (2 * _ACCOUNTS_PER_BUCKET)).bit_length())
+
+
+def initialise(
+    store: Store,
+    source: Tables,
+    load: Sequence[TableSpec] = STORE_TABLES,
+    n_buckets: int | None = None,
+    fill_slots: bool = True,
+) -> Store:
     """Create the tables that the store lacks, and fill those in ``load`` from ``source`` if it has them.
 
     Tables that exist are left alone. Rows that break a not-null rule are stored, and listed in ``flagged_rows``.
     Snapshot rows of unlogged captures are stored without a date, where no comparison reads them.
+
+    A new store divides its accounts into ``n_buckets``, by default as many as their number warrants. The current and
+    baseline tables need not be filled if a load follows, which does that anyway.
     """
+    if n_buckets is not None and (n_buckets < 1 or MAX_BUCKETS % n_buckets):
+        raise ValueError(f"the number of buckets must divide {MAX_BUCKETS}")
+    if not store.version:
+        store.notes[N_BUCKETS] = n_buckets or _fitting_buckets(source)
     absent = [spec for spec in load if not store.has(spec) and source.has(spec)]
     writes = [partial(_load, store, source, spec) for spec in absent]
     if with_rules := [spec for spec in absent if spec.required]:
         writes.append(partial(_flag, store, source, with_rules))
-    in_parallel(store.spark, *writes)
+    if fill_slots and {CAPTURES, *SNAPSHOTS} <= set(absent):
+        writes.append(partial(stage_rotation, store, source, source.read(CAPTURES)))
+    with temporary_tables(store.spark):
+        in_parallel(store.spark, *writes)
     store.create([*STORE_TABLES, FLAGGED_ROWS])
     store.commit()
     return store

@@ -72,6 +72,23 @@ def diff(
     return _paired(unmatched.select(*compared, F.col("in_new").alias("is_new")), keys, tracked, mirrored)
 
 
+def _unmatched_in_versions(
+    rows: DataFrame, roles: DataFrame, owners: Sequence[str], version: str, compared: Sequence[str]
+) -> DataFrame:
+    """Merge equal rows into one that lists their versions, and only then meet the owner's comparisons."""
+    sides = {"_old": ~F.col("is_new"), "_new": F.col("is_new")}
+    comparisons = (
+        roles.groupBy(*owners, "change_date")
+        .agg(*(F.max(F.when(is_side, F.col(version))).alias(side) for side, is_side in sides.items()))
+        .groupBy(*owners)
+        .agg(F.collect_list(F.struct("change_date", *sides)).alias("_comparisons"))
+    )
+    merged = rows.groupBy(*compared).agg(F.collect_set(version).alias("_versions"))
+    in_old, in_new = (F.array_contains("_versions", F.col(side)).eqNullSafe(True) for side in sides)
+    on_each_date = lookup(merged, comparisons, owners).select(*compared, "_versions", F.inline("_comparisons"))
+    return on_each_date.where(in_old != in_new).select(*compared, "change_date", in_new.alias("is_new"))
+
+
 def daily_diffs(
     rows: DataFrame,
     roles: DataFrame,
@@ -88,8 +105,14 @@ def daily_diffs(
     A version is the new side of one day and the old side of the next, and most of its rows recur in every version.
     So a row is not copied for each role. It carries one bit per day of the month and side, equal rows merge their
     bits before the shuffle, and a row has changed on the days on which its two bits differ.
+
+    Learning its owner and bits takes a join, which is a shuffle of every row once the roles are too many to broadcast.
+    Rows that carry all ``keys`` themselves are merged before any shuffle instead.
     """
     owners = [key for key in keys if key in roles.columns]
+    if owners and set(owners) <= set(rows.columns):
+        unmatched = _unmatched_in_versions(rows, roles, owners, version, [*keys, *tracked])
+        return _paired(unmatched, [*keys, "change_date"], tracked, mirrored)
     masks = roles.groupBy(*owners, version, month_of("change_date")).agg(
         F.bit_or(F.when(F.col("is_new"), 0).otherwise(bit_of("change_date"))).alias("_old_on"),
         F.bit_or(F.when(F.col("is_new"), bit_of("change_date")).otherwise(0)).alias("_new_on"),

@@ -1,38 +1,69 @@
-"""What each account has now: the rows of its latest snapshot."""
+"""Reading the snapshots that matter now without the history, from the current and baseline tables where kept."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.operators.joins import lookup
-from trackdelta.plans.captures.days import latest_captures, rows_of
+from trackdelta.plans.captures.days import CURRENT, latest_captures, rows_of
 from trackdelta.schemas import (
     CAPTURES,
     MEMBERSHIP_SNAPSHOTS,
     PLAYLIST_SNAPSHOTS,
+    SLOT_ROWS,
+    SLOTS,
     SONG_CATALOG,
     SONG_SNAPSHOTS,
     TableSpec,
 )
+from trackdelta.sources.partitions import Buckets, Dates
 from trackdelta.sources.scratch import materialise
-from trackdelta.sources.store import Dates, Store
-from trackdelta.sources.tables import Tables, dates_in
+from trackdelta.sources.store import Store
+from trackdelta.sources.tables import Tables, dates_in, read_owned
+
+
+class SnapshotReader:
+    """Reads folders that hold all rows of the ``wanted`` captures, whose accounts lie in ``buckets``.
+
+    A date comes from the current and baseline tables if all of its wanted captures are there, and otherwise from the
+    history. So an account that was last seen long ago does not bring in that day's rows of everyone else.
+    """
+
+    def __init__(self, tables: Tables, wanted: DataFrame, buckets: Buckets):
+        self._history, self._buckets, self._from_history = tables, buckets, None
+        # The slots as last committed, since the job may be rotating them at the same time.
+        self._slots = Store(tables.spark, tables.root, tables.version) if isinstance(tables, Store) else tables
+        if self._slots.has(SLOTS):
+            self._from_history = dates_in(wanted.join(self._slots.read(SLOTS), "capture_id", "anti"), "snapshot_date")
+
+    def read(self, spec: TableSpec, dates: Dates) -> DataFrame:
+        """Rows of ``dates``, as :func:`read_owned` gives them."""
+        if self._from_history is None:
+            return read_owned(self._history, spec, dates, self._buckets)
+        recent = self._slots.read(SLOT_ROWS[spec], set(dates) - self._from_history, self._buckets)
+        return recent.unionByName(read_owned(self._history, spec, set(dates) & self._from_history, self._buckets))
+
+
+def _latest(tables: Tables) -> tuple[DataFrame, Callable[[TableSpec], DataFrame]]:
+    """The latest captures, and a way to read as few snapshot rows as hold all of theirs."""
+    if not tables.has(SLOTS):
+        return latest_captures(tables.read(CAPTURES)), tables.read
+    current = tables.read(SLOTS).where(F.col("slot") == CURRENT)
+    dates = dates_in(current, "snapshot_date")
 
+    def read(spec: TableSpec) -> DataFrame:
+        return tables.read(SLOT_ROWS[spec], dates).select(*spec.columns)
 
-def _latest(tables: Tables) -> tuple[DataFrame, Dates | None]:
-    """The latest captures and, for a store, their dates, so that the rest of the history is not read."""
-    captures = tables.read(CAPTURES)
-    if not isinstance(tables, Store):
-        return latest_captures(captures), None
-    newest = captures.groupBy("account_id").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return latest_captures(captures), dates_in(newest, "snapshot_date")
+    return current.select("account_id", "capture_id"), read
 
 
 def current_rows(tables: Tables, spec: TableSpec) -> DataFrame:
     """A snapshot table's rows of the latest captures, with their ``account_id``. Repeated rows stay repeated."""
-    latest, dates = _latest(tables)
-    return rows_of(tables.read(spec, dates), latest)
+    latest, read = _latest(tables)
+    return rows_of(read(spec), latest)
 
 
 def current_songs(tables: Tables) -> DataFrame:
@@ -45,9 +76,9 @@ def in_current_playlists(tables: Tables, songs: DataFrame) -> DataFrame:
 
     ``songs`` has an ``account_id`` and a ``sid``, and at most one row per day for each.
     """
-    latest, dates = _latest(tables)
+    latest, read = _latest(tables)
     # Once written down the songs have a size, so if they are few the memberships are matched without a shuffle.
     sought = materialise(lookup(songs, latest, "account_id"))
-    held = lookup(tables.read(MEMBERSHIP_SNAPSHOTS, dates), sought, ["capture_id", "sid"]).distinct()
-    listed = rows_of(tables.read(PLAYLIST_SNAPSHOTS, dates), latest).select("capture_id", "pid", "subscribed")
+    held = lookup(read(MEMBERSHIP_SNAPSHOTS), sought, ["capture_id", "sid"]).distinct()
+    listed = rows_of(read(PLAYLIST_SNAPSHOTS), latest).select("capture_id", "pid", "subscribed")
     return lookup(held, listed.distinct(), ["capture_id", "pid"]).select(*songs.columns, "pid", "subscribed")

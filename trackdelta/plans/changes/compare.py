@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from trackdelta.functions.changes import CHG, differs, is_restoration, is_takedown, is_type
 from trackdelta.operators import diff
 from trackdelta.operators.joins import lookup
-from trackdelta.schemas import ACCOUNT_DAY, MEMBERSHIP_LOG, PLAYLIST_LOG, PLAYLIST_SNAPSHOTS, SONG_LOG
+from trackdelta.schemas import (
+    ACCOUNT_DAY,
+    MEMBERSHIP_LOG,
+    MEMBERSHIP_SNAPSHOTS,
+    PLAYLIST_LOG,
+    PLAYLIST_SNAPSHOTS,
+    SONG_LOG,
+)
 from trackdelta.sources.scratch import materialise
 from trackdelta.sources.tables import Snapshots
 
@@ -61,12 +68,12 @@ def playlist_field_changes(
     return diff.field_changes(_changes(days, playlists, ["pid"], tracked), PLAYLIST_LOG.key, tracked)
 
 
-def _holders(days: DataFrame, song_changes: DataFrame, memberships: DataFrame) -> DataFrame:
+def holders(days: DataFrame, song_changes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each edited song's log row, once per membership row of the song in that day's snapshot."""
     captures = days.select("account_id", F.col("snapshot_date").alias("change_date"), "capture_id")
     # Once written down the edits have a size, so if they are few the memberships are matched without a shuffle.
     edited = materialise(lookup(song_changes.where(is_type(CHG)), captures, ACCOUNT_DAY))
-    return lookup(memberships, edited, ["capture_id", "sid"])
+    return lookup(memberships.select(*MEMBERSHIP_SNAPSHOTS.columns), edited, ["capture_id", "sid"])
 
 
 def propagate_song_changes(days: DataFrame, song_changes: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -74,7 +81,7 @@ def propagate_song_changes(days: DataFrame, song_changes: DataFrame, snapshots:
     playlist = [*ACCOUNT_DAY, "capture_id", "pid"]
     kinds = {"renamed": differs("name"), "taken_down": is_takedown(), "restored": is_restoration()}
     counts = (
-        _holders(days, song_changes.withColumns(kinds), snapshots.memberships)
+        holders(days, song_changes.withColumns(kinds), snapshots.memberships)
         .select(*playlist, "sid", *kinds)
         .distinct()
         .groupBy(*playlist)
@@ -91,8 +98,8 @@ def roll_up_playlists(
 
     Edits to songs mark the playlist without moving its counters.
     """
-    playlists = lookup(snapshots.playlists, _roles(days), "capture_id")
-    touched = _holders(days, song_changes, snapshots.memberships)
+    playlists = lookup(snapshots.playlists.select(*PLAYLIST_SNAPSHOTS.columns), _roles(days), "capture_id")
+    touched = holders(days, song_changes, snapshots.memberships)
     rolled = diff.roll_up(playlists, membership_changes, touched, PLAYLIST_LOG.key, ["name"])
     counters = {"links_added": "songs_added", "links_deleted": "songs_deleted"}
     return rolled.withColumnsRenamed(counters).select(*PLAYLIST_LOG.columns)

@@ -24,23 +24,31 @@ from trackdelta.schemas import (
     PLAYLIST_CATALOG,
     PLAYLIST_LOG,
     PLAYLIST_SNAPSHOTS,
+    SNAPSHOTS,
     SONG_LOG,
     SONG_SNAPSHOTS,
+    TableSpec,
 )
-from trackdelta.sources.tables import Folder, dates_in, open_tables, read_snapshots, read_table
+from trackdelta.sources.tables import Folder, Snapshots, dates_in, open_tables, read_owned, read_snapshots, read_table
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_days(read_table(spark, data_dir, CAPTURES))
 
 
+def _compared(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Every captured day, and the rows of one snapshot table."""
+    tables = open_tables(spark, data_dir)
+    return snapshot_days(tables.read(CAPTURES)), read_owned(tables, spec)
+
+
 def _logged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.membership_counts(read_table(spark, data_dir, MEMBERSHIP_LOG))
 
 
 def playlist_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlists added, deleted or renamed from one captured day to the next."""
-    return compare.playlist_diff(_days(spark, data_dir), read_table(spark, data_dir, PLAYLIST_SNAPSHOTS))
+    return compare.playlist_diff(*_compared(spark, data_dir, PLAYLIST_SNAPSHOTS))
 
 
 def playlists_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +68,7 @@ def playlists_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs that came, went, were renamed or changed availability from one captured day to the next."""
-    return compare.song_diff(_days(spark, data_dir), read_table(spark, data_dir, SONG_SNAPSHOTS))
+    return compare.song_diff(*_compared(spark, data_dir, SONG_SNAPSHOTS))
 
 
 def songs_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +88,7 @@ def songs_modified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs put into and taken out of playlists from one captured day to the next."""
-    return compare.membership_diff(_days(spark, data_dir), read_table(spark, data_dir, MEMBERSHIP_SNAPSHOTS))
+    return compare.membership_diff(*_compared(spark, data_dir, MEMBERSHIP_SNAPSHOTS))
 
 
 def memberships_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +105,7 @@ def playlist_field_changes(
     spark: SparkSession, data_dir: str, tracked: Sequence[str] = PLAYLIST_SNAPSHOTS.values
 ) -> DataFrame:
     """Changes to any playlist column, one row per field."""
-    playlists = read_table(spark, data_dir, PLAYLIST_SNAPSHOTS)
-    return compare.playlist_field_changes(_days(spark, data_dir), playlists, tracked)
+    return compare.playlist_field_changes(*_compared(spark, data_dir, PLAYLIST_SNAPSHOTS), tracked)
 
 
 def added_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +128,9 @@ def propagate_song_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changed playlist of every captured day, with the songs that it gained and lost. Writes nothing."""
-    return compare.playlist_changes(_days(spark, data_dir), read_snapshots(open_tables(spark, data_dir)))
+    tables = open_tables(spark, data_dir)
+    snapshots = Snapshots(*(read_owned(tables, spec) for spec in SNAPSHOTS))
+    return compare.playlist_changes(snapshot_days(tables.read(CAPTURES)), snapshots)
 
 
 def net_playlist_changes(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:

@@ -130,7 +130,7 @@ def capture_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, accounts, captures = read_tables(spark, data_dir, FETCH_RUNS, ACCOUNTS, CAPTURES)
     parsed = materialise(_payloads(spark, data_dir).drop("body"))
     screened = admission.screen_runs(runs, accounts, captures)
-    return admission.admit(screened, parsed, requests.capture_gaps(runs, parsed)).drop("captured_at")
+    return admission.admit(screened, parsed, requests.capture_gaps(runs, parsed)).drop("captured_at", "exit_code")
 
 
 def launch_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

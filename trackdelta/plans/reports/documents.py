@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.operators.joins import stack
+from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.ranking import batch_number, numbered
 from trackdelta.plans.reports.daily import Reports
 from trackdelta.schemas import ACCOUNT_DAY
@@ -55,9 +55,9 @@ def documents(reports: Reports) -> DataFrame:
 
 
 def paged_documents(reports: Reports, page_elements: int = PAGE_ELEMENTS) -> DataFrame:
-    """The days with changes as documents of the same format, of at most ``page_elements`` elements each."""
-    return (
-        numbered(_elements(reports), ACCOUNT_DAY, ["array", "element"], "place")
-        .groupBy(*ACCOUNT_DAY, (batch_number("place", page_elements) + 1).alias("page_no"))
-        .agg(*_assembled())
-    )
+    """The :func:`documents` cut into pages of the same format, of at most ``page_elements`` elements each."""
+    wanted = reports.account_days()
+    elements = lookup(_elements(reports), wanted, ACCOUNT_DAY, "semi")
+    paged = numbered(elements, ACCOUNT_DAY, ["array", "element"], "place")
+    page_no = F.coalesce(batch_number("place", page_elements), F.lit(0)) + 1
+    return stack([paged, wanted]).groupBy(*ACCOUNT_DAY, page_no.alias("page_no")).agg(*_assembled())

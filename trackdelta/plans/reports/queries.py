@@ -1,18 +1,23 @@
-"""Queries that report on the change logs. Each takes a range of dates, and covers all of them by default."""
+"""Queries that report on the change logs. Each takes a range of dates, and covers all of them by default.
+
+Those that write can be run on one ``output`` day after day: they replace the dates of their range and no others.
+"""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackdelta.functions.changes import CHANGE_TYPES, is_type
 from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
-from trackdelta.plans.reports import documents, layout, web
+from trackdelta.plans.reports import archive, documents, layout, web
 from trackdelta.plans.reports.daily import Reports
-from trackdelta.schemas import ACCOUNT_DAY, PLAYLIST_LOG
-from trackdelta.sources.exports import export_json_lines, export_parquet
+from trackdelta.schemas import ACCOUNT_DAY, CAPTURES, PLAYLIST_LOG
+from trackdelta.sources.exports import export_dates
 from trackdelta.sources.scratch import scratch_folder
-from trackdelta.sources.tables import open_tables
+from trackdelta.sources.tables import dates_in, open_tables
 
 
 def playlist_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
@@ -82,7 +87,19 @@ def report_page(
 ) -> DataFrame:
     """Write the report as readers see it, line by line, one subfolder per date."""
     page = layout.page(_lines(spark, data_dir, dates), wording)
-    return export_parquet(page, output or scratch_folder(spark, "report-page"), by="change_date", rebalance=False)
+    return dates.select(export_dates(page, output or scratch_folder(spark, "report-page"), dates, rebalance=False))
+
+
+def archive_daily_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Grow an archive of each day's report as readers saw it on that day, and return the whole archive.
+
+    The older dates are exported first, then the newest is added, and then exported again as after a rerun.
+    """
+    tables, folder = open_tables(spark, data_dir), output or scratch_folder(spark, "report-archive")
+    newest = max(dates_in(tables.read(CAPTURES), "snapshot_date"), default=date.today())
+    archive.export_days(tables, DateRange(last=newest - timedelta(days=1)), folder)
+    archive.export_days(tables, DateRange.on(newest), folder)
+    return archive.export_days(tables, DateRange.on(newest), folder)
 
 
 def report_html(
@@ -93,9 +110,9 @@ def report_html(
     page_lines: int = web.PAGE_LINES,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the report as web pages with banner, links and greyed songs, one subfolder per date."""
+    """Write the report as a table of web pages with banner, links and greyed songs, one subfolder per date."""
     pages = web.pages(_lines(spark, data_dir, dates), daily_totals(spark, data_dir, dates), wording, page_lines)
-    return export_parquet(pages, output or scratch_folder(spark, "report-html"), by="change_date")
+    return dates.select(export_dates(pages, output or scratch_folder(spark, "report-html"), dates))
 
 
 def report_json(
@@ -106,7 +123,7 @@ def report_json(
     A document holds the playlist, membership and song report as three arrays, which are empty on a quiet day.
     """
     whole_days = documents.documents(Reports(open_tables(spark, data_dir), dates))
-    return export_json_lines(whole_days, output or scratch_folder(spark, "report-json"), by="change_date")
+    return dates.select(export_dates(whole_days, output or scratch_folder(spark, "report-json"), dates, "json"))
 
 
 def report_json_pages(
@@ -118,7 +135,7 @@ def report_json_pages(
 ) -> DataFrame:
     """Write the JSON documents in pages of bounded size, for accounts whose day would not fit into one."""
     paged = documents.paged_documents(Reports(open_tables(spark, data_dir), dates), page_elements)
-    return export_json_lines(paged, output or scratch_folder(spark, "report-json-pages"), by="change_date")
+    return dates.select(export_dates(paged, output or scratch_folder(spark, "report-json-pages"), dates, "json"))
 
 
 def daily_totals(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:

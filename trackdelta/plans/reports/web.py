@@ -1,4 +1,8 @@
-"""The daily report as self-contained HTML pages, ready for a web server to hand out."""
+"""The daily report as self-contained HTML pages, one per row.
+
+They are kept as a table, since a file per account and day would be millions of tiny files. ``trackdelta page`` prints
+one for a browser.
+"""
 
 from __future__ import annotations
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass, field, replace
 class TableSpec:
     """The declaration of a table.
 
-    ``dated_by`` names the date that a store partitions the table by; it need not be one of the columns.
+    ``dated_by`` names the date that a store partitions the table by; it need not be one of the columns. A
+    ``bucketed`` table is also partitioned by a hash of the account, which a store then keeps on every row.
     ``required`` lists the columns outside the key that should not be null. ``references`` maps a rule name
     to the table whose key each row should point at. Neither is enforced on write: they are audited.
     """
@@ -19,6 +20,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     dated_by: str | None = None
+    bucketed: bool = False
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     references: Mapping[str, TableSpec] = field(default_factory=dict)
@@ -66,6 +68,7 @@ CAPTURES = TableSpec(
     ),
     key=("capture_id",),
     dated_by="snapshot_date",
+    bucketed=True,
 )
 
 PLAYLIST_SNAPSHOTS = TableSpec(
@@ -75,6 +78,7 @@ PLAYLIST_SNAPSHOTS = TableSpec(
     ),
     key=("capture_id", "pid"),
     dated_by="snapshot_date",
+    bucketed=True,
     required=("name", "subscribed", "track_count"),
 )
 
@@ -83,6 +87,7 @@ SONG_SNAPSHOTS = TableSpec(
     dict(capture_id="bigint", sid="bigint", name="string", available="boolean"),
     key=("capture_id", "sid"),
     dated_by="snapshot_date",
+    bucketed=True,
     required=("name",),
 )
 
@@ -91,6 +96,7 @@ MEMBERSHIP_SNAPSHOTS = TableSpec(
     dict(capture_id="bigint", sid="bigint", pid="bigint"),
     key=("capture_id", "pid", "sid"),
     dated_by="snapshot_date",
+    bucketed=True,
     references=dict(unknown_song=SONG_SNAPSHOTS, unknown_playlist=PLAYLIST_SNAPSHOTS),
 )
 
@@ -108,6 +114,7 @@ PLAYLIST_LOG = TableSpec(
     ),
     key=("account_id", "change_date", "pid"),
     dated_by="change_date",
+    bucketed=True,
     defaults=dict(change_type="CHG", songs_added=0, songs_deleted=0),
 )
 
@@ -125,6 +132,7 @@ SONG_LOG = TableSpec(
     ),
     key=("account_id", "change_date", "sid"),
     dated_by="change_date",
+    bucketed=True,
 )
 
 MEMBERSHIP_LOG = TableSpec(
@@ -132,6 +140,7 @@ MEMBERSHIP_LOG = TableSpec(
     dict(account_id="bigint", change_date="date", change_type="string", sid="bigint", pid="bigint"),
     key=("account_id", "change_date", "sid", "pid"),
     dated_by="change_date",
+    bucketed=True,
 )
 
 PLAYLIST_CATALOG = TableSpec(
@@ -140,12 +149,14 @@ PLAYLIST_CATALOG = TableSpec(
         account_id="bigint", pid="bigint", name="string", subscribed="boolean", track_count="bigint", cover_url="string"
     ),
     key=("account_id", "pid"),
+    bucketed=True,
 )
 
 SONG_CATALOG = TableSpec(
     "song_catalog",
     dict(account_id="bigint", sid="bigint", name="string", available="boolean"),
     key=("account_id", "sid"),
+    bucketed=True,
 )
 
 SNAPSHOTS = (PLAYLIST_SNAPSHOTS, SONG_SNAPSHOTS, MEMBERSHIP_SNAPSHOTS)
@@ -153,6 +164,23 @@ LOGS = (PLAYLIST_LOG, SONG_LOG, MEMBERSHIP_LOG)
 CATALOGS = (PLAYLIST_CATALOG, SONG_CATALOG)
 STORE_TABLES = (CAPTURES, *SNAPSHOTS, *LOGS, *CATALOGS)
 
+
+def owned(snapshot: TableSpec) -> TableSpec:
+    """A snapshot table with the account and date that stores and published copies keep on its rows."""
+    return snapshot.plus(account_id="bigint", snapshot_date="date")
+
+
+# Which captures are each account's current and baseline snapshot, and the rows of just those.
+SLOTS = TableSpec(
+    "slots",
+    dict(account_id="bigint", slot="string", capture_id="bigint", snapshot_date="date"),
+    key=("account_id", "slot"),
+)
+SLOT_ROWS = {
+    spec: replace(owned(spec), name=name)
+    for spec, name in zip(SNAPSHOTS, ("slot_playlists", "slot_songs", "slot_memberships"))
+}
+
 # How a log is called in results that stack several of them.
 LOG_NAMES = {PLAYLIST_LOG: "playlist", SONG_LOG: "song", MEMBERSHIP_LOG: "membership"}
 

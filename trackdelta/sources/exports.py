@@ -1,26 +1,43 @@
-"""Results written to a folder of their own for other tools. An existing folder is never overwritten."""
+"""Results written to folders of their own for other tools. Nothing that is there already is ever removed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from datetime import date
+from uuid import uuid4
 
+from pyspark.sql import DataFrame
 
-def _writer(rows: DataFrame, by: str | None, rebalance: bool) -> DataFrameWriter:
-    if not by:
-        return rows.write
-    return (rows.hint("rebalance", by) if rebalance else rows).write.partitionBy(by)
+from trackdelta.functions.dates import DateRange
+from trackdelta.sources import files
 
+_DATE = "change_date"
+_WRITE_OPTIONS = {"parquet": {}, "json": {"encoding": "UTF-8", "ignoreNullFields": False}}
 
-def export_parquet(rows: DataFrame, folder: str, by: str | None = None, rebalance: bool = True) -> DataFrame:
-    """Write ``rows``, in one subfolder per value of ``by``, and return them read back.
 
-    Rebalancing makes for few and even files. Rows that lie in ranges of ``by`` already can do without.
-    """
-    _writer(rows, by, rebalance).parquet(folder)
+def export_parquet(rows: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder, in one subfolder per value of ``by``, and return them read back."""
+    (rows.hint("rebalance", by) if by else rows).write.parquet(folder, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def export_json_lines(rows: DataFrame, folder: str, by: str | None = None, rebalance: bool = True) -> DataFrame:
-    """The same as UTF-8 JSON lines, with nulls written out."""
-    _writer(rows, by, rebalance).json(folder, encoding="UTF-8", ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(folder).select(*rows.columns)
+def export_dates(
+    rows: DataFrame, folder: str, dates: DateRange, file_format: str = "parquet", rebalance: bool = True
+) -> DataFrame:
+    """Make ``rows`` the content of ``folder`` for ``dates``, one subfolder per date, and read the whole folder back.
+
+    The folder may exist. Its other dates are not touched, and a date in the range without rows ends up with none.
+    What is replaced is moved to ``_replaced``. ``file_format`` is ``parquet`` or ``json``, for UTF-8 JSON lines with
+    nulls written out. Rebalancing makes for few and even files; rows that lie in ranges of dates can do without.
+    """
+    spark, work = rows.sparkSession, f"{folder}/{files.REPLACED}/{uuid4().hex}"
+
+    def in_range(base: str) -> list[str]:
+        days = (name.partition("=")[2] for name in files.list_names(spark, base) if name.startswith(f"{_DATE}="))
+        return [f"/{_DATE}={day}" for day in days if date.fromisoformat(day) in dates]
+
+    is_new = not files.exists(spark, folder)
+    writer = (rows.hint("rebalance", _DATE) if rebalance else rows).write.partitionBy(_DATE)
+    writer.save(folder if is_new else f"{work}/new", file_format, **_WRITE_OPTIONS[file_format])
+    if not is_new:
+        files.exchange(spark, folder, work, in_range(folder), in_range(f"{work}/new"))
+    return spark.read.schema(rows.schema).load(folder, file_format).select(*rows.columns)

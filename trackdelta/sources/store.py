@@ -3,7 +3,7 @@
 Jobs only ever add folders, ``<table>/write=<id>/<date column>=<day>``, with Spark's own Parquet writer, and finish
 with one small file under ``_versions`` that lists the folders in force. So a stopped job is never seen, a job may
 read the table that it rewrites, and a date can be replaced with no rows, none of which overwriting in place allows.
-Changing a date rewrites that date only. A store takes one writing job at a time.
+A change rewrites only its dates and account buckets. A store takes one writing job at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import date
 from hashlib import sha256
 from threading import Lock
@@ -19,26 +19,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackdelta.operators.constraints import conform
 from trackdelta.schemas import TableSpec
-from trackdelta.sources import files
+from trackdelta.sources import files, partitions
+from trackdelta.sources.partitions import Buckets, Dates, Partition
 
 _log = logging.getLogger(__name__)
 
-# ``None`` among dates stands for the rows that have no date.
-Dates = Collection[date | None]
+N_BUCKETS = "account_buckets"
 
 _VERSIONS = "_versions"
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _layout(spec: TableSpec) -> TableSpec:
-    return spec.plus(**{spec.dated_by: "date"}) if spec.dated_by else spec
-
-
-def _date_of(folder: str) -> date | None:
-    text = folder.rpartition("=")[2]
-    return None if text == _NO_DATE else date.fromisoformat(text)
 
 
 class Store:
@@ -52,8 +41,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         if version is None:
-            names = files.list_names(spark, f"{self.root}/{_VERSIONS}")
-            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+            version = files.last_number(spark, f"{self.root}/{_VERSIONS}")
         self.version = version
         self._committed = '{"notes": {}, "tables": {}}'
         if version:
@@ -72,6 +60,11 @@ class Store:
         """Tells this version from one of the same number in another store, even at the same path."""
         return sha256(self._committed.encode()).hexdigest()
 
+    @property
+    def n_buckets(self) -> int:
+        """Into how many folders the accounts are divided, as noted when the store was set up."""
+        return self.notes.get(N_BUCKETS, 1)
+
     def has(self, spec: TableSpec) -> bool:
         return spec.name in self._folders
 
@@ -86,32 +79,30 @@ class Store:
         return set(self.folders_per_date(spec))
 
     def folders_per_date(self, spec: TableSpec) -> Counter[date | None]:
-        return Counter(map(_date_of, self.folders(spec)))
+        return Counter(Partition.of(spec, folder).day for folder in self.folders(spec))
 
-    def dates_changed_since(self, earlier: Store, spec: TableSpec) -> set[date | None]:
-        return {_date_of(folder) for folder in set(self.folders(spec)) ^ set(earlier.folders(spec))}
+    def changed_since(self, earlier: Store, spec: TableSpec) -> set[Partition]:
+        return {Partition.of(spec, folder) for folder in set(self.folders(spec)) ^ set(earlier.folders(spec))}
 
-    def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
-        """The table's declared columns; with ``dates``, only those partitions are listed and read."""
+    def read(self, spec: TableSpec, dates: Dates | None = None, buckets: Buckets | None = None) -> DataFrame:
+        """The table's declared columns; with ``dates`` or ``buckets``, only from the folders that hold those."""
         base = f"{self.root}/{spec.name}"
-        paths = [f"{base}/{folder}" for folder in self.folders(spec) if dates is None or _date_of(folder) in dates]
-        if not paths:
-            return conform(self.spark.range(0).where("false"), spec)
-        reader = self.spark.read.schema(_layout(spec).ddl).option("basePath", base)
-        return reader.parquet(*paths).selectExpr(*spec.columns)
+        folders = partitions.chosen(spec, self.folders(spec), self.n_buckets, dates, buckets)
+        return partitions.read(self.spark, spec, base, [f"{base}/{folder}" for folder in folders])
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced data and the remains of stopped jobs.
 
         The store never removes them. They may be expired while no job is writing and no older version is read.
         """
-        unused = []
-        for table, used in self._folders.items():
-            used_writes = {folder.partition("/")[0] for folder in used}
-            for write in files.list_names(self.spark, f"{self.root}/{table}"):
-                candidates = self._date_folders(table, write) if write in used_writes else [write]
-                unused += [f"{self.root}/{table}/{folder}" for folder in candidates if folder not in used]
-        return unused
+        used = {f"{table}/{folder}" for table, folders in self._folders.items() for folder in folders}
+        above = {folder.rsplit("/", levels)[0] for folder in used for levels in (1, 2)}
+
+        def within(folder: str) -> list[str]:
+            inner = (f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/{folder}") if "=" in name)
+            return [found for path in inner if path not in used for found in (within(path) if path in above else [path])]
+
+        return [f"{self.root}/{folder}" for table in self._folders for folder in within(table)]
 
     def create(self, specs: Iterable[TableSpec]) -> None:
         """Declare each table that is absent, without rows."""
@@ -125,27 +116,23 @@ class Store:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         self.replace(spec, rows, dates=())
 
-    def replace(self, spec: TableSpec, rows: DataFrame, dates: Dates | None = None, rebalance: bool = True) -> None:
-        """Write ``rows`` in place of the whole table, or of its partitions for ``dates``.
-
-        Rebalancing gives a quiet date one file and splits a busy one over many tasks; sorted by key, the files
-        compress well. That shuffle can be saved where each task holds plenty of rows of only a few dates already.
-        """
+    def replace(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        dates: Dates | None = None,
+        buckets: Buckets | None = None,
+        rebalance: bool = True,
+    ) -> None:
+        """Write ``rows`` in place of the whole table, or of its folders for ``dates`` and ``buckets``."""
         write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
-        rows, folder = conform(rows, _layout(spec)), f"{self.root}/{spec.name}/{write}"
-        if spec.dated_by:
-            if rebalance:
-                rows = rows.hint("rebalance", spec.dated_by).sortWithinPartitions(spec.dated_by, *spec.key)
-            rows.write.partitionBy(spec.dated_by).parquet(folder)
-            added = self._date_folders(spec.name, write)
-        else:
-            rows.write.parquet(folder)
-            added = [write]
+        base = f"{self.root}/{spec.name}/{write}"
+        partitions.write(rows, spec, base, self.n_buckets, rebalance)
+        added = [write + folder for folder in partitions.listed(self.spark, spec, base, self.n_buckets)]
         with self._lock:
-            kept = [] if dates is None else self._folders.get(spec.name, [])
-            if dates:
-                kept = [folder for folder in kept if _date_of(folder) not in dates]
-            self._folders[spec.name] = kept + added
+            before = self._folders.get(spec.name, [])
+            replaced = set(partitions.chosen(spec, before, self.n_buckets, dates, buckets))
+            self._folders[spec.name] = [folder for folder in before if folder not in replaced] + added
 
     def commit(self) -> None:
         """Show all writes and ``notes`` to readers at once. If nothing changed, no version is made."""
@@ -155,7 +142,3 @@ class Store:
             self.version += 1
             self._committed = listing
             _log.info("committed version %d of %s", self.version, self.root)
-
-    def _date_folders(self, table: str, write: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.root}/{table}/{write}")
-        return [f"{write}/{name}" for name in names if "=" in name]

@@ -1,4 +1,4 @@
-"""One way to read the monitor's tables, whether they lie in a plain folder or in a store."""
+"""One way to read the monitor's tables, whether they lie in a plain folder, a store or a published copy."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from trackdelta.functions.dates import DateRange
 from trackdelta.operators.constraints import conform
 from trackdelta.operators.joins import stack
-from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_CATALOG, SNAPSHOTS, TableSpec
+from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_CATALOG, SNAPSHOTS, TableSpec, owned
 from trackdelta.sources import files
-from trackdelta.sources.store import Dates, Store
+from trackdelta.sources.partitions import Buckets, Dates
+from trackdelta.sources.published import Published
+from trackdelta.sources.store import Store
 
 # The formats of a plain folder, in order of preference, with their read options. A broken line must not become nulls.
 _FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
@@ -35,6 +37,8 @@ class Folder:
     Each is a file or a folder of files, and is read with its declared schema.
     """
 
+    n_buckets = 1
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -45,8 +49,8 @@ class Folder:
     def has(self, spec: TableSpec) -> bool:
         return self._format_of(spec) is not None
 
-    def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
-        """The table. ``dates`` narrows those that carry their date; snapshots do not, and come whole."""
+    def read(self, spec: TableSpec, dates: Dates | None = None, buckets: Buckets | None = None) -> DataFrame:
+        """The table. ``dates`` narrows those that carry their date, which snapshots do not. There are no buckets."""
         if not (file_format := self._format_of(spec)):
             raise LookupError(f"the folder {self.root} has no table {spec.name}")
         reader = self.spark.read.schema(_with_defaults(spec) if spec.defaults else spec.ddl)
@@ -59,7 +63,7 @@ class Folder:
         return next((name for name in _FORMATS if files.exists(self.spark, self.path(spec.name, name))), None)
 
 
-Tables = Folder | Store
+Tables = Folder | Store | Published
 
 
 class Snapshots(NamedTuple):
@@ -71,8 +75,8 @@ class Snapshots(NamedTuple):
 
 
 def open_tables(spark: SparkSession, root: str) -> Tables:
-    """The store at ``root`` if there is one, else the plain folder."""
-    return Store(spark, root) if Store.found_at(spark, root) else Folder(spark, root)
+    """The store or published copy at ``root`` if there is one, else the plain folder."""
+    return next((kind for kind in (Store, Published) if kind.found_at(spark, root)), Folder)(spark, root)
 
 
 def read_tables(spark: SparkSession, root: str, *specs: TableSpec) -> list[DataFrame]:
@@ -94,6 +98,11 @@ def read_snapshots(tables: Tables, dates: Dates | None = None) -> Snapshots:
     return Snapshots(*(tables.read(spec, dates) for spec in SNAPSHOTS))
 
 
+def read_owned(tables: Tables, spec: TableSpec, dates: Dates | None = None, buckets: Buckets | None = None) -> DataFrame:
+    """Snapshot rows with their account where that is stored, which saves a comparison one shuffle of them."""
+    return tables.read(spec if isinstance(tables, Folder) else owned(spec), dates, buckets)
+
+
 def read_accounts(tables: Tables) -> DataFrame:
     """The account list or, in a store that has none yet, the accounts that have data, without time zones."""
     if tables.has(ACCOUNTS):

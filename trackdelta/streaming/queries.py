@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdelta.jobs.queries import log_of_new_runs, scratch_store
-from trackdelta.plans.quality.logs import stack_logs
+from trackdelta.jobs.publish import published_rows
+from trackdelta.jobs.queries import log_of_new_runs, scratch_store, whole_logs
 from trackdelta.schemas import (
-    ACCOUNT_DAY,
     CAPTURES,
     FETCH_RUNS,
     LOGS,
@@ -23,6 +22,7 @@ from trackdelta.schemas import (
     STORE_TABLES,
     TableSpec,
 )
+from trackdelta.sources.published import Published
 from trackdelta.sources.scratch import scratch_folder
 from trackdelta.sources.store import Store
 from trackdelta.sources.tables import Folder, read_table
@@ -46,6 +46,15 @@ def stream_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_of_new_runs(Store(spark, root), SONG_LOG, inputs).drop("capture_id")
 
 
+def stream_reader_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load runs as their markers land and publish after each load; count the final copy by table, account and date."""
+    root, output = scratch_store(Folder(spark, data_dir), *STORE_TABLES).root, output or scratch_folder(spark, "copy")
+    job = partial(captures.load_landing_runs, input_dir=data_dir, root=root, publish_dir=output)
+    replay(job, _feed(spark, data_dir, FETCH_RUNS))
+    rows = published_rows(Published(spark, output))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+
+
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare captures as they are logged, and return the three change logs stacked.
 
@@ -54,9 +63,7 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "store")
     job = partial(captures.compare_landing_captures, snapshot_dir=data_dir, root=root)
     replay(job, _feed(spark, data_dir, CAPTURES))
-    values = ["old_name", "new_name", "old_available", "new_available", "songs_added", "songs_deleted"]
-    stacked = stack_logs({spec: Store(spark, root).read(spec) for spec in LOGS})
-    return stacked.select("log_name", *ACCOUNT_DAY, "change_type", "pid", "sid", *values)
+    return whole_logs(Store(spark, root))
 
 
 def stream_ingest_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +87,7 @@ def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     received.
     """
     root = scratch_folder(spark, "store")
-    replay(partial(responses.track_failure_rates, root=root), _feed(spark, data_dir, RESPONSES), stateful=True)
+    replay(partial(responses.track_failure_rates, root=root), _feed(spark, data_dir, RESPONSES))
     return responses.FAILURE_WINDOWS.read(Store(spark, root))
 
 
@@ -88,7 +95,7 @@ def stream_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each run's responses had all landed, from a join of the marker and response streams."""
     root = scratch_folder(spark, "store")
     feeds = _feed(spark, data_dir, FETCH_RUNS), _feed(spark, data_dir, RESPONSES, unread=["body", "request_key"])
-    replay(partial(responses.track_runs, root=root), *feeds, stateful=True)
+    replay(partial(responses.track_runs, root=root), *feeds)
     return responses.RUN_SUMMARIES.read(Store(spark, root))
 
 
@@ -96,7 +103,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals over all accounts, kept from the playlist log."""
     root, catalog = scratch_folder(spark, "store"), read_table(spark, data_dir, PLAYLIST_CATALOG)
     job = partial(logs.track_daily_totals, playlist_catalog=catalog, root=root)
-    replay(job, _feed(spark, data_dir, PLAYLIST_LOG), stateful=True)
+    replay(job, _feed(spark, data_dir, PLAYLIST_LOG))
     return logs.DAILY_TOTALS.read(Store(spark, root))
 
 

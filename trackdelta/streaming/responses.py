@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trackdelta.operators.joins import stack
+from trackdelta.operators.joins import lookup, stack
 from trackdelta.operators.merge import latest_by_key
 from trackdelta.plans.ingest import flatten, payloads, requests
 from trackdelta.schemas import FETCH_RUNS, RESPONSES, TableSpec
@@ -75,6 +75,15 @@ RUN_SUMMARIES = LiveTable(
     ),
 )
 
+RUN_MARKERS = LiveTable(TableSpec("run_markers", FETCH_RUNS.columns, FETCH_RUNS.key), lambda markers: markers)
+
+# How many responses landed when, for the runs whose marker has not landed yet.
+UNMATCHED_ARRIVALS = TableSpec(
+    "unmatched_arrivals",
+    dict(capture_id="bigint", landed_at="timestamp", n_responses="bigint"),
+    key=("capture_id", "landed_at"),
+)
+
 
 def track_songs(responses: DataFrame, root: str) -> DataStreamWriter:
     """Keep each song's last received name and availability, and set invalid responses aside."""
@@ -115,27 +124,32 @@ def track_failure_rates(
     return FAILURE_WINDOWS.follow(rates, root, "update")
 
 
-def track_runs(markers: DataFrame, responses: DataFrame, root: str, salts: int = 16) -> DataStreamWriter:
+def track_runs(markers: DataFrame, responses: DataFrame, root: str) -> DataStreamWriter:
     """Keep, per run marker, how many responses have landed, how many came late and when the last did.
 
-    Whichever side comes first waits in the join's state. A stateful join is never split adaptively, so each run's
-    responses are dealt over ``salts`` keys and its marker is copied to all of them.
+    The stream's state holds each key once, to drop repeats. Markers, and the counts that still wait for theirs, are
+    tables that each batch joins, so a huge run is split like the hot key of any other join.
     """
-    runs = markers.select("capture_id", "account_id", "exit_code", "finished_at").dropDuplicates(["capture_id"])
-    runs = runs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    # Each marker also enters as an arrival without a seq, so that a run with no responses has a match.
-    arrivals = (
-        stack([responses.select(*RESPONSES.key, "landed_at"), markers.select("capture_id")])
-        .dropDuplicates(list(RESPONSES.key))
-        .withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts)))
-    )
+    events = stack([markers, responses.select(*RESPONSES.key, "landed_at")]).dropDuplicates(list(RESPONSES.key))
     finished = F.col("finished_at")
     late = F.col("landed_at") > finished + F.make_dt_interval(secs=F.lit(GRACE_SECONDS))
-    parts = arrivals.join(runs, ["capture_id", "salt"]).withColumns(
-        {
-            "n_responses": F.col("seq").isNotNull().cast("bigint"),
-            "n_late": late.eqNullSafe(True).cast("bigint"),
-            "ready_at": F.when(finished.isNotNull(), F.greatest(finished, "landed_at")),
-        }
-    )
-    return RUN_SUMMARIES.follow(parts, root)
+    figures = {
+        "n_late": F.when(late, F.col("n_responses")).otherwise(0),
+        "ready_at": F.when(finished.isNotNull(), F.greatest(finished, "landed_at")),
+    }
+
+    def handle(store: Store, batch: DataFrame, batch_id: int) -> None:
+        store.create([UNMATCHED_ARRIVALS])
+        batch = materialise(batch)
+        RUN_MARKERS.update(store, batch.where(F.col("seq").isNull()), batch_id)
+        # A marker counts as an arrival of no responses, so that a run without any gets its row.
+        landed = batch.groupBy(*UNMATCHED_ARRIVALS.key).agg(F.count("seq").alias("n_responses"))
+        known = RUN_MARKERS.read(store).withColumn("matched", F.lit(True))
+        arrivals = lookup(landed.unionByName(store.read(UNMATCHED_ARRIVALS)), known, "capture_id", "left")
+        in_parallel(
+            store.spark,
+            lambda: RUN_SUMMARIES.update(store, arrivals.where("matched").withColumns(figures), batch_id),
+            lambda: store.replace(UNMATCHED_ARRIVALS, arrivals.where(F.col("matched").isNull())),
+        )
+
+    return into_store(events, root, RUN_SUMMARIES.spec.name, handle)
