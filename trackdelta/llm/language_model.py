@@ -50,7 +50,7 @@ class LanguageModelSettings:
     """Each round trains on its own share of the documents, so that together they make one pass."""
     learning_rate: float = 0.02
     broadcast_words: int = 1 << 18
-    """The counts of this many words go to every task. Those of the rest are joined, with the same result."""
+    """The counts of up to this many words go to every task. Those of the rest are joined, with the same result."""
     seed: int = 0
 
 
@@ -122,6 +122,17 @@ def _train(network: Network, texts: DataFrame, words: pa.ChunkedArray, settings:
             network.vector[:] = total[:-1] / total[-1]
 
 
+def _most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
+    """The words above the lowest count that leaves ``at_most`` of them, most frequent first.
+
+    A histogram of the counts gives that cut. A plain top k would send k words from every partition to one task.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("n_words")).orderBy(F.desc("count")).limit(at_most + 1)
+    levels, n_words = (column.to_numpy() for column in histogram.toArrow().columns)
+    cut = int(levels[np.cumsum(n_words) > at_most].max(initial=0))
+    return counts.where(F.col("count") > cut).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def train_language_model(
     documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()
 ) -> LanguageModel:
@@ -132,8 +143,7 @@ def train_language_model(
     texts = _texts(documents)
     counted = texts.mapInArrow(_count_words, "word string, shape int, count bigint").groupBy("word", "shape")
     counts, vocabulary = settle_measured(counted.agg(F.sum("count").alias("count")), tokens=F.sum("count"))
-    n_frequent = max(settings.broadcast_words, settings.network_words)
-    frequent = counts.orderBy(F.desc("count"), "word").limit(n_frequent).toArrow()
+    frequent = _most_frequent(counts, max(settings.broadcast_words, settings.network_words))
     own = frequent.take(np.arange(min(settings.network_words, len(frequent))))
 
     # A shape's total is the add-one count of its words outside the network, plus one for unseen words.
