@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +49,25 @@ def _free_shuffles(spark: SparkSession) -> None:
     Collecting now means that a job of many steps needs the disk of its largest step rather than of all of them.
     """
     # The listeners hold on to a plan until they have heard of its end.
-    with suppress(Py4JJavaError):
+    with suppress(Py4JError):
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(_LISTENER_WAIT_MS)
     spark._jvm.System.gc()
+    _return_memory(spark)
+
+
+def _return_memory(spark: SparkSession) -> None:
+    """Have the JVM hand back the native memory that it has freed, if it can.
+
+    Compiling the plans of many steps leaves hundreds of megabytes of it, which count against a container's limit.
+    """
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    with suppress(Py4JError):
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
 
 
 def settle(rows: DataFrame) -> DataFrame:
