@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from trackdelta.llm.batches import split_words
 
 _MAX_CACHED = 1_000_000
+_AT_ONCE = 256
 
 # A plain word is a run of Latin-1 letters that may end in sentence marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -36,6 +37,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
         probe = pa.array([_PROBE])
         self._word_by_word = np.array_equal(self._encode_words(probe)[0], self._ids(probe).flatten())
@@ -50,13 +54,23 @@ class TextEncoder:
     def _ids(self, texts: pa.Array) -> pa.LargeListArray:
         ids = [
             encoding.ids
-            for first in range(0, len(texts), 256)
+            for first in range(0, len(texts), _AT_ONCE)
             for encoding in self._tokenizer.encode_batch_fast(
-                texts.slice(first, 256).to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
+                texts.slice(first, _AT_ONCE).to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
             )
         ]
         return pa.array(ids, pa.large_list(pa.uint32()))
 
+    def _stem_ids(self, stems: pa.Array) -> pa.LargeListArray:
+        """The ids of runs of letters. Where tokens mark the end of a word, many are encoded as one text, for speed."""
+        if self._ends_word.any():
+            lists = pa.ListArray.from_arrays([*range(0, len(stems), _AT_ONCE), len(stems)], stems)
+            ids = self._ids(pc.binary_join(lists, " ")).flatten()
+            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+            if len(ends) == len(stems):
+                return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids)
+        return self._ids(stems)
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
         self._known_ids = self._ids(self._known)
@@ -79,5 +93,8 @@ class TextEncoder:
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
         self._known = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(self._known[n_known:])])
+        new = self._known[n_known:]
+        is_stem = pc.match_substring_regex(new, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._ids(new.filter(~is_stem)), self._stem_ids(new.filter(is_stem))])
+        self._known_ids = pa.concat_arrays([self._known_ids, ids.take(np.argsort(is_stem, kind="stable").argsort())])
         return coded.indices.to_numpy()[n_known:]
