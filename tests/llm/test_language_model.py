@@ -39,7 +39,8 @@ def test_the_gradient_is_that_of_finite_differences(network):
 
 def test_the_factored_softmax_sums_to_one(network):
     before = loss_in_one_window(network, [3, 5])
-    assert sum(math.exp(before - loss_in_one_window(network, [3, 5, symbol])) for symbol in range(7)) == pytest.approx(1)
+    chances = [math.exp(before - loss_in_one_window(network, [3, 5, symbol])) for symbol in range(7)]
+    assert sum(chances) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("at_once", [1, 7, 10_000])

@@ -29,7 +29,8 @@ def is_similar(line: str, other: str) -> bool:
 
 def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     lines = ["a", "a b", "a a a b c", prose(1, 50), prose(2, 3000)]
-    ballots = "transform(array_distinct(split(line, ' ')), w -> transform(sequence(0, 3), n -> xxhash64(xxhash64(w), n)))"
+    ballot = "transform(sequence(0, 3), part -> xxhash64(xxhash64(word), part))"
+    ballots = f"transform(array_distinct(split(line, ' ')), word -> {ballot})"
     found = fingerprints(spark, lines)
     for line, hashes in frame(spark, "line string", zip(lines)).selectExpr("line", ballots).collect():
         votes = np.unpackbits(np.array(hashes).view(np.uint8), axis=1)
@@ -65,7 +66,8 @@ def test_groups_are_those_of_all_pairs_that_share_a_block(spark):
     stays = [groups[line].isdisjoint(lines[:place]) for place, line in enumerate(lines)]
 
     starts = range(0, len(lines), 3)
-    cleaned = remove_repeated_lines(numbered_corpus(spark, ["\n".join(lines[n : n + 3]) for n in starts]), block_bits=16)
+    documents = numbered_corpus(spark, ["\n".join(lines[n : n + 3]) for n in starts])
+    cleaned = remove_repeated_lines(documents, block_bits=16)
     expected = ["\n".join(lines[place] for place in range(n, n + 3) if stays[place]) for n in starts]
     assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate(expected))
 

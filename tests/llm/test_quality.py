@@ -30,7 +30,8 @@ def test_accuracy_on_held_out_labels(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_unusable_labels_repeats_and_row_order_teach_nothing(spark, model):

@@ -85,7 +85,8 @@ def test_odd_rows_are_scanned_to_their_end_and_redacted_in_place(spark, model):
 
 
 def test_the_dictionary_counts_a_word_once_per_document(spark):
-    assert frequent_words(numbered_corpus(spark, ["Two, two two one", "one of three", None, "one three"]), 2) == ["one", "three"]
+    documents = numbered_corpus(spark, ["Two, two two one", "one of three", None, "one three"])
+    assert frequent_words(documents, 2) == ["one", "three"]
 
 
 def test_without_findings_every_candidate_is_reported(spark):

@@ -105,7 +105,7 @@ class Network:
         return chosen - np.log(totals), shares.T @ self.weights.output[rows]
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, wanted: np.ndarray, gradient: Weights | None = None):
-        """Log probabilities of the ``wanted`` ``targets`` (step, lane), 0 elsewhere; and the loss's gradient by state."""
+        """Log probabilities of the ``wanted`` ``targets``, 0 elsewhere; and the loss's gradient by state."""
         flat = states.transpose(0, 2, 1).reshape(-1, self.units)
         places = np.flatnonzero(wanted)
         places = places[np.argsort(self.class_of[targets.take(places)], kind="stable")]

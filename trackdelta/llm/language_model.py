@@ -85,7 +85,8 @@ class _Tokens:
     def __init__(self, texts: pa.Array, known: pa.ChunkedArray, network_words: int):
         self.words, self.bounds = split_words(pc.ascii_lower(texts))
         self.ranks = pc.index_in(self.words, known).fill_null(len(known)).to_numpy()
-        self.symbols = np.where(self.ranks < network_words, _FIRST_WORD + self.ranks, _FIRST_SHAPE + _shapes(self.words))
+        shapes = _FIRST_SHAPE + _shapes(self.words)
+        self.symbols = np.where(self.ranks < network_words, _FIRST_WORD + self.ranks, shapes)
 
     def ended(self) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of each text and its end, as a ragged array."""
@@ -193,7 +194,8 @@ def score_documents(model: LanguageModel, documents: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id bigint, n_words bigint, n_rare bigint, count_logs double, score double, rare array<string>"
-    local = settle(_texts(documents).mapInArrow(score_locally, schema).withColumn("row", F.monotonically_increasing_id()))
+    local = _texts(documents).mapInArrow(score_locally, schema)
+    local = settle(local.withColumn("row", F.monotonically_increasing_id()))
     rare = lookup(local.select("row", F.explode("rare").alias("word")), model.counts, "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     n_tokens = F.col("n_words") + 1

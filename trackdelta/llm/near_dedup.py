@@ -180,7 +180,9 @@ def _confirm(settings: NearDedupSettings, batches: Batches) -> Batches:
     return _batched(links, ["node", "other"])
 
 
-def _link(texts: DataFrame, index: DataFrame, settings: NearDedupSettings, left: DataFrame, right: DataFrame) -> DataFrame:
+def _link(
+    texts: DataFrame, index: DataFrame, settings: NearDedupSettings, left: DataFrame, right: DataFrame
+) -> DataFrame:
     """Count collisions on signatures first, so that only the texts of matches are brought to the tiles."""
     tasks = shuffle_partitions(texts.sparkSession)
     tiles = lookup(_tiles(left, right, settings), index.select("node", "prefix", "signature"), "node").select(

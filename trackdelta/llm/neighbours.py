@@ -155,7 +155,8 @@ def search(
         shard, query_ids, (vectors, norms) = _Shard(rows), block["vec_id"].to_numpy(), _vectors(block)
         points = _project(vectors, norms, n_projections, seed)
         ids, scores = zip(*(shard.search(*query, k, quantile) for query in zip(query_ids, vectors, norms, points)))
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], schema)
+        askers = np.repeat(query_ids, list(map(len, ids)))
+        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema)
 
     blocks, n_blocks = _dealt(queries, "block", block_values)
     meeting = ["dimension", "shard", "block"]

@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, on a folder with ``documents``, ``labels`` and ``embeddings``."""
+"""The corpus operators with production settings, on a folder with ``documents``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 

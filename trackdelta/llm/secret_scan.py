@@ -165,7 +165,9 @@ def _secrets(documents: DataFrame, model: SecretModel, path: str | None, thresho
     return scored.where(F.col("probability") >= threshold)
 
 
-def scan_secrets(documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
     """One row per secret: ``doc_id``, ``start`` and ``length`` in characters, ``secret`` and its ``probability``.
 
     Texts of any length are scanned whole; null and empty ones hold nothing. ``path`` names the column with a
@@ -184,8 +186,7 @@ def redact_secrets(
     longest_first = F.sort_array(F.collect_set(F.struct("length", "candidate")), asc=False)["candidate"]
     secrets = _secrets(documents, model, path, threshold).groupBy("document").agg(longest_first.alias("secrets"))
     rows = documents.select(identity().alias("document"), F.struct("*").alias("columns"))
-    masked = F.aggregate(
-        F.coalesce("secrets", F.array()), F.col("columns.text"), lambda text, secret: F.replace(text, secret, F.lit(mask))
-    )
+    found = F.coalesce("secrets", F.array())
+    masked = F.aggregate(found, F.col("columns.text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
     redacted = lookup(rows, secrets, "document", "left").select(F.col("columns").withField("text", masked).alias("row"))
     return redacted.select("row.*")

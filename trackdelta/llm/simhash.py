@@ -66,8 +66,8 @@ def with_fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) ->
     """
 
     def lanes(part: int, shift: int) -> str:
-        digits = range(_PANEL.bit_length())
-        return " | ".join(f"shiftleft(shiftright(tally{part}_{digit}, {shift}) & {_LANES}, {digit})" for digit in digits)
+        digits = (f"shiftright(tally{part}_{digit}, {shift}) & {_LANES}" for digit in range(_PANEL.bit_length()))
+        return " | ".join(f"shiftleft({sql}, {digit})" for digit, sql in enumerate(digits))
 
     def votes(part: int) -> Column:
         sums = ", ".join(f"sum({lanes(part, shift)})" for shift in range(_LANE_BITS))
