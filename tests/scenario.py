@@ -22,6 +22,7 @@ class Run:
     playlists: dict[int, tuple[str, bool, list[int]]]
     songs: dict[int, tuple[str, bool]]
     failing_pids: tuple[int, ...] = ()
+    account_id: int = ACCOUNT
 
     @property
     def started_at(self) -> datetime:
@@ -38,7 +39,7 @@ class Run:
             {"id": pid, "name": name, "subscribed": subscribed, "trackCount": len(sids)}
             for pid, (name, subscribed, sids) in self.playlists.items()
         ]
-        answers = [("listing", str(ACCOUNT), {"code": 200, "more": False, "playlist": listed})]
+        answers = [("listing", str(self.account_id), {"code": 200, "more": False, "playlist": listed})]
         for pid, (_, _, sids) in self.playlists.items():
             if pid in self.failing_pids:
                 answers += [("detail", str(pid), {"code": 429})] * 5
@@ -95,7 +96,7 @@ def fetched(*runs: Run) -> dict[TableSpec, list[tuple]]:
     tables = defaultdict(list, {ACCOUNTS: [(ACCOUNT, None)]})
     for run in runs:
         noon = run.started_at
-        tables[FETCH_RUNS].append((run.capture_id, ACCOUNT, noon, noon, 0))
+        tables[FETCH_RUNS].append((run.capture_id, run.account_id, noon, noon, 0))
         for seq, (kind, key, body) in enumerate(run.answers()):
             tables[RESPONSES].append((run.capture_id, seq, kind, key, json.dumps(body), noon, noon))
     return tables

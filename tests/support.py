@@ -105,6 +105,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def derive_tables(folder: Path, data_dir: str, **queries: str) -> str:
+    """Write a copy of a folder of tables, with the results of SQL on it in place of the tables named."""
+    folder.mkdir(parents=True)
+    for spec in ALL_TABLES:
+        rows = run_sql(data_dir, queries.get(spec.name, f"FROM {spec.name}"))
+        pq.write_table(rows, folder / f"{spec.name}.parquet")
+    return str(folder)
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))

@@ -28,6 +28,7 @@ from trackdelta.schemas import (
 
 NOON = FIRST.started_at
 GOOD, THROTTLED = '{"code":200}', '{"code":429}'
+EXIT_CODES = [1, 0, 1, 1, None, 1, 1, 1]
 ATTEMPTS = [("a", "<html>"), ("a", GOOD), *[("b", THROTTLED)] * 5, ("b", GOOD), ("c", None)]
 
 
@@ -37,10 +38,14 @@ def traced_dir(tmp_path_factory) -> str:
     tables = {
         ACCOUNTS: [(1, None)],
         CAPTURES: [(capture, 1, day, NOON, NOON) for capture, day in ((10, DAY_1), (11, DAY_1), (30, DAY_3))],
-        PLAYLIST_SNAPSHOTS: [(10, 1, "draft", False, 0, None), (11, 1, "mix", False, 1, None), (30, 1, None, True, 2, "u")],
+        PLAYLIST_SNAPSHOTS: [
+            (10, 1, "draft", False, 0, None),
+            (11, 1, "mix", False, 1, None),
+            (30, 1, None, True, 2, "u"),
+        ],
         SONG_SNAPSHOTS: [(11, 5, "five", True), (11, 5, "five", True), (30, 6, "six", False), (99, 5, "five", True)],
         MEMBERSHIP_SNAPSHOTS: [(11, 5, 1), (30, 7, 2)],
-        FETCH_RUNS: [(n, 1, NOON + timedelta(minutes=n), None, code) for n, code in enumerate([1, 0, 1, 1, None, 1, 1, 1])],
+        FETCH_RUNS: [(n, 1, NOON + timedelta(minutes=n), None, code) for n, code in enumerate(EXIT_CODES)],
         RESPONSES: [(1, seq, "detail", key, body, NOON, NOON) for seq, (key, body) in enumerate(ATTEMPTS)] * 2,
         PLAYLIST_LOG: [(1, DAY_1, kind, pid, "old", "new", 0, 0) for pid, kind in enumerate(["ADD", "DEL", "CHG"])],
         SONG_LOG: [(1, DAY_1, "DEL", 1, True, None, "only", None), (1, DAY_1, "ADD", 2, None, True, "", "new")],
@@ -98,7 +103,8 @@ def test_a_success_after_the_fifth_attempt_comes_too_late(spark, traced_dir):
 
 def test_the_quarantine_holds_each_invalid_response_once(spark, traced_dir, tmp_path):
     ingest.response_verdicts(spark, traced_dir, f"{tmp_path}/quarantine")
-    expected = [(0, "<html>", "malformed"), *((seq, THROTTLED, "bad_code") for seq in range(2, 7)), (8, None, "malformed")]
+    expected = [(0, "<html>", "malformed"), (8, None, "malformed")]
+    expected += [(seq, THROTTLED, "bad_code") for seq in range(2, 7)]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("seq", "body", "verdict"), expected)
 
 

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, datetime, timezone
 
 import pytest
 
-from tests.support import SPLIT_EARLY, assert_matches_sql, configured, plan_of, write_tables
+from tests.scenario import DAY_3, Run, fetched
+from tests.support import SPLIT_EARLY, assert_matches_sql, before_each_write, configured, plan_of, write_tables
 from trackdelta.registry import all_queries
-from trackdelta.schemas import CAPTURES, MEMBERSHIP_SNAPSHOTS, PLAYLIST_SNAPSHOTS, SONG_SNAPSHOTS
+from trackdelta.schemas import (
+    CAPTURES,
+    MEMBERSHIP_LOG,
+    MEMBERSHIP_SNAPSHOTS,
+    PLAYLIST_CATALOG,
+    PLAYLIST_LOG,
+    PLAYLIST_SNAPSHOTS,
+    SONG_CATALOG,
+    SONG_SNAPSHOTS,
+)
 from trackdelta.statements import statement
 
 THIRD = 6000
+LOG_DAY = date(2024, 2, 1)
+SMALL_SPLITS = SPLIT_EARLY | {"spark.sql.files.maxPartitionBytes": "32k"}
 
 
 @pytest.fixture(scope="module")
@@ -21,18 +34,45 @@ def skewed_dir(tmp_path_factory) -> str:
     held += [(1 + n % 200, 1000 + n, 1) for n in range(THIRD)]
     logged = datetime(2024, 3, 3, tzinfo=timezone.utc)
     members = [(account * 10 + day, sid, pid) for day in (1, 2) for account, pid, sid in held if (pid + sid + day) % 9]
+    # In the log, all of the hot account's songs go into one playlist.
+    added = [(account, pid if account else 10, sid) for account, pid, sid in held]
     tables = {
         CAPTURES: [(n * 10 + day, n, date(2024, 3, day), logged, logged) for n in range(201) for day in (1, 2)],
         MEMBERSHIP_SNAPSHOTS: members,
         PLAYLIST_SNAPSHOTS: {(capture, pid, "list", False, 0, None) for capture, _, pid in members},
         SONG_SNAPSHOTS: {(capture, sid, "song", (capture + sid) % 7 > 0) for capture, sid, _ in members},
+        MEMBERSHIP_LOG: [(account, LOG_DAY, "ADD", sid, pid) for account, pid, sid in added],
+        PLAYLIST_LOG: {(account, LOG_DAY, "ADD", pid, "list", "list", 0, 0) for account, pid, _ in added},
+        PLAYLIST_CATALOG: {(account, pid, "list", False, 0, None) for account, pid, _ in held},
+        SONG_CATALOG: {(account, sid, "song", True) for account, _, sid in held},
     }
+    playlists, songs = defaultdict(dict), {sid: ("song", True) for *_, sid in held}
+    for account, pid, sid in held:
+        playlists[account].setdefault(pid, ("list", False, []))[2].append(sid)
+    tables |= fetched(*(Run(10_000 + n, DAY_3, lists, songs, account_id=n) for n, lists in playlists.items()))
     return write_tables(tmp_path_factory.mktemp("skewed"), tables, row_group_size=500)
 
 
 @pytest.mark.parametrize("name", ["membership_diff", "song_diff", "playlist_playability", "song_catalog"])
 def test_the_hot_account_is_split_over_tasks_and_loses_no_rows(spark, skewed_dir, name):
-    with configured(spark, SPLIT_EARLY | {"spark.sql.files.maxPartitionBytes": "32k"}):
+    with configured(spark, SMALL_SPLITS):
         result = all_queries()[name](spark, skewed_dir)
         assert_matches_sql(result.toArrow(), skewed_dir, statement(name))
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("name", ["run_capture", "report_page"])
+def test_jobs_split_it_in_what_they_write_and_lose_no_rows(spark, skewed_dir, name):
+    splits = []
+
+    def run_until_one_is_split(rows) -> None:
+        if not any(splits):
+            rows._jdf.queryExecution().toRdd().count()
+            splits.append("skew=true" in plan_of(rows))
+
+    # The jobs have many steps. Among half as many partitions, a hot one stands out half as much.
+    fewer = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2.5"}
+    with configured(spark, SMALL_SPLITS | fewer), before_each_write(run_until_one_is_split):
+        result = all_queries()[name](spark, skewed_dir)
+    assert_matches_sql(result.toArrow(), skewed_dir, statement(name))
+    assert any(splits)

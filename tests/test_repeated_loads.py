@@ -141,7 +141,7 @@ def test_the_current_state_is_read_without_the_history(spark, month_store):
         compared.read(MEMBERSHIP_SNAPSHOTS, month_store.dates(CAPTURES)),
     ):
         files = [name.removeprefix("file://") for name in rows.inputFiles() if "membership" in name]
-        assert {capture for name in files for capture in pq.ParquetFile(name).read()["capture_id"].to_pylist()} == in_slots
+        assert set(pq.read_table(files, partitioning=None)["capture_id"].to_pylist()) == in_slots
 
 
 def shuffled_rows(plan) -> list[int]:
@@ -158,7 +158,8 @@ def test_a_store_is_compared_without_shuffling_every_days_rows(spark, month_dir,
     with configured(spark, AS_IF_LARGE | {"spark.sql.files.minPartitionNum": "1"}):
         compared = query(spark, month_store.root)
         assert_same_rows(compared, query(spark, month_dir))
-    assert max(shuffled_rows(compared._jdf.queryExecution().executedPlan())) <= max(compared.count(), N_DAYS * N_SONGS) + N_DAYS
+    largest = max(shuffled_rows(compared._jdf.queryExecution().executedPlan()))
+    assert largest <= max(compared.count(), N_DAYS * N_SONGS) + N_DAYS
     assert month_store.read(MEMBERSHIP_SNAPSHOTS).count() > 5 * compared.count()
 
 
@@ -176,7 +177,8 @@ def test_loading_one_account_writes_and_publishes_only_its_bucket(spark, landed,
         publish(store, settings.publish_dir)
 
     def data_files() -> set[Path]:
-        return {*tmp_path.glob("store/**/account_bucket=*/*.parquet"), *tmp_path.glob("published/copy-*/**/account_bucket=*/*.parquet")}
+        folders = ("store", "published/copy-*")
+        return {path for folder in folders for path in tmp_path.glob(f"{folder}/**/account_bucket=*/*.parquet")}
 
     before = data_files()
     store = run_daily(spark, settings)
@@ -184,5 +186,6 @@ def test_loading_one_account_writes_and_publishes_only_its_bucket(spark, landed,
     assert len({path.parent.name for path in data_files() ^ before}) == 1
     for spec in LOGS + CATALOGS:
         expected = scenario_store.read(spec).union(inputs.read(spec))
-        assert_same_rows(spark.read.parquet(Published(spark, settings.publish_dir).path(spec)).select(*spec.columns), expected)
+        plain = spark.read.parquet(Published(spark, settings.publish_dir).path(spec))
+        assert_same_rows(plain.select(*spec.columns), expected)
     assert sum("account_bucket=" in folder for folder in store.unused_folders()) == 2

@@ -6,7 +6,7 @@ from datetime import date
 from html.parser import HTMLParser
 
 from tests.scenario import DAY_1, DAY_2, DAY_3
-from tests.support import assert_same_rows, plan_of, rows_in, run_sql, write_tables
+from tests.support import assert_same_rows, derive_tables, plan_of, rows_in, run_sql, write_tables
 from trackdelta.functions.dates import DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING
 from trackdelta.plans.reports import queries
@@ -114,6 +114,22 @@ def test_the_archive_shows_a_day_as_it_was_while_the_report_drifts(spark, scenar
     assert_same_rows(renamed_or_moved_since, [(1, "Alpha ⇒ Alpha 2"), (1, "Fugue"), (2, "Fugue"), (6, "Fugue")])
 
 
+def test_the_archive_equals_the_reports_made_on_each_day(spark, awkward_dir, tmp_path):
+    logs = dict(playlist_log="playlist_changes", song_log="song_diff", membership_log="membership_diff")
+    catalogs = dict(
+        song_catalog=statement("song_catalog"),
+        playlist_catalog=f"SELECT * REPLACE (subscribed IS TRUE AS subscribed) FROM ({statement('playlist_catalog')})",
+    )
+    expected = []
+    for (day,) in rows_in(run_sql(awkward_dir, "SELECT DISTINCT snapshot_date FROM captures")):
+        captures = f"FROM captures WHERE snapshot_date <= '{day}'"
+        so_far = derive_tables(tmp_path / str(day), awkward_dir, captures=captures)
+        of_the_day = {log: f"FROM ({statement(name)}) WHERE change_date = '{day}'" for log, name in logs.items()}
+        loaded = derive_tables(tmp_path / f"{day}-loaded", so_far, **of_the_day, **catalogs)
+        expected += rows_in(run_sql(loaded, statement("report_page")))
+    assert_same_rows(queries.archive_daily_reports(spark, awkward_dir), expected)
+
+
 class PageReader(HTMLParser):
     """What a browser would show of a page: the banner, and each line's text, link and greyed names."""
 

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from tests.scenario import DAY_1, DAY_2, FIRST
-from tests.support import assert_same_rows, assert_same_tables, frame, run_sql, write_tables
+from tests.support import assert_same_rows, assert_same_tables, derive_tables, frame, run_sql, write_tables
 from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, ingest, maintenance, rotation
 from trackdelta.jobs.publish import publish
@@ -136,7 +136,29 @@ def test_stitching_compares_a_first_snapshot_with_the_older_log_and_can_be_repea
     assert_same_rows(stitch_history(spark, *folders), stitched)
 
 
-def test_plain_readers_see_one_whole_copy_through_republishing_and_a_stop(source, scenario_store, tmp_path, monkeypatch):
+def test_stitching_equals_a_backfill_from_a_snapshot_of_the_older_log(spark, awkward_dir, tmp_path):
+    def with_logged_state(table: str, log: str, key: str, values: str = "") -> str:
+        return f"""
+            FROM {table} UNION ALL BY NAME
+            SELECT -1000000 - account_id AS capture_id, {key}, {values} FROM {log}
+            QUALIFY change_date = max(change_date) OVER (PARTITION BY account_id, {key}) AND change_type != 'DEL'"""
+
+    song_values = "new_name AS name, new_available AS available"
+    moves = "(FROM membership_log WHERE change_type IN ('ADD', 'DEL'))"
+    preceded = derive_tables(
+        tmp_path / "preceded",
+        awkward_dir,
+        captures="""FROM captures UNION BY NAME
+            SELECT -1000000 - account_id AS capture_id, account_id, DATE '2000-01-01' AS snapshot_date FROM captures""",
+        playlist_snapshots=with_logged_state("playlist_snapshots", "playlist_log", "pid", "new_name AS name"),
+        song_snapshots=with_logged_state("song_snapshots", "song_log", "sid", song_values),
+        membership_snapshots=with_logged_state("membership_snapshots", moves, "pid, sid"),
+    )
+    expected = run_sql(preceded, f"FROM ({statement('stream_changes')}) WHERE change_date > '2000-01-01'")
+    assert_same_rows(stitch_history(spark, awkward_dir).where("origin != 'log'").drop("origin"), expected)
+
+
+def test_plain_readers_see_one_copy_through_republishing_and_a_stop(source, scenario_store, tmp_path, monkeypatch):
     def assert_readers_see(tables) -> None:
         copy = json.loads(max(tmp_path.glob("_current/*.json")).read_text())["copy"]
         plain = source.spark.read.parquet(f"{tmp_path}/{copy}/playlist_log")

@@ -41,7 +41,12 @@ def _account_days(days: DataFrame) -> DataFrame:
 
 
 def replace_days(
-    store: Store | Draft, spec: TableSpec, rows: DataFrame, days: DataFrame, dates: Dates, buckets: Buckets | None = None
+    store: Store | Draft,
+    spec: TableSpec,
+    rows: DataFrame,
+    days: DataFrame,
+    dates: Dates,
+    buckets: Buckets | None = None,
 ) -> None:
     """Write ``rows`` in place of a log's stored rows of ``days``, even if there are none.
 

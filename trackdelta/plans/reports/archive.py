@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
@@ -43,6 +42,6 @@ def lines_as_seen(tables: Tables, dates: DateRange) -> DataFrame:
 
 
 def export_days(tables: Tables, dates: DateRange, folder: str, wording: Wording = DEFAULT_WORDING) -> DataFrame:
-    """Put the report pages of ``dates`` into the archive in ``folder``, in place of any it has, and read it all back."""
+    """Put the pages of ``dates`` into the archive in ``folder``, in place of any it has, and read it all back."""
     with temporary_tables(tables.spark):
         return export_dates(layout.page(lines_as_seen(tables, dates), wording), folder, dates, rebalance=False)

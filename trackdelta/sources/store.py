@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 from hashlib import sha256
 from threading import Lock
@@ -98,9 +98,10 @@ class Store:
         used = {f"{table}/{folder}" for table, folders in self._folders.items() for folder in folders}
         above = {folder.rsplit("/", levels)[0] for folder in used for levels in (1, 2)}
 
-        def within(folder: str) -> list[str]:
-            inner = (f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/{folder}") if "=" in name)
-            return [found for path in inner if path not in used for found in (within(path) if path in above else [path])]
+        def within(folder: str) -> Iterator[str]:
+            for name in files.list_names(self.spark, f"{self.root}/{folder}"):
+                if (path := f"{folder}/{name}") not in used and "=" in name:
+                    yield from within(path) if path in above else [path]
 
         return [f"{self.root}/{folder}" for table in self._folders for folder in within(table)]
 

@@ -98,7 +98,9 @@ def read_snapshots(tables: Tables, dates: Dates | None = None) -> Snapshots:
     return Snapshots(*(tables.read(spec, dates) for spec in SNAPSHOTS))
 
 
-def read_owned(tables: Tables, spec: TableSpec, dates: Dates | None = None, buckets: Buckets | None = None) -> DataFrame:
+def read_owned(
+    tables: Tables, spec: TableSpec, dates: Dates | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Snapshot rows with their account where that is stored, which saves a comparison one shuffle of them."""
     return tables.read(spec if isinstance(tables, Folder) else owned(spec), dates, buckets)
 
