@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import ALL_DATES, DateRange
+from trackdelta.jobs.rotation import stage_rotation
 from trackdelta.operators.joins import stack
 from trackdelta.operators.merge import replace_groups
 from trackdelta.plans.captures.current import SnapshotReader
@@ -24,6 +25,7 @@ from trackdelta.schemas import (
     MEMBERSHIP_LOG,
     MEMBERSHIP_SNAPSHOTS,
     PLAYLIST_LOG,
+    SLOTS,
     SNAPSHOTS,
     SONG_LOG,
     TableSpec,
@@ -136,6 +138,8 @@ def stage_arrivals(store: Store, source: Tables, captures: DataFrame) -> None:
         lambda: stage_comparisons(store, source, affected_days(logged, arrived)),
         lambda: store.append(CAPTURES, arrived),
     )
+    if store.has(SLOTS):
+        stage_rotation(store, source, arrived)
 
 
 def compare_newest(store: Store, source: Tables) -> None:

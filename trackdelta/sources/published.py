@@ -61,7 +61,7 @@ class Published:
 class Draft(Published):
     """The next publication under ``root``. It starts as the one before last, whose copy it takes over.
 
-    Nothing is removed: what it replaces is moved to ``_replaced``, which may be expired between publications.
+    Nothing is removed: what it replaces is moved to ``_replaced``, which may be expired after a finished publication.
     """
 
     def __init__(self, spark: SparkSession, root: str):
