@@ -90,6 +90,14 @@ def test_hand_traced_and_odd_rows(spark):
     assert_same_rows(cleaned.selectExpr("original.doc_id", "original.text AS given", "text", "removed"), cases)
 
 
+def test_tables_too_large_to_broadcast_give_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr("trackdelta.llm.corpus._BROADCAST_ROWS", 0)
+    own = [prose(seed, 15) for seed in range(20)]
+    texts = [f"Share this\n{line}\n{'Read more' if n % 2 else 'READ MORE!'}" for n, line in enumerate(own)]
+    cleaned = remove_repeated_lines(numbered_corpus(spark, texts))
+    assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate([texts[0], *own[1:]]))
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert deduplicated_lines(spark, str(tmp_path)).isEmpty()

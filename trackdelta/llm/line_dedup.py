@@ -28,7 +28,7 @@ _LONG_LINE_WORDS = 100
 
 def normalised_words(line: Column) -> Column:
     """The line's runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
@@ -94,25 +94,21 @@ def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataF
     return pairs.where(edit_similar(F.col("codes"), F.col("other_codes"), min_similarity)).select("node", "other")
 
 
-def _line_groups(documents: DataFrame, min_similarity: float, block_bits: int) -> DataFrame:
-    """The digest and ``group`` of each distinct line that has a copy or a near copy."""
-    nodes = settle(fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id()))
+def _shared_postings(nodes: DataFrame, block_bits: int) -> DataFrame:
+    """Each distinct line under every block of its fingerprint that another line has too."""
     postings = nodes.select("node", F.posexplode(blocks(F.col("fingerprint"), block_bits)).alias("place", "bucket"))
     shared, buckets = settle_measured(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    postings = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket", "semi")
-    details = nodes.select("node", *_DIGEST, "size", F.col("copies").alias("weight"))
-    postings, candidates = settle_measured(lookup(postings, details, "node"))
+    found = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket", "semi")
+    return settle(lookup(found, nodes.select("node", *_DIGEST, "size", F.col("copies").alias("weight")), "node"))
 
-    digests = broadcast_if_few(postings.select(*_DIGEST, "node").distinct(), candidates["count"])
-    wanted = lookup(_lines(documents), digests, _DIGEST)
-    texts = settle(wanted.groupBy("node").agg(word_codes(normalised_words(F.first("line"))).alias("codes")))
-    components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
 
-    linked = stack([components, components.select(F.col("component").alias("node"), "component").distinct()])
-    grouped = lookup(nodes, linked, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    named = grouped.select(*_DIGEST, F.coalesce("component", "node").alias("group"))
-    groups, recurring = materialise_measured(named, count=F.count("*"))
-    return broadcast_if_few(groups, recurring["count"])
+def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Where the lines that have a copy or share a block occur. Only the latter bring their text, as ``line``."""
+    copied, compared = (rows.select(*_DIGEST, "node") for rows in (nodes.where("copies > 1"), postings))
+    suspects = stack([copied, compared.withColumn("compared", F.lit(True))]).groupBy(*_DIGEST, "node")
+    suspects, found = materialise_measured(suspects.agg(F.max("compared").alias("compared")), count=F.count("*"))
+    located = lookup(_lines(documents), broadcast_if_few(suspects, found["count"]), _DIGEST)
+    return settle(located.select("document", "line_no", "node", F.when(F.col("compared"), F.col("line")).alias("line")))
 
 
 def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits: int = 32) -> DataFrame:
@@ -120,12 +116,18 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits
 
     See :func:`remove_repeated_lines`.
     """
-    lines = _lines(documents).drop("line")
-    groups = _line_groups(documents, min_similarity, block_bits)
-    occurrences = materialise(lookup(lines, groups, _DIGEST).drop(*_DIGEST))
+    nodes = settle(fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id()))
+    postings = _shared_postings(nodes, block_bits)
+    occurrences = _occurrences(documents, nodes, postings)
+    codes = word_codes(normalised_words(F.first("line")))
+    texts = materialise(occurrences.where("line IS NOT NULL").groupBy("node").agg(codes.alias("codes")))
+    components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
+
+    linked = lookup(occurrences, components, "node", "left")
+    grouped = linked.select("document", "line_no", F.coalesce("component", "node").alias("group"))
     position = F.struct("document", "line_no")
-    firsts = occurrences.groupBy("group").agg(F.min(position).alias("kept"))
-    return lookup(occurrences, firsts, "group").where(position != F.col("kept")).drop("group")
+    firsts = grouped.groupBy("group").agg(F.min(position).alias("kept"))
+    return lookup(grouped, firsts, "group").where(position != F.col("kept")).drop("group")
 
 
 def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits: int = 32) -> DataFrame:
@@ -145,6 +147,7 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blo
         return repeated.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
     removals = settle_alone(documents.sparkSession, removed_per_document)
+    removals = broadcast_if_few(removals, removals.agg(F.sum(F.size("removed"))).first()[0] or 0)
     rows = documents.select(identity().alias("document"), F.struct("*").alias("original"))
     text = F.col("original.text").cast("string")
 

@@ -44,7 +44,7 @@ def _tally(ballots: list[str]) -> list[str]:
 def _panel_tallies(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
     """One row per panel of a row's ``n_voters``, with ``tally<part>_<digit>`` for each 64-bit part of their hashes."""
     hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
-    voters = rows.select(*keys, F.explode(F.transform(F.array(hashes), _lowest)).alias("voters"))
+    voters = rows.select(*keys, hashes.alias("hashes")).select(*keys, _lowest(F.col("hashes")).alias("voters"))
     firsts = F.expr(f"explode(if(size(voters) > 0, sequence(0, size(voters) - 1, {_PANEL}), NULL))")
     names = [[f"ballot{part}_{seat}" for seat in range(_PANEL)] for part in range(_PARTS)]
     ballots = (
