@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, groups_by_brute_force, numbered_corpus, prose
 from tests.support import assert_same_rows, frame, plan_of
-from trackdelta.llm.line_dedup import edit_similar, fingerprint_lines, remove_repeated_lines, word_codes
+from trackdelta.llm.line_dedup import (
+    edit_similar,
+    fingerprint_lines,
+    normalised_words,
+    remove_repeated_lines,
+    word_codes,
+)
 from trackdelta.llm.queries import deduplicated_lines
 from trackdelta.llm.simhash import with_fingerprints
 
@@ -27,6 +33,14 @@ def is_similar(line: str, other: str) -> bool:
     return 5 * row[-1] <= max(len(words), len(others))
 
 
+def test_words_are_the_runs_of_letters_and_digits(spark):
+    random = Random(0)
+    lines = ["".join(random.choices("aZ7  \t\r.,$\\_é\u0301\u00a0夜½𝒜🎵", k=length % 25)) for length in range(500)]
+    lines += [None, LONG_TEXT, "aé " * 100_000, "." * 100_000]
+    runs = F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    assert frame(spark, "line string", zip(lines)).where(~normalised_words(F.col("line")).eqNullSafe(runs)).isEmpty()
+
+
 def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     lines = ["a", "a b", "a a a b c", prose(1, 50), prose(2, 3000)]
     ballot = "transform(sequence(0, 3), part -> xxhash64(xxhash64(word), part))"

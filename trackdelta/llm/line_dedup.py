@@ -7,6 +7,7 @@ their edit similarity, word for word, is high enough, and of each connected grou
 from __future__ import annotations
 
 from functools import partial
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,16 @@ _DIGEST = ["high", "low"]
 _FIRST_CODE, _N_CODES = 0x10000, 0x100000
 _LONG_LINE_WORDS = 100
 
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+
+# Java looks listed characters up in a table, which is cheaper than testing ranges or Unicode categories.
+_PLAIN = f"{ascii_lowercase}{digits} "
+_CLAUSE = f"((?:[{_PLAIN}]+|[{_IN_WORD}]+)*+)[^{_IN_WORD}]*"
+
 
 def normalised_words(line: Column) -> Column:
-    """The line's runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The line's runs of letters and digits, in lower case. It takes a match per clause rather than per word."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " "), "")
 
 
 def _allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
