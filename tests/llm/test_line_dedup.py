@@ -3,6 +3,7 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, groups_by_brute_force, numbered_corpus, prose
@@ -14,6 +15,7 @@ from trackdelta.llm.line_dedup import (
     remove_repeated_lines,
     word_codes,
 )
+from trackdelta.llm.prefixes import prefix_keys
 from trackdelta.llm.queries import deduplicated_lines
 from trackdelta.llm.simhash import with_fingerprints
 
@@ -65,7 +67,35 @@ def test_edit_similarity_agrees_with_plain_levenshtein(spark):
     assert_same_rows(found, [pair for pair in pairs if is_similar(*pair)])
 
 
-def test_groups_are_those_of_all_pairs_that_share_a_block(spark):
+@pytest.mark.parametrize("min_similarity", [0.3, 0.5, 0.75, 0.8, 0.9, 1.0])
+@pytest.mark.parametrize("run", [3, 4])
+def test_similar_lines_always_share_a_key(spark, min_similarity, run):
+    random = Random(0)
+    lines = [" ".join(random.choices(["a", "ab", "é"], k=random.randint(1, 12))) for _ in range(300)]
+    words = F.split("line", " ")
+    keyed = frame(spark, "line string", zip(lines)).select(word_codes(words), prefix_keys(words, min_similarity, run))
+    pairs = keyed.toDF("codes", "keys").crossJoin(keyed.toDF("other", "other_keys"))
+    apart = pairs.where("NOT arrays_overlap(keys, other_keys)")
+    assert apart.where(edit_similar(F.col("codes"), F.col("other"), min_similarity)).count() == 0
+
+
+def test_every_copy_at_the_threshold_is_removed(spark):
+    lines = []
+    for seed, n_words in enumerate([5, 6, 9, 10, 14, 15, 25, 40, 60] * 4):
+        words = prose(seed, n_words).split()
+        lines.append(" ".join(words))
+        for place in reversed(range(2, n_words - 2, 5)):
+            words[place : place + 1] = [["new"], [], ["new", words[place]], ["too", "far"]][seed // 9]
+        lines.append(" ".join(words))
+    groups = groups_by_brute_force(lines, is_similar)
+    expected = [line if groups[line].isdisjoint(lines[:place]) else "" for place, line in enumerate(lines)]
+    assert expected.count("") == 28
+
+    cleaned = remove_repeated_lines(numbered_corpus(spark, lines))
+    assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate(expected))
+
+
+def test_groups_are_those_of_all_pairs(spark):
     random, chain, original = Random(0), [prose(20, 40)], prose(21, 30)
     for step in range(15):
         chain.append(edited(chain[-1], step, 1))
@@ -74,14 +104,13 @@ def test_groups_are_those_of_all_pairs_that_share_a_block(spark):
     lines = [*chain, *crowd, *same_words, *[original] * 30, *(prose(seed, 15) for seed in range(30, 50))]
     random.shuffle(lines)
 
-    blocks = {line: bits.view(np.uint16) for line, bits in fingerprints(spark, lines).items()}
-    groups = groups_by_brute_force(blocks, lambda a, b: (blocks[a] == blocks[b]).any() and is_similar(a, b))
+    groups = groups_by_brute_force(lines, is_similar)
     assert not is_similar(chain[0], chain[-1]) and chain[-1] in groups[chain[0]]
     stays = [groups[line].isdisjoint(lines[:place]) for place, line in enumerate(lines)]
 
     starts = range(0, len(lines), 3)
     documents = numbered_corpus(spark, ["\n".join(lines[n : n + 3]) for n in starts])
-    cleaned = remove_repeated_lines(documents, block_bits=16)
+    cleaned = remove_repeated_lines(documents)
     expected = ["\n".join(lines[place] for place in range(n, n + 3) if stays[place]) for n in starts]
     assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate(expected))
 

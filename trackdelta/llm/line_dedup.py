@@ -1,7 +1,8 @@
 """Removal of lines that recur, exactly or nearly, anywhere in a corpus, in DataFrame operations only.
 
-Each distinct line is normalised and fingerprinted with SimHash. Lines whose fingerprints share a block are linked if
-their edit similarity, word for word, is high enough, and of each connected group the first occurrence stays.
+Each distinct line is normalised and fingerprinted with keys, one of which any similar line is certain to share. Lines
+that share a key are linked if their edit similarity, word for word, is high enough, and of each connected group the
+first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from trackdelta.functions.evaluation import computed_once
 from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.corpus import broadcast_if_few, identity, settle, settle_alone, settle_measured
-from trackdelta.llm.simhash import blocks, with_fingerprints
+from trackdelta.llm.prefixes import edit_share, prefix_keys
 from trackdelta.operators.joins import lookup, stack, tiled_join
-from trackdelta.sources.scratch import materialise, materialise_measured
+from trackdelta.sources.scratch import materialise, materialise_measured, release
 
 # Identical lines are recognised by these two 64-bit hashes.
 _DIGEST = ["high", "low"]
@@ -26,6 +27,9 @@ _DIGEST = ["high", "low"]
 _FIRST_CODE, _N_CODES = 0x10000, 0x100000
 _LONG_LINE_WORDS = 100
 
+# Longer runs are shared by chance less often, but a line needs more of them. Results do not depend on this.
+_RUN_WORDS = 3
+
 _IN_WORD = r"\p{L}\p{M}\p{N}"
 
 # Java looks listed characters up in a table, which is cheaper than testing ranges or Unicode categories.
@@ -39,19 +43,7 @@ def normalised_words(line: Column) -> Column:
 
 
 def _allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
-    share = F.lit(1 - min_similarity).cast("decimal(7, 6)")
-    return F.floor(F.greatest(length, other_length) * share).cast("int")
-
-
-def _features(words: Column, min_similarity: float) -> Column:
-    """The words, with all numbers reading alike if they are too few to set the line apart."""
-
-    def is_number(word: Column) -> Column:
-        return word < "a"
-
-    few = F.size(F.filter(words, is_number)) <= _allowed_edits(F.size(words), F.size(words), min_similarity)
-    alike = F.transform(words, lambda word: F.when(is_number(word), "0").otherwise(word))
-    return F.when(is_number(F.array_min(words)) & few, alike).otherwise(words)
+    return F.floor(F.greatest(length, other_length) * F.lit(edit_share(min_similarity))).cast("int")
 
 
 def word_codes(words: Column) -> Column:
@@ -82,8 +74,9 @@ def fingerprint_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
     """Each distinct line with a letter or digit: its digest, ``copies``, ``size`` in words and ``fingerprint``."""
     distinct = _lines(documents).groupBy(*_DIGEST).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     worded = distinct.withColumn("words", F.explode(F.array(normalised_words(F.col("line")))))
-    sized = worded.withColumn("size", F.size("words"))
-    return with_fingerprints(sized, [*_DIGEST, "copies", "size"], _features(F.col("words"), min_similarity))
+    sized = worded.withColumn("size", F.size("words")).where("size > 0")
+    keys = prefix_keys(F.col("words"), min_similarity, _RUN_WORDS)
+    return sized.select(*_DIGEST, "copies", "size", keys.alias("fingerprint"))
 
 
 def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -101,16 +94,19 @@ def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataF
     return pairs.where(edit_similar(F.col("codes"), F.col("other_codes"), min_similarity)).select("node", "other")
 
 
-def _shared_postings(nodes: DataFrame, block_bits: int) -> DataFrame:
-    """Each distinct line under every block of its fingerprint that another line has too."""
-    postings = nodes.select("node", F.posexplode(blocks(F.col("fingerprint"), block_bits)).alias("place", "bucket"))
-    shared, buckets = settle_measured(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+def _shared_postings(nodes: DataFrame) -> DataFrame:
+    """Each distinct line under the keys that another line has too. Of those that just two lines share, one will do."""
+    postings = nodes.select("node", F.posexplode("fingerprint").alias("place", "bucket"))
+    ends = F.struct(F.min("node"), F.max("node")).alias("ends")
+    counted = postings.groupBy("bucket").agg(F.count("*").alias("count"), ends).where("count > 1")
+    alike = counted.groupBy("ends", F.when(F.col("count") > 2, F.col("bucket")))
+    shared, buckets = settle_measured(alike.agg(F.min("bucket").alias("bucket")).select("bucket"))
     found = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket", "semi")
     return settle(lookup(found, nodes.select("node", *_DIGEST, "size", F.col("copies").alias("weight")), "node"))
 
 
 def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Where the lines that have a copy or share a block occur. Only the latter bring their text, as ``line``."""
+    """Where the lines that have a copy or share a key occur. Only the latter bring their text, as ``line``."""
     copied, compared = (rows.select(*_DIGEST, "node") for rows in (nodes.where("copies > 1"), postings))
     suspects = stack([copied, compared.withColumn("compared", F.lit(True))]).groupBy(*_DIGEST, "node")
     suspects, found = materialise_measured(suspects.agg(F.max("compared").alias("compared")), count=F.count("*"))
@@ -118,14 +114,15 @@ def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) ->
     return settle(located.select("document", "line_no", "node", F.when(F.col("compared"), F.col("line")).alias("line")))
 
 
-def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits: int = 32) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The lines to remove: their ``document`` and ``line_no``, and those of the occurrence that stays, as ``kept``.
 
     See :func:`remove_repeated_lines`.
     """
     nodes = settle(fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id()))
-    postings = _shared_postings(nodes, block_bits)
+    postings = _shared_postings(nodes)
     occurrences = _occurrences(documents, nodes, postings)
+    release(nodes)
     codes = word_codes(normalised_words(F.first("line")))
     texts = materialise(occurrences.where("line IS NOT NULL").groupBy("node").agg(codes.alias("codes")))
     components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
@@ -137,12 +134,11 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits
     return lookup(grouped, firsts, "group").where(position != F.col("kept")).drop("group")
 
 
-def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block_bits: int = 32) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Every row as the struct ``original``, its ``text`` without repeated lines, and their numbers as ``removed``.
 
-    Of a group of lines, the first in the document with the smallest id stays; null ids come last. Lines that are
-    equal once normalised are always found. Others are found if their 256-bit fingerprints share a block: narrower
-    blocks find looser copies, but bring up about ``2 ** -block_bits`` of all pairs by chance.
+    Of a group of lines, the first in the document with the smallest id stays; null ids come last. The groups are
+    those that comparing all pairs of lines would give.
 
     Lines without a letter or digit always stay, null and empty texts are unchanged, and a text may lose all its
     lines. Lines of any length are compared whole. Rows equal in id and text are one document and get the same
@@ -150,7 +146,7 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blo
     """
 
     def removed_per_document() -> DataFrame:
-        repeated = repeated_lines(documents, min_similarity, block_bits)
+        repeated = repeated_lines(documents, min_similarity)
         return repeated.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
     removals = settle_alone(documents.sparkSession, removed_per_document)

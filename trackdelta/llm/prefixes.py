@@ -1,0 +1,45 @@
+"""Keys that any two sequences of a given edit similarity share: prefix filtering on q-grams (Xiao et al., 2008).
+
+An edit spoils at most q of a sequence's runs of q units. So if all sequences rank their runs in the same order, and
+each takes one more than its edits can spoil, two similar ones both take the first run that they have in common.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+from math import ceil
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A key holds the run's length above its hash. Runs that get the same key by chance only cost a comparison.
+_HASH_BITS = 40
+
+
+def edit_share(min_similarity: float) -> Decimal:
+    """The edits allowed per unit of the longer sequence, free of binary rounding."""
+    share = round(Decimal(1 - min_similarity), 6)
+    if not 0 <= share < 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    return share
+
+
+def prefix_keys(units: Column, min_similarity: float, max_run: int) -> Column:
+    """The distinct bigint keys of ``units``, an array of strings that is not empty.
+
+    Runs of more bytes rank first: they tend to be the rare ones, and that takes no counts of the corpus. Runs reach
+    over both ends, and have fewer than ``max_run`` units if the edits allowed could otherwise spoil them all.
+    """
+    share = edit_share(min_similarity)
+    run = min(max_run, ceil(1 / share) - 1) if share else max_run
+
+    def run_from(first: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(units, first + step if step else first) for step in range(run)))
+
+    def key(text: Column) -> Column:
+        rank = F.shiftleft(-F.octet_length(text).cast("bigint"), _HASH_BITS)
+        return rank.bitwiseOR(F.shiftrightunsigned(F.xxhash64(text), 64 - _HASH_BITS))
+
+    keys = F.transform(F.transform(F.sequence(F.lit(1 - run), F.size(units) - 1), run_from), key)
+    spoilt = F.floor(F.size(units) * F.lit(run * share)).cast("int")
+    return F.array_distinct(F.slice(F.sort_array(keys), 1, spoilt + 1))
