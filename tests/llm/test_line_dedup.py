@@ -133,6 +133,27 @@ def test_hand_traced_and_odd_rows(spark):
     assert_same_rows(cleaned.selectExpr("original.doc_id", "original.text AS given", "text", "removed"), cases)
 
 
+def test_short_and_unspaced_lines_are_compared_in_characters(spark):
+    # These notices are made up for the test.
+    notice = "本站歌曲仅供试听，请勿用于商业用途，如有侵权请联系我们，我们会尽快处理，感谢您的支持，欢迎再次光临"
+    cases = [
+        ("Copyright 2023 Example Press", True),
+        ("Copyright 2019 Example Press", False),
+        ("Copyright 2019 Another House", True),
+        ("Subscribe to news letter", True),
+        ("Subscribe to newsletter", False),
+        ("Room 101", True),
+        ("Room 237", True),
+        (notice, True),
+        (notice.replace("歌曲", "音乐").replace("尽快", "立即").replace("您", "你"), False),
+        ("本站歌曲仅供试听", True),
+        ("本网歌曲仅供试听", False),
+    ]
+    cleaned = remove_repeated_lines(numbered_corpus(spark, [line for line, _ in cases]))
+    expected = [line if stays else "" for line, stays in cases]
+    assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate(expected))
+
+
 def test_tables_too_large_to_broadcast_give_the_same_texts(spark, monkeypatch):
     monkeypatch.setattr("trackdelta.llm.corpus._BROADCAST_ROWS", 0)
     own = [prose(seed, 15) for seed in range(20)]

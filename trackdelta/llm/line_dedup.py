@@ -1,8 +1,8 @@
 """Removal of lines that recur, exactly or nearly, anywhere in a corpus, in DataFrame operations only.
 
 Each distinct line is normalised and fingerprinted with keys, one of which any similar line is certain to share. Lines
-that share a key are linked if their edit similarity, word for word, is high enough, and of each connected group the
-first occurrence stays.
+that share a key are linked if their edit similarity is high enough, and of each connected group the first occurrence
+stays. Edits are counted in words, and also in characters where words are too coarse a measure.
 """
 
 from __future__ import annotations
@@ -28,7 +28,10 @@ _FIRST_CODE, _N_CODES = 0x10000, 0x100000
 _LONG_LINE_WORDS = 100
 
 # Longer runs are shared by chance less often, but a line needs more of them. Results do not depend on this.
-_RUN_WORDS = 3
+_RUN_WORDS, _RUN_CHARACTERS = 3, 4
+
+_SHORT_LINE_WORDS = 4
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
 
 _IN_WORD = r"\p{L}\p{M}\p{N}"
 
@@ -46,6 +49,18 @@ def _allowed_edits(length: Column, other_length: Column, min_similarity: float)
     return F.floor(F.greatest(length, other_length) * F.lit(edit_share(min_similarity))).cast("int")
 
 
+def _spelling(words: Column) -> Column:
+    """The normalised line if it has few words or is mostly in a script without spaces, and otherwise null."""
+
+    def if_coarse(line: Column) -> Column:
+        # Those scripts take three bytes or more a character, which spares most lines the pattern.
+        wide = F.octet_length(line) > 2 * F.length(line)
+        unspaced = wide & (2 * F.regexp_count(line, F.lit(f"[{_UNSPACED}]")) > F.length(line))
+        return F.when((F.size(words) <= _SHORT_LINE_WORDS) | unspaced, line)
+
+    return computed_once(F.array_join(words, " "), if_coarse)
+
+
 def word_codes(words: Column) -> Column:
     """A string with one character per word. Two different words get the same one about once in a million times."""
     codes = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), _N_CODES) + _FIRST_CODE), 8, "0"))
@@ -71,27 +86,40 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def fingerprint_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
-    """Each distinct line with a letter or digit: its digest, ``copies``, ``size`` in words and ``fingerprint``."""
+    """Each distinct line with a letter or digit: its digest, ``copies``, ``size`` in words and ``fingerprint``.
+
+    Lines that are also compared in characters have the number of those as ``length``.
+    """
     distinct = _lines(documents).groupBy(*_DIGEST).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     worded = distinct.withColumn("words", F.explode(F.array(normalised_words(F.col("line")))))
     sized = worded.withColumn("size", F.size("words")).where("size > 0")
+    spelt = sized.withColumn("characters", F.explode(F.array(F.split(_spelling(F.col("words")), ""))))
     keys = prefix_keys(F.col("words"), min_similarity, _RUN_WORDS)
-    return sized.select(*_DIGEST, "copies", "size", keys.alias("fingerprint"))
+    is_spelt = F.isnotnull("characters")
+    finer = F.when(is_spelt, prefix_keys(F.col("characters"), min_similarity, _RUN_CHARACTERS)).otherwise(F.array())
+    length = F.when(is_spelt, F.size("characters")).alias("length")
+    return spelt.select(*_DIGEST, "copies", "size", length, F.array_union(keys, finer).alias("fingerprint"))
 
 
 def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataFrame) -> DataFrame:
-    columns = ["bucket", "node", "size", "label"]
-    others = right.select(columns).toDF("bucket", "other", "other_size", "other_label")
-    gap = F.abs(F.col("size") - F.col("other_size"))
+    def close(name: str) -> Column:
+        own, theirs = F.col(name), F.col(f"other_{name}")
+        return F.abs(own - theirs) <= _allowed_edits(own, theirs, min_similarity)
+
+    def similar(name: str) -> Column:
+        return edit_similar(F.col(name), F.col(f"other_{name}"), min_similarity)
+
+    columns = ["bucket", "node", "size", "length", "label"]
+    others = right.select(columns).toDF("bucket", "other", "other_size", "other_length", "other_label")
     pairs = (
         tiled_join(left.select(columns), others, "bucket")
         .where("label < other_label")
-        .where(gap <= _allowed_edits(F.col("size"), F.col("other_size"), min_similarity))
+        .where(close("size") | close("length"))
         .select("node", "other")
         .distinct()
     )
-    pairs = lookup(lookup(pairs, texts, "node"), texts.toDF("other", "other_codes"), "other")
-    return pairs.where(edit_similar(F.col("codes"), F.col("other_codes"), min_similarity)).select("node", "other")
+    pairs = lookup(lookup(pairs, texts, "node"), texts.toDF("other", "other_codes", "other_spelling"), "other")
+    return pairs.where(similar("codes") | similar("spelling")).select("node", "other")
 
 
 def _shared_postings(nodes: DataFrame) -> DataFrame:
@@ -102,7 +130,8 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
     alike = counted.groupBy("ends", F.when(F.col("count") > 2, F.col("bucket")))
     shared, buckets = settle_measured(alike.agg(F.min("bucket").alias("bucket")).select("bucket"))
     found = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket", "semi")
-    return settle(lookup(found, nodes.select("node", *_DIGEST, "size", F.col("copies").alias("weight")), "node"))
+    details = nodes.select("node", *_DIGEST, "size", "length", F.col("copies").alias("weight"))
+    return settle(lookup(found, details, "node"))
 
 
 def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -123,8 +152,10 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFra
     postings = _shared_postings(nodes)
     occurrences = _occurrences(documents, nodes, postings)
     release(nodes)
-    codes = word_codes(normalised_words(F.first("line")))
-    texts = materialise(occurrences.where("line IS NOT NULL").groupBy("node").agg(codes.alias("codes")))
+    compared = occurrences.where("line IS NOT NULL").groupBy("node")
+    worded = compared.agg(normalised_words(F.first("line")).alias("words"))
+    codes, spelling = word_codes(F.col("words")), _spelling(F.col("words"))
+    texts = materialise(worded.select("node", codes.alias("codes"), spelling.alias("spelling")))
     components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
 
     linked = lookup(occurrences, components, "node", "left")
@@ -138,7 +169,8 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) ->
     """Every row as the struct ``original``, its ``text`` without repeated lines, and their numbers as ``removed``.
 
     Of a group of lines, the first in the document with the smallest id stays; null ids come last. The groups are
-    those that comparing all pairs of lines would give.
+    those that comparing all pairs of lines would give. Two lines are similar by their words, or by their characters if
+    each has fewer than five words or is mostly in a script without spaces.
 
     Lines without a letter or digit always stay, null and empty texts are unchanged, and a text may lose all its
     lines. Lines of any length are compared whole. Rows equal in id and text are one document and get the same
