@@ -79,7 +79,11 @@ def test_similar_lines_always_share_a_key(spark, min_similarity, run):
     assert apart.where(edit_similar(F.col("codes"), F.col("other"), min_similarity)).count() == 0
 
 
-def test_every_copy_at_the_threshold_is_removed(spark):
+@pytest.mark.parametrize("sliced", [False, True])
+def test_every_copy_at_the_threshold_is_removed(spark, monkeypatch, sliced):
+    if sliced:
+        monkeypatch.setattr("trackdelta.llm.line_dedup._SLICE_KEYS", 500)
+        monkeypatch.setattr("trackdelta.llm.line_dedup.TILE_ROWS", 1)
     lines = []
     for seed, n_words in enumerate([5, 6, 9, 10, 14, 15, 25, 40, 60] * 4):
         words = prose(seed, n_words).split()

@@ -17,7 +17,7 @@ from trackdelta.functions.evaluation import computed_once
 from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.corpus import broadcast_if_few, identity, settle, settle_alone, settle_measured
 from trackdelta.llm.prefixes import edit_share, prefix_keys
-from trackdelta.operators.joins import lookup, stack, tiled_join
+from trackdelta.operators.joins import TILE_ROWS, lookup, stack, tiled_join
 from trackdelta.sources.scratch import materialise, materialise_measured, release
 
 # Identical lines are recognised by these two 64-bit hashes.
@@ -30,6 +30,13 @@ _LONG_LINE_WORDS = 100
 # Longer runs are shared by chance less often, but a line needs more of them. Results do not depend on this.
 _RUN_WORDS, _RUN_CHARACTERS = 3, 4
 
+# Each word marks one of the 256 bits of these columns.
+_MARKS = [f"marks{part}" for part in range(4)]
+_OUTLINE = ["size", "length", *_MARKS]
+
+# Many keys are worked through in slices, one after the other, so that the disk holds the shuffles of only one.
+_SLICE_KEYS, _MAX_SLICES = 16_000_000, 4
+
 _SHORT_LINE_WORDS = 4
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
 
@@ -46,7 +53,8 @@ def normalised_words(line: Column) -> Column:
 
 
 def _allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
-    return F.floor(F.greatest(length, other_length) * F.lit(edit_share(min_similarity))).cast("int")
+    edits, units = edit_share(min_similarity).as_integer_ratio()
+    return (F.greatest(length, other_length).cast("bigint") * edits / units).cast("int")
 
 
 def _spelling(words: Column) -> Column:
@@ -78,6 +86,31 @@ def edit_similar(codes: Column, other: Column, min_similarity: float) -> Column:
     return plainly_similar | (F.call_function("levenshtein", codes, other, allowed) >= 0)
 
 
+def _marks(bits: Column, part: int) -> Column:
+    own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == part)
+    zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
+    return F.aggregate(own, zero, lambda marks, bit: marks.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+
+def _as_others(postings: DataFrame, *columns: str) -> DataFrame:
+    renamed = (F.col(name).alias(f"other_{name}") for name in (*_OUTLINE, *columns))
+    return postings.select("bucket", F.col("node").alias("other"), *renamed)
+
+
+def _may_be_similar(min_similarity: float) -> Column:
+    """True of all similar lines: a mark that only one has stands for a word that the other lacks, and so an edit."""
+
+    def allowed(name: str) -> Column:
+        return _allowed_edits(F.col(name), F.col(f"other_{name}"), min_similarity)
+
+    def close(name: str) -> Column:
+        return F.abs(F.col(name) - F.col(f"other_{name}")) <= allowed(name)
+
+    sides = ("bit_count({0} & ~other_{0})", "bit_count(other_{0} & ~{0})")
+    lacking = F.greatest(*(F.expr(" + ".join(map(side.format, _MARKS))) for side in sides))
+    return (close("size") & (lacking <= allowed("size"))) | close("length")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     # The text is hashed in a generator of its own, or Spark would hash it again for each of its lines.
     named = documents.select(F.explode(F.array(identity())).alias("document"), F.col("text").cast("string"))
@@ -88,7 +121,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 def fingerprint_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
     """Each distinct line with a letter or digit: its digest, ``copies``, ``size`` in words and ``fingerprint``.
 
-    Lines that are also compared in characters have the number of those as ``length``.
+    Lines that are also compared in characters have the number of those as ``length``. The words' marks follow.
     """
     distinct = _lines(documents).groupBy(*_DIGEST).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     worded = distinct.withColumn("words", F.explode(F.array(normalised_words(F.col("line")))))
@@ -96,25 +129,23 @@ def fingerprint_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
     spelt = sized.withColumn("characters", F.explode(F.array(F.split(_spelling(F.col("words")), ""))))
     keys = prefix_keys(F.col("words"), min_similarity, _RUN_WORDS)
     is_spelt = F.isnotnull("characters")
-    finer = F.when(is_spelt, prefix_keys(F.col("characters"), min_similarity, _RUN_CHARACTERS)).otherwise(F.array())
+    finer = prefix_keys(F.col("characters"), min_similarity, _RUN_CHARACTERS)
+    keys = F.when(is_spelt, F.array_union(keys, finer)).otherwise(keys)
     length = F.when(is_spelt, F.size("characters")).alias("length")
-    return spelt.select(*_DIGEST, "copies", "size", length, F.array_union(keys, finer).alias("fingerprint"))
+    bits = F.transform("words", lambda word: F.shiftrightunsigned(F.hash(word), 24))
+    marked = spelt.withColumn("bits", F.explode(F.array(bits)))
+    marks = (_marks(F.col("bits"), part).alias(name) for part, name in enumerate(_MARKS))
+    return marked.select(*_DIGEST, "copies", "size", length, keys.alias("fingerprint"), *marks)
 
 
 def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataFrame) -> DataFrame:
-    def close(name: str) -> Column:
-        own, theirs = F.col(name), F.col(f"other_{name}")
-        return F.abs(own - theirs) <= _allowed_edits(own, theirs, min_similarity)
-
     def similar(name: str) -> Column:
         return edit_similar(F.col(name), F.col(f"other_{name}"), min_similarity)
 
-    columns = ["bucket", "node", "size", "length", "label"]
-    others = right.select(columns).toDF("bucket", "other", "other_size", "other_length", "other_label")
     pairs = (
-        tiled_join(left.select(columns), others, "bucket")
+        tiled_join(left.select("bucket", "node", *_OUTLINE, "label"), _as_others(right, "label"), "bucket")
         .where("label < other_label")
-        .where(close("size") | close("length"))
+        .where(_may_be_similar(min_similarity))
         .select("node", "other")
         .distinct()
     )
@@ -122,16 +153,24 @@ def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataF
     return pairs.where(similar("codes") | similar("spelling")).select("node", "other")
 
 
-def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """Each distinct line under the keys that another line has too. Of those that just two lines share, one will do."""
-    postings = nodes.select("node", F.posexplode("fingerprint").alias("place", "bucket"))
+def _shared_postings(nodes: DataFrame, in_slice: Column, min_similarity: float) -> DataFrame:
+    """Each distinct line under the keys of the slice that it shares with a line that may be similar.
+
+    Of the keys that just two lines share, one will do. Crowded keys stay whole, to be compared in tiles.
+    """
+    postings = nodes.select("node", F.explode("fingerprint").alias("bucket")).where(in_slice)
     ends = F.struct(F.min("node"), F.max("node")).alias("ends")
     counted = postings.groupBy("bucket").agg(F.count("*").alias("count"), ends).where("count > 1")
-    alike = counted.groupBy("ends", F.when(F.col("count") > 2, F.col("bucket")))
-    shared, buckets = settle_measured(alike.agg(F.min("bucket").alias("bucket")).select("bucket"))
-    found = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket", "semi")
-    details = nodes.select("node", *_DIGEST, "size", "length", F.col("copies").alias("weight"))
-    return settle(lookup(found, details, "node"))
+    alike = counted.groupBy("ends", "count", F.when(F.col("count") > 2, F.col("bucket")))
+    shared, buckets = settle_measured(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "count"))
+
+    found = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket")
+    found = materialise(lookup(found, nodes.drop("fingerprint").withColumnRenamed("copies", "weight"), "node"))
+    few, crowded = found.where(F.col("count") <= TILE_ROWS), found.where(F.col("count") > TILE_ROWS)
+    partner = (F.col("node") != F.col("other")) & _may_be_similar(min_similarity)
+    kept = settle(stack([lookup(few, _as_others(few), "bucket", "semi", partner), crowded]).drop("count"))
+    release(shared, found)
+    return kept
 
 
 def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -148,14 +187,16 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFra
 
     See :func:`remove_repeated_lines`.
     """
-    nodes = settle(fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id()))
-    postings = _shared_postings(nodes)
+    nodes = fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id())
+    nodes, found = settle_measured(nodes, keys=F.sum(F.size("fingerprint")))
+    n_slices = min(_MAX_SLICES, 1 + (found["keys"] or 0) // _SLICE_KEYS)
+    postings = stack(_shared_postings(nodes, F.pmod("bucket", n_slices) == n, min_similarity) for n in range(n_slices))
     occurrences = _occurrences(documents, nodes, postings)
     release(nodes)
     compared = occurrences.where("line IS NOT NULL").groupBy("node")
     worded = compared.agg(normalised_words(F.first("line")).alias("words"))
     codes, spelling = word_codes(F.col("words")), _spelling(F.col("words"))
-    texts = materialise(worded.select("node", codes.alias("codes"), spelling.alias("spelling")))
+    texts = settle(worded.select("node", codes.alias("codes"), spelling.alias("spelling")))
     components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
 
     linked = lookup(occurrences, components, "node", "left")
