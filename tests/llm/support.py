@@ -82,5 +82,6 @@ def groups_by_brute_force(items: Iterable[Hashable], linked: Callable[[Hashable,
 
 def run_on_documents(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return database.sql(sql).to_arrow_table()

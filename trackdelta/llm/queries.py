@@ -1,4 +1,4 @@
-"""The corpus operators with production settings, on a folder with ``documents``, ``labels`` and ``embeddings``."""
+"""The corpus operators with production settings, on a folder with ``documents`` and the tables that go with them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackdelta.llm.corpus import in_fold, read_corpus_table, text_or_empty
 from trackdelta.llm.exact_dedup import ExactDeduplicator
 from trackdelta.llm.language_model import score_documents, train_language_model
+from trackdelta.llm.lexical_search import search_documents
 from trackdelta.llm.line_dedup import remove_repeated_lines
 from trackdelta.llm.mixing import cyclic_weights, mix_sources
 from trackdelta.llm.near_dedup import NearDedupSettings, near_duplicate_groups
@@ -108,3 +109,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by its pairs of words, and whether it is the one that stays."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir), NearDedupSettings(shingle_words=2))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that best match each item of ``benchmark``, which is where it would have leaked to."""
+    return search_documents(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), k)
