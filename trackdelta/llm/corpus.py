@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from string import ascii_lowercase, ascii_uppercase
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,10 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def identity() -> Column:
     """A join key for a document that also works where ids are null or reused. It sorts by id, nulls last."""
     doc_id = F.col("doc_id").cast("bigint")
