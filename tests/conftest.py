@@ -39,6 +39,12 @@ def _sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    """Realistic tables that are small enough for brute force."""
+    return _sample_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables for 80 accounts."""

@@ -13,6 +13,9 @@ from trackdelta.session import shuffle_partitions
 
 TILE_ROWS = 1024
 
+# A table of up to this many narrow rows makes a broadcast of some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 _lookups = count()
 
 
@@ -21,6 +24,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Spare the other side of a join its shuffle if ``table`` has few rows of a few numbers each, by a true count."""
+    return F.broadcast(table) if n_rows <= BROADCAST_ROWS else table
+
+
+def join_keys(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """``on`` as a list, once it is certain that equal keys of both sides have equal hashes."""
+    keys = [on] if isinstance(on, str) else list(on)
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
+    return keys
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -33,10 +50,7 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` is a further join condition.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
-        raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
+    keys = join_keys(rows, table, on)
     theirs = {key: f"_table_{key}" for key in keys}
     own, other = [f"`{key}`" for key in keys], [f"`{key}`" for key in theirs.values()]
     # As text the seed stays out of the generated code, which Spark can then reuse from one pass to the next.
