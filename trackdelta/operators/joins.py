@@ -62,7 +62,12 @@ def lookup(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS, unordered: tuple[str, str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    tile_rows: int = TILE_ROWS,
+    unordered: tuple[str, str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
@@ -70,7 +75,8 @@ def tiled_join(
     tiles of about ``tile_rows`` by ``tile_rows``, and the tiles are spread over all tasks. Each side is read twice.
 
     If both sides are the same rows, ``unordered`` may name their id on each. Then two different rows meet once, either
-    way round, and the tiles that mirror others are skipped.
+    way round, and the tiles that mirror others are skipped. ``where`` is a further join condition, for tests that Spark
+    would not move into the join by itself.
     """
     sides = stack([left.select(on, F.lit(True).alias("_left")), right.select(on, F.lit(False).alias("_left"))])
     crowded = (
@@ -97,7 +103,9 @@ def tiled_join(
 
     left = placed(left, unordered[:1] if unordered else left.columns, "_rows", "_columns")
     right = placed(right, unordered[1:] if unordered else right.columns, "_columns", "_rows")
-    joined = left.join(right, tile)
+    theirs = {name: f"_right_{name}" for name in tile}
+    matches = [F.col(name) == F.col(other) for name, other in theirs.items()] + ([] if where is None else [where])
+    joined = left.join(right.withColumnsRenamed(theirs), matches).drop(*theirs.values())
     if unordered:
         joined = joined.where((F.col("_rows") < F.col("_columns")) | (F.col(unordered[0]) < F.col(unordered[1])))
     return joined.drop("_rows", "_columns")
