@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,15 @@ from trackdelta.schemas import ACCOUNTS, CAPTURES, SNAPSHOTS, STORE_TABLES, Tabl
 from trackdelta.session import in_parallel
 from trackdelta.sources.partitions import MAX_BUCKETS
 from trackdelta.sources.scratch import temporary_tables
-from trackdelta.sources.store import N_BUCKETS, Store
+from trackdelta.sources.store import KEY_BUCKETS, N_BUCKETS, Store
 from trackdelta.sources.tables import Tables
 
 # Fewer accounts than this do not repay a folder of their own on every date.
 _ACCOUNTS_PER_BUCKET = 10_000
 
+# A catalog is merged by one task for each of its key buckets, and each task writes a file to every account bucket.
+_ACCOUNTS_PER_KEY_BUCKET, _MOST_KEY_BUCKETS = 2_000, 4096
+
 FLAGGED_ROWS = TableSpec(
     "flagged_rows",
     dict(table_name="string", rule="string", capture_id="bigint", pid="bigint", sid="bigint"),
@@ -37,15 +40,21 @@ def _load(store: Store, source: Tables, spec: TableSpec) -> None:
     store.replace(spec, rows)
 
 
-def _flag(store: Store, source: Tables, specs: Sequence[TableSpec]) -> None:
-    flagged = (null_violations(source.read(spec), spec).withColumn("table_name", F.lit(spec.name)) for spec in specs)
-    store.append(FLAGGED_ROWS, stack(flagged).distinct())
+def flagged_rows(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The keys of the rows that break a not-null rule, under their ``table_name``."""
+    flagged = (null_violations(rows, spec).withColumn("table_name", F.lit(spec.name)) for spec, rows in tables.items())
+    return stack(flagged).distinct()
 
 
-def _fitting_buckets(source: Tables) -> int:
-    """The largest power of two that leaves enough accounts in each bucket."""
-    n_accounts = source.read(ACCOUNTS).count() if source.has(ACCOUNTS) else 0
-    return min(MAX_BUCKETS, 2 ** (n_accounts // (2 * _ACCOUNTS_PER_BUCKET)).bit_length())
+def choose_layout(store: Store, accounts: DataFrame | None, n_buckets: int | None = None) -> None:
+    """Note how a new store divides its tables, by default as the number of accounts and of cores warrants."""
+    if n_buckets is not None and (n_buckets < 1 or MAX_BUCKETS % n_buckets):
+        raise ValueError(f"the number of buckets must divide {MAX_BUCKETS}")
+    if store.version:
+        return
+    n_accounts, n_cores = 0 if accounts is None else accounts.count(), store.spark.sparkContext.defaultParallelism
+    store.notes[N_BUCKETS] = n_buckets or min(MAX_BUCKETS, 2 ** (n_accounts // (2 * _ACCOUNTS_PER_BUCKET)).bit_length())
+    store.notes[KEY_BUCKETS] = min(_MOST_KEY_BUCKETS, max(n_cores, n_accounts // _ACCOUNTS_PER_KEY_BUCKET))
 
 
 def initialise(
@@ -63,14 +72,11 @@ def initialise(
     A new store divides its accounts into ``n_buckets``, by default as many as their number warrants. The current and
     baseline tables need not be filled if a load follows, which does that anyway.
     """
-    if n_buckets is not None and (n_buckets < 1 or MAX_BUCKETS % n_buckets):
-        raise ValueError(f"the number of buckets must divide {MAX_BUCKETS}")
-    if not store.version:
-        store.notes[N_BUCKETS] = n_buckets or _fitting_buckets(source)
+    choose_layout(store, source.read(ACCOUNTS) if source.has(ACCOUNTS) else None, n_buckets)
     absent = [spec for spec in load if not store.has(spec) and source.has(spec)]
     writes = [partial(_load, store, source, spec) for spec in absent]
-    if with_rules := [spec for spec in absent if spec.required]:
-        writes.append(partial(_flag, store, source, with_rules))
+    if with_rules := {spec: source.read(spec) for spec in absent if spec.required}:
+        writes.append(partial(store.append, FLAGGED_ROWS, flagged_rows(with_rules)))
     if fill_slots and {CAPTURES, *SNAPSHOTS} <= set(absent):
         writes.append(partial(stage_rotation, store, source, source.read(CAPTURES)))
     with temporary_tables(store.spark):

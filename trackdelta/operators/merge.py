@@ -27,6 +27,24 @@ def update_matched(table: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def _side_by_side(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The values of both as structs. The join is on the plain key, so a table bucketed by it is not shuffled."""
+    values = F.struct(*(name for name in table.columns if name not in keys))
+    return table.select(*keys, values.alias("_old")).join(rows.select(*keys, values.alias("_new")), list(keys), how)
+
+
+def changed_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that :func:`upsert` needs: those whose key is new to ``table`` or has other values there."""
+    differing = _side_by_side(table, rows, keys, "right").where("_old IS DISTINCT FROM _new")
+    return differing.select(*keys, "_new.*").select(*table.columns)
+
+
+def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put ``rows`` in whole, in place of any with the same key. Both sides have one row per key."""
+    merged = _side_by_side(table, rows, keys, "full").withColumn("_new", F.coalesce("_new", "_old"))
+    return merged.select(*keys, "_new.*").select(*table.columns)
+
+
 def missing_from(table: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The candidates whose key has no row yet."""
     return candidates.join(table.select(*keys), list(keys), "anti").select(*table.columns)

@@ -11,7 +11,8 @@ class TableSpec:
     """The declaration of a table.
 
     ``dated_by`` names the date that a store partitions the table by; it need not be one of the columns. A
-    ``bucketed`` table is also partitioned by a hash of the account, which a store then keeps on every row.
+    ``bucketed`` table is also partitioned by a hash of the account, which a store then keeps on every row. Within
+    those folders, a store keeps a ``clustered`` table in Spark's buckets of its key.
     ``required`` lists the columns outside the key that should not be null. ``references`` maps a rule name
     to the table whose key each row should point at. Neither is enforced on write: they are audited.
     """
@@ -21,6 +22,7 @@ class TableSpec:
     key: tuple[str, ...]
     dated_by: str | None = None
     bucketed: bool = False
+    clustered: bool = False
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     references: Mapping[str, TableSpec] = field(default_factory=dict)
@@ -150,6 +152,7 @@ PLAYLIST_CATALOG = TableSpec(
     ),
     key=("account_id", "pid"),
     bucketed=True,
+    clustered=True,
 )
 
 SONG_CATALOG = TableSpec(
@@ -157,6 +160,7 @@ SONG_CATALOG = TableSpec(
     dict(account_id="bigint", sid="bigint", name="string", available="boolean"),
     key=("account_id", "sid"),
     bucketed=True,
+    clustered=True,
 )
 
 SNAPSHOTS = (PLAYLIST_SNAPSHOTS, SONG_SNAPSHOTS, MEMBERSHIP_SNAPSHOTS)

@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, so that it means the same wherever it is used."""
+    system, target = locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = locate(spark, path)
     return system.exists(target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackdelta.operators.constraints import conform
 from trackdelta.schemas import TableSpec
-from trackdelta.sources import files
+from trackdelta.sources import bucketing, files
 
 # ``None`` among dates stands for the rows that have no date.
 Dates = Collection[date | None]
@@ -67,8 +67,10 @@ def listed(spark: SparkSession, spec: TableSpec, base: str, n_buckets: int) -> l
     return folders
 
 
-def write(rows: DataFrame, spec: TableSpec, base: str, n_buckets: int, rebalance: bool) -> None:
-    """Write ``rows`` into the new folder ``base``.
+def write(
+    rows: DataFrame, spec: TableSpec, base: str, n_buckets: int, rebalance: bool, key_buckets: int | None = None
+) -> None:
+    """Write ``rows`` into the new folder ``base``; with ``key_buckets``, as a Spark bucketed table.
 
     Rebalancing gives a quiet folder one file and splits a busy one over many tasks; sorted by key, the files compress
     well. That shuffle can be saved where each task holds plenty of rows of only a few folders already.
@@ -76,6 +78,10 @@ def write(rows: DataFrame, spec: TableSpec, base: str, n_buckets: int, rebalance
     rows, levels = conform(rows, _stored(spec)), _levels(spec, n_buckets)
     if _BUCKET in levels:
         rows = rows.withColumn(_BUCKET, account_bucket(n_buckets))
+    if key_buckets:
+        rows = rows.repartition(key_buckets, *spec.key) if rebalance else rows
+        bucketing.write(rows, spec, base, levels, key_buckets)
+        return
     if levels and rebalance:
         rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *spec.key)
     rows.write.parquet(base, partitionBy=levels or None)
@@ -86,3 +92,18 @@ def read(spark: SparkSession, spec: TableSpec, base: str, paths: list[str]) -> D
     if not paths:
         return conform(spark.range(0).where("false"), spec)
     return spark.read.schema(_stored(spec).ddl).option("basePath", base).parquet(*paths).selectExpr(*spec.columns)
+
+
+def scan(
+    spark: SparkSession, spec: TableSpec, base: str, n_buckets: int, dates: Dates | None, buckets: Buckets | None
+) -> DataFrame:
+    """The table's declared columns from everything under ``base``, with filters by which Spark prunes its folders."""
+    levels = _levels(spec, n_buckets)
+    stored = _stored(spec).plus(**{_BUCKET: "int"}) if _BUCKET in levels else _stored(spec)
+    rows = spark.read.schema(stored.ddl).parquet(base)
+    if dates is not None and spec.dated_by:
+        day = F.col(spec.dated_by)
+        rows = rows.where(day.isin(sorted(set(dates) - {None})) | (day.isNull() & F.lit(None in dates)))
+    if buckets is not None and _BUCKET in levels:
+        rows = rows.where(F.col(_BUCKET).isin(sorted({bucket % n_buckets for bucket in buckets})))
+    return rows.select(*spec.columns)

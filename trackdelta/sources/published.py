@@ -50,12 +50,7 @@ class Published:
         """The table's declared columns; with ``dates`` or ``buckets``, only from the folders that hold those."""
         if not self.has(spec):
             raise LookupError(f"the copy at {self.root} has no table {spec.name}")
-        folders = [""] if dates is None and buckets is None else self._chosen(spec, dates, buckets)
-        return partitions.read(self.spark, spec, self.path(spec), [self.path(spec) + folder for folder in folders])
-
-    def _chosen(self, spec: TableSpec, dates: Dates | None, buckets: Buckets | None) -> list[str]:
-        folders = partitions.listed(self.spark, spec, self.path(spec), self.n_buckets)
-        return partitions.chosen(spec, folders, self.n_buckets, dates, buckets)
+        return partitions.scan(self.spark, spec, self.path(spec), self.n_buckets, dates, buckets)
 
 
 class Draft(Published):
@@ -98,7 +93,8 @@ class Draft(Published):
         if dates is None and buckets is None:
             leaving, entering = [""] * files.exists(self.spark, self.path(spec)), [""]
         else:
-            leaving = self._chosen(spec, dates, buckets)
+            present = partitions.listed(self.spark, spec, self.path(spec), self.n_buckets)
+            leaving = partitions.chosen(spec, present, self.n_buckets, dates, buckets)
             entering = partitions.listed(self.spark, spec, f"{work}/new", self.n_buckets)
         files.exchange(self.spark, self.path(spec), work, leaving, entering)
         self._tables.add(spec.name)

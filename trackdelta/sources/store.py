@@ -20,12 +20,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from trackdelta.schemas import TableSpec
-from trackdelta.sources import files, partitions
+from trackdelta.sources import bucketing, files, partitions
 from trackdelta.sources.partitions import Buckets, Dates, Partition
 
 _log = logging.getLogger(__name__)
 
-N_BUCKETS = "account_buckets"
+N_BUCKETS, KEY_BUCKETS = "account_buckets", "key_buckets"
 
 _VERSIONS = "_versions"
 
@@ -90,6 +90,16 @@ class Store:
         folders = partitions.chosen(spec, self.folders(spec), self.n_buckets, dates, buckets)
         return partitions.read(self.spark, spec, base, [f"{base}/{folder}" for folder in folders])
 
+    def read_clustered(self, spec: TableSpec, buckets: Buckets) -> DataFrame:
+        """Like :meth:`read`, but Spark knows the table's buckets of its key, if it has any."""
+        folders = partitions.chosen(spec, self.folders(spec), self.n_buckets, None, buckets)
+        if not (folders and self._key_buckets(spec)):
+            return self.read(spec, buckets=buckets)
+        return bucketing.read(self.spark, spec, f"{self.root}/{spec.name}", folders, self._key_buckets(spec))
+
+    def _key_buckets(self, spec: TableSpec) -> int | None:
+        return self.notes.get(KEY_BUCKETS) if spec.clustered else None
+
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced data and the remains of stopped jobs.
 
@@ -128,7 +138,7 @@ class Store:
         """Write ``rows`` in place of the whole table, or of its folders for ``dates`` and ``buckets``."""
         write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
         base = f"{self.root}/{spec.name}/{write}"
-        partitions.write(rows, spec, base, self.n_buckets, rebalance)
+        partitions.write(rows, spec, base, self.n_buckets, rebalance, self._key_buckets(spec))
         added = [write + folder for folder in partitions.listed(self.spark, spec, base, self.n_buckets)]
         with self._lock:
             before = self._folders.get(spec.name, [])
