@@ -74,11 +74,42 @@ def before_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
         return inspect_and_write
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("parquet", "json", "save"):
+        for name in ("parquet", "json", "save", "saveAsTable"):
             patch.setattr(DataFrameWriter, name, inspected(getattr(DataFrameWriter, name)))
         yield
 
 
+def plan_nodes(plan) -> Iterator:
+    """The operators of a physical plan, also those inside adaptive stages."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        yield from plan_nodes(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        return
+    yield plan
+    for child in range(plan.children().size()):
+        yield from plan_nodes(plan.children().apply(child))
+
+
+def shuffled_rows(plan) -> list[int]:
+    """The rows written by each exchange of a plan that has run."""
+    exchanges = (node for node in plan_nodes(plan) if node.nodeName() == "Exchange")
+    return [exchange.metrics().apply("shuffleRecordsWritten").value() for exchange in exchanges]
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[int]]:
+    """Gathers the :func:`shuffled_rows` of all that is written in the block, by running each frame once beforehand."""
+    counts = []
+
+    def rehearse(rows: DataFrame) -> None:
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        counts.extend(shuffled_rows(execution.executedPlan()))
+
+    with before_each_write(rehearse):
+        yield counts
+
+
 def _arrow_table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns.items())
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)

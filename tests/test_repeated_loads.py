@@ -11,7 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.scenario import ACCOUNT, DAY_1, FIRST, SECOND, THIRD, Run, fetched
-from tests.support import AS_IF_LARGE, assert_same_rows, assert_same_tables, configured, frame, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    assert_same_tables,
+    configured,
+    frame,
+    shuffled_rows,
+    write_tables,
+)
 from trackdelta.jobs import ingest
 from trackdelta.jobs.daily import Settings, load_runs, run_daily
 from trackdelta.jobs.ingest import OPEN_RUNS, REFUSED_RUNS
@@ -144,15 +152,6 @@ def test_the_current_state_is_read_without_the_history(spark, month_store):
         assert set(pq.read_table(files, partitioning=None)["capture_id"].to_pylist()) == in_slots
 
 
-def shuffled_rows(plan) -> list[int]:
-    """The rows written by each exchange of a plan that has run."""
-    kind = plan.getClass().getSimpleName()
-    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
-        return shuffled_rows(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
-    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
-    return own + [n for child in range(plan.children().size()) for n in shuffled_rows(plan.children().apply(child))]
-
-
 @pytest.mark.parametrize("query", [changes.membership_diff, changes.song_diff])
 def test_a_store_is_compared_without_shuffling_every_days_rows(spark, month_dir, month_store, query):
     with configured(spark, AS_IF_LARGE | {"spark.sql.files.minPartitionNum": "1"}):
@@ -188,4 +187,5 @@ def test_loading_one_account_writes_and_publishes_only_its_bucket(spark, landed,
         expected = scenario_store.read(spec).union(inputs.read(spec))
         plain = spark.read.parquet(Published(spark, settings.publish_dir).path(spec))
         assert_same_rows(plain.select(*spec.columns), expected)
-    assert sum("account_bucket=" in folder for folder in store.unused_folders()) == 2
+    (replaced,) = (folder for folder in store.unused_folders() if "account_bucket=" in folder)
+    assert SONG_CATALOG.name in replaced

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.jobs.rotation import stage_rotation
-from trackdelta.operators.joins import stack
-from trackdelta.operators.merge import replace_groups
-from trackdelta.plans.captures.current import SnapshotReader
+from trackdelta.operators.bloom import narrowed, sieve
+from trackdelta.operators.joins import lookup, stack
+from trackdelta.operators.merge import changed_rows, replace_groups, upsert
+from trackdelta.plans.captures.current import SnapshotReader, reader_for_days
 from trackdelta.plans.captures.days import affected_days, newest_days, snapshot_days
-from trackdelta.plans.catalogs.upsert import FED_BY, apply_writes, captures_from, catalog_writes
+from trackdelta.plans.catalogs.upsert import FED_BY, captures_from, catalog_writes, last_writes
 from trackdelta.plans.changes.compare import membership_diff, roll_up_playlists, song_diff
 from trackdelta.schemas import (
     ACCOUNT_DAY,
@@ -49,40 +50,35 @@ def replace_days(
     days: DataFrame,
     dates: Dates,
     buckets: Buckets | None = None,
+    n_days: int | None = None,
 ) -> None:
     """Write ``rows`` in place of a log's stored rows of ``days``, even if there are none.
 
-    ``days`` lie within ``dates`` and ``buckets``. Other accounts keep their rows there, and nothing else is read.
+    ``days`` lie within ``dates`` and ``buckets``. Only the folders that hold rows of them are rewritten, which takes a
+    rerun or a late capture. Everywhere else ``rows`` are appended, and other accounts' files stay as they are.
     """
-    kept = store.read(spec, dates, buckets)
-    store.replace(spec, replace_groups(kept, _account_days(days), rows), dates, buckets)
+    days, stored = _account_days(days), store.read(spec, dates, buckets)
+    outdated = (), ()
+    if stored.inputFiles():
+        found = lookup(narrowed(stored, days, ACCOUNT_DAY, n_days), days, ACCOUNT_DAY, "semi")
+        outdated = found.agg(F.collect_set("change_date"), F.collect_set(account_bucket())).first()
+    store.replace(spec, replace_groups(store.read(spec, *outdated), days, rows), *outdated)
 
 
 def stage_comparisons(store: Store | Draft, source: Tables, days: DataFrame) -> None:
-    """Compare ``days``, reading only their and their baselines' folders of ``source``, and write the three logs.
+    """Compare ``days``, reading only their and their baselines' rows of ``source``, and write the three logs.
 
     The two large comparisons run once, and the playlist log is rolled up from what they wrote.
     """
-    days, found = materialise_measured(
-        days,
-        dates=F.collect_set("snapshot_date"),
-        baseline_dates=F.collect_set("baseline_date"),
-        buckets=F.collect_set(account_bucket()),
-        first_id=F.min(F.least("capture_id", "baseline_capture_id")),
-        last_id=F.max(F.greatest("capture_id", "baseline_capture_id")),
-    )
-    dates, buckets = found["dates"], found["buckets"]
-    if not dates:
+    compared = reader_for_days(source, days)
+    if not compared.n_days:
         return
-    both_sides = days.select("capture_id", "snapshot_date").union(days.select("baseline_capture_id", "baseline_date"))
-    reader = SnapshotReader(source, both_sides, buckets)
-    # A plain folder has no dates to prune by, but its scan can skip row groups by the range of ids.
-    in_range = F.col("capture_id").between(found["first_id"], found["last_id"])
-    snapshots = Snapshots(*(reader.read(spec, dates + found["baseline_dates"]).where(in_range) for spec in SNAPSHOTS))
+    days, snapshots = compared.days, Snapshots(*map(compared.both_sides, SNAPSHOTS))
 
     def write(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        replace_days(store, spec, rows, days, dates, buckets)
-        return store.read(spec, dates, buckets)
+        replace_days(store, spec, rows, days, compared.dates, compared.buckets, compared.n_days)
+        logged = store.read(spec, compared.dates, compared.buckets)
+        return narrowed(logged, _account_days(days), ACCOUNT_DAY, compared.n_days)
 
     songs, memberships = in_parallel(
         store.spark,
@@ -90,7 +86,7 @@ def stage_comparisons(store: Store | Draft, source: Tables, days: DataFrame) ->
         lambda: write(MEMBERSHIP_LOG, membership_diff(days, snapshots.memberships)),
     )
     # Edited songs are looked for in the new memberships only, so the baselines' are not read again.
-    snapshots = snapshots._replace(memberships=reader.read(MEMBERSHIP_SNAPSHOTS, dates).where(in_range))
+    snapshots = snapshots._replace(memberships=compared.reader.read(MEMBERSHIP_SNAPSHOTS, compared.dates))
     write(PLAYLIST_LOG, roll_up_playlists(days, snapshots, songs, memberships))
 
 
@@ -101,19 +97,27 @@ def stage_catalogs(
     captures: DataFrame,
     catalogs: Mapping[TableSpec, TableSpec] = FED_BY,
 ) -> None:
-    """Write the catalogs, each given with its snapshot table, as they are after the ``applied`` captures."""
-    writes, found = materialise_measured(
-        catalog_writes(applied, captures), dates=F.collect_set("snapshot_date"), buckets=F.collect_set(account_bucket())
-    )
-    if not (buckets := found["buckets"]):
+    """Write the catalogs, each given with its snapshot table, as they are after the ``applied`` captures.
+
+    The incoming rows are reduced to one per key and brought to the catalog's buckets; the catalog is never shuffled.
+    Only the account buckets in which a row really changes are written again.
+    """
+    writes = catalog_writes(applied, captures)
+    writes, found = materialise_measured(writes, **SnapshotReader.measures(), dates=F.collect_set("snapshot_date"))
+    if not found["buckets"]:
         return
-    reader = SnapshotReader(source, writes, buckets)
+    reader = SnapshotReader(source, writes, found["buckets"], found["extent"])
 
-    def upsert(catalog: TableSpec) -> None:
-        stored, rows = store.read(catalog, buckets=buckets), reader.read(catalogs[catalog], found["dates"])
-        store.replace(catalog, apply_writes(catalog, stored, writes, rows), buckets=buckets)
+    def update(catalog: TableSpec) -> None:
+        incoming = last_writes(catalog, writes, reader.read(catalogs[catalog], found["dates"]))
+        changes = changed_rows(store.read_clustered(catalog, found["buckets"]), incoming, catalog.key)
+        changes, changed = materialise_measured(changes, buckets=F.collect_set(account_bucket()))
+        if buckets := changed["buckets"]:
+            stored = store.read_clustered(catalog, buckets)
+            merged = upsert(stored, changes, catalog.key)
+            store.replace(catalog, merged, buckets=buckets, rebalance=not stored.inputFiles())
 
-    for_each(store.spark, catalogs, upsert)
+    for_each(store.spark, catalogs, update)
 
 
 def stage_changes(store: Store, source: Tables, days: DataFrame, applied: DataFrame, captures: DataFrame) -> None:
@@ -128,11 +132,14 @@ def stage_changes(store: Store, source: Tables, days: DataFrame, applied: DataFr
 def stage_arrivals(store: Store, source: Tables, captures: DataFrame) -> None:
     """Write captures that arrive in any order, with the logs of every day that they change.
 
-    That is a capture's own day and, for a rerun or a late capture, the account's next captured day.
+    That is a capture's own day and, for a rerun or a late capture, the account's next captured day. The
+    history of the accounts that ``captures`` do not name is never shuffled.
     """
     store.create([CAPTURES, *LOGS])
-    logged = store.read(CAPTURES)
-    arrived = materialise(captures.dropDuplicates(["capture_id"]).join(logged, "capture_id", "anti"))
+    batch = captures.dropDuplicates(["capture_id"])
+    batch, found = materialise_measured(batch, buckets=F.collect_set(account_bucket()))
+    logged = store.read(CAPTURES, buckets=found["buckets"])
+    arrived = materialise(batch.join(sieve(logged, batch, "capture_id"), "capture_id", "anti"))
     in_parallel(
         store.spark,
         lambda: stage_comparisons(store, source, affected_days(logged, arrived)),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.operators.joins import stack
+from trackdelta.operators.bloom import sieve
+from trackdelta.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup, stack
 from trackdelta.plans.captures.days import rows_of, slots
 from trackdelta.schemas import SLOT_ROWS, SLOTS, SNAPSHOTS, TableSpec
 from trackdelta.session import for_each
@@ -20,32 +21,38 @@ _CAPTURE = ["capture_id", "account_id", "snapshot_date"]
 def stage_rotation(store: Store, source: Tables, captures: DataFrame) -> None:
     """Apply captures, without committing: one of a new date moves current to baseline, a rerun replaces current.
 
-    A snapshot changes slot by its entry in ``slots``. Rows are rewritten only for the dates and account buckets in
-    which a capture enters or leaves, and ``source`` is read only for those in which one enters.
+    A snapshot changes slot by its entry in ``slots``. The rows of an entering capture are appended. Only the dates and
+    account buckets from which one leaves are copied without it, and the other accounts' rows there are not shuffled.
     """
     store.create([SLOTS, *SLOT_ROWS.values()])
     before = store.read(SLOTS)
-    held = before.select(*_CAPTURE, F.lit(True).alias("held"))
+    held = sieve(before, captures, "account_id").select(*_CAPTURE, F.lit(True).alias("held"))
     enters, leaves = F.col("held").isNull(), F.col("slot").isNull()
+
+    def folders(test: Column) -> Column:
+        return F.struct(*(F.collect_set(F.when(test, level)) for level in (F.col("snapshot_date"), account_bucket())))
+
     turnover, found = materialise_measured(
-        slots(stack([before, captures])).join(held, _CAPTURE, "full"),
-        dates=F.collect_set(F.when(enters | leaves, F.col("snapshot_date"))),
-        new_dates=F.collect_set(F.when(enters, F.col("snapshot_date"))),
-        buckets=F.collect_set(F.when(enters, account_bucket())),
+        slots(stack([held, captures])).join(held, _CAPTURE, "full"),
+        count=F.count("*"),
+        entered=folders(enters),
+        left=folders(leaves),
+    )
+    entering, leaving, concerned = (
+        broadcast_if_few(turnover.where(test).select(*_CAPTURE), found["count"]) for test in (enters, leaves, "true")
     )
-    dates, buckets = found["dates"], found["buckets"]
-    entering, staying = (turnover.where(test).select(*_CAPTURE) for test in (enters, ~enters & ~leaves))
 
     def turn_over(spec: TableSpec) -> None:
         if spec is SLOTS:
-            store.replace(SLOTS, turnover.where(~leaves))
+            store.replace(SLOTS, stack([lookup(before, concerned, "capture_id", "anti"), turnover.where(~leaves)]))
             return
-        kept = rows_of(store.read(SLOT_ROWS[spec], dates, buckets).select(*spec.columns), staying)
-        added = rows_of(source.read(spec, found["new_dates"], buckets), entering)
-        rows = kept.unionByName(added if isinstance(source, Store) else added.distinct())
-        store.replace(SLOT_ROWS[spec], rows, dates, buckets)
+        if all(found["left"]):
+            kept = lookup(store.read(SLOT_ROWS[spec], *found["left"]), leaving, "capture_id", "anti")
+            store.replace(SLOT_ROWS[spec], kept, *found["left"], rebalance=found["count"] > BROADCAST_ROWS)
+        added = rows_of(source.read(spec, *found["entered"]), entering)
+        store.append(SLOT_ROWS[spec], added if isinstance(source, Store) else added.distinct())
 
-    if dates:
+    if all(found["entered"]):
         for_each(store.spark, (*SNAPSHOTS, SLOTS), turn_over)
 
 

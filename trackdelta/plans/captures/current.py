@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trackdelta.operators.bloom import narrowed
 from trackdelta.operators.joins import lookup
-from trackdelta.plans.captures.days import CURRENT, latest_captures, rows_of
+from trackdelta.plans.captures.days import CURRENT, latest_captures, rows_of, slots
 from trackdelta.schemas import (
     CAPTURES,
     MEMBERSHIP_SNAPSHOTS,
@@ -19,43 +21,89 @@ from trackdelta.schemas import (
     SONG_SNAPSHOTS,
     TableSpec,
 )
-from trackdelta.sources.partitions import Buckets, Dates
-from trackdelta.sources.scratch import materialise
+from trackdelta.sources.partitions import Buckets, Dates, account_bucket
+from trackdelta.sources.scratch import materialise, materialise_measured
 from trackdelta.sources.store import Store
-from trackdelta.sources.tables import Tables, dates_in, read_owned
+from trackdelta.sources.tables import Folder, Tables, dates_in, read_owned
 
 
 class SnapshotReader:
-    """Reads folders that hold all rows of the ``wanted`` captures, whose accounts lie in ``buckets``.
+    """Reads all rows of the ``wanted`` captures, whose accounts lie in ``buckets``, and few others.
 
     A date comes from the current and baseline tables if all of its wanted captures are there, and otherwise from the
-    history. So an account that was last seen long ago does not bring in that day's rows of everyone else.
+    history. So an account that was last seen long ago does not bring in that day's rows of everyone else. Other
+    captures' rows in the same files are dropped at the scan. ``extent`` is that of :meth:`measures`, if it is known.
     """
 
-    def __init__(self, tables: Tables, wanted: DataFrame, buckets: Buckets):
-        self._history, self._buckets, self._from_history = tables, buckets, None
+    def __init__(self, tables: Tables, wanted: DataFrame, buckets: Buckets, extent: Row | None = None):
+        self._history, self._wanted, self._buckets, self._extent = tables, wanted, buckets, extent
+        self._from_history = None
         # The slots as last committed, since the job may be rotating them at the same time.
         self._slots = Store(tables.spark, tables.root, tables.version) if isinstance(tables, Store) else tables
         if self._slots.has(SLOTS):
-            self._from_history = dates_in(wanted.join(self._slots.read(SLOTS), "capture_id", "anti"), "snapshot_date")
+            not_in_slots = wanted.join(self._narrowed(self._slots.read(SLOTS)), "capture_id", "anti")
+            self._from_history = dates_in(not_in_slots, "snapshot_date")
+
+    @staticmethod
+    def measures(*further_ids: str) -> dict[str, Column]:
+        """The aggregates that give ``buckets`` and ``extent``, for rows that name captures in one or more columns."""
+        ids = F.array("capture_id", *further_ids)
+        ends = F.min(F.array_min(ids)).alias("first"), F.max(F.array_max(ids)).alias("last")
+        return dict(buckets=F.collect_set(account_bucket()), extent=F.struct(F.sum(F.size(ids)).alias("size"), *ends))
 
     def read(self, spec: TableSpec, dates: Dates) -> DataFrame:
         """Rows of ``dates``, as :func:`read_owned` gives them."""
         if self._from_history is None:
-            return read_owned(self._history, spec, dates, self._buckets)
+            return self._narrowed(read_owned(self._history, spec, dates, self._buckets))
         recent = self._slots.read(SLOT_ROWS[spec], set(dates) - self._from_history, self._buckets)
-        return recent.unionByName(read_owned(self._history, spec, set(dates) & self._from_history, self._buckets))
+        older = read_owned(self._history, spec, set(dates) & self._from_history, self._buckets)
+        return self._narrowed(recent.unionByName(older))
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        if self._extent is None:
+            return narrowed(rows, self._wanted, "capture_id", None)
+        # A plain folder has no dates to prune by, but its scan can skip row groups by the range of ids.
+        in_range = F.col("capture_id").between(self._extent.first, self._extent.last)
+        return narrowed(rows.where(in_range), self._wanted, "capture_id", self._extent.size)
+
+
+class ComparedDays(NamedTuple):
+    """Rows of :func:`snapshot_days`, written down and measured, with the means to read just their snapshots."""
+
+    days: DataFrame
+    n_days: int
+    dates: Dates
+    baseline_dates: Dates
+    buckets: Buckets
+    reader: SnapshotReader
+
+    def both_sides(self, spec: TableSpec) -> DataFrame:
+        return self.reader.read(spec, {*self.dates, *self.baseline_dates})
+
+
+def reader_for_days(tables: Tables, days: DataFrame) -> ComparedDays:
+    days, found = materialise_measured(
+        days,
+        **SnapshotReader.measures("baseline_capture_id"),
+        n_days=F.count("*"),
+        dates=F.collect_set("snapshot_date"),
+        baseline_dates=F.collect_set("baseline_date"),
+    )
+    both_sides = days.select("capture_id", "snapshot_date").union(days.select("baseline_capture_id", "baseline_date"))
+    reader = SnapshotReader(tables, both_sides, found["buckets"], found.pop("extent"))
+    return ComparedDays(days, reader=reader, **found)
 
 
 def _latest(tables: Tables) -> tuple[DataFrame, Callable[[TableSpec], DataFrame]]:
     """The latest captures, and a way to read as few snapshot rows as hold all of theirs."""
-    if not tables.has(SLOTS):
+    has_slots = tables.has(SLOTS)
+    if isinstance(tables, Folder) and not has_slots:
         return latest_captures(tables.read(CAPTURES)), tables.read
-    current = tables.read(SLOTS).where(F.col("slot") == CURRENT)
+    current = (tables.read(SLOTS) if has_slots else slots(tables.read(CAPTURES))).where(F.col("slot") == CURRENT)
     dates = dates_in(current, "snapshot_date")
 
     def read(spec: TableSpec) -> DataFrame:
-        return tables.read(SLOT_ROWS[spec], dates).select(*spec.columns)
+        return tables.read(SLOT_ROWS[spec] if has_slots else spec, dates).select(*spec.columns)
 
     return current.select("account_id", "capture_id"), read
 

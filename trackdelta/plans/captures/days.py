@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import ALL_DATES, known_zone, latest_date, local_date, local_time
+from trackdelta.operators.bloom import sieve
 from trackdelta.operators.joins import lookup
 from trackdelta.operators.ranking import top_k
 
@@ -81,8 +82,9 @@ def affected_days(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of :func:`snapshot_days` whose snapshot or baseline is among the ``arrived`` captures.
 
     These are the days to compare anew: a capture's own, and the next captured day if it came late or is a rerun.
+    Accounts to which nothing has arrived are dropped at the scan of ``logged``, before any shuffle or window.
     """
-    columns = ["account_id", "snapshot_date", "capture_id"]
+    columns, logged = ["account_id", "snapshot_date", "capture_id"], sieve(logged, arrived, "account_id")
     known = logged.select(*columns, F.lit(False).alias("arrived")).union(arrived.select(*columns, F.lit(True)))
     return (
         known.groupBy("account_id", "snapshot_date")

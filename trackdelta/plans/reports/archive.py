@@ -1,47 +1,91 @@
-"""Each day's report as readers saw it on that day, rebuilt from the snapshots. Later captures never change it."""
+"""Each day's report as readers saw it on that day, rebuilt from the snapshots. Later captures never change it.
+
+Beside its reports an archive keeps the versions of both catalogs, and a checksum of the captures behind each day's
+versions. So adding a day reads that day's snapshots and their baselines', and nothing older. If a capture has come
+late, the versions are made anew from its day on.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
+from trackdelta.functions.sets import fingerprint
+from trackdelta.operators.diff import diff
 from trackdelta.operators.joins import lookup
+from trackdelta.plans.captures.current import SnapshotReader, reader_for_days
 from trackdelta.plans.captures.days import snapshot_days
-from trackdelta.plans.catalogs.upsert import FED_BY, rows_as_of
+from trackdelta.plans.catalogs.upsert import FED_BY
+from trackdelta.plans.catalogs.versions import daily_writes, described_as_of, new_versions
 from trackdelta.plans.changes import compare
 from trackdelta.plans.reports import layout
-from trackdelta.schemas import CAPTURES, PLAYLIST_CATALOG, SONG_CATALOG, SONG_LOG, TableSpec
-from trackdelta.sources.exports import export_dates
-from trackdelta.sources.scratch import materialise, materialise_all, temporary_tables
-from trackdelta.sources.tables import Tables, dates_in, read_snapshots
+from trackdelta.schemas import CAPTURES, CATALOGS, PLAYLIST_CATALOG, SNAPSHOTS, SONG_CATALOG, SONG_LOG, TableSpec
+from trackdelta.session import for_each, in_parallel
+from trackdelta.sources.exports import export_dates, read_dates
+from trackdelta.sources.scratch import materialise, materialise_all, materialise_measured, temporary_tables
+from trackdelta.sources.tables import Snapshots, Tables, dates_in
+
+# Readers of the archive skip this folder, as they do every name that begins with an underscore.
+_VERSIONS = "_catalog_versions"
+
+
+def catalog_versions(tables: Tables, folder: str, spec: TableSpec) -> DataFrame:
+    """The versions of a catalog that the archive in ``folder`` holds."""
+    return read_dates(tables.spark, f"{folder}/{_VERSIONS}/{spec.name}", f"{spec.ddl}, change_date date")
+
+
+def _extend_versions(tables: Tables, so_far: DateRange, folder: str) -> None:
+    """Bring the versions up to the end of ``so_far``. The checksums are written last, so a stop only repeats work."""
+    captures, record = so_far.select(tables.read(CAPTURES), "snapshot_date"), f"{folder}/{_VERSIONS}/captures"
+    per_day = captures.groupBy(F.col("snapshot_date").alias("change_date"))
+    checksums = per_day.agg(F.to_json(fingerprint("capture_id", "account_id")).alias("captures"))
+    applied = so_far.select(read_dates(tables.spark, record, "change_date date, captures string"))
+    if not (outdated := dates_in(diff(applied, checksums, ["change_date"], ["captures"]), "change_date")):
+        return
+    due, settled = DateRange(first=min(outdated)), DateRange(last=min(outdated) - timedelta(days=1))
+    writes = daily_writes(due.select(captures, "snapshot_date"), captures)
+    writes, found = materialise_measured(writes, **SnapshotReader.measures(), dates=F.collect_set("snapshot_date"))
+    reader = SnapshotReader(tables, writes, found["buckets"], found["extent"])
+
+    def extend(spec: TableSpec) -> None:
+        earlier = settled.select(catalog_versions(tables, folder, spec))
+        added = new_versions(spec, earlier, writes, reader.read(FED_BY[spec], found["dates"]))
+        export_dates(added, f"{folder}/{_VERSIONS}/{spec.name}", due)
 
+    for_each(tables.spark, CATALOGS, extend)
+    export_dates(due.select(checksums), record, due)
 
-def lines_as_seen(tables: Tables, dates: DateRange) -> DataFrame:
-    """The :func:`layout.lines` of each captured day in ``dates``, by that day's own catalogs and memberships."""
-    captures = DateRange(last=dates.last).select(tables.read(CAPTURES), "snapshot_date")
-    days = materialise(dates.select(snapshot_days(captures), "snapshot_date"))
-    snapshots = read_snapshots(tables, dates_in(days, "snapshot_date", "baseline_date"))
+
+def _changes(tables: Tables, dates: DateRange) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The playlist and membership log rows of the captured days in ``dates``, and their song edits by playlist."""
+    compared = reader_for_days(tables, dates.select(snapshot_days(tables.read(CAPTURES)), "snapshot_date"))
+    days, snapshots = compared.days, Snapshots(*(compared.both_sides(spec) for spec in SNAPSHOTS))
     edits, moves = materialise_all(
         compare.song_edits(days, snapshots.songs), compare.membership_diff(days, snapshots.memberships)
     )
-    playlists = materialise(compare.roll_up_playlists(days, snapshots, edits, moves))
-
-    def described(log: DataFrame, catalog: TableSpec, *fields: str) -> DataFrame:
-        key = [*catalog.key, "change_date"]
-        wanted, history = log.select(*key).distinct(), tables.read(FED_BY[catalog])
-        known = rows_as_of(catalog, tables.read(catalog), captures, history, wanted)
-        return lookup(log, known.select(*key, *fields), key)
-
     playlist = ["capture_id", "pid"]
     held = compare.holders(days, edits, snapshots.memberships)
     songs = lookup(held, snapshots.playlists.select(*playlist), playlist, "semi").select(*SONG_LOG.columns, "pid")
-    items = layout.items(described(moves, SONG_CATALOG, "name", "available"), songs.distinct())
-    shown = described(playlists, PLAYLIST_CATALOG, "subscribed").fillna(False, "subscribed")
-    return layout.lines(*materialise_all(shown, items))
+    return materialise(compare.roll_up_playlists(days, snapshots, edits, moves)), moves, songs.distinct()
 
 
 def export_days(tables: Tables, dates: DateRange, folder: str, wording: Wording = DEFAULT_WORDING) -> DataFrame:
     """Put the pages of ``dates`` into the archive in ``folder``, in place of any it has, and read it all back."""
+
+    def described(log: DataFrame, catalog: TableSpec, *fields: str) -> DataFrame:
+        return described_as_of(log, catalog, tables.read(catalog), catalog_versions(tables, folder, catalog), fields)
+
     with temporary_tables(tables.spark):
-        return export_dates(layout.page(lines_as_seen(tables, dates), wording), folder, dates, rebalance=False)
+        (playlists, moves, songs), _ = in_parallel(
+            tables.spark,
+            lambda: _changes(tables, dates),
+            lambda: _extend_versions(tables, DateRange(last=dates.last), folder),
+        )
+        items = layout.items(described(moves, SONG_CATALOG, "name", "available"), songs)
+        shown = described(playlists, PLAYLIST_CATALOG, "subscribed").fillna(False, "subscribed")
+        page = layout.page(layout.lines(*materialise_all(shown, items)), wording)
+        return export_dates(page, folder, dates, rebalance=False)

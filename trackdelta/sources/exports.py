@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from datetime import date
+from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 from trackdelta.functions.dates import DateRange
 from trackdelta.sources import files
@@ -41,3 +46,32 @@ def export_dates(
     if not is_new:
         files.exchange(spark, folder, work, in_range(folder), in_range(f"{work}/new"))
     return spark.read.schema(rows.schema).load(folder, file_format).select(*rows.columns)
+
+
+def read_dates(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """What :func:`export_dates` has written to ``folder`` as Parquet; no rows if it has not been there yet."""
+    return spark.read.schema(ddl).parquet(*[folder] * files.exists(spark, folder))
+
+
+def export_files(rows: DataFrame, folder: str) -> None:
+    """Have the executors write each row's ``content`` to its ``path`` under the new ``folder``.
+
+    Spark's writers choose their own file names, so this goes through Arrow, which reaches mounted folders, HDFS and the
+    common object stores. A task that is run again writes the same files again.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    files.make_folder(spark, folder)
+    address = re.sub("^s3[an]:", "s3:", quote(files.qualified(spark, folder), safe="/:@"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(address)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                system.create_dir(f"{root}/{path}".rpartition("/")[0])
+                with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
+                    stream.write(content.as_buffer())
+            yield batch.select(["path"])
+
+    rows.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
