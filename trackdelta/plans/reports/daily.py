@@ -7,40 +7,55 @@ day drifts as the data moves on. :mod:`trackdelta.plans.history.songs` has a rep
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from trackdelta.functions.changes import CHG, is_type
 from trackdelta.functions.dates import ALL_DATES, DateRange
+from trackdelta.operators.bloom import sieve
 from trackdelta.operators.joins import lookup
 from trackdelta.plans.captures.current import in_current_playlists
 from trackdelta.schemas import MEMBERSHIP_LOG, PLAYLIST_CATALOG, PLAYLIST_LOG, SONG_CATALOG, SONG_LOG, TableSpec
-from trackdelta.sources.tables import Tables, read_accounts, read_range
+from trackdelta.sources.tables import OneAccount, Tables, read_accounts, read_range
 
 
 @dataclass(frozen=True)
 class Reports:
-    """The flat reports of ``tables`` for a range of dates. Only the logs' partitions for those dates are read."""
+    """The flat reports of ``tables`` for a range of dates, of all accounts or of one.
+
+    Only the logs' partitions for those dates are read, and of one account only its bucket of each table.
+    """
 
     tables: Tables
     dates: DateRange = ALL_DATES
+    account_id: int | None = None
 
     def playlists(self) -> DataFrame:
         """Playlist log rows with ``subscribed``. Playlists missing from the account's catalog are left out."""
-        catalog = self.tables.read(PLAYLIST_CATALOG).select(*PLAYLIST_CATALOG.key, "subscribed")
-        return lookup(self._log(PLAYLIST_LOG), catalog, PLAYLIST_CATALOG.key)
+        return self._described(PLAYLIST_LOG, PLAYLIST_CATALOG, "subscribed")
 
     def memberships(self) -> DataFrame:
         """Membership log rows with ``name`` and ``available``. Songs missing from the catalog are left out."""
-        return lookup(self._log(MEMBERSHIP_LOG), self.tables.read(SONG_CATALOG), SONG_CATALOG.key)
+        return self._described(MEMBERSHIP_LOG, SONG_CATALOG, "name", "available")
 
     def songs(self) -> DataFrame:
         """The log rows of edited songs, once for each ``pid`` that holds the song now."""
-        return in_current_playlists(self.tables, self._log(SONG_LOG).where(is_type(CHG))).drop("subscribed")
+        return in_current_playlists(self._source, self._log(SONG_LOG).where(is_type(CHG))).drop("subscribed")
 
     def account_days(self) -> DataFrame:
         """Every account on every date, quiet or not."""
-        return self.dates.each_day(read_accounts(self.tables).select("account_id"), self.tables.read(PLAYLIST_LOG))
+        accounts = read_accounts(self.tables) if self.account_id is None else self._source.account
+        return self.dates.each_day(accounts.select("account_id"), self.tables.read(PLAYLIST_LOG))
+
+    @cached_property
+    def _source(self) -> Tables:
+        return self.tables if self.account_id is None else OneAccount(self.tables, self.account_id)
 
     def _log(self, spec: TableSpec) -> DataFrame:
-        return read_range(self.tables, spec, self.dates)
+        return read_range(self._source, spec, self.dates)
+
+    def _described(self, spec: TableSpec, catalog: TableSpec, *fields: str) -> DataFrame:
+        log, known = self._log(spec), self._source.read(catalog).select(*catalog.key, *fields)
+        # The whole log names nearly every row of a catalog. That of a few days names few, and only those are shuffled.
+        return lookup(log, known if self.dates == ALL_DATES else sieve(known, log, catalog.key), catalog.key)

@@ -15,7 +15,7 @@ from trackdelta.operators.constraints import conform
 from trackdelta.operators.joins import stack
 from trackdelta.schemas import ACCOUNTS, CAPTURES, PLAYLIST_CATALOG, SNAPSHOTS, TableSpec, owned
 from trackdelta.sources import files
-from trackdelta.sources.partitions import Buckets, Dates
+from trackdelta.sources.partitions import Buckets, Dates, account_bucket
 from trackdelta.sources.published import Published
 from trackdelta.sources.store import Store
 
@@ -63,7 +63,28 @@ class Folder:
         return next((name for name in _FORMATS if files.exists(self.spark, self.path(spec.name, name))), None)
 
 
-Tables = Folder | Store | Published
+class OneAccount:
+    """One account's share of some tables. Its bucket prunes folders, and its id row groups, which are sorted by it."""
+
+    def __init__(self, tables: Folder | Store | Published, account_id: int):
+        self.spark = tables.spark
+        self.account = self.spark.sql("SELECT bigint(col1) AS account_id FROM VALUES (?)", args=[account_id])
+        self._tables, self._is_own = tables, F.col("account_id") == account_id
+        self._buckets = list(self.account.select(account_bucket()).first())
+
+    def has(self, spec: TableSpec) -> bool:
+        return self._tables.has(spec)
+
+    def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
+        """The account's rows. A plain folder's snapshots do not name their account, and come whole."""
+        if spec in SNAPSHOTS:
+            rows = read_owned(self._tables, spec, dates, self._buckets)
+        else:
+            rows = self._tables.read(spec, dates, self._buckets)
+        return rows.where(self._is_own).select(*spec.columns) if "account_id" in rows.columns else rows
+
+
+Tables = Folder | Store | Published | OneAccount
 
 
 class Snapshots(NamedTuple):
