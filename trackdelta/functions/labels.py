@@ -27,6 +27,11 @@ class Wording:
     summary: str = "歌单+%d-%d/歌曲+%d-%d"
     playlist_link: str = "https://music.example/playlist?id=%d"
     song_link: str = "https://music.example/song?id=%d"
+    # On web pages: grey italics cannot be played; the day before; the next page; continued.
+    legend: str = "灰色斜体的歌曲无法播放"
+    earlier_day: str = "前一天"
+    next_page: str = "下一页"
+    continued: str = "（续）"
 
     def playlist_columns(self) -> dict[str, Column]:
         """A playlist shows both names only if it was really renamed."""

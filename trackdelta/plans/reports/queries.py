@@ -1,5 +1,6 @@
 """Queries that report on the change logs. Each takes a range of dates, and covers all of them by default.
 
+The three flat reports can also be had for one ``account_id``, at the cost of that account.
 Those that write can be run on one ``output`` day after day: they replace the dates of their range and no others.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackdelta.functions.changes import CHANGE_TYPES, is_type
 from trackdelta.functions.dates import ALL_DATES, DateRange
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
-from trackdelta.plans.reports import archive, documents, layout, web
+from trackdelta.plans.reports import archive, documents, layout, site, web
 from trackdelta.plans.reports.daily import Reports
 from trackdelta.schemas import ACCOUNT_DAY, CAPTURES, PLAYLIST_LOG
 from trackdelta.sources.exports import export_dates
@@ -20,22 +21,28 @@ from trackdelta.sources.scratch import scratch_folder
 from trackdelta.sources.tables import dates_in, open_tables
 
 
-def playlist_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
+def playlist_report(
+    spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, account_id: int | None = None
+) -> DataFrame:
     """Playlist changes, with whether the playlist is subscribed as last known."""
-    return Reports(open_tables(spark, data_dir), dates).playlists()
+    return Reports(open_tables(spark, data_dir), dates, account_id).playlists()
 
 
-def membership_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
+def membership_report(
+    spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, account_id: int | None = None
+) -> DataFrame:
     """Songs added to and deleted from playlists, with their last known name and availability."""
-    return Reports(open_tables(spark, data_dir), dates).memberships()
+    return Reports(open_tables(spark, data_dir), dates, account_id).memberships()
 
 
-def song_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
+def song_report(
+    spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, account_id: int | None = None
+) -> DataFrame:
     """Renamed, withdrawn and restored songs, under each playlist that holds them now.
 
     The latest snapshot decides, so a song that is in no playlist any more has no row.
     """
-    return Reports(open_tables(spark, data_dir), dates).songs()
+    return Reports(open_tables(spark, data_dir), dates, account_id).songs()
 
 
 def report_items(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
@@ -115,6 +122,23 @@ def report_html(
     return dates.select(export_dates(pages, output or scratch_folder(spark, "report-html"), dates))
 
 
+def export_report_site(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = ALL_DATES,
+    wording: Wording = DEFAULT_WORDING,
+    page_lines: int = site.PAGE_LINES,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the reports as web pages that a browser opens from a folder, and list the days that the files show.
+
+    An account's pages start at ``accounts/<account_id>/index.html``. Each export replaces the whole site.
+    """
+    folder = output or scratch_folder(spark, "site")
+    site.export_site(Reports(open_tables(spark, data_dir), dates), folder, wording, page_lines)
+    return site.read_site(spark, folder)
+
+
 def report_json(
     spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, output: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """The daily report as self-contained HTML pages, one per row.
 
-They are kept as a table, since a file per account and day would be millions of tiny files. ``trackdelta page`` prints
-one for a browser.
+They are kept as a table, for a server to hand out. :mod:`trackdelta.plans.reports.site` writes files instead.
 """
 
 from __future__ import annotations
@@ -19,47 +18,57 @@ PAGE_LINES = 500
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
-_STYLE = (
+STYLE = (
     "li{list-style:none;white-space:pre-wrap}a{color:inherit}.song{margin-left:2em}"
     ".ADD{color:green}.DEL{color:firebrick}.unplayable{color:grey;font-style:italic}"
 )
 _PAGE = (
     '<!DOCTYPE html><meta charset="utf-8"><title>%1$s</title>'
-    f"<style>{_STYLE}</style>"
+    f"<style>{STYLE}</style>"
     "<h1>%1$s <small>%2$s</small></h1><ul>%3$s</ul>"
 )
-_LINE = '<li class="%s %s"><b>%s</b><a href="%s">%s</a>%s</li>'
+_LINE = '<li class="%s %s">%s</li>'
+_TITLE = '<b>%s</b><a href="%s">%s</a>'
 
 
-def _escaped(text: Column) -> Column:
+def escaped(text: Column) -> Column:
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return F.coalesce(text, F.lit(""))
 
 
+def unescaped(text: Column) -> Column:
+    for character, entity in reversed(_ENTITIES.items()):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
+def playlist_title(wording: Wording) -> Column:
+    text = {name: escaped(value) for name, value in wording.playlist_columns().items()}
+    return F.format_string(f"{_TITLE} <small>%s</small>", text["label"], text["link"], text["title"], text["preview"])
+
+
 def _playlist_line(wording: Wording) -> Column:
-    text = {name: _escaped(value) for name, value in wording.playlist_columns().items()}
-    preview = F.concat(F.lit(" <small>"), text["preview"], F.lit("</small>"))
-    return F.format_string(_LINE, F.lit("playlist"), "change_type", text["label"], text["link"], text["title"], preview)
+    return F.format_string(_LINE, F.lit("playlist"), "change_type", playlist_title(wording))
 
 
-def _song_line(wording: Wording) -> Column:
+def song_line(wording: Wording) -> Column:
     text = wording.song_columns()
 
     def name(side: str) -> Column:
         opening = F.when(text[f"{side}_greyed"], '<span class="unplayable">').otherwise("<span>")
-        return F.concat(opening, _escaped(F.col(f"{side}_name")), F.lit("</span>"))
+        return F.concat(opening, escaped(F.col(f"{side}_name")), F.lit("</span>"))
 
-    before = F.when(is_type(CHG), F.concat(name("old"), _escaped(F.lit(wording.arrow)))).otherwise("")
-    label, link, title = _escaped(text["label"]), _escaped(text["link"]), F.concat(before, name("new"))
-    return F.format_string(_LINE, F.lit("song"), "change_type", label, link, title, F.lit(""))
+    before = F.when(is_type(CHG), F.concat(name("old"), escaped(F.lit(wording.arrow)))).otherwise("")
+    label, link, title = escaped(text["label"]), escaped(text["link"]), F.concat(before, name("new"))
+    return F.format_string(_LINE, F.lit("song"), "change_type", F.format_string(_TITLE, label, link, title))
 
 
 def pages(
     report_lines: DataFrame, daily_totals: DataFrame, wording: Wording = DEFAULT_WORDING, page_lines: int = PAGE_LINES
 ) -> DataFrame:
     """The ``html`` of each account's days with changes, cut into pages of ``page_lines`` under the day's banner."""
-    markup = F.when(F.col("sid").isNull(), _playlist_line(wording)).otherwise(_song_line(wording))
+    markup = F.when(F.col("sid").isNull(), _playlist_line(wording)).otherwise(song_line(wording))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "markup")))
     bodies = (
         report_lines.withColumns({"markup": markup, "page_no": batch_number("line_no", page_lines) + 1})
@@ -67,5 +76,5 @@ def pages(
         .agg(F.count("*").alias("n_lines"), F.array_join(in_order["markup"], "").alias("body"))
     )
     banner = wording.banner_columns()
-    html = F.format_string(_PAGE, _escaped(banner["heading"]), _escaped(banner["summary"]), "body")
+    html = F.format_string(_PAGE, escaped(banner["heading"]), escaped(banner["summary"]), "body")
     return lookup(bodies, daily_totals, ACCOUNT_DAY).select(*ACCOUNT_DAY, "page_no", "n_lines", html.alias("html"))
