@@ -16,13 +16,15 @@ from trackdelta.functions.dates import DateRange
 from trackdelta.jobs import compare, maintenance
 from trackdelta.jobs.daily import Settings, run_daily
 from trackdelta.jobs.ingest import LOADED_GAPS, OPEN_RUNS, QUARANTINE, REFUSED_RUNS, ingest_runs
+from trackdelta.jobs.migration import IMPORTED_FILES, IMPORTED_RUNS, import_monitors
 from trackdelta.jobs.publish import publish
 from trackdelta.jobs.rotation import rotate
 from trackdelta.jobs.setup import FLAGGED_ROWS, initialise, load_summary
 from trackdelta.jobs.stitch import stitch
 from trackdelta.plans.history.queries import restore_playlists_as_of
+from trackdelta.plans.reports import queries as reports
 from trackdelta.plans.reports.archive import export_days
-from trackdelta.plans.reports.queries import report_html, report_json, report_json_pages, report_page
+from trackdelta.plans.reports.requests import DayRequest
 from trackdelta.registry import all_queries
 from trackdelta.schemas import ACCOUNTS, CAPTURES, FETCH_RUNS, RESPONSES, SLOT_ROWS, SLOTS, STORE_TABLES
 from trackdelta.session import build_session
@@ -34,7 +36,13 @@ from trackdelta.sources.tables import Folder, create_views, open_tables
 from trackdelta.streaming.captures import load_landing_runs, load_open_runs
 from trackdelta.streaming.landing import drain, read_landed
 
-_REPORTS = {"json": report_json, "json-pages": report_json_pages, "lines": report_page, "html": report_html}
+_REPORTS = {
+    "json": reports.report_json,
+    "json-pages": reports.report_json_pages,
+    "lines": reports.report_page,
+    "html": reports.report_html,
+    "site": reports.export_report_site,
+}
 
 _OPTIONS = {
     "select": dict(help="the query; each table is a view of its own name"),
@@ -43,6 +51,7 @@ _OPTIONS = {
     "--tables": dict(required=True, help="a store, a published copy or a plain folder of tables"),
     "--publish": dict(required=True, help="folder of the readers' copy"),
     "--output": dict(required=True, help="folder to write to"),
+    "--files": dict(required=True, help="folder of the monitors' database files, each named by its account"),
     "--markers": dict(required=True, help="folder in which run markers land as Parquet files"),
     "--first": dict(type=date.fromisoformat, help="first date, YYYY-MM-DD; the earliest by default"),
     "--last": dict(type=date.fromisoformat, help="last date, YYYY-MM-DD; the latest by default"),
@@ -65,6 +74,12 @@ def _init(spark: SparkSession, args: Namespace) -> None:
     load_summary(initialise(Store(spark, args.store), source, n_buckets=args.buckets), source).show()
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Take over monitors that each kept one account in a database file, and count the files by their problem."""
+    store = import_monitors(args.files, Folder(spark, args.input).read(ACCOUNTS), args.store, args.buckets)
+    store.read(IMPORTED_FILES).groupBy("problem").count().show(truncate=False)
+
+
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load the fetched runs, log what changed, update the catalogs and publish."""
     run_daily(spark, Settings(args.input, args.store, args.publish, args.allow_partial, args.buckets))
@@ -135,6 +150,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _REPORTS[args.format](spark, args.tables, DateRange(args.first, args.last), output=args.output)
 
 
+def _day(spark: SparkSession, args: Namespace) -> None:
+    """Print what changed in one account on one day, as JSON, from the readers' copy."""
+    print(DayRequest(spark, args.publish, args.account, args.date).document())
+
+
 def _page(spark: SparkSession, args: Namespace) -> None:
     """Print one exported web page, to be saved and opened in a browser."""
     chosen = (F.col("change_date") == args.date) & (F.col("account_id") == args.account)
@@ -167,13 +187,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query on the tables and write its result as Parquet."""
-    side_tables = (QUARANTINE, REFUSED_RUNS, OPEN_RUNS, LOADED_GAPS, FLAGGED_ROWS, SLOTS, *SLOT_ROWS.values())
+    records = (QUARANTINE, REFUSED_RUNS, OPEN_RUNS, LOADED_GAPS, FLAGGED_ROWS, IMPORTED_FILES, IMPORTED_RUNS)
+    side_tables = (*records, SLOTS, *SLOT_ROWS.values())
     create_views(open_tables(spark, args.tables), (ACCOUNTS, FETCH_RUNS, RESPONSES, *STORE_TABLES, *side_tables))
     export_parquet(spark.sql(args.select), args.output)
 
 
 _COMMANDS = {
     "init": (_init, "--input", "--store", "--buckets"),
+    "import": (_import, "--files", "--input", "--store", "--buckets"),
     "daily": (_daily, "--input", "--store", "--publish", "--allow-partial", "--buckets"),
     "ingest": (_ingest, "--input", "--store", "--allow-partial"),
     "stream": (_stream, "--input", "--markers", "--store", "--publish-to", "--allow-partial", "--every"),
@@ -185,6 +207,7 @@ _COMMANDS = {
     "repair": (_repair, "--store"),
     "publish": (_publish, "--tables", "--publish"),
     "report": (_report, "--tables", "--output", "--first", "--last", "--format"),
+    "day": (_day, "--publish", "--account", "--date"),
     "page": (_page, "--pages", "--account", "--date", "--page"),
     "archive": (_archive, "--tables", "--output", "--first", "--last"),
     "restore": (_restore, "--tables", "--as-of", "--output"),
