@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import string
+from itertools import pairwise
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -13,14 +17,20 @@ from pyspark.sql import functions as F
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, numbered_corpus, prose
 from tests.support import assert_same_rows, frame, plan_of
 from trackdelta.llm.forest import grow_forest
+from trackdelta.llm.queries import document_secrets
 from trackdelta.llm.secret_scan import (
     COMMON_WORDS,
+    Floors,
+    features_of,
     find_candidates,
     frequent_words,
+    judge,
     redact_secrets,
     scan_secrets,
     train_secret_model,
 )
+from trackdelta.llm.starter_findings import FAMILIES, starter_findings
+from trackdelta.sources.scratch import materialise
 
 FINDINGS = "candidate string, before string, after string, path string, is_secret boolean"
 
@@ -93,3 +103,96 @@ def test_without_findings_every_candidate_is_reported(spark):
     untaught = train_secret_model(frame(spark, FINDINGS, []))
     assert_same_rows(scan_secrets(numbered_corpus(spark, ["a" * 16]), untaught), [(0, 0, 16, "a" * 16, 1.0)])
     assert scan_secrets(corpus(spark, []), untaught).isEmpty()
+    assert redact_secrets(corpus(spark, []), untaught).isEmpty()
+
+
+def test_any_value_after_a_cue_is_a_candidate_and_the_other_floors_are_settings(spark):
+    cued = ["password=%s", "--db-password %s", "Password:" + " " * 500 + "%s", '{"apiKey" => "%s"}', "x://me:%s@h"]
+    documents = numbered_corpus(spark, [template % "x7" for template in (*cued, "colour=%s", "%s")])
+    expected = [(number, template.index("%s"), "x7") for number, template in enumerate(cued)]
+    assert_same_rows(find_candidates(documents).select("document.doc_id", "start", "candidate"), expected)
+    assert find_candidates(documents, floors=Floors(assigned=2, bare=2)).where("candidate = 'x7'").count() == 7
+
+
+def test_candidates_and_features_are_those_of_plain_python(spark):
+    random = Random(0)
+    parts = [" ", "  ", "=", ": ", '"', "é", "\n", "token", "--key", "userName", "aB3-x_9Zq+77", "0ff1ce", "://u:", "@"]
+    texts = ["".join(random.choices(parts, k=40)) for _ in range(200)]
+    lead = regex.compile(r"""(://[\w.%-]*:|-[\w-]+ +"?|"? *(=>|:=|[=:]) *"?)?""", regex.ASCII)
+
+    def described(candidate: str) -> dict[str, float]:
+        def changes(one: str, other: str) -> int:
+            return sum((a in one and b in other) or (a in other and b in one) for a, b in pairwise(candidate))
+
+        places = ((first, word) for word in COMMON_WORDS for first in range(len(candidate)))
+        spans = (range(n, n + len(word)) for n, word in places if candidate.lower().startswith(word, n))
+        counts = dict(
+            digit_share=sum(map(str.isdigit, candidate)),
+            capital_share=sum(map(str.isupper, candidate)),
+            hex_share=sum(character in string.hexdigits for character in candidate),
+            digit_transitions=changes(string.digits, string.ascii_letters),
+            case_transitions=changes(string.ascii_lowercase, string.ascii_uppercase),
+            symbol_transitions=changes(string.ascii_letters + string.digits, string.punctuation),
+            repeats=sum(a == b for a, b in pairwise(candidate)),
+            dictionary_coverage=len(set().union(*spans)),
+        )
+        return {name: count / len(candidate) for name, count in counts.items()}
+
+    expected = []
+    for number, text in enumerate(texts):
+        for match in regex.finditer(Floors().pattern(), text, regex.ASCII):
+            candidate = match[0][lead.match(match[0]).end() :]
+            expected.append((number, match.end() - len(candidate), candidate, *described(candidate).values()))
+    found = find_candidates(numbered_corpus(spark, texts)).withColumns(features_of(COMMON_WORDS))
+    assert len(expected) > 500
+    assert_same_rows(found.select("document.doc_id", "start", "candidate", *described("x")), expected)
+
+
+@pytest.fixture(scope="module")
+def starters(spark, small_sample_dir):
+    return materialise(starter_findings(spark.read.parquet(f"{small_sample_dir}/documents.parquet")))
+
+
+def test_families_that_are_held_out_whole_are_still_told_apart(spark, starters):
+    outcomes = []
+    for fold in range(3):
+        held_out = F.col("family").isin(list(FAMILIES)[fold::3])
+        model = train_secret_model(starters.where(~held_out))
+        outcomes += judge(starters.where(held_out), model).selectExpr("is_secret", "probability >= 0.5").collect()
+    found = outcomes.count((True, True))
+    precision, recall = (found / (found + outcomes.count(error)) for error in ((False, True), (True, False)))
+    print(f"precision {precision:.3f}, recall {recall:.3f}")
+    assert precision >= 0.8 and recall >= 0.8
+
+
+def test_random_strings_are_judged_by_where_they_stand(spark, starters):
+    templates = {
+        ("password=%s", 7): True,
+        ("login --password %s --verbose", 14): True,
+        ("password:        %s", 12): True,
+        ("mongodb+srv://admin:%s@cluster.example:27017/shop", 12): True,
+        ("![logo](data:image/gif;base64,%s==)", 120): False,
+        ("Your order no. %s has shipped", 18): False,
+        ("https://clips.example/play?clip=%s&t=42", 11): False,
+    }
+    random = Random(0)
+    cases = [
+        (template % "".join(random.choices(string.ascii_letters + string.digits, k=length)), is_secret)
+        for (template, length), is_secret in templates.items()
+        for _ in range(20)
+    ]
+    scan = scan_secrets(numbered_corpus(spark, [text for text, _ in cases]), train_secret_model(starters))
+    reported = {row.doc_id for row in scan.collect()}
+    wrong = [number // 20 for number, (_, is_secret) in enumerate(cases) if (number in reported) != is_secret]
+    assert max(map(wrong.count, range(len(templates)))) <= 2, wrong
+
+
+def test_the_scan_finds_the_credentials_of_the_sample_documents_and_little_else(spark, large_sample_dir):
+    forms = r'(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|AKIA[0-9A-Z]{16}'
+    table = pq.read_table(f"{large_sample_dir}/documents.parquet", columns=["doc_id", "text"])
+    texts = dict(zip(*table.to_pydict().values()))
+    rows = document_secrets(spark, large_sample_dir).collect()
+    assert all(texts[row.doc_id][row.start : row.start + row.length] == row.secret for row in rows)
+    found = {(row.doc_id, row.start) for row in rows}
+    planted = {(doc_id, match.start()) for doc_id, text in texts.items() for match in re.finditer(forms, text, re.I)}
+    assert len(planted & found) >= 0.98 * max(len(planted), len(found)) > 0

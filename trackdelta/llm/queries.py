@@ -17,7 +17,9 @@ from trackdelta.llm.near_dedup import NearDedupSettings, near_duplicate_groups
 from trackdelta.llm.neighbours import build_index, search
 from trackdelta.llm.packing import balance_steps, pack_documents
 from trackdelta.llm.quality import quality_score, train_quality_model
+from trackdelta.llm.secret_scan import COMMON_WORDS, frequent_words, scan_secrets, train_secret_model
 from trackdelta.llm.sharding import assign_shards, shard_of
+from trackdelta.llm.starter_findings import starter_findings
 from trackdelta.sources.scratch import materialise, scratch_folder
 
 MIN_QUALITY = 0.3
@@ -63,6 +65,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str, findings: DataFrame | None = None) -> DataFrame:
+    """The credentials in every document, with their spans. A document's ``source`` stands for its path.
+
+    The forest learns from reviewed ``findings`` if there are any, and otherwise from starter ones.
+    """
+    documents = read_corpus_table(spark, data_dir)
+    findings = starter_findings(documents) if findings is None else findings
+    model = train_secret_model(findings, [*COMMON_WORDS, *frequent_words(documents)])
+    return scan_secrets(documents, model, path="source")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every document with the one that stays of its equals. With a ``state_dir``, later runs read only new files."""
     stream = ExactDeduplicator(spark, f"{data_dir}/documents.parquet", state_dir or scratch_folder(spark, "dedup"))

@@ -19,17 +19,14 @@ from trackdelta.llm.forest import grow_forest
 from trackdelta.operators.joins import lookup
 from trackdelta.sources.scratch import materialise, materialise_measured
 
-# A candidate is a value of 8 or more characters after = or :, or any token of 16 or more, which may have dotted parts.
-_ASSIGNMENT = r"""[=:][ \t]{0,4}["']?"""
-_VALUE = r"""(?!//)[!#-%*+\-./0-9?@A-Z^_a-z~]{7,}[!#-%*+\-/0-9@A-Z^_a-z~]"""
-_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?![ \t]{0,4}[=:][ \t]{0,4}[\w\"'])"
-_CANDIDATE = rf"(?:{_ASSIGNMENT}{_VALUE}|{_TOKEN})(?:={{1,2}}(?![\w\"']))?"
-
 _CONTEXT_CHARACTERS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 
+# How the keys and tokens of widely used services begin.
+VENDOR_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+
 # Words that announce a credential, and words that announce some other random-looking string.
-_SECRET_CUES = "pass|pwd|secret|token|key|auth|bearer|credential"
+_SECRET_CUES = "password|passphrase|passwd|pass|pwd|secret|token|key|auth(?!or)|bearer|credentials?"
 _HARMLESS_CUES = r"sha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|integrity|version|(?<![a-z])id(?![a-z])"
 _SAMPLE_CUES = "example|sample|dummy|fake|placeholder"
 
@@ -49,6 +46,30 @@ COMMON_WORDS = tuple(
     """.split()
 )
 
+# What may lead up to a value: the user in an address, an option or scheme that asks for a credential, an assignment.
+_USER = r"://[\w.%-]*+:"
+_OPTION = rf"""(?:(?<![\w-])-[\w-]++(?<=(?i:{_SECRET_CUES}))|[Bb]earer)[ \t]++["']?"""
+_ASSIGNMENT = r"""(?:=>|:=|[=:])[ \t]*+["']?"""
+_BEFORE_ASSIGNMENT = r"""["']?[ \t]*+"""
+_IN_VALUE = r"!#-%*+\-/0-9@A-Z^_a-z~"
+
+
+@dataclass(frozen=True)
+class Floors:
+    """The fewest characters of a candidate that no cue announces. After a cue, a value of any length is one."""
+
+    assigned: int = 8
+    bare: int = 16
+
+    def pattern(self) -> str:
+        value = rf"(?!//)[{_IN_VALUE}.?]*[{_IN_VALUE}]"
+        cued = rf"(?<=\w)(?={_BEFORE_ASSIGNMENT}[=:])(?<=(?i:{_SECRET_CUES})){_BEFORE_ASSIGNMENT}{_ASSIGNMENT}"
+        uncued = rf"{_ASSIGNMENT}(?=[{_IN_VALUE}.?]{{{self.assigned - 1},}}[{_IN_VALUE}])"
+        token = rf"(?<![\w+/-])[\w+/-]{{{self.bare},}}+(?:\.[\w-]{{{self.bare},}}+){{0,2}}"
+        is_name = rf"""[ \t]*+[=:][ \t]*+[\w"']"""
+        kinds = rf"{_USER}[^\s@/]++(?=@)|(?:{cued}|{_OPTION}|{uncued}){value}|{token}(?!{is_name})"
+        return rf"(?:{kinds})(?:={{1,2}}(?![\w=]))?"
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -57,26 +78,28 @@ class SecretModel:
     """SQL for the probability that a candidate is a secret."""
 
 
-def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
+def find_candidates(documents: DataFrame, path: str | None = None, floors: Floors = Floors()) -> DataFrame:
     """Every ``candidate`` of every whole text: its ``document``, its ``start`` in characters from 0, the text
     ``before`` and ``after`` it, and the document's ``path``, taken from the column of that name if one is given."""
     named = documents.select(
         F.monotonically_increasing_id().alias("row"),
         identity().alias("document"),
         (F.col(path) if path else F.lit(None)).cast("string").alias("path"),
-        F.regexp_extract_all(text_or_empty(), F.lit(_CANDIDATE), 0).alias("match"),
-        F.split(text_or_empty(), _CANDIDATE).alias("gap"),
+        F.regexp_extract_all(text_or_empty(), F.lit(floors.pattern()), 0).alias("match"),
+        F.split(text_or_empty(), floors.pattern()).alias("gap"),
     ).withColumn("next_gap", F.slice("gap", 2, F.size("match")))
     parts = F.posexplode(F.arrays_zip("gap", "match", "next_gap")).alias("number", "part")
     found = named.select("row", "document", "path", parts).select("*", "part.*").where("match IS NOT NULL")
-    lead = F.regexp_extract("match", f"^{_ASSIGNMENT}", 0)
+    lead = F.regexp_extract("match", f"^(?:{_USER}|{_OPTION}|{_BEFORE_ASSIGNMENT}{_ASSIGNMENT})", 0)
+    # However many blanks lie between them, a value stays next to its name.
+    before = F.concat("gap", F.regexp_replace(lead, r"[ \t]+", " "))
     candidates = found.select(
         "row",
         "number",
         "document",
         "path",
         F.substr("match", F.length(lead) + 1).alias("candidate"),
-        F.right(F.concat("gap", lead), F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+        F.right(before, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
         F.left("next_gap", F.lit(_CONTEXT_CHARACTERS)).alias("after"),
         (F.length("gap") + F.length("match")).alias("advance"),
     )
@@ -102,13 +125,15 @@ def _covered_letters(dictionary: Iterable[str]) -> Column:
     return F.expr(f"aggregate({runs}, 0, (total, run) -> total + {covered})")
 
 
-def _features(dictionary: Iterable[str]) -> dict[str, Column]:
+def features_of(dictionary: Iterable[str]) -> dict[str, Column]:
     """The numbers that the forest judges a candidate by."""
     length = F.length("candidate")
     before, after, path = (F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
     previous_word = F.regexp_extract(before, r"([\w-]+)\W*$", 1)
     around = F.concat_ws(" ", before, after)
 
+    in_address = before.rlike(f"{_USER}$") & after.startswith("@")
+
     def share(pattern: str) -> Column:
         return F.regexp_count("candidate", F.lit(pattern)) / length
 
@@ -122,12 +147,14 @@ def _features(dictionary: Iterable[str]) -> dict[str, Column]:
         "symbol_transitions": share(r"\p{Alnum}(?=\p{Punct})|\p{Punct}(?=\p{Alnum})"),
         "repeats": share(r"(.)(?=\1)"),
         "dictionary_coverage": _covered_letters(dictionary) / length,
+        "vendor_prefix": F.col("candidate").rlike(f"^({'|'.join(VENDOR_PREFIXES)})"),
         "sample_path": path.rlike(_SAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
         "generated_path": path.rlike(_GENERATED_PATHS),
         "assigned": before.rlike(f"{_ASSIGNMENT}$"),
-        "follows_secret_cue": previous_word.rlike(_SECRET_CUES),
+        "follows_secret_cue": previous_word.rlike(_SECRET_CUES) | in_address,
         "follows_harmless_cue": previous_word.rlike(_HARMLESS_CUES),
+        "is_called": after.startswith("("),
         "near_secret_cue": around.rlike(_SECRET_CUES),
         "near_sample_cue": around.rlike(_SAMPLE_CUES),
     }
@@ -148,7 +175,7 @@ def train_secret_model(
     out. If none is left, nothing speaks against any candidate, and the model reports them all.
     """
     words = tuple(sorted({word for word in map(str.lower, dictionary) if re.fullmatch("[a-z]+", word)}))
-    features = _features(words)
+    features = features_of(words)
     labelled = findings.select("candidate", "before", "after", "path", F.col("is_secret").cast("double"))
     labelled = labelled.where("candidate != '' AND is_secret IS NOT NULL").distinct()
     sample = labelled.orderBy(F.xxhash64(F.lit(seed), *labelled.columns)).limit(max_examples)
@@ -158,15 +185,19 @@ def train_secret_model(
     return SecretModel(words, forest)
 
 
-def _secrets(documents: DataFrame, model: SecretModel, path: str | None, threshold: float) -> DataFrame:
-    described = find_candidates(documents, path).withColumns(_features(model.dictionary))
-    # Behind a generator, the filter cannot be rewritten into one that computes a feature again at every split.
-    scored = described.withColumn("probability", F.explode(F.array(F.expr(model.forest))))
-    return scored.where(F.col("probability") >= threshold)
+def judge(candidates: DataFrame, model: SecretModel) -> DataFrame:
+    """Add the features and the ``probability`` of being a secret to candidates or findings."""
+    described = candidates.withColumns(features_of(model.dictionary))
+    # Behind a generator, a filter cannot be rewritten into one that computes a feature again at every split.
+    return described.withColumn("probability", F.explode(F.array(F.expr(model.forest))))
+
+
+def _secrets(documents: DataFrame, model: SecretModel, path: str | None, threshold: float, floors: Floors) -> DataFrame:
+    return judge(find_candidates(documents, path, floors), model).where(F.col("probability") >= threshold)
 
 
 def scan_secrets(
-    documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5
+    documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5, floors: Floors = Floors()
 ) -> DataFrame:
     """One row per secret: ``doc_id``, ``start`` and ``length`` in characters, ``secret`` and its ``probability``.
 
@@ -174,17 +205,26 @@ def scan_secrets(
     document's path, which may be null. Every row is scanned, also a repeated one or one without an id. No other
     column is read, and no rows give no findings.
     """
-    return _secrets(documents, model, path, threshold).select(
+    return _secrets(documents, model, path, threshold, floors).select(
         "document.doc_id", "start", F.col("length").cast("bigint"), F.col("candidate").alias("secret"), "probability"
     )
 
 
 def redact_secrets(
-    documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5, mask: str = "[SECRET]"
+    documents: DataFrame,
+    model: SecretModel,
+    path: str | None = None,
+    threshold: float = 0.5,
+    floors: Floors = Floors(),
+    mask: str = "[SECRET]",
 ) -> DataFrame:
-    """Every row with all its columns, and with ``mask`` wherever its text holds a string found to be a secret."""
+    """Every row with all its columns, and with ``mask`` wherever its text holds a string found to be a secret.
+
+    Null texts stay null, repeated rows stay repeated, and no rows give no rows.
+    """
     longest_first = F.sort_array(F.collect_set(F.struct("length", "candidate")), asc=False)["candidate"]
-    secrets = _secrets(documents, model, path, threshold).groupBy("document").agg(longest_first.alias("secrets"))
+    secrets = _secrets(documents, model, path, threshold, floors)
+    secrets = secrets.groupBy("document").agg(longest_first.alias("secrets"))
     rows = documents.select(identity().alias("document"), F.struct("*").alias("columns"))
     found = F.coalesce("secrets", F.array())
     masked = F.aggregate(found, F.col("columns.text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
