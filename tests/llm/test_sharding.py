@@ -59,3 +59,8 @@ def test_no_rows_give_no_rows_and_no_shards_is_an_error(spark):
     assert assign_shards(corpus(spark, []), "doc_id", 8).isEmpty()
     with pytest.raises(ValueError):
         assign_shards(corpus(spark, []), "doc_id", 0)
+
+
+def test_no_rows_write_no_shards(spark, tmp_path):
+    write_shards(corpus(spark, []), "doc_id", 4, f"{tmp_path}/shards")
+    assert (tmp_path / "shards").is_dir() and not list(tmp_path.glob("shards/shard=*"))

@@ -69,7 +69,10 @@ def moved_rows(rows: DataFrame, key: str, n_shards: int, new_n_shards: int) -> D
 
 
 def write_shards(rows: DataFrame, key: str, n_shards: int, output: str) -> None:
-    """Write ``output/shard=N`` as Parquet. A shard may be many files, which by name are in the order of its slots."""
+    """Write ``output/shard=N`` as Parquet. A shard may be many files, which by name are in the order of its slots.
+
+    A shard without rows has no folder, so no rows give an empty ``output``.
+    """
     sharded = rows.withColumn("shard", shard_of(rows, key, n_shards))
     ordered = sharded.repartitionByRange("shard", key).sortWithinPartitions("shard", key)
     ordered.write.partitionBy("shard").parquet(output)
