@@ -1,38 +1,44 @@
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, groups_by_brute_force, numbered_corpus, prose
 from tests.support import assert_same_rows, frame, plan_of
-from trackdelta.llm.line_dedup import (
-    edit_similar,
-    fingerprint_lines,
-    normalised_words,
-    remove_repeated_lines,
-    word_codes,
-)
-from trackdelta.llm.prefixes import prefix_keys
+from trackdelta.llm import simhash
+from trackdelta.llm.edit_distance import allowed_edits, within_edits
+from trackdelta.llm.line_dedup import LineDedupSettings, fingerprint_lines, normalised_words, remove_repeated_lines
 from trackdelta.llm.queries import deduplicated_lines
-from trackdelta.llm.simhash import with_fingerprints
 
 
-def fingerprints(spark, lines: list[str]) -> dict[str, np.ndarray]:
-    rows = with_fingerprints(frame(spark, "line string", zip(set(lines))), ["line"], F.split("line", " "))
-    return {row.line: np.array(row.fingerprint) for row in rows.collect()}
+def normalised(line: str) -> str:
+    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
+
+
+def levenshtein(text: str, other: str) -> int:
+    """The exact distance, with each column of the table held as the bits of two integers (Myers, 1999)."""
+    places = defaultdict(int)
+    for place, character in enumerate(text):
+        places[character] |= 1 << place
+    rises = every = (1 << len(text)) - 1
+    falls = 0
+    for character in other:
+        level = (((places[character] & rises) + rises) ^ rises) | places[character] | falls
+        grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (shrinks | ~(level | grows)) & every, grows & level & every
+    return len(other) + rises.bit_count() - falls.bit_count()
 
 
 def is_similar(line: str, other: str) -> bool:
-    words, others = line.split(), other.split()
-    row = list(range(len(others) + 1))
-    for word in words:
-        above, row = row, [row[0] + 1]
-        for place, counterpart in enumerate(others):
-            row.append(min(above[place] + (word != counterpart), above[place + 1] + 1, row[-1] + 1))
-    return 5 * row[-1] <= max(len(words), len(others))
+    allowed = max(len(line), len(other)) // 5
+    return abs(len(line) - len(other)) <= allowed and levenshtein(line, other) <= allowed
 
 
 def test_words_are_the_runs_of_letters_and_digits(spark):
@@ -43,63 +49,85 @@ def test_words_are_the_runs_of_letters_and_digits(spark):
     assert frame(spark, "line string", zip(lines)).where(~normalised_words(F.col("line")).eqNullSafe(runs)).isEmpty()
 
 
-def test_each_bit_is_the_majority_of_the_distinct_words(spark):
-    lines = ["a", "a b", "a a a b c", prose(1, 50), prose(2, 3000)]
-    ballot = "transform(sequence(0, 3), part -> xxhash64(xxhash64(word), part))"
-    ballots = f"transform(array_distinct(split(line, ' ')), word -> {ballot})"
-    found = fingerprints(spark, lines)
-    for line, hashes in frame(spark, "line string", zip(lines)).selectExpr("line", ballots).collect():
-        votes = np.unpackbits(np.array(hashes).view(np.uint8), axis=1)
-        assert np.array_equal(np.unpackbits(found[line].view(np.uint8)), votes.mean(axis=0) > 0.5)
+@pytest.mark.parametrize("n_voters", [3, 4, 5])
+def test_each_block_is_the_majority_of_its_panel(spark, n_voters):
+    lines = frame(spark, "line string", zip(["a", "a b", "a a a b c", prose(1, 50), prose(2, 3000)]))
+    rings = lines.select(F.explode(F.array(simhash.as_ring(F.expr("transform(split(line, ' '), w -> xxhash64(w))")))))
+    for ring, blocks in rings.select("col", simhash.fingerprint(F.col("col"), 8, n_voters)).collect():
+        for point, block in zip(range(-(2**63), 2**63, 2**61), blocks, strict=True):
+            panel = (sorted(set(ring), key=lambda voter: (voter - point) % 2**64) * n_voters)[:n_voters]
+            votes = np.unpackbits(np.array(panel)[:, None].view(np.uint8), axis=1)
+            assert np.array_equal(np.unpackbits(np.array([block]).view(np.uint8)), votes.mean(axis=0) > 0.5)
 
 
 def test_lines_are_shuffled_once_for_their_fingerprints(spark):
-    assert plan_of(fingerprint_lines(corpus(spark, ODD_ROWS), 0.8)).count("Exchange") == 1
+    assert plan_of(fingerprint_lines(corpus(spark, ODD_ROWS))).count("Exchange") == 1
 
 
 def test_edit_similarity_agrees_with_plain_levenshtein(spark):
     random = Random(0)
     lines = [" ".join(random.choices(["a", "ab", "é"], k=random.randint(1, 11))) for _ in range(150)]
-    lines += [f"{lead}{edited(prose(0, 120), 0, n_edits)}" for lead in ("", "moved ") for n_edits in (0, 23, 24, 25)]
+    lines += [f"{lead}{edited(prose(0, 120), 0, n_edits)}" for lead in ("", "moved ") for n_edits in (0, 23, 30, 60)]
     pairs = [(line, other) for line in lines for other in lines]
-    similar = edit_similar(*(word_codes(F.split(name, " ")) for name in ("line", "other")), 0.8)
+    similar = within_edits(F.col("line"), F.col("other"), allowed_edits(F.length("line"), F.length("other"), 0.8))
     found = frame(spark, "line string, other string", pairs).where(similar)
     assert_same_rows(found, [pair for pair in pairs if is_similar(*pair)])
 
 
-@pytest.mark.parametrize("min_similarity", [0.3, 0.5, 0.75, 0.8, 0.9, 1.0])
-@pytest.mark.parametrize("run", [3, 4])
-def test_similar_lines_always_share_a_key(spark, min_similarity, run):
-    random = Random(0)
-    lines = [" ".join(random.choices(["a", "ab", "é"], k=random.randint(1, 12))) for _ in range(300)]
-    words = F.split("line", " ")
-    keyed = frame(spark, "line string", zip(lines)).select(word_codes(words), prefix_keys(words, min_similarity, run))
-    pairs = keyed.toDF("codes", "keys").crossJoin(keyed.toDF("other", "other_keys"))
-    apart = pairs.where("NOT arrays_overlap(keys, other_keys)")
-    assert apart.where(edit_similar(F.col("codes"), F.col("other"), min_similarity)).count() == 0
-
-
-@pytest.mark.parametrize("sliced", [False, True])
-def test_every_copy_at_the_threshold_is_removed(spark, monkeypatch, sliced):
-    if sliced:
-        monkeypatch.setattr("trackdelta.llm.line_dedup._SLICE_KEYS", 500)
-        monkeypatch.setattr("trackdelta.llm.line_dedup.TILE_ROWS", 1)
+def test_no_pair_passes_with_fewer_edits_than_it_needs(spark):
+    texts = [prose(seed, 40, vocabulary=3 + seed) for seed in range(200)]
+    pairs = [(text, edited(text, seed, seed % 9)[seed % 50 :]) for seed, text in enumerate(texts)]
+    rows = frame(spark, "line string, other string", pairs).withColumn("needed", F.levenshtein("line", "other"))
+    assert_same_rows(rows, [(*pair, levenshtein(*pair)) for pair in pairs])
+    assert rows.where("needed > 0").where(within_edits(F.col("line"), F.col("other"), F.col("needed") - 1)).isEmpty()
+
+
+def test_copies_with_every_fifth_word_edited_are_removed(spark):
     lines = []
-    for seed, n_words in enumerate([5, 6, 9, 10, 14, 15, 25, 40, 60] * 4):
+    for seed, n_words in enumerate([5, 6, 9, 10, 14, 15, 25, 40, 60] * 20):
         words = prose(seed, n_words).split()
         lines.append(" ".join(words))
         for place in reversed(range(2, n_words - 2, 5)):
-            words[place : place + 1] = [["new"], [], ["new", words[place]], ["too", "far"]][seed // 9]
+            words[place : place + 1] = [["new"], [], ["new", words[place]], ["too", "far"], ["newer"]][seed // 9 % 5]
         lines.append(" ".join(words))
-    groups = groups_by_brute_force(lines, is_similar)
-    expected = [line if groups[line].isdisjoint(lines[:place]) else "" for place, line in enumerate(lines)]
-    assert expected.count("") == 28
-
+    expected = {place for place in range(1, len(lines), 2) if is_similar(lines[place - 1], lines[place])}
     cleaned = remove_repeated_lines(numbered_corpus(spark, lines))
-    assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate(expected))
-
-
-def test_groups_are_those_of_all_pairs(spark):
+    removed = {row.original.doc_id for row in cleaned.where("text = ''").collect()}
+    assert removed <= expected and len(removed) >= 0.95 * len(expected) > 100
+
+
+def test_nearly_all_near_repeats_of_the_sample_are_removed_and_nothing_else(spark, small_sample_dir):
+    texts = pq.read_table(f"{small_sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    lines = {(row["doc_id"], n): normalised(line) for row in texts for n, line in enumerate(row["text"].split("\n"))}
+    firsts = {line: place for place, line in reversed(lines.items()) if line}
+    exact = {place for place, line in lines.items() if line and firsts[line] != place}
+
+    # An edit spoils at most three runs of three characters, so lines that share too few of them cannot be similar.
+    distinct = sorted(firsts, key=len)
+    lengths, holders = np.array([*map(len, distinct)]), defaultdict(list)
+    similar = set()
+    for number, line in enumerate(distinct):
+        counts = Counter(line[first : first + 3] for first in range(len(line) - 2))
+        runs = [(run, repeat) for run, n in counts.items() for repeat in range(n)]
+        shortest = lengths.searchsorted(len(line) - len(line) // 5)
+        earlier = [other for run in runs for other in holders[run][bisect_left(holders[run], shortest) :]]
+        shared = np.bincount(np.array(earlier, int), minlength=number)[shortest:]
+        for other in np.flatnonzero(shared >= len(runs) - 3 * (len(line) // 5)) + shortest:
+            if is_similar(line, distinct[other]):
+                similar.add(frozenset({firsts[line], firsts[distinct[other]]}))
+        for run in runs:
+            holders[run].append(number)
+    groups = groups_by_brute_force(frozenset().union(*similar), lambda *pair: frozenset(pair) in similar)
+    near = {place for place, group in groups.items() if place != min(group)}
+
+    cleaned = deduplicated_lines(spark, small_sample_dir).collect()
+    removed = {(row.doc_id, n) for row in cleaned for n in row.removed_lines}
+    assert exact <= removed <= exact | near
+    assert len(removed & near) >= 0.95 * len(near) > 0
+
+
+@pytest.mark.parametrize("tile_rows", [256, 2])
+def test_groups_are_those_of_all_pairs(spark, tile_rows):
     random, chain, original = Random(0), [prose(20, 40)], prose(21, 30)
     for step in range(15):
         chain.append(edited(chain[-1], step, 1))
@@ -114,7 +142,7 @@ def test_groups_are_those_of_all_pairs(spark):
 
     starts = range(0, len(lines), 3)
     documents = numbered_corpus(spark, ["\n".join(lines[n : n + 3]) for n in starts])
-    cleaned = remove_repeated_lines(documents)
+    cleaned = remove_repeated_lines(documents, LineDedupSettings(tile_rows=tile_rows))
     expected = ["\n".join(lines[place] for place in range(n, n + 3) if stays[place]) for n in starts]
     assert_same_rows(cleaned.select("original.doc_id", "text"), enumerate(expected))
 
@@ -137,7 +165,7 @@ def test_hand_traced_and_odd_rows(spark):
     assert_same_rows(cleaned.selectExpr("original.doc_id", "original.text AS given", "text", "removed"), cases)
 
 
-def test_short_and_unspaced_lines_are_compared_in_characters(spark):
+def test_lines_of_every_length_and_script_are_compared_in_characters(spark):
     # These notices are made up for the test.
     notice = "本站歌曲仅供试听，请勿用于商业用途，如有侵权请联系我们，我们会尽快处理，感谢您的支持，欢迎再次光临"
     cases = [
@@ -146,6 +174,10 @@ def test_short_and_unspaced_lines_are_compared_in_characters(spark):
         ("Copyright 2019 Another House", True),
         ("Subscribe to news letter", True),
         ("Subscribe to newsletter", False),
+        ("Join our weekly newsletter", True),
+        ("Join our weekly news letter", False),
+        ("My neighbour likes the colour of autumn", True),
+        ("My neighbor likes the color of autumn", False),
         ("Room 101", True),
         ("Room 237", True),
         (notice, True),
@@ -159,7 +191,7 @@ def test_short_and_unspaced_lines_are_compared_in_characters(spark):
 
 
 def test_tables_too_large_to_broadcast_give_the_same_texts(spark, monkeypatch):
-    monkeypatch.setattr("trackdelta.llm.corpus._BROADCAST_ROWS", 0)
+    monkeypatch.setattr("trackdelta.operators.joins.BROADCAST_ROWS", 0)
     own = [prose(seed, 15) for seed in range(20)]
     texts = [f"Share this\n{line}\n{'Read more' if n % 2 else 'READ MORE!'}" for n, line in enumerate(own)]
     cleaned = remove_repeated_lines(numbered_corpus(spark, texts))

@@ -1,12 +1,13 @@
 """Removal of lines that recur, exactly or nearly, anywhere in a corpus, in DataFrame operations only.
 
-Each distinct line is normalised and fingerprinted with keys, one of which any similar line is certain to share. Lines
-that share a key are linked if their edit similarity is high enough, and of each connected group the first occurrence
-stays. Edits are counted in words, and also in characters where words are too coarse a measure.
+Each distinct line is normalised and given a SimHash fingerprint. Lines that share one of its blocks, and are close in
+length and Hamming distance, are linked if their edit similarity in characters is high enough. Of each connected group
+the first occurrence stays. Pairs that prove to differ exist only inside a join, never as rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, digits
 
@@ -14,31 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.functions.evaluation import computed_once
+from trackdelta.llm import simhash
 from trackdelta.llm.buckets import connect_buckets
-from trackdelta.llm.corpus import broadcast_if_few, identity, settle, settle_alone, settle_measured
-from trackdelta.llm.prefixes import edit_share, prefix_keys
-from trackdelta.operators.joins import TILE_ROWS, lookup, stack, tiled_join
+from trackdelta.llm.corpus import identity, settle, settle_alone, settle_measured
+from trackdelta.llm.edit_distance import allowed_edits, within_edits
+from trackdelta.operators.joins import broadcast_if_few, lookup, stack, tiled_join
 from trackdelta.sources.scratch import materialise, materialise_measured, release
 
 # Identical lines are recognised by these two 64-bit hashes.
 _DIGEST = ["high", "low"]
 
-# For Levenshtein each word is hashed to one of the characters beyond the basic plane.
-_FIRST_CODE, _N_CODES = 0x10000, 0x100000
-_LONG_LINE_WORDS = 100
-
-# Longer runs are shared by chance less often, but a line needs more of them. Results do not depend on this.
-_RUN_WORDS, _RUN_CHARACTERS = 3, 4
-
-# Each word marks one of the 256 bits of these columns.
-_MARKS = [f"marks{part}" for part in range(4)]
-_OUTLINE = ["size", "length", *_MARKS]
-
-# Many keys are worked through in slices, one after the other, so that the disk holds the shuffles of only one.
-_SLICE_KEYS, _MAX_SLICES = 16_000_000, 4
-
-_SHORT_LINE_WORDS = 4
-_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
+# A line's words vote on its fingerprint, but for the shortest, which most lines share. If it has few, or is written
+# without spaces, its runs of bytes vote. Lines in between get both fingerprints, and so can meet either kind.
+_SHORTEST_WORD, _RUN_BYTES = 4, 5
+_ENOUGH_WORDS, _FEW_WORDS = 7, 10
+_UNSPACED_WORD_BYTES = 16
 
 _IN_WORD = r"\p{L}\p{M}\p{N}"
 
@@ -47,157 +38,122 @@ _PLAIN = f"{ascii_lowercase}{digits} "
 _CLAUSE = f"((?:[{_PLAIN}]+|[{_IN_WORD}]+)*+)[^{_IN_WORD}]*"
 
 
-def normalised_words(line: Column) -> Column:
-    """The line's runs of letters and digits, in lower case. It takes a match per clause rather than per word."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " "), "")
-
-
-def _allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
-    edits, units = edit_share(min_similarity).as_integer_ratio()
-    return (F.greatest(length, other_length).cast("bigint") * edits / units).cast("int")
-
-
-def _spelling(words: Column) -> Column:
-    """The normalised line if it has few words or is mostly in a script without spaces, and otherwise null."""
-
-    def if_coarse(line: Column) -> Column:
-        # Those scripts take three bytes or more a character, which spares most lines the pattern.
-        wide = F.octet_length(line) > 2 * F.length(line)
-        unspaced = wide & (2 * F.regexp_count(line, F.lit(f"[{_UNSPACED}]")) > F.length(line))
-        return F.when((F.size(words) <= _SHORT_LINE_WORDS) | unspaced, line)
-
-    return computed_once(F.array_join(words, " "), if_coarse)
-
-
-def word_codes(words: Column) -> Column:
-    """A string with one character per word. Two different words get the same one about once in a million times."""
-    codes = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), _N_CODES) + _FIRST_CODE), 8, "0"))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+@dataclass(frozen=True)
+class LineDedupSettings:
+    """What counts as a repeat, and how hard to look for one.
 
-
-def edit_similar(codes: Column, other: Column, min_similarity: float) -> Column:
-    """Whether 1 - Levenshtein distance / greater length reaches ``min_similarity``.
-
-    Comparing place by place bounds the distance from above in linear time, which settles most long near copies.
+    More blocks find more of the lines that are only just similar. Each further voter makes unrelated lines share a
+    block some twenty times less often, so a corpus of billions of distinct lines wants more of both.
     """
-    allowed = _allowed_edits(F.length(codes), F.length(other), min_similarity)
-    agree = F.zip_with(F.split(codes, ""), F.split(other, ""), lambda own, theirs: own.eqNullSafe(theirs))
-    plainly_similar = (F.length(codes) > _LONG_LINE_WORDS) & (F.size(F.array_remove(agree, True)) <= allowed)
-    return plainly_similar | (F.call_function("levenshtein", codes, other, allowed) >= 0)
-
-
-def _marks(bits: Column, part: int) -> Column:
-    own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == part)
-    zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
-    return F.aggregate(own, zero, lambda marks, bit: marks.bitwiseOR(F.call_function("shiftleft", one, bit)))
 
+    min_similarity: float = 0.8
+    word_blocks: int = 12
+    word_voters: int = 5
+    run_blocks: int = 20
+    run_voters: int = 4
+    hamming_share: float = 0.3
+    """Lines are compared if their fingerprints differ in at most this share of bits. Unrelated ones differ in half."""
+    tile_rows: int = 256
 
-def _as_others(postings: DataFrame, *columns: str) -> DataFrame:
-    renamed = (F.col(name).alias(f"other_{name}") for name in (*_OUTLINE, *columns))
-    return postings.select("bucket", F.col("node").alias("other"), *renamed)
 
+def normalised_words(line: Column) -> Column:
+    """The line's runs of letters and digits, in lower case. It takes a match per clause rather than per word."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " "), "")
 
-def _may_be_similar(min_similarity: float) -> Column:
-    """True of all similar lines: a mark that only one has stands for a word that the other lacks, and so an edit."""
 
-    def allowed(name: str) -> Column:
-        return _allowed_edits(F.col(name), F.col(f"other_{name}"), min_similarity)
+def _with_digest(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
 
-    def close(name: str) -> Column:
-        return F.abs(F.col(name) - F.col(f"other_{name}")) <= allowed(name)
 
-    sides = ("bit_count({0} & ~other_{0})", "bit_count(other_{0} & ~{0})")
-    lacking = F.greatest(*(F.expr(" + ".join(map(side.format, _MARKS))) for side in sides))
-    return (close("size") & (lacking <= allowed("size"))) | close("length")
+def _as_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column behind a generator, or Spark would compute it again wherever it is used."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    # The text is hashed in a generator of its own, or Spark would hash it again for each of its lines.
-    named = documents.select(F.explode(F.array(identity())).alias("document"), F.col("text").cast("string"))
-    lines = named.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
-
-
-def fingerprint_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
-    """Each distinct line with a letter or digit: its digest, ``copies``, ``size`` in words and ``fingerprint``.
-
-    Lines that are also compared in characters have the number of those as ``length``. The words' marks follow.
-    """
-    distinct = _lines(documents).groupBy(*_DIGEST).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    worded = distinct.withColumn("words", F.explode(F.array(normalised_words(F.col("line")))))
-    sized = worded.withColumn("size", F.size("words")).where("size > 0")
-    spelt = sized.withColumn("characters", F.explode(F.array(F.split(_spelling(F.col("words")), ""))))
-    keys = prefix_keys(F.col("words"), min_similarity, _RUN_WORDS)
-    is_spelt = F.isnotnull("characters")
-    finer = prefix_keys(F.col("characters"), min_similarity, _RUN_CHARACTERS)
-    keys = F.when(is_spelt, F.array_union(keys, finer)).otherwise(keys)
-    length = F.when(is_spelt, F.size("characters")).alias("length")
-    bits = F.transform("words", lambda word: F.shiftrightunsigned(F.hash(word), 24))
-    marked = spelt.withColumn("bits", F.explode(F.array(bits)))
-    marks = (_marks(F.col("bits"), part).alias(name) for part, name in enumerate(_MARKS))
-    return marked.select(*_DIGEST, "copies", "size", length, keys.alias("fingerprint"), *marks)
-
-
-def _link(texts: DataFrame, min_similarity: float, left: DataFrame, right: DataFrame) -> DataFrame:
-    def similar(name: str) -> Column:
-        return edit_similar(F.col(name), F.col(f"other_{name}"), min_similarity)
-
-    pairs = (
-        tiled_join(left.select("bucket", "node", *_OUTLINE, "label"), _as_others(right, "label"), "bucket")
-        .where("label < other_label")
-        .where(_may_be_similar(min_similarity))
-        .select("node", "other")
-        .distinct()
+    named = _as_column(documents.select("doc_id", F.col("text").cast("string")), "document", identity())
+    return named.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _runs(words: Column) -> Column:
+    """The hashes of the runs of bytes in the words without their spaces. Runs reach over both ends."""
+
+    def hashes(letters: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.length(letters))
+        return F.transform(firsts, lambda first: F.xxhash64(F.substr(letters, first, F.lit(_RUN_BYTES))))
+
+    return computed_once(F.concat(F.lit(" " * (_RUN_BYTES - 1)), F.array_join(words, "")).cast("binary"), hashes)
+
+
+def fingerprint_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
+    """Each distinct line with a letter or digit: digest, ``copies`` and ``node``, once for each ``fingerprint``."""
+    lines = documents.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
+    distinct = _with_digest(lines.groupBy("line").agg(F.count("*").alias("copies")))
+    worded = _as_column(distinct, "words", normalised_words(F.col("line"))).where(F.size("words") > 0)
+    hashes = F.transform("words", lambda word: F.when(F.octet_length(word) >= _SHORTEST_WORD, F.xxhash64(word)))
+    ringed = _as_column(worded, "voters", simhash.as_ring(hashes))
+    coarse = (F.size("voters") <= _FEW_WORDS) | (F.octet_length("line") > _UNSPACED_WORD_BYTES * F.size("words"))
+    ringed = _as_column(ringed, "run_ring", F.when(coarse, simhash.as_ring(_runs(F.col("words")))))
+    ringed = _as_column(ringed, "word_ring", F.when(F.size("voters") >= _ENOUGH_WORDS, F.col("voters")))
+    both = ringed.select(
+        *_DIGEST,
+        "copies",
+        F.monotonically_increasing_id().alias("node"),
+        simhash.fingerprint(F.col("word_ring"), settings.word_blocks, settings.word_voters).alias("by_words"),
+        simhash.fingerprint(F.col("run_ring"), settings.run_blocks, settings.run_voters).alias("by_runs"),
     )
-    pairs = lookup(lookup(pairs, texts, "node"), texts.toDF("other", "other_codes", "other_spelling"), "other")
-    return pairs.where(similar("codes") | similar("spelling")).select("node", "other")
+    each = both.select(*_DIGEST, "copies", "node", F.explode(F.array("by_words", "by_runs")).alias("fingerprint"))
+    return each.where("fingerprint[0] IS NOT NULL")
 
 
-def _shared_postings(nodes: DataFrame, in_slice: Column, min_similarity: float) -> DataFrame:
-    """Each distinct line under the keys of the slice that it shares with a line that may be similar.
+def _shared_postings(nodes: DataFrame) -> DataFrame:
+    """Each distinct line under the blocks that it shares with another, with the block's ``place`` among its own."""
+    blocks = F.posexplode(F.sort_array(F.array_distinct("fingerprint"))).alias("place", "bucket")
+    postings = nodes.select("*", blocks)
+    shared, found = settle_measured(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    kept = lookup(postings, broadcast_if_few(shared, found["count"]), "bucket", "semi")
+    return settle(kept.select(*_DIGEST, "bucket", "node", F.col("copies").alias("weight"), "place", "fingerprint"))
 
-    Of the keys that just two lines share, one will do. Crowded keys stay whole, to be compared in tiles.
-    """
-    postings = nodes.select("node", F.explode("fingerprint").alias("bucket")).where(in_slice)
-    ends = F.struct(F.min("node"), F.max("node")).alias("ends")
-    counted = postings.groupBy("bucket").agg(F.count("*").alias("count"), ends).where("count > 1")
-    alike = counted.groupBy("ends", "count", F.when(F.col("count") > 2, F.col("bucket")))
-    shared, buckets = settle_measured(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "count"))
 
-    found = lookup(postings, broadcast_if_few(shared, buckets["count"]), "bucket")
-    found = materialise(lookup(found, nodes.drop("fingerprint").withColumnRenamed("copies", "weight"), "node"))
-    few, crowded = found.where(F.col("count") <= TILE_ROWS), found.where(F.col("count") > TILE_ROWS)
-    partner = (F.col("node") != F.col("other")) & _may_be_similar(min_similarity)
-    kept = settle(stack([lookup(few, _as_others(few), "bucket", "semi", partner), crowded]).drop("count"))
-    release(shared, found)
-    return kept
+def _link(texts: DataFrame, settings: LineDedupSettings, left: DataFrame, right: DataFrame) -> DataFrame:
+    def with_text(side: DataFrame) -> DataFrame:
+        return lookup(side.select("bucket", "node", "label", "place", "fingerprint"), texts, "node")
+
+    right = with_text(right).drop("place")
+    right = right.withColumnsRenamed({name: f"other_{name}" for name in right.columns if name != "bucket"})
+    own, other = F.col("fingerprint"), F.col("other_fingerprint")
+    allowed = allowed_edits(F.col("length"), F.col("other_length"), settings.min_similarity)
+    distance = simhash.hamming_share(own, other, max(settings.word_blocks, settings.run_blocks))
+    close = (F.abs(F.col("length") - F.col("other_length")) <= allowed) & (distance <= settings.hamming_share)
+    # A pair that shares several blocks is dealt with under the lowest.
+    is_due = (F.col("place") == 0) | (F.col("bucket") == F.array_min(F.array_intersect(own, other)))
+    similar = F.when(close & is_due, within_edits(F.col("text"), F.col("other_text"), allowed))
+    linked = (F.col("label") < F.col("other_label")) & similar
+    return tiled_join(with_text(left), right, "bucket", settings.tile_rows, where=linked).select("node", "other_node")
 
 
 def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Where the lines that have a copy or share a key occur. Only the latter bring their text, as ``line``."""
+    """Where the lines that have a copy or share a block occur. Only the latter bring their text, as ``line``."""
     copied, compared = (rows.select(*_DIGEST, "node") for rows in (nodes.where("copies > 1"), postings))
     suspects = stack([copied, compared.withColumn("compared", F.lit(True))]).groupBy(*_DIGEST, "node")
     suspects, found = materialise_measured(suspects.agg(F.max("compared").alias("compared")), count=F.count("*"))
-    located = lookup(_lines(documents), broadcast_if_few(suspects, found["count"]), _DIGEST)
+    located = lookup(_with_digest(_lines(documents)), broadcast_if_few(suspects, found["count"]), _DIGEST)
     return settle(located.select("document", "line_no", "node", F.when(F.col("compared"), F.col("line")).alias("line")))
 
 
-def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
     """The lines to remove: their ``document`` and ``line_no``, and those of the occurrence that stays, as ``kept``.
 
     See :func:`remove_repeated_lines`.
     """
-    nodes = fingerprint_lines(documents, min_similarity).withColumn("node", F.monotonically_increasing_id())
-    nodes, found = settle_measured(nodes, keys=F.sum(F.size("fingerprint")))
-    n_slices = min(_MAX_SLICES, 1 + (found["keys"] or 0) // _SLICE_KEYS)
-    postings = stack(_shared_postings(nodes, F.pmod("bucket", n_slices) == n, min_similarity) for n in range(n_slices))
+    nodes = settle(fingerprint_lines(documents, settings))
+    postings = _shared_postings(nodes)
     occurrences = _occurrences(documents, nodes, postings)
     release(nodes)
-    compared = occurrences.where("line IS NOT NULL").groupBy("node")
-    worded = compared.agg(normalised_words(F.first("line")).alias("words"))
-    codes, spelling = word_codes(F.col("words")), _spelling(F.col("words"))
-    texts = settle(worded.select("node", codes.alias("codes"), spelling.alias("spelling")))
-    components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, min_similarity))
+    compared = occurrences.select("node", "line").dropna().distinct()
+    texts = compared.select("node", F.array_join(normalised_words(F.col("line")), " ").alias("text"))
+    texts = materialise(texts.withColumn("length", F.length("text")))
+    components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, settings))
 
     linked = lookup(occurrences, components, "node", "left")
     grouped = linked.select("document", "line_no", F.coalesce("component", "node").alias("group"))
@@ -206,12 +162,13 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFra
     return lookup(grouped, firsts, "group").where(position != F.col("kept")).drop("group")
 
 
-def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
     """Every row as the struct ``original``, its ``text`` without repeated lines, and their numbers as ``removed``.
 
-    Of a group of lines, the first in the document with the smallest id stays; null ids come last. The groups are
-    those that comparing all pairs of lines would give. Two lines are similar by their words, or by their characters if
-    each has fewer than five words or is mostly in a script without spaces.
+    Lines are normalised to their words in lower case, with single spaces. Two are similar if 1 - edit distance / the
+    greater length reaches the setting, counted in characters at every length. Lines that are equal once normalised are
+    always found and similar ones nearly always; no others are ever linked. Of a group of lines, the first in the
+    document with the smallest id stays; null ids come last.
 
     Lines without a letter or digit always stay, null and empty texts are unchanged, and a text may lose all its
     lines. Lines of any length are compared whole. Rows equal in id and text are one document and get the same
@@ -219,7 +176,7 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) ->
     """
 
     def removed_per_document() -> DataFrame:
-        repeated = repeated_lines(documents, min_similarity)
+        repeated = repeated_lines(documents, settings)
         return repeated.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
     removals = settle_alone(documents.sparkSession, removed_per_document)

@@ -1,96 +1,52 @@
-"""SimHash fingerprints (Charikar, 2002) as a Spark aggregation, and their pigeonhole blocks (Manku et al., 2007)."""
+"""SimHash fingerprints (Charikar, 2002) in pigeonhole blocks (Manku et al., 2007), as column expressions.
+
+Features vote on each bit with their hashes, and the majority decides. If all of them voted on all bits, one edit would
+flip bits in nearly every block, and only blocks too narrow to tell lines apart would ever be shared. So each block of
+64 bits has its own small panel of voters: the features whose hashes come next after the block's point on a ring. An
+edit then reaches few panels, and fingerprints that differ in fewer panels than there are blocks share a whole block.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTS = 4
-FINGERPRINT_BITS = 64 * _PARTS
-
-# One bigint sums the votes for four bits, in lanes of 16 bits.
-_LANE_BITS = 16
-_LANES = sum(1 << lane for lane in range(0, 64, _LANE_BITS))
-_MAX_VOTES = 2 ** (_LANE_BITS - 1) - 1
-
-# Features vote in panels, whose tallies fit into three bits. Updating the sums is the costly part.
-_PANEL = 7
-
-# The highest bit of every lane. In the top lane it is the sign, and in the others a guard against borrowing.
-_SIGN = -(2**63)
-_GUARDS = _LANES * (_MAX_VOTES + 1) + _SIGN
-_TOP_LANE = _SIGN >> (_LANE_BITS - 1)
-
-
-def _lowest(hashes: Column) -> Column:
-    return F.when(F.size(hashes) > _MAX_VOTES, F.slice(F.sort_array(hashes), 1, _MAX_VOTES)).otherwise(hashes)
-
-
-def _tally(ballots: list[str]) -> list[str]:
-    """SQL for the binary digits, lowest first, of how many ``ballots`` have each bit set: a chain of full adders."""
-    digits = []
-    while ballots:
-        total, carries = ballots[0], []
-        for a, b in zip(ballots[1::2], ballots[2::2]):
-            carries.append(f"(({a} & {b}) | ({total} & ({a} | {b})))")
-            total = f"({total} ^ {a} ^ {b})"
-        digits.append(total)
-        ballots = carries
-    return digits
-
-
-def _panel_tallies(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """One row per panel of a row's ``n_voters``, with ``tally<part>_<digit>`` for each 64-bit part of their hashes."""
-    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
-    voters = rows.select(*keys, hashes.alias("hashes")).select(*keys, _lowest(F.col("hashes")).alias("voters"))
-    firsts = F.expr(f"explode(if(size(voters) > 0, sequence(0, size(voters) - 1, {_PANEL}), NULL))")
-    names = [[f"ballot{part}_{seat}" for seat in range(_PANEL)] for part in range(_PARTS)]
-    ballots = (
-        f"if(first + {seat} < size(voters), xxhash64(get(voters, first + {seat}), {part}), 0) AS {names[part][seat]}"
-        for part in range(_PARTS)
-        for seat in range(_PANEL)
-    )
-    panels = voters.withColumn("first", firsts).selectExpr(*keys, "size(voters) AS n_voters", *ballots)
-    digits = ((part, *digit) for part in range(_PARTS) for digit in enumerate(_tally(names[part])))
-    return panels.selectExpr(*keys, "n_voters", *(f"{sql} AS tally{part}_{digit}" for part, digit, sql in digits))
-
-
-def with_fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """``keys``, which must be unique, and the ``fingerprint`` of the distinct ``features``, an array of strings.
-
-    Every feature votes on every bit with its hash, and a bit is set if more than half vote for it. Exploding and
-    summing keeps the votes in generated code, and needs no shuffle if ``rows`` are partitioned by some of ``keys``.
-    Of more than 32,767 distinct features, those with the lowest hashes vote, which similar rows agree on.
+BLOCK_BITS = 64
+
+
+def _at_least(needed: int, votes: Sequence[Column]) -> Column:
+    """The bits that are set in at least ``needed`` of the ``votes``."""
+    first, *rest = votes
+    with_first = first.bitwiseAND(_at_least(needed - 1, rest)) if needed > 1 else first
+    return with_first.bitwiseOR(_at_least(needed, rest)) if needed <= len(rest) else with_first
+
+
+def as_ring(hashes: Column) -> Column:
+    """The features' hashes as :func:`fingerprint` takes them. A repeated feature votes once, and a null never."""
+    return F.sort_array(F.array_except(hashes, F.array(F.lit(None).cast("bigint"))))
+
+
+def fingerprint(ring: Column, n_blocks: int, n_voters: int) -> Column:
+    """An array of ``n_blocks`` blocks, which are null if ``ring`` is. It must not be empty.
+
+    Select this as a column of its own, outside conditions and lambdas: only there does Spark share its common parts.
     """
+    points = [2**BLOCK_BITS * block // n_blocks - 2 ** (BLOCK_BITS - 1) for block in range(n_blocks)]
+    merged = F.sort_array(F.concat(ring, F.lit(points)))
+
+    def block(number: int) -> Column:
+        first = F.array_position(merged, points[number]).cast("int") - (number + 1)
+        return _at_least(n_voters // 2 + 1, [F.get(ring, (first + seat) % F.size(ring)) for seat in range(n_voters)])
+
+    return F.array(*map(block, range(n_blocks)))
+
 
-    def lanes(part: int, shift: int) -> str:
-        digits = (f"shiftright(tally{part}_{digit}, {shift}) & {_LANES}" for digit in range(_PANEL.bit_length()))
-        return " | ".join(f"shiftleft({sql}, {digit})" for digit, sql in enumerate(digits))
-
-    def votes(part: int) -> Column:
-        sums = ", ".join(f"sum({lanes(part, shift)})" for shift in range(_LANE_BITS))
-        return F.expr(f"array({sums}) AS votes{part}")
-
-    def decided(part: int) -> Column:
-        # Taking a bare majority from every lane clears the guard of those that lack it, or sets the sign.
-        shift_in = f"(bits, votes) -> shiftrightunsigned(bits, 1) | ((votes + handicap) & {_SIGN | _GUARDS})"
-        return F.expr(f"aggregate(votes{part}, 0L, {shift_in}) ^ {_TOP_LANE}")
-
-    handicap = F.expr(f"{_GUARDS} - (max(n_voters) DIV 2 + 1) * {_LANES} AS handicap")
-    counted = _panel_tallies(rows, keys, features).groupBy(*keys).agg(handicap, *map(votes, range(_PARTS)))
-    return counted.select(*keys, F.array(*map(decided, range(_PARTS))).alias("fingerprint"))
-
-
-def blocks(fingerprint: Column, block_bits: int) -> Column:
-    """The fingerprint's blocks, each with its number in front. Fingerprints that differ in fewer bits than there are
-    blocks are certain to share one, and those a little further apart are likely to."""
-    if block_bits not in (8, 16, 32):
-        raise ValueError("block_bits must be 8, 16 or 32")
-    return F.array(
-        *(
-            F.shiftright(fingerprint[bit // 64], bit % 64).bitwiseAND(2**block_bits - 1) + (bit << block_bits)
-            for bit in range(0, FINGERPRINT_BITS, block_bits)
-        )
-    )
+def hamming_share(one: Column, other: Column, most_blocks: int) -> Column:
+    """The share of bits in which two fingerprints differ; null if they are not of the same size."""
+    blocks = (F.bit_count(F.get(one, block).bitwiseXOR(F.get(other, block))) for block in range(most_blocks))
+    differing = reduce(add, (F.coalesce(bits, F.lit(0)) for bits in blocks))
+    return F.when(F.size(one) == F.size(other), differing / (BLOCK_BITS * F.size(one)))
