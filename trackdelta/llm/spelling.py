@@ -11,8 +11,9 @@ is split by that half. Lists that are still long are worked through in tiles. Ne
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trackdelta.llm.corpus import ascii_lower, text_or_empty
 from trackdelta.operators.graph import chain_ends
-from trackdelta.operators.joins import lookup, tiled_join
+from trackdelta.operators.joins import tiled_join
 from trackdelta.session import shuffle_partitions
 from trackdelta.sources.scratch import materialise
 
@@ -36,7 +37,7 @@ _SHORTEST_WORD = _PREFIX + _GRAM - 1
 _CELLS = 1 << 16
 
 _GRAMS = "array<struct<gram: int, first: int, last: int>>"
-_SIGNATURES = f"word string, n bigint, prefix_end int, pivots {_GRAMS}, prefix {_GRAMS}"
+_SIGNATURES = f"word string, n bigint, parities int, prefix_end int, pivots {_GRAMS}, prefix {_GRAMS}"
 
 
 def word_occurrences(documents: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
@@ -61,6 +62,11 @@ def _cells(word: str) -> list[int]:
     return [(256 * first + second) % _CELLS for first, second in pairwise(map(ord, word))]
 
 
+def _parities(word: str) -> int:
+    """A bit for each class of characters that the word has an odd number of. One edit flips at most two."""
+    return reduce(xor, (1 << ord(character) % 31 for character in word))
+
+
 def _count_grams(batches: Batches) -> Batches:
     counts = np.zeros(_CELLS, np.int64)
     for batch in batches:
@@ -102,10 +108,10 @@ def _sign(counts: dict[int, int], batches: Batches) -> Batches:
         rarest = [grams[place] for place in places]
         pivots = choose_pivots(places, [counts[by_rarity[gram]] for gram in rarest])
         prefix = [(gram, grams.index(gram), len(grams) - 1 - grams[::-1].index(gram)) for gram in sorted({*rarest})]
-        return max(rarest), [(grams[place], place, place) for place in pivots], prefix
+        return _parities(word), max(rarest), [(grams[place], place, place) for place in pivots], prefix
 
     listed = pa.list_(pa.struct(dict.fromkeys(("gram", "first", "last"), pa.int32())))
-    kind = pa.struct({"prefix_end": pa.int32(), "pivots": listed, "prefix": listed})
+    kind = pa.struct({"parities": pa.int32(), "prefix_end": pa.int32(), "pivots": listed, "prefix": listed})
     for batch in batches:
         signatures = pa.array(map(signature, batch["word"].to_pylist()), kind)
         yield pa.record_batch([*batch.columns, *signatures.flatten()], [*batch.column_names, *kind.names])
@@ -117,13 +123,14 @@ def _postings(signed: DataFrame, grams: str) -> DataFrame:
     cut = F.shiftright(shorter, 1)
     halves = F.array(F.left("word", cut), F.right("word", shorter - cut))
     return (
-        signed.select("word", "n", "prefix_end", grams, F.explode(F.array(length, length - 1)).alias("shorter"))
+        signed.withColumn("shorter", F.explode(F.array(length, length - 1)))
         .select("*", F.posexplode(halves).alias("side", "half"))
         .select("*", F.inline(grams))
         .select(
             F.xxhash64("gram", "shorter", "side", "half").alias("list"),
             "word",
             "n",
+            "parities",
             "prefix_end",
             "first",
             "last",
@@ -139,6 +146,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     prefixes = prefixes.toDF("list", "other", *(f"other_{name}" for name in prefixes.columns[2:]))
     candidates = (
         tiled_join(pivots, prefixes, "list")
+        .where("bit_count(parities ^ other_parities) <= 2")
         .where("prefix_end <= other_prefix_end AND surplus + other_surplus <= 1")
         .where("first BETWEEN other_first - other_surplus AND other_last + surplus")
     )
