@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, numbered_corpus, prose
 from tests.support import assert_same_rows, frame
@@ -48,6 +49,29 @@ def test_a_score_rests_on_the_whole_text_and_on_nothing_else(spark, model):
     assert scores[:2] == [0.5, 0.5] and scores[2] == scores[4] == scores[5] > 0.9 and max(scores[3], scores[6]) < 0.1
 
 
+def plain_buckets(text: str) -> list[int]:
+    """The bucket of every word, pair of words and run of two to four characters, one at a time."""
+    words, buckets = [xxhash.xxh3_64_intdigest(word) for word in text.encode().split()], []
+    for previous, word in zip([0, *words], words):
+        pair = (previous * 0x9E3779B97F4A7C15 + word) % 2**64
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            pair = (pair ^ pair >> shift) * multiplier % 2**64
+        buckets += [word >> 46, (0x9E3779B97F4A7C15 if previous == word else pair) >> 46]
+    for end, character in enumerate(text):
+        gram = ord(character) * 0x9E3779B1 % 2**32
+        for earlier in f"   {text}"[end : end + 3][::-1]:
+            gram = (gram >> 15 ^ gram ^ ord(earlier)) * 0x9E3779B1 % 2**32
+            buckets.append(gram >> 14)
+    return buckets
+
+
+def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
+    texts = ["a", " \t", "so so é 夜曲 😀", *(f"{prose(n, 9)}\n{prose(n, n).upper()}" for n in range(6, 12))]
+    odds = (np.exp(model.output @ model.embeddings[plain_buckets(text)].mean(axis=0, dtype=float)) for text in texts)
+    scored = numbered_corpus(spark, texts).select("doc_id", quality_score(model)).orderBy("doc_id").collect()
+    assert [score for _, score in scored] == pytest.approx([good / (bad + good) for bad, good in odds], rel=1e-5)
+
+
 def test_kept_rows_are_unchanged(spark, model):
     documents = corpus(spark, ODD_ROWS + ROWS)
     assert_same_rows(keep_quality(documents, model, 0), documents)

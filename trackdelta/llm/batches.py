@@ -44,6 +44,8 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, last in runs_of(bounds_of(sizes), limit):
             yield batch.slice(first, last - first)
+    # Workers outlive their tasks, and Arrow would keep its peak for as long as they do.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -19,8 +19,7 @@ IDENTITY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 _LISTENER_WAIT_MS = 5000
 
-# A table of up to this many narrow rows makes a broadcast of some tens of megabytes.
-_BROADCAST_ROWS = 1_000_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -96,6 +95,10 @@ def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
     return table
 
 
-def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
-    """Spare the other side of a join its shuffle if ``table`` has few rows of a few numbers each, by a true count."""
-    return F.broadcast(table) if n_rows <= _BROADCAST_ROWS else table
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is held several times over outside the heap, in memory that workers and allocators are slow to give back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -22,7 +22,7 @@ from trackdelta.operators.joins import lookup
 
 Batches = Iterator[pa.RecordBatch]
 Example = tuple[np.ndarray, np.ndarray, int]
-"""A text's distinct buckets, the share of its n-grams in each, and its label."""
+"""A text's distinct buckets, the number of its n-grams in each, and its label."""
 
 _CHUNK_BYTES = 1 << 20
 # An odd 32-bit multiplier: the golden ratio.
@@ -38,7 +38,7 @@ class QualitySettings:
     max_examples: int = 8_000
     """Training takes at most this many labelled documents, chosen by a hash of their ids."""
     max_features: int = 24_000_000
-    """It takes fewer if their distinct n-grams add up to more than this, at 8 bytes of memory each."""
+    """It takes fewer if their distinct n-grams add up to more than this, at about 5 bytes of memory each."""
     epochs: int = 5
     min_updates: int = 20_000
     """A small sample gets as many more epochs as it takes to reach this many steps."""
@@ -79,7 +79,16 @@ def _buckets(texts: pa.Array, settings: QualitySettings) -> Iterator[tuple[np.nd
 
 
 def _examples(batches: Batches, settings: QualitySettings) -> Iterator[Example]:
-    n_features = 0
+    """The examples lie in one large block. Unlike thousands of small ones, it goes back to the system afterwards."""
+    block, n_words, n_features = np.empty(2 * settings.max_features, np.uint32), 0, 0
+
+    def kept(values: np.ndarray) -> np.ndarray:
+        nonlocal n_words
+        copy = block[n_words:].view(np.min_scalar_type(values.max()))[: len(values)]
+        copy[:] = values
+        n_words += -(-copy.nbytes // block.itemsize)
+        return copy
+
     for batch in chunks(batches, _CHUNK_BYTES):
         kinds = [np.split(buckets, bounds[1:-1]) for buckets, bounds in _buckets(batch["text"], settings)]
         for label, *parts in zip(batch["label"].to_pylist(), *kinds):
@@ -88,7 +97,7 @@ def _examples(batches: Batches, settings: QualitySettings) -> Iterator[Example]:
             if n_features > settings.max_features:
                 return
             if len(buckets):
-                yield buckets, (counts / counts.sum()).astype(np.float32), label
+                yield kept(buckets), kept(counts), label
 
 
 def _descend(examples: list[Example], settings: QualitySettings) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +110,8 @@ def _descend(examples: list[Example], settings: QualitySettings) -> tuple[np.nda
     epochs = max(settings.epochs, -(-settings.min_updates // len(examples)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for done, example in enumerate(order):
-        buckets, shares, label = examples[example]
+        buckets, counts, label = examples[example]
+        shares = (counts / counts.sum()).astype(np.float32)
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         logits = output @ mean
