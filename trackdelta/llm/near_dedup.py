@@ -27,8 +27,10 @@ from trackdelta.llm.batches import bounds_of, chunks, row_sums
 from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.corpus import IDENTITY_TYPE, identity, settle, settle_alone, settle_measured, text_or_empty
 from trackdelta.llm.minhash import VALUE_BITS, match_threshold, shingle_sets, signatures
-from trackdelta.operators.joins import lookup, stack
+from trackdelta.operators.bloom import sieve
+from trackdelta.operators.joins import broadcast_if_few, lookup, stack
 from trackdelta.session import shuffle_partitions
+from trackdelta.sources.scratch import materialise
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -192,8 +194,9 @@ def _link(
     matches, found = settle_measured(tiles.mapInArrow(partial(_count_collisions, settings), _MATCHES))
     if not found["count"]:
         return matches.select("node", F.col("node").alias("other"))
-    located = lookup(matches, index.select("node", "document"), "node")
-    members = located.join(texts.dropDuplicates(["document"]), "document").select(*matches.columns, "text")
+    located = materialise(lookup(matches, index.select("node", "document"), "node"))
+    needed = sieve(texts, located, "document").dropDuplicates(["document"])
+    members = located.join(needed, "document").select(*matches.columns, "text")
     members = members.repartition(tasks, "tile").sortWithinPartitions("tile", "seat")
     return members.mapInArrow(partial(_confirm, settings), "node bigint, other bigint")
 
@@ -234,9 +237,16 @@ def near_duplicate_groups(documents: DataFrame, settings: NearDedupSettings = Ne
 def drop_near_duplicates(documents: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`: one with its smallest id."""
 
-    def one_per_group() -> DataFrame:
-        return _with_keepers(documents, settings).where("document = keeper").select("document").distinct()
-
-    keepers = settle_alone(documents.sparkSession, one_per_group)
-    rows = documents.select(identity().alias("document"), F.struct("*").alias("columns")).dropDuplicates(["document"])
-    return rows.join(keepers, "document", "semi").select("columns.*")
+    def not_kept_as_they_are() -> DataFrame:
+        rows = _with_keepers(documents, settings).groupBy("document", F.expr("document = keeper AS stays")).count()
+        return rows.where("NOT stays OR count > 1").drop("count")
+
+    # Most rows stay and are the only ones with their id and text, so those are left where they are.
+    exceptions = settle_alone(documents.sparkSession, not_kept_as_they_are)
+    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("stays")).first()
+    rows = documents.select(identity().alias("document"), F.struct("*").alias("columns"))
+    kept = lookup(rows, broadcast_if_few(exceptions, n_exceptions), "document", "anti")
+    if n_repeated:
+        repeated = lookup(rows, broadcast_if_few(exceptions.where("stays"), n_repeated), "document", "semi")
+        kept = kept.union(repeated.dropDuplicates(["document"]))
+    return kept.select("columns.*")
