@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdelta.llm.corpus import WHITE_SPACE, identity, text_or_empty
+from trackdelta.operators.bloom import sieve
 from trackdelta.operators.joins import lookup
 from trackdelta.operators.ranking import numbered, running_total
+from trackdelta.session import shuffle_partitions
 from trackdelta.sources.scratch import materialise, materialise_measured
 
 # Points find their source by an equi-join on cells of this many points.
@@ -161,8 +163,17 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     Texts stay whole: the one at which a source's target ends is taken if its middle word is. Rows that agree in
     id, text and source stand in for each other.
     """
-    middles = mix.spans.where("size DIV 2 BETWEEN start AND start + length - 1")
-    keys = ["document", "origin"]
+    keys, tasks = ["document", "origin"], shuffle_partitions(documents.sparkSession)
+    middles = mix.spans.where("size DIV 2 BETWEEN start AND start + length - 1").select(*keys, "slot", "offset")
+    repeats = mix.documents.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+    places, found = materialise_measured(
+        lookup(middles, repeats, keys, "left"), slots=F.max("slot") + 1, repeated=F.count("copies")
+    )
     rows = documents.select(identity().alias("document"), _origin(), F.struct("*").alias("columns"))
-    taken = lookup(middles.select(*keys, "slot", "offset"), rows.dropDuplicates(keys), keys)
-    return taken.orderBy("slot", "offset").select("columns.*")
+    single, repeated = places.where("copies IS NULL"), places.where("copies > 1")
+    taken = lookup(single, sieve(rows, single, keys), keys)
+    if found["repeated"]:
+        taken = taken.union(lookup(repeated, sieve(rows, repeated, keys).dropDuplicates(keys), keys))
+    # Slots are evenly filled, so they can be cut into ranges without the pass that a sort takes for its sample.
+    ranges = F.expr(f"int(slot * {tasks} DIV {found['slots'] or 1})")
+    return taken.repartitionById(tasks, ranges).sortWithinPartitions("slot", "offset").select("columns.*")
