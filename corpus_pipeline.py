@@ -1,32 +1,42 @@
 """From raw documents to packed training sequences: filter, deduplicate lines and documents, mix, pack.
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before it kept and ``sf_dir`` is the folder
-of the input tables. All but the last return the columns that they were given. The operators' docstrings say what
-becomes of nulls, empty and long texts, repeated rows and empty tables.
+of the input tables. All but the last return the columns that they were given, whatever their names. Texts of any length
+are taken whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdelta.llm.corpus import WHITE_SPACE, read_corpus_table, settle
+from trackdelta.llm.corpus import WHITE_SPACE, limit_batches, read_corpus_table, settle_alone
 from trackdelta.llm.line_dedup import remove_repeated_lines
 from trackdelta.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from trackdelta.llm.near_dedup import drop_near_duplicates
-from trackdelta.llm.packing import balance_steps, pack_documents
+from trackdelta.llm.ordered_packing import pack_in_order
 from trackdelta.llm.quality import keep_quality, train_quality_model
 from trackdelta.llm.queries import END_OF_DOCUMENT, MIN_QUALITY, SOURCE_WEIGHTS, default_tokenizer
+from trackdelta.sources.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the documents that ``labels`` covers, and drop those that the classifier rejects."""
+    """Learn quality from the documents that ``labels`` covers, and drop those that the classifier rejects.
+
+    Nothing speaks against null and empty texts, so they stay. Repeated rows stay or go together.
+    """
+    limit_batches(spark)
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return keep_quality(docs, model, MIN_QUALITY)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that this leaves blank. ``n_chars`` follows a shortened text."""
+    """Remove repeated lines, and the documents that this leaves blank. ``n_chars`` follows a shortened text.
+
+    Texts that were null or blank before stay as they are. Rows equal in id and text are one document, and all stay.
+    """
     shortened = F.size("removed") > 0
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -37,18 +47,30 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep one document of each group whose five-word shingles are at least 0.8 alike.
+
+    That is the one with the smallest id, null last. Null and blank texts are like no other, and stay. Of rows equal in
+    id and text, one stays.
+    """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents to its target weight, and interleave the sources."""
+    """Thin out or repeat each source's documents to its target weight, and interleave the sources.
+
+    The rows come in the order of the mix. A null source is a source; null and blank texts have no words, and go.
+    """
     return mixed_documents(docs, mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids, each placed in a sequence, a training step and a device."""
-    return balance_steps(pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT))
+    """Cut the documents into pieces of token ids, each placed in a sequence, a training step and a device.
+
+    Steps follow the order of the rows. Every row is packed under its own ``position``, a null text as the end id alone.
+    """
+    limit_batches(spark)
+    return pack_in_order(docs, default_tokenizer(), END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -61,8 +83,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared scratch space and read back."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared scratch space and read back.
+
+    Once a result is written, the stage's own tables and the result before it are removed.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        spent, docs = docs, settle_alone(spark, partial(stage, spark, docs, sf_dir))
+        release(spent)
     return docs

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+
+import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
-from tests.support import frame
+from tests.support import assert_same_rows, configured, frame
 from trackdelta.sources.scratch import materialise
 
 LABELS = "doc_id bigint, quality int"
@@ -35,6 +39,41 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert Counter(piece.doc_id for piece in results[4] if piece.start == 0) == mixed
 
 
+def test_each_stage_does_with_odd_rows_what_it_says(spark, tmp_path):
+    frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
+    blank, repeated, unnamed = [*ODD_ROWS[:3], ODD_ROWS[-1]], ODD_ROWS[6], ODD_ROWS[11]
+    given = [*blank, repeated, repeated, unnamed]
+    kept = [given, given, [*blank, repeated, unnamed], [repeated, repeated, unnamed]]
+    *results, pieces = (stage(spark, corpus(spark, given), str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    for result, rows in zip(results, kept, strict=True):
+        assert_same_rows(result, corpus(spark, rows))
+    beginnings = pieces.where("start = 0").select("position", "doc_id", F.col("doc_tokens") == 1)
+    assert_same_rows(beginnings, [(position, row[0], row in blank) for position, row in enumerate(given)])
+
+
+def test_the_steps_keep_the_order_and_the_weights_of_the_mix(spark):
+    sources = dict(a=(40, 900), b=(1500, 40), c=(150, 160))
+    rows = [(n, prose(n, n_words), name) for name, (n_rows, n_words) in sources.items() for n in range(n_rows)]
+    rows = [(3 * n + "abc".index(name), text, name) for n, text, name in rows * 8]
+    with configured(spark, {"spark.sql.shuffle.partitions": "20"}):
+        mixed = materialise(corpus_pipeline.mix(spark, corpus(spark, rows), ""))
+        pieces = corpus_pipeline.pack(spark, mixed, "").drop("ids").toPandas()
+    assert set(pieces.position) == set(range(mixed.count())) and set(pieces.step) == set(range(pieces.step.max() + 1))
+    assert np.corrcoef(pieces.position, pieces.step)[0, 1] > 0.99
+    tokens = pieces.groupby([10 * pieces.step // (pieces.step.max() + 1), pieces.doc_id % 3]).length.sum().unstack()
+    one_step = 8 * 2048
+    assert np.allclose(tokens, np.outer(tokens.sum(axis=1), [1 / 6, 2 / 6, 3 / 6]), atol=one_step)
+
+
+def test_a_run_leaves_only_its_result_in_scratch_space(spark, tmp_path):
+    corpus(spark, ODD_ROWS[6:]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert not corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdelta.llm.batches import chunks
@@ -30,12 +30,12 @@ from trackdelta.sources.scratch import materialise
 TIERS = (512, 1024, 2048)
 POOL_BYTES = 4 << 20
 
-_ID_TYPE = np.dtype("<u4")
-_PIECES = (
+PIECES = (
     "doc_id bigint, doc_tokens bigint, start bigint, length bigint, "
     "sequence_id bigint, tier bigint, offset bigint, ids binary"
 )
 
+_ID_TYPE = np.dtype("<u4")
 _first = itemgetter(0)
 
 
@@ -100,22 +100,35 @@ def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tup
             yield tier, pieces
 
 
-def _pack_pool(
-    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, tiers: Sequence[int], first_sequence: int
-) -> pa.RecordBatch:
-    """The pieces of one pool of documents, whose token ids are the ragged array ``ids``."""
-    lengths = np.diff(bounds).tolist()
-    rows, contents = [], []
-    for sequence, (tier, pieces) in enumerate(plan_sequences(lengths, tiers), first_sequence):
-        offset = 0
-        for length, document, start in pieces:
-            rows.append((document, lengths[document], start, length, sequence, tier, offset))
-            begin = bounds[document] + start
-            contents.append(ids[begin : begin + length].tobytes())
-            offset += length
-    documents, *numbers = np.array(rows, np.int64).T
-    names = [column.split()[0] for column in _PIECES.split(",")]
-    return pa.record_batch([doc_ids.take(documents), *map(pa.array, numbers), pa.array(contents)], names)
+class Packer:
+    """Tokenizes and packs pools of documents. Each task works with its own copy, which numbers its sequences."""
+
+    def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int, tiers: Sequence[int]):
+        if not tiers or min(tiers) < 1:
+            raise ValueError("tiers must be positive context sizes")
+        self._definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+        self._end_id, self._tiers = end_id, tiers
+        self._encoder, self._n_sequences = None, 0
+
+    def pack(self, pool: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The pool's pieces, and the row of the pool that each comes from."""
+        self._encoder = self._encoder or TextEncoder(self._definition.value)
+        ids, bounds = self._encoder.encode(pool["text"])
+        ids = np.insert(ids, bounds[1:], self._end_id).astype(_ID_TYPE, copy=False)
+        bounds = bounds + np.arange(len(bounds))
+        lengths, task = np.diff(bounds).tolist(), TaskContext.get().partitionId()
+        rows, contents = [], []
+        for tier, pieces in plan_sequences(lengths, self._tiers):
+            offset = 0
+            for length, document, start in pieces:
+                rows.append((document, lengths[document], start, length, task << 32 | self._n_sequences, tier, offset))
+                begin = bounds[document] + start
+                contents.append(ids[begin : begin + length].tobytes())
+                offset += length
+            self._n_sequences += 1
+        documents, *numbers = np.array(rows, np.int64).T
+        columns = [pool["doc_id"].take(documents), *map(pa.array, numbers), pa.array(contents)]
+        return pa.record_batch(columns, [column.split()[0] for column in PIECES.split(",")]), documents
 
 
 def pack_documents(
@@ -131,22 +144,12 @@ def pack_documents(
     packed, also a repeated one or one without an id; equal lengths are taken in a fixed order. Other columns are not
     read, and no rows give no pieces. The tokenizer file is read on the submitting machine only.
     """
-    if not tiers or min(tiers) < 1:
-        raise ValueError("tiers must be positive context sizes")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    packer = Packer(documents.sparkSession, tokenizer_path, end_id, tiers)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        next_sequence = TaskContext.get().partitionId() << 32
-        for pool in chunks(batches, pool_bytes):
-            encoder = encoder or TextEncoder(definition.value)
-            ids, bounds = encoder.encode(pool["text"])
-            ended = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE, copy=False)
-            pieces = _pack_pool(pool["doc_id"], ended, bounds + np.arange(len(bounds)), tiers, next_sequence)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+        return (packer.pack(pool)[0] for pool in chunks(batches, pool_bytes))
 
-    return documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(pack, _PIECES)
+    return documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(pack, PIECES)
 
 
 def balance_steps(pieces: DataFrame, devices: int = 8, device_tokens: int = max(TIERS)) -> DataFrame:
@@ -171,7 +174,10 @@ def balance_steps(pieces: DataFrame, devices: int = 8, device_tokens: int = max(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
-    """One row per sequence of :func:`balance_steps`: its ``ids``, padded to its tier, and its pieces' ``offsets``."""
+    """One row per sequence of :func:`balance_steps`: its ``ids``, padded to its tier, and its pieces' ``offsets``.
+
+    No pieces give no sequences.
+    """
     keys = ["tier", "step", "device", "sequence_id"]
     gathered = pieces.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
