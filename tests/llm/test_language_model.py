@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import replace
 from random import Random
@@ -29,6 +30,57 @@ def loss_in_one_window(network: Network, symbols: list[int]) -> float:
     return network.loss_gradient(inputs, targets, targets >= 0, np.zeros((network.units, 1)))[0]
 
 
+def plain_log_likelihood(network: Network, symbols: list[int]) -> float:
+    """The textbook equations, one number at a time."""
+    embedding, driving, gate_bias, recurrent, output, output_bias = (part.tolist() for part in network.weights)
+    units, bounds = network.units, network.class_bounds.tolist()
+
+    def dot(row: list[float], vector: list[float]) -> float:
+        return sum(a * b for a, b in zip(row, vector))
+
+    def log_share(row: int, rows: range) -> float:
+        logits = {other: dot(output[other], state) + output_bias[other][0] for other in rows}
+        return logits[row] - math.log(sum(map(math.exp, logits.values())))
+
+    state, total = [0.0] * units, 0.0
+    for previous, symbol in zip([END, *symbols], symbols):
+        driven = [dot(row, embedding[previous]) + bias for row, (bias,) in zip(driving, gate_bias)]
+        recalled = [dot(row, state) for row in recurrent]
+        gates = [1 / (1 + math.exp(-driven[n] - recalled[n])) for n in range(2 * units)]
+        candidate = [math.tanh(driven[n] + gates[n - units] * recalled[n]) for n in range(2 * units, 3 * units)]
+        state = [gates[n] * state[n] + (1 - gates[n]) * candidate[n] for n in range(units)]
+        group = bisect_right(bounds, symbol) - 1
+        total += log_share(bounds[-1] + group, range(bounds[-1], len(output)))
+        total += log_share(symbol, range(bounds[group], bounds[group + 1]))
+    return total
+
+
+def test_scores_are_those_of_the_plain_equations_however_the_rows_are_partitioned(spark):
+    texts = [prose(seed, 20 + seed, vocabulary=60) for seed in range(40)]
+    settings = LanguageModelSettings(network_words=25, units=4, window=4, rounds=2, shard_tokens=300)
+    model, other = (train_language_model(numbered_corpus(spark, texts).repartition(n), settings) for n in (1, 7))
+    assert np.allclose(model.network.vector, other.network.vector, rtol=1e-5, atol=1e-6)
+
+    counts = Counter(" ".join(texts).split())
+    own = sorted(counts, key=lambda word: (-counts[word], word))[:25]
+
+    def shape(word: str) -> int:
+        first, second = word.encode().ljust(2)[:2]
+        return (37 * first + second) % 256
+
+    def plain_score(words: list[str]) -> float:
+        symbols = [257 + own.index(word) if word in own else 1 + shape(word) for word in words]
+        total = plain_log_likelihood(model.network, [*symbols, END])
+        for word in (word for word in words if word not in own):
+            rivals = sum(n + 1 for rival, n in counts.items() if rival not in own and shape(rival) == shape(word))
+            total += math.log((counts[word] + 1) / (rivals + 1))
+        return total / math.log(10)
+
+    unseen = ["", "A é", prose(99, 70, vocabulary=80)]
+    scores = [row.score for row in score_documents(model, numbered_corpus(spark, unseen)).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([plain_score(words_of(text, lower=True)) for text in unseen], rel=1e-5)
+
+
 def test_the_gradient_is_that_of_finite_differences(network):
     random = np.random.default_rng(1)
     window = (*random.integers(7, size=(2, 6, 4)), random.random((6, 4)) < 0.8, random.standard_normal((3, 4)))

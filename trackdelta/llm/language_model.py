@@ -4,8 +4,8 @@ Tokens are words, with A-Z in lower case, and one end of text. The network's sym
 for all others, 256 shapes given by a word's first bytes. Within its shape a word has its add-one share of the corpus
 counts, with one more share for unseen words. So every word of the corpus has its own probability.
 
-Counting and training both cover every training document. Each task trains a copy of the network on its own documents,
-and the copies are averaged after each round (McDonald et al., 2010).
+Counting and training both cover every training document. The documents are dealt by hash into shards of a stated size,
+a copy of the network is trained on each, and the copies are averaged after each round (McDonald et al., 2010).
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ class LanguageModelSettings:
     lanes: int = 256
     rounds: int = 4
     """Each round trains on its own share of the documents, so that together they make one pass."""
+    shard_tokens: int = 1 << 20
+    """A copy trains on about this many tokens a round. Larger shards learn more, and are fewer to run side by side."""
     learning_rate: float = 0.02
     broadcast_words: int = 1 << 18
     """The counts of up to this many words go to every task. Those of the rest are joined, with the same result."""
@@ -102,7 +104,7 @@ def _count_words(batches: Batches) -> Batches:
 def _train_copy(
     class_bounds: np.ndarray, shared: Broadcast, settings: LanguageModelSettings, rate: float, batches: Batches
 ) -> Batches:
-    """Train on one task's documents. Yields the weights times the number of tokens, followed by that number."""
+    """Train on one shard's documents. Yields the weights times the number of tokens, followed by that number."""
     vector, words = shared.value
     network = Network(class_bounds, settings.units, vector)
     streams = (_Tokens(batch["text"], words, len(words)).ended()[0] for batch in chunks(batches, _CHUNK_BYTES))
@@ -110,9 +112,15 @@ def _train_copy(
     yield pa.record_batch({"weighted": [(np.append(network.vector.astype(np.float64), 1) * n_tokens).tobytes()]})
 
 
-def _train(network: Network, texts: DataFrame, words: pa.ChunkedArray, settings: LanguageModelSettings) -> None:
+def _train(
+    network: Network, texts: DataFrame, n_tokens: int, words: pa.ChunkedArray, settings: LanguageModelSettings
+) -> None:
+    n_shards = max(1, math.ceil(n_tokens / (settings.rounds * settings.shard_tokens)))
+    drawn = texts.withColumn("draw", F.xxhash64(identity()))
+    shard = F.pmod(F.xxhash64("draw"), F.lit(n_shards)).cast("int")
     for done in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64(identity()), F.lit(settings.rounds)) == done)
+        share = drawn.where(F.pmod("draw", F.lit(settings.rounds)) == done)
+        share = share.repartitionById(n_shards, shard).sortWithinPartitions("draw")
         shared = texts.sparkSession.sparkContext.broadcast((network.vector, words))
         rate = settings.learning_rate * (1 - done / settings.rounds)
         copies = share.mapInArrow(partial(_train_copy, network.class_bounds, shared, settings, rate), "weighted binary")
@@ -139,7 +147,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count and learn from every row's whole ``text``. Null is empty, and a repeated row counts each time.
 
-    Without rows the model is uniform. The weights depend a little on how the rows are partitioned.
+    Without rows the model is uniform. The same rows give the same model, however they are partitioned.
     """
     texts = _texts(documents)
     counted = texts.mapInArrow(_count_words, "word string, shape int, count bigint").groupBy("word", "shape")
@@ -157,8 +165,8 @@ def train_language_model(
     n_ends = texts.count()
     totals = np.concatenate([[n_ends + 1], shape_totals, own_totals])
     network = Network.untrained(totals, settings.classes, settings.units, settings.seed)
-    _train(network, texts, own["word"], settings)
     n_tokens, n_distinct = (vocabulary["tokens"] or 0) + n_ends, vocabulary["count"] + min(n_ends, 1)
+    _train(network, texts, n_tokens, own["word"], settings)
     return LanguageModel(network, counts.drop("shape"), frequent, len(own), shape_totals, n_tokens, n_distinct, n_ends)
 
 
