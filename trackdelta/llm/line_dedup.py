@@ -127,7 +127,9 @@ def _link(texts: DataFrame, settings: LineDedupSettings, left: DataFrame, right:
     close = (F.abs(F.col("length") - F.col("other_length")) <= allowed) & (distance <= settings.hamming_share)
     # A pair that shares several blocks is dealt with under the lowest.
     is_due = (F.col("place") == 0) | (F.col("bucket") == F.array_min(F.array_intersect(own, other)))
-    similar = F.when(close & is_due, within_edits(F.col("text"), F.col("other_text"), allowed))
+    # The alignment can depend on which text comes first, so that must not be left to the order of the nodes.
+    in_order = F.array(F.least("text", "other_text"), F.greatest("text", "other_text"))
+    similar = F.when(close & is_due, computed_once(in_order, lambda pair: within_edits(pair[0], pair[1], allowed)))
     linked = (F.col("label") < F.col("other_label")) & similar
     return tiled_join(with_text(left), right, "bucket", settings.tile_rows, where=linked).select("node", "other_node")
 
