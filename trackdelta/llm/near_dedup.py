@@ -208,9 +208,9 @@ def _with_keepers(documents: DataFrame, settings: NearDedupSettings) -> DataFram
     sketches = settle(sketches.withColumn("row", F.monotonically_increasing_id()))
     # Rows with the same set are one node, however many they are.
     nodes = sketches.where("size > 0").groupBy("digest")
-    nodes = settle(nodes.agg(F.min("row").alias("node"), F.min("document").alias("first")))
+    nodes, found = settle_measured(nodes.agg(F.min("row").alias("node"), F.min("document").alias("first")))
     sets = sketches.withColumnRenamed("row", "node")
-    prefixes = _prefixes(lookup(sets, nodes.select("node"), "node", "semi"), settings)
+    prefixes = _prefixes(lookup(sets, broadcast_if_few(nodes.select("node"), found["count"]), "node", "semi"), settings)
     index = settle(prefixes.join(sets.select("node", "document", "size", "signature"), "node"))
     postings = index.select("node", "weight", "size", F.posexplode("prefix").alias("place", "bucket"))
     components = connect_buckets(postings, partial(_link, texts, index, settings))
