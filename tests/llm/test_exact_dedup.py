@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, run_on_documents
 from tests.support import assert_same_rows, configured
+from trackdelta.llm import exact_dedup
 from trackdelta.llm.exact_dedup import ExactDeduplicator
 from trackdelta.llm.queries import exact_duplicates
 from trackdelta.sources import files
@@ -52,6 +53,30 @@ def test_state_survives_restarts_and_colliding_digests_drop_nothing(spark, tmp_p
     assert_same_rows(stream.kept_documents().select("doc_id", "row"), [(row[0], "row") for row in expected if row[3]])
 
 
+def test_files_that_share_a_slot_are_not_taken_in_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILE_SLOTS", 1)
+    rows = [(1, "a", "a"), (2, "b", "a"), (3, "a", "a"), (4, "c", "a")]
+    stream = ExactDeduplicator(spark, f"{tmp_path}/landed", str(tmp_path))
+    for landing in (rows[:2], rows[2:]):
+        corpus(spark, landing).write.parquet(f"{tmp_path}/landed", mode="append")
+        stream.start().awaitTermination()
+    assert_same_rows(stream.verdicts().select(VERDICT), expected_verdicts(rows))
+
+
+def test_an_old_file_without_a_hit_is_not_opened_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILE_SLOTS", 1 << 60)
+    rows, landed = [(1, "a", "a"), (2, "b", "a"), (3, "b", "a")], tmp_path / "landed"
+    stream = ExactDeduplicator(spark, str(landed), str(tmp_path))
+    corpus(spark, rows[:1]).write.parquet(str(landed))
+    stream.start().awaitTermination()
+    for file in landed.glob("*.parquet"):
+        # Damage made up for the test: opening the file would fail.
+        file.write_bytes(b"no longer Parquet")
+    corpus(spark, rows[1:]).write.parquet(str(landed), mode="append")
+    stream.start().awaitTermination()
+    assert_same_rows(stream.verdicts().select(VERDICT), expected_verdicts(rows))
+
+
 def test_a_batch_replayed_after_a_crash_counts_once_and_lost_state_is_an_error(spark, tmp_path, monkeypatch):
     def finish_then_crash(*arguments, finish=files.make_folder):
         finish(*arguments)

@@ -22,6 +22,9 @@ from trackdelta.sources.scratch import materialise, materialise_measured, tempor
 
 BATCH_BYTES = 256 << 30
 
+# Files are chosen by the hash of their name, so a scan's filter lists at most this many numbers, however many files.
+FILE_SLOTS = 1 << 14
+
 _STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.changelogCheckpointing.enabled": "true",
@@ -42,6 +45,10 @@ def sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
+def _slot(file: Column) -> Column:
+    return F.pmod(F.xxhash64(file), F.lit(FILE_SLOTS))
+
+
 class ExactDeduplicator:
     """Deduplicates the Parquet files that land in ``source``, a folder or a single file, and keeps its state in
     ``state_dir``. It can be stopped and started again at any time; files must stay as they landed.
@@ -138,10 +145,10 @@ class ExactDeduplicator:
         return keyed.groupBy("digest", "file").agg(F.min("arrival").alias("first"), F.count("*").alias("copies"))
 
     def _read_files(self, names: DataFrame) -> DataFrame:
-        """The located rows of the files in ``names``. The others are not opened."""
+        """The located rows of each ``file`` in ``names``, and of the files that share its slot. No other is opened."""
         source = names.sparkSession.read.schema(_DOCUMENTS).parquet(self._source)
-        wanted = [name for (name,) in names.distinct().collect()]
-        return self._located(source.where(source.metadataColumn("_metadata")["file_path"].isin(wanted)))
+        slots = [slot for (slot,) in names.select(_slot(F.col("file"))).distinct().collect()]
+        return self._located(source.where(_slot(source.metadataColumn("_metadata")["file_path"]).isin(slots)))
 
     def _record(self, updates: DataFrame, batch: int) -> None:
         """Write the batch's part of the ledger. It counts once it is marked as finished, and only once."""
@@ -153,7 +160,9 @@ class ExactDeduplicator:
         with temporary_tables(spark):
             updates = materialise(updates)
             entries = updates.where("file IS NULL").select("digest", "first.locator", "copies")
-            arrivals = self._read_files(updates.select("file").dropna()).drop("text")
+            landed = updates.select("file").dropna()
+            arrivals = self._read_files(landed).select("doc_id", "locator", "locator.file")
+            arrivals = lookup(arrivals, landed, "file", "semi").drop("file")
             arrivals = lookup(arrivals, entries.drop("copies"), "locator", "left")
             arrivals, counted = materialise_measured(arrivals, hits=F.count_if(F.isnull("digest")))
             rows = arrivals.where("digest IS NOT NULL").withColumn("is_new", F.lit(True))
