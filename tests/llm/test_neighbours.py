@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows
-from trackdelta.llm.kdtree import KdTree, split_into_leaves
-from trackdelta.llm.neighbours import build_index, chi_square_quantile, search
+from trackdelta.llm.kdtree import KdTree, TreeTop, split_into_leaves
+from trackdelta.llm.neighbours import build_index, chi_square_quantile, search, search_effort
 from trackdelta.llm.queries import nearest_neighbours
 
 
@@ -40,6 +40,13 @@ def test_the_tree_yields_every_point_once_and_nearest_first():
     assert distances == pytest.approx(np.sort(((points - points[0] - 0.3) ** 2).sum(axis=1)))
 
 
+def test_the_top_of_the_tree_shares_out_points_evenly_and_keeps_equal_ones_together():
+    points = np.random.default_rng(0).standard_normal((700, 3))
+    assert list(np.unique(TreeTop(points, 7).cells_of(points), return_counts=True)[1]) == [100] * 7
+    assert len(set(TreeTop(np.repeat(points[:2], [99, 1], axis=0), 7).cells_of(points))) == 2
+    assert len(set(TreeTop(points[:0], 7).cells_of(points))) == 1
+
+
 def test_recall_on_real_embeddings(spark, large_sample_dir):
     table = pq.read_table(f"{large_sample_dir}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
@@ -57,6 +64,32 @@ def test_confidence_decides_how_soon_a_search_over_several_shards_stops(spark):
     assert index.n_shards == 3 and 0.2 <= hasty < 0.8 and careful >= 0.97
 
 
+def test_queries_on_clustered_vectors_visit_few_shards(spark):
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((200, 32))[random.integers(200, size=8000)] + random.normal(0, 0.05, (8000, 32))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, queries = build_index(rows, leaf_rows=16, shard_values=8000), rows.where("vec_id % 20 = 0")
+    assert index.rows.count() == len(vectors) and index.n_shards >= 32
+    assert recall(search(index, queries, 5).collect(), vectors, range(0, 8000, 20)) >= 0.97
+    n_shards, n_verified = search_effort(index, queries, 5).groupBy().avg("n_shards", "n_verified").first()
+    assert n_shards < index.n_shards / 8 and n_verified < len(vectors) / 100
+
+
+def test_a_crowd_of_equal_vectors_is_spread_over_shards_and_hardly_verified(spark):
+    vectors = np.random.default_rng(3).standard_normal((3000, 8))
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, crowd = build_index(rows, shard_values=2000, max_cells=4), rows.where("vec_id % 3 = 0")
+    assert len(index.cells) <= 4 and index.rows.groupBy("shard").count().where("count > 400").isEmpty()
+    expected = [
+        (query, rank, other)
+        for query in range(0, 3000, 3)
+        for rank, other in enumerate([other for other in (0, 3, 6) if other != query][:2], 1)
+    ]
+    assert_same_rows(search(index, crowd, 2).drop("score"), expected)
+    assert search_effort(index, crowd, 2).where("n_verified > 20 + 3 * n_shards").isEmpty()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [(None, [1, 0]), (1, None), (2, []), (3, [0, 0]), (4, [1, None]), (5, [1, math.nan]), (6, [math.inf, 1])]
     copies = [(vec_id, [3, 4]) for vec_id in range(399, 99, -1)]
@@ -70,3 +103,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert search(build_index(embeddings(spark, [])), embeddings(spark, [(1, [1])]), 5).isEmpty()
+
+
+def test_no_queries_give_no_rows_and_a_query_need_not_be_indexed(spark):
+    index = build_index(embeddings(spark, [(1, [1, 0]), (2, [0, 1]), (3, [-1, 0])]), shard_values=2)
+    assert search(index, embeddings(spark, []), 2).isEmpty()
+    assert_same_rows(search(index, embeddings(spark, [(9, [4, 3])]), 2), [(9, 1, 1, 0.8), (9, 2, 2, 0.6)])

@@ -22,6 +22,41 @@ def split_into_leaves(points: np.ndarray, leaf_rows: int) -> np.ndarray:
     return leaves
 
 
+def box_distances(point: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The squared distance from ``point`` to each box; 0 from within."""
+    gaps = np.clip(point, lows, highs) - point
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
+class TreeTop:
+    """The upper levels of a tree: cuts that give ``n_cells`` cells equal shares of ``sample``, and cover all space.
+
+    Equal points cannot be parted, so fewer cells may come out. Each holds a point of the sample, if it has any.
+    """
+
+    def __init__(self, sample: np.ndarray, n_cells: int):
+        size = 2 << (n_cells - 1).bit_length()
+        self._sides, self._cuts = np.full(size, -1), np.zeros(size)
+        nodes = [(1, sample, n_cells)]
+        while nodes:
+            node, points, cells = nodes.pop()
+            if cells == 1 or not len(points) or not (widths := np.ptp(points, axis=0)).any():
+                continue
+            side, left_cells = widths.argmax(), cells // 2
+            values = np.sort(points[:, side])
+            cut = values[max(len(values) * left_cells // cells, values.searchsorted(values[0], "right"))]
+            self._sides[node], self._cuts[node], is_left = side, cut, points[:, side] < cut
+            nodes += [(2 * node, points[is_left], left_cells), (2 * node + 1, points[~is_left], cells - left_cells)]
+
+    def cells_of(self, points: np.ndarray) -> np.ndarray:
+        """The node at which each point's descent ends."""
+        nodes = np.ones(len(points), np.int64)
+        while len(rows := np.flatnonzero(self._sides[nodes] >= 0)):
+            above = nodes[rows]
+            nodes[rows] = 2 * above + (points[rows, self._sides[above]] >= self._cuts[above])
+        return nodes
+
+
 class KdTree:
     """The bounding boxes of the leaves of :func:`split_into_leaves`, and the points in them."""
 
@@ -39,8 +74,7 @@ class KdTree:
         Leaves are opened in the order of their boxes' distance, twice as many each time. A point is handed out once
         no closed leaf can hold a nearer one, so a caller that stops early leaves the far leaves untouched.
         """
-        gaps = np.clip(point, self._lows, self._highs) - point
-        reach = np.einsum("ij,ij->i", gaps, gaps)
+        reach = box_distances(point, self._lows, self._highs)
         order = np.argsort(reach)
         rows, distances, opened = np.zeros(0, np.int64), np.zeros(0), 0
         while opened < len(order):

@@ -4,43 +4,70 @@ Unit vectors are projected onto m Gaussian directions and indexed by a kd-tree.
 true one times a chi-square variable with m degrees of freedom. A search verifies points in order of projected
 distance, and stops once a point as near as its k-th best would have turned up with the wanted confidence.
 
-That bounds the chance of missing each true neighbour, whatever the data. How soon a search stops does depend on the
-data: early where neighbours stand out, late where all points are about equally far.
+The top of the tree cuts the space into cells, and tasks hold the subtrees below as shards. A query searches its own
+cell first and the nearest ones next. What it finds sets a radius, and it travels only to the cells within that radius.
+
+The test bounds the chance of missing each true neighbour, whatever the data. The cost does depend on the data: it is
+low where neighbours stand out, and near that of a full scan where all points are about equally far.
+:func:`search_effort` measures it.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.llm.kdtree import KdTree, split_into_leaves
+from trackdelta.llm.kdtree import KdTree, TreeTop, box_distances, split_into_leaves
+from trackdelta.operators.joins import broadcast_if_few, lookup, stack
 from trackdelta.operators.ranking import top_k
 from trackdelta.session import shuffle_partitions
-from trackdelta.sources.scratch import materialise, materialise_measured
+from trackdelta.sources.scratch import materialise, materialise_measured, release
+
+# A shard of the index, and a block of the queries that come to it, hold about this many vector components.
+SHARD_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 22
 
-# A shard of the index, or a block of queries, holds about this many vector components.
-GROUP_VALUES = 1 << 20
+# The cells' boxes are all that is known of the index outside its shards. Beyond this number, cells get more shards.
+MAX_CELLS = 4096
+SAMPLE_ROWS_PER_CELL = 64
 
+# A query at the edge of its cell may find nothing near at home. So many cells narrow its radius before it travels far.
+_NEAR_CELLS = 4
 # The stopping test is renewed after the first few points, and then whenever their number has doubled.
 _FIRST_VERIFIED = 16
 # Slack in the stopping test, so that rounding cannot hide a tie.
 _ROUNDING = 1e-12
 
+_QUERY = "vec_id bigint, vector array<double>, dimension int, point array<double>, shard bigint"
+_FOUND = "ids array<bigint>, scores array<double>, n_verified bigint"
+
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """Every usable vector with its ``shard``, and its projected ``point`` and ``leaf`` in that shard's tree."""
+    """A kd-tree whose ``top`` leads to cells, and whose subtrees lie in ``rows``.
+
+    ``cells`` has each cell's box, from ``low`` to ``high``, and its ``n_shards`` shards from ``first_shard`` on.
+    ``rows`` has every usable vector with its ``shard``, its projected ``point``, its ``leaf`` in that shard's tree, and
+    its number ``copy`` among the equal vectors there, from 0 by id.
+    """
 
     rows: DataFrame
-    n_shards: int
+    top: TreeTop
+    cells: pa.Table
     n_projections: int
     seed: int
 
+    @property
+    def n_shards(self) -> int:
+        return sum(self.cells["n_shards"].to_pylist())
+
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with ``probability``, by bisection on its gamma series."""
@@ -56,116 +83,258 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _dealt(vectors: DataFrame, name: str, group_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt by id into as many groups ``name`` as their size asks for; and that number."""
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _vectors(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and their norms. Scaling by a power of two rules out overflow and changes no cosine."""
+    vectors = _matrix(lists)
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors, np.linalg.norm(vectors, axis=1)
+
+
+def _radius(score: float, quantile: float) -> float:
+    """The squared projected distance within which a vector with this cosine lies, at the quantile's confidence."""
+    return quantile * (2 - 2 * score + _ROUNDING)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """One ``vector`` for each ``vec_id`` that has one with a direction."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    distinct = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(vector).alias("vector"))
-    sized = distinct.withColumn("dimension", F.size("vector"))
-    sized, total = materialise_measured(sized, values=F.sum("dimension"))
-    n_groups = math.ceil((total["values"] or 1) / group_values)
-    return sized.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")), n_groups
+    return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(vector).alias("vector"))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+def _projected(vectors: DataFrame, n_projections: int, seed: int) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def project(lists: pa.Array) -> pa.Array:
+        dimensions, points = pc.list_value_length(lists).to_numpy(), np.empty((len(lists), n_projections))
+        for dimension in np.unique(dimensions):
+            scaled, norms = _vectors(lists.filter(dimensions == dimension))
+            directions = np.random.default_rng(seed).standard_normal((dimension, n_projections))
+            # Unlike a matrix product, this rounds a row alike whatever batch it comes in.
+            points[dimensions == dimension] = np.einsum("ij,jk->ik", scaled, directions) / norms[:, None]
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_projections, points.ravel())
 
+    return vectors.withColumns({"dimension": F.size("vector"), "point": project("vector")})
+
+
+def _cell(top: TreeTop) -> Column:
+    @F.arrow_udf("bigint")
+    def descend(points: pa.Array) -> pa.Array:
+        return pa.array(top.cells_of(_matrix(points)))
+
+    return descend("point")
 
-def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms. Scaling by a power of two rules out overflow and changes no cosine."""
-    vectors = _matrix(rows["vector"])
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
 
+def _with_shard_ranges(rows: DataFrame, cells: pa.Table) -> DataFrame:
+    ranges = rows.sparkSession.createDataFrame(cells.select(["cell", "first_shard", "n_shards"]))
+    return rows.join(broadcast_if_few(ranges, len(cells)), "cell")
 
-def _project(vectors: np.ndarray, norms: np.ndarray, n_projections: int, seed: int) -> np.ndarray:
-    return vectors @ np.random.default_rng(seed).standard_normal((vectors.shape[1], n_projections)) / norms[:, None]
+
+def _at_home(points: DataFrame, top: TreeTop, cells: pa.Table) -> DataFrame:
+    """Each point with a ``shard`` of its own cell. The id chooses which, so a crowd spreads over all of them."""
+    shard = F.col("first_shard") + F.pmod(F.xxhash64("vec_id"), F.col("n_shards"))
+    placed = _with_shard_ranges(points.withColumn("cell", _cell(top)), cells)
+    return placed.select(*points.columns, shard.alias("shard"))
+
+
+def _measure_cells(points: DataFrame, top: TreeTop, n_projections: int, shard_values: int) -> pa.Table:
+    """The box around all points of each cell, and as many shards as their size asks for."""
+    sides = [F.col("point")[side] for side in range(n_projections)]
+    measured = points.withColumn("cell", _cell(top)).groupBy("cell").agg(
+        F.array(*map(F.min, sides)).alias("low"),
+        F.array(*map(F.max, sides)).alias("high"),
+        F.greatest(F.round(F.sum("dimension") / shard_values), F.lit(1)).cast("bigint").alias("n_shards"),
+    )
+    cells = measured.toArrow().sort_by("cell")
+    n_shards = cells["n_shards"].to_numpy()
+    return cells.append_column("first_shard", pa.array(n_shards.cumsum() - n_shards))
 
 
 def build_index(
-    vectors: DataFrame, n_projections: int = 10, leaf_rows: int = 128, shard_values: int = GROUP_VALUES, seed: int = 0
+    vectors: DataFrame,
+    n_projections: int = 10,
+    leaf_rows: int = 128,
+    shard_values: int = SHARD_VALUES,
+    seed: int = 0,
+    max_cells: int = MAX_CELLS,
 ) -> ProjectionIndex:
-    """Index the ``embedding`` of every ``vec_id``. Nothing is fitted, and equal vectors spread over all shards.
+    """Index the ``embedding`` of every ``vec_id``.
+
+    The cuts between the cells, at most ``max_cells``, are fitted on about ``SAMPLE_ROWS_PER_CELL`` points for each and
+    never more than twice that. Boxes and sizes come from all rows, and a crowded cell is dealt over several shards.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite
     component. An id that comes several times counts once, with its least vector. Other columns are not read.
     """
 
     def plant(rows: pa.Table) -> pa.Table:
-        points = _project(*_vectors(rows), n_projections, seed)
-        lists = pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_projections, points.ravel())
-        return rows.append_column("point", lists).append_column("leaf", pa.array(split_into_leaves(points, leaf_rows)))
-
-    sharded, n_shards = _dealt(vectors, "shard", shard_values)
-    schema = "vec_id bigint, vector array<double>, dimension int, shard int, point array<double>, leaf bigint"
-    rows = materialise(sharded.groupBy("dimension", "shard").applyInArrow(plant, schema))
-    return ProjectionIndex(rows, n_shards, n_projections, seed)
+        kinds = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)[1].ravel()
+        order = np.lexsort((rows["vec_id"].to_numpy(), kinds))
+        rows, kinds = rows.take(order), kinds[order]
+        rows = rows.append_column("copy", pa.array(np.arange(len(kinds)) - kinds.searchsorted(kinds)))
+        return rows.append_column("leaf", pa.array(split_into_leaves(_matrix(rows["point"]), leaf_rows)))
+
+    points = _projected(_usable(vectors), n_projections, seed)
+    points, total = materialise_measured(points, count=F.count("*"), values=F.sum("dimension"))
+    n_cells = min(math.ceil((total["values"] or 1) / shard_values), max_cells)
+    sample_rows, draw = n_cells * SAMPLE_ROWS_PER_CELL, F.xxhash64("vec_id", F.lit(seed))
+    sample = points.where(F.pmod(draw, F.lit(total["count"] or 1)) < sample_rows).select("point").limit(2 * sample_rows)
+    top = TreeTop(pc.list_flatten(sample.toArrow()["point"]).to_numpy().reshape(-1, n_projections), n_cells)
+
+    cells = _measure_cells(points, top, n_projections, shard_values)
+    shards = _at_home(points, top, cells).groupBy("dimension", "shard")
+    rows = materialise(shards.applyInArrow(plant, f"{_QUERY}, copy bigint, leaf bigint"))
+    release(points)
+    return ProjectionIndex(rows, top, cells, n_projections, seed)
 
 
 class _Shard:
     """One shard of the index in a task's memory."""
 
     def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("vec_id")
         self.ids = rows["vec_id"].to_numpy()
-        self.vectors, self.norms = _vectors(rows)
+        self.vectors, self.norms = _vectors(rows["vector"])
         self.tree = KdTree(_matrix(rows["point"]), rows["leaf"].to_numpy())
 
     def search(
-        self, query_id: int, vector: np.ndarray, norm: float, point: np.ndarray, k: int, quantile: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` best points that were verified before the stopping test held."""
-        ids, scores, radius, n_verified = np.zeros(0, np.int64), np.zeros(0), np.inf, 0
+        self, vector: np.ndarray, norm: float, point: np.ndarray, to_beat: float, k: int, quantile: float
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and cosines of the ``k`` best points verified before the stopping test held, and how many were verified.
+
+        ``to_beat`` is the cosine of the k-th best that is known from elsewhere.
+        """
+        ids, scores, n_verified = np.zeros(0, np.int64), np.zeros(0), 0
         for run, distances in self.tree.nearest_first(point):
             while len(run):
-                taken = min(max(n_verified, _FIRST_VERIFIED), distances.searchsorted(radius, "right"))
-                if not taken:
-                    return ids, scores
+                within = distances.searchsorted(_radius(to_beat, quantile), "right")
+                if not (taken := min(max(n_verified, _FIRST_VERIFIED), within)):
+                    return ids, scores, n_verified
                 rows, run, distances, n_verified = run[:taken], run[taken:], distances[taken:], n_verified + taken
-                rows = rows[self.ids[rows] != query_id]
                 cosines = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector) / (self.norms[rows] * norm)
-                better = cosines >= (scores[-1] if len(scores) == k else -np.inf)
+                better = cosines >= to_beat - _ROUNDING
                 ids, scores = np.concatenate([ids, self.ids[rows[better]]]), np.concatenate([scores, cosines[better]])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
                 if len(scores) == k:
-                    radius = quantile * (2 - 2 * scores[-1] + _ROUNDING)
-        return ids, scores
+                    to_beat = max(to_beat, scores[-1])
+        return ids, scores, n_verified
+
+
+def _visit(index: ProjectionIndex, routed: DataFrame, k: int, quantile: float, block_values: int) -> DataFrame:
+    """Search each query in the ``shard`` that it was routed to. A task holds one shard and one block of queries.
+
+    A shard is shuffled once for each block that comes to it: not at all without queries, and again only for a crowd.
+    """
+
+    def search_block(rows: pa.Table, block: pa.Table) -> pa.Table:
+        found = [([], [], 0)] * len(block)
+        if len(rows) and len(block):
+            shard = _Shard(rows)
+            queries = zip(*_vectors(block["vector"]), _matrix(block["point"]), block["to_beat"].to_numpy())
+            found = [shard.search(*query, k, quantile) for query in queries]
+        types = {"ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64()), "n_verified": pa.int64()}
+        for place, (name, kind) in enumerate(types.items()):
+            block = block.append_column(name, pa.array([answer[place] for answer in found], kind))
+        return block.drop_columns(["to_beat", "block"])
+
+    crowds = materialise(routed.groupBy("shard").agg(F.ceil(F.sum("dimension") / block_values).alias("n_blocks")))
+
+    def in_blocks(rows: DataFrame, block: Column):
+        rows = lookup(rows, broadcast_if_few(crowds, index.n_shards), "shard").withColumn("block", block)
+        meeting = ["dimension", "shard", "block"]
+        return rows.drop("n_blocks").repartition(shuffle_partitions(rows.sparkSession), *meeting).groupBy(*meeting)
+
+    # Equal vectors tie, so only the first few of them can be anyone's neighbours.
+    shards = in_blocks(index.rows.where(F.col("copy") < k), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    blocks = in_blocks(routed, F.pmod(F.xxhash64("vec_id", "shard"), F.col("n_blocks")))
+    return shards.cogroup(blocks).applyInArrow(search_block, f"{_QUERY}, {_FOUND}")
+
+
+def _onward(index: ProjectionIndex, asking: DataFrame, ranks: slice, quantile: float) -> DataFrame:
+    """Each query once for every shard but its ``home``, in those cells within its radius that have these ``ranks``."""
+    cells = index.cells
+
+    @F.arrow_udf("array<bigint>")
+    def in_reach(points: pa.Array, to_beat: pa.Array) -> pa.Array:
+        names, lows, highs, reached = cells["cell"].to_numpy(), _matrix(cells["low"]), _matrix(cells["high"]), []
+        for point, radius in zip(_matrix(points), _radius(to_beat.to_numpy(), quantile)):
+            distances = box_distances(point, lows, highs)
+            due = np.argsort(distances, kind="stable")[ranks]
+            reached.append(names[due[distances[due] <= radius]])
+        return pa.array(reached, pa.list_(pa.int64()))
+
+    reached = _with_shard_ranges(asking.withColumn("cell", F.explode(in_reach("point", "to_beat"))), cells)
+    shards = F.sequence("first_shard", F.col("first_shard") + F.col("n_shards") - 1)
+    routed = reached.withColumn("shard", F.explode(shards)).where("shard != home")
+    return routed.select("vec_id", "vector", "dimension", "point", "shard", "to_beat")
+
+
+def _tour(index: ProjectionIndex, queries: DataFrame, k: int, quantile: float, block_values: int) -> DataFrame:
+    """All visits of the queries: at home, in the nearest cells and in the rest, each with the radius known by then."""
+    visit = partial(_visit, index, k=k, quantile=quantile, block_values=block_values)
+    kth_best, unbounded = F.get("scores", k - 1), F.lit(-math.inf)
+    home = visit(queries.withColumn("to_beat", unbounded))
+    if index.n_shards <= 1:
+        return home
+    home = materialise(home)
+    asking = home.withColumns({"home": F.col("shard"), "to_beat": F.coalesce(kth_best, unbounded)})
+    near = visit(_onward(index, asking, slice(_NEAR_CELLS), quantile))
+    if len(index.cells) <= _NEAR_CELLS:
+        return stack([home, near])
+    near = materialise(near)
+    asking = lookup(asking, near.groupBy("vec_id").agg(F.max(kth_best).alias("nearby")), "vec_id", "left")
+    asking = asking.withColumn("to_beat", F.greatest("to_beat", "nearby"))
+    return stack([home, near, visit(_onward(index, asking, slice(_NEAR_CELLS, None), quantile))])
+
+
+def _search_distinct(
+    index: ProjectionIndex, queries: DataFrame, k: int, confidence: float, block_values: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``query_id`` with the ``leader`` that searches for all queries with its vector; and the leaders' visits.
+
+    A leader looks for one neighbour more than ``k``, since one of them may be the very query that it stands for.
+    """
+    if k < 1 or not 0 < confidence < 1:
+        raise ValueError("k must be positive, and confidence between 0 and 1")
+    quantile = chi_square_quantile(confidence, index.n_projections)
+    asked = materialise(_usable(queries))
+    leaders = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector")
+    leaders = materialise(_at_home(_projected(leaders, index.n_projections, index.seed), index.top, index.cells))
+    visits = _tour(index, leaders, k + 1, quantile, block_values)
+    leader = F.col("vec_id").alias("leader")
+    members = lookup(asked.toDF("query_id", "vector"), leaders.select(leader, "vector"), "vector").drop("vector")
+    return members, visits.select(leader, "ids", "scores", "n_verified")
 
 
 def search(
-    index: ProjectionIndex, queries: DataFrame, k: int, confidence: float = 0.98, block_values: int = GROUP_VALUES
+    index: ProjectionIndex, queries: DataFrame, k: int, confidence: float = 0.98, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
 
     Each true neighbour is found with at least the probability ``confidence``. ``queries`` are read as
     :func:`build_index` reads vectors. A query meets the vectors of its own length but not its own id, gets all of
     them if they are fewer than ``k``, and ties go to the smaller id. Without queries or vectors there are no rows.
-    Every block of queries visits every shard, so a task holds one of each.
     """
-    if k < 1 or not 0 < confidence < 1:
-        raise ValueError("k must be positive, and confidence between 0 and 1")
-    n_projections, seed = index.n_projections, index.seed
-    quantile = chi_square_quantile(confidence, n_projections)
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-    def visit(rows: pa.Table, block: pa.Table) -> pa.Table:
-        if not rows.num_rows or not block.num_rows:
-            return schema.empty_table()
-        shard, query_ids, (vectors, norms) = _Shard(rows), block["vec_id"].to_numpy(), _vectors(block)
-        points = _project(vectors, norms, n_projections, seed)
-        ids, scores = zip(*(shard.search(*query, k, quantile) for query in zip(query_ids, vectors, norms, points)))
-        askers = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema)
-
-    blocks, n_blocks = _dealt(queries, "block", block_values)
-    meeting = ["dimension", "shard", "block"]
-
-    def copied(rows: DataFrame, name: str, copies: int):
-        numbered = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return numbered.repartition(shuffle_partitions(rows.sparkSession), *meeting).groupBy(*meeting)
-
-    found = copied(index.rows, "block", n_blocks).cogroup(copied(blocks, "shard", index.n_shards))
-    found = found.applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    members, visits = _search_distinct(index, queries, k, confidence, block_values)
+    nearest_first = [F.desc("score"), "vec_id"]
+    found = visits.select("leader", F.inline(F.arrays_zip("ids", "scores"))).toDF("leader", "vec_id", "score")
+    others = lookup(members, top_k(found, ["leader"], nearest_first, k + 1), "leader").where("vec_id != query_id")
+    return top_k(others, ["query_id"], nearest_first, k, "rank").select("query_id", "rank", "vec_id", "score")
+
+
+def search_effort(
+    index: ProjectionIndex, queries: DataFrame, k: int, confidence: float = 0.98, block_values: int = BLOCK_VALUES
+) -> DataFrame:
+    """What :func:`search` spends on each ``query_id``: the ``n_shards`` visited and the ``n_verified`` vectors.
+
+    Run it on a few queries to choose the number of projections and the confidence for a table. Equal queries share one
+    search, and each reports all of it. Queries that :func:`search` does not read have no row.
+    """
+    members, visits = _search_distinct(index, queries, k, confidence, block_values)
+    spent = visits.groupBy("leader").agg(F.count("*").alias("n_shards"), F.sum("n_verified").alias("n_verified"))
+    return lookup(members, spent, "leader").drop("leader")
