@@ -85,6 +85,22 @@ def test_top_partners_never_pairs_up_huge_playlists(spark):
     assert_same_rows(last_song, [(99_999, 1, 99_998, 3), (99_999, 2, 0, 2), (99_999, 3, 1, 2)])
 
 
+def test_top_partners_pairs_only_unsettled_songs_in_long_overlapping_playlists(spark):
+    # A playlist for each bit of the id: no two songs are twins, and pairing all up would make 470 million pairs.
+    # Albums of four songs, listed 15 times each, settle all songs but the strays, whose albums nobody lists.
+    n_bits, strays = 14, [*range(40, 44), *range(16_380, 16_384)]
+    songs = spark.range(1 << n_bits).select(F.col("id").alias("sid"), F.explode(F.lit(list(range(15)))).alias("n"))
+    by_bit = songs.where("bit_get(sid, n) = 1").selectExpr("bigint(-1 - n) AS pid", "sid")
+    albums = songs.where(~F.col("sid").isin(strays)).selectExpr("sid div 4 * 15 + n AS pid", "sid")
+    checked, expected = [*strays, 0, 777, 16_379], []
+    for sid in checked:
+        shared = {other: (sid & other).bit_count() for other in range(1 << n_bits) if other != sid}
+        shared |= {other: shared[other] + 15 for other in shared if other // 4 == sid // 4 and sid not in strays}
+        best = sorted(shared, key=lambda other: (-shared[other], other))[:3]
+        expected += [(sid, place, other, shared[other]) for place, other in enumerate(best, 1)]
+    assert_same_rows(top_partners(by_bit.union(albums), "pid", "sid", 3).where(F.col("sid").isin(checked)), expected)
+
+
 def test_most_frequent_partner(spark):
     partners = random_edges(3)
     random = Random(3)

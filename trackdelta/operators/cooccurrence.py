@@ -7,6 +7,8 @@
    count is complete.
 3. A pair that meets in no short group has all its count from long ones. The next level therefore searches the long
    groups alone. There far more items are twins, so those groups shrink, most of them to a handful.
+4. An item whose last wanted partner already shares more groups with it than it has long ones is settled. From then on
+   it no longer *asks*, and is paired only with items that do. A group's length counts just those.
 
 A pair may be found at several levels, and its highest count is the true one.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from trackdelta.operators.joins import lookup, stack, tiled_join
 from trackdelta.operators.ranking import top_k
 from trackdelta.operators.similarity import twins, without_twins
-from trackdelta.sources.scratch import materialise, materialise_measured
+from trackdelta.sources.scratch import materialise, materialise_all, materialise_measured
 
 SHORT_GROUP = 128
 
@@ -38,8 +40,8 @@ def _pair(item: str, partner: str) -> Column:
     return F.struct(F.col(item).alias("item"), F.col(partner).alias("partner"), "shared")
 
 
-def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None) -> DataFrame:
-    """Each unordered pair that meets in a short group, with the number of groups of any length that it shares."""
+def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None, all_ask: bool) -> DataFrame:
+    """Each unordered pair with an asking item that meets in a short group, with its count over all groups."""
     if long is None:
         short = short.withColumn("n_long", F.lit(0))
     else:
@@ -48,9 +50,12 @@ def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None) -> DataFram
     partners = short.withColumnsRenamed({"item": "partner", "n_long": "partner_n_long"})
     item, partner, n_long, partner_n_long = map(F.col, ("item", "partner", "n_long", "partner_n_long"))
     in_order = (n_long < partner_n_long) | ((n_long == partner_n_long) & (item < partner))
+    asking = short.where("asks").drop("asks")
+    met = tiled_join(asking, partners.where("asks"), "group", _TILE_ROWS, unordered=("item", "partner"))
+    if not all_ask:
+        met = stack([met, tiled_join(asking, partners.where("NOT asks"), "group", _TILE_ROWS)])
     pairs = (
-        tiled_join(short, partners, "group", _TILE_ROWS, unordered=("item", "partner"))
-        .select(F.when(in_order, item).otherwise(partner), F.when(in_order, partner).otherwise(item))
+        met.select(F.when(in_order, item).otherwise(partner), F.when(in_order, partner).otherwise(item))
         .toDF("item", "partner")
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
@@ -63,22 +68,32 @@ def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None) -> DataFram
     return probed.groupBy("item", "partner").agg((F.max("shared") + F.count("holds_both")).alias("shared"))
 
 
-def _nearest(members: DataFrame, count: int, min_shared: int, short_group: int) -> DataFrame:
-    """Each item's ``count`` best partners, of which it may itself be one."""
-    classes = twins(members, "item", "group").where(F.col("size") >= min_shared)
-    distinct_items = without_twins(members, classes, "item")
-    lengths = distinct_items.groupBy("group").agg(F.count("*").alias("length"))
-    marked, found = materialise_measured(
-        lookup(distinct_items, lengths, "group"), shortest=F.min("length"), longest=F.max("length")
-    )
+def _unsettled(long: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """The asking items for which a partner from the long groups alone could still reach the last place."""
+    reach = long.where("asks").groupBy("item").agg(F.count("*").alias("n_long"))
+    last_places = best.where(F.col("place") == count).select("item", "shared")
+    return lookup(reach, last_places, "item", "anti", F.col("shared") > F.col("n_long")).select("item")
+
+
+def _nearest(members: DataFrame, askers: DataFrame | None, count: int, min_shared: int, short_group: int) -> DataFrame:
+    """The ``count`` best partners of each of the ``askers``, or of every item. It may itself be one of them."""
+    classes = asked = twins(members, "item", "group").where(F.col("size") >= min_shared)
+    distinct_items = without_twins(members, classes, "item").withColumn("asks", F.lit(True))
+    if askers is not None:
+        asked = lookup(classes, askers, "item", "semi")
+        asking = asked.select(F.col("representative").alias("item"), F.lit(True).alias("asks")).distinct()
+        distinct_items = lookup(distinct_items.drop("asks"), asking, "item", "left").fillna(False, "asks")
+    lengths = distinct_items.where("asks").groupBy("group").agg(F.count("*").alias("length"))
+    measures = {"shortest": F.min("length"), "longest": F.max("length"), "settled": F.count_if(~F.col("asks"))}
+    marked, found = materialise_measured(lookup(distinct_items, lengths, "group"), **measures)
     # A level at which no group is short would only hand the same rows on to the next.
     while short_group < (found["shortest"] or 0):
         short_group *= _GROWTH
     is_long = F.col("length") > short_group
-    short = marked.where(~is_long).select("group", "item")
-    long = marked.where(is_long).select("group", "item") if (found["longest"] or 0) > short_group else None
+    short = marked.where(~is_long).select("group", "item", "asks")
+    long = marked.where(is_long).select("group", "item", "asks") if (found["longest"] or 0) > short_group else None
 
-    pairs = _pairs_in_short_groups(short, long).where(F.col("shared") >= min_shared)
+    pairs = _pairs_in_short_groups(short, long, all_ask=not found["settled"]).where(F.col("shared") >= min_shared)
     both_ways = pairs.select(F.inline(F.array(_pair("item", "partner"), _pair("partner", "item"))))
     with_itself = classes.where(F.col("item") == F.col("representative")).toDF("item", "partner", "shared")
     best_classes = _best(stack([both_ways, with_itself]), count).withColumnRenamed("partner", "representative")
@@ -87,12 +102,13 @@ def _nearest(members: DataFrame, count: int, min_shared: int, short_group: int)
     first_twins = top_k(classes, ["representative"], ["item"], count).select("representative", "item")
     candidates = lookup(best_classes, first_twins.toDF("representative", "partner"), "representative")
     if long is not None:
-        in_long_groups = lookup(long.toDF("group", "representative"), first_twins, "representative")
-        deeper = _nearest(materialise(in_long_groups.select("group", "item")), count, min_shared, short_group * _GROWTH)
-        candidates = stack([candidates, deeper]).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        in_long_groups = lookup(long.drop("asks").toDF("group", "representative"), first_twins, "representative")
+        best, remaining = materialise_all(_best(candidates, count), in_long_groups.select("group", "item"))
+        deeper = _nearest(remaining, _unsettled(long, best, count), count, min_shared, short_group * _GROWTH)
+        candidates = stack([best, deeper]).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
     of_class = _best(candidates, count).select(F.col("item").alias("representative"), "partner", "shared")
-    return lookup(classes, of_class, "representative").select("item", "partner", "shared")
+    return lookup(asked, of_class, "representative").select("item", "partner", "shared")
 
 
 def top_partners(
@@ -103,7 +119,7 @@ def top_partners(
     Ties go to the lowest partner. ``members`` must be distinct and is read several times. ``short_group`` is the
     length that counts as short at the first level; it affects the cost and never the result.
     """
-    nearest = _nearest(members.select(group, item).toDF("group", "item"), k + 1, min_shared, short_group)
+    nearest = _nearest(members.select(group, item).toDF("group", "item"), None, k + 1, min_shared, short_group)
     others = _best(nearest.where(F.col("item") != F.col("partner")), k)
     return others.select(F.col("item").alias(item), "place", "partner", "shared")
 
