@@ -61,6 +61,26 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def common_values(pairs: DataFrame, left: DataFrame, right: DataFrame, value: str) -> DataFrame:
+    """Each of the ``pairs`` once for every ``value`` that both its members have.
+
+    ``pairs`` has two columns. ``left`` lists the values of the first and ``right`` those of the second, without
+    repeats; all three are read several times. Each pair lists the values of the member that has fewer and probes the
+    other's, so a member that is in many pairs and has many values is not multiplied out.
+    """
+    one, other = pairs.columns
+    lists, sized = {one: left.select(one, value), other: right.select(other, value)}, pairs
+    for key, values in lists.items():
+        sized = lookup(sized, values.groupBy(key).agg(F.count("*").alias(f"_n_{key}")), key)
+
+    def listed_by(key: str, probed: str, is_shorter: Column) -> DataFrame:
+        listed = lookup(sized.where(is_shorter), lists[key], key)
+        return lookup(listed, lists[probed], [probed, value], "semi").select(one, other, value)
+
+    left_is_shorter = F.col(f"_n_{one}") < F.col(f"_n_{other}")
+    return stack([listed_by(one, other, left_is_shorter), listed_by(other, one, ~left_is_shorter)])
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackdelta.functions.dates import known_zone
 from trackdelta.functions.text import non_empty
-from trackdelta.operators.joins import lookup, stack
+from trackdelta.operators.joins import common_values, lookup, stack
 from trackdelta.operators.ranking import numbered
 from trackdelta.plans.captures.days import rows_of
 from trackdelta.sources.scratch import materialise
@@ -42,13 +42,14 @@ def playable_substitutes(current_songs: DataFrame) -> DataFrame:
     """
     current = materialise(current_songs.withColumn("title", non_empty(F.lower(F.trim("name")))))
     unplayable = current.where(~F.col("available"))
-    wanted = unplayable.select("account_id", "title").dropna()
+    wanted = unplayable.select("account_id", "title").dropna().distinct()
     offers = current.where("available").groupBy("title", "sid").agg(F.count("*").alias("n_accounts"))
     offers = lookup(offers, wanted.select("title").distinct(), "title", "semi")
-    ranked = numbered(offers, ["title"], [F.desc("n_accounts"), "sid"], "rank")
+    ranked = materialise(numbered(offers, ["title"], [F.desc("n_accounts"), "sid"], "rank"))
 
     # The first free rank is 1 or lies right after a blocked one.
-    blocked = lookup(unplayable.select("account_id", "sid"), ranked, "sid")
+    blocked = common_values(unplayable.select("account_id", "sid"), wanted, ranked, "title")
+    blocked = lookup(blocked, ranked, ["title", "sid"])
     with_next = F.array(
         F.struct("rank", F.lit(True).alias("blocked")),
         F.struct((F.col("rank") + 1).alias("rank"), F.lit(False).alias("blocked")),
