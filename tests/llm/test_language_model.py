@@ -34,6 +34,8 @@ def plain_log_likelihood(network: Network, symbols: list[int]) -> float:
     """The textbook equations, one number at a time."""
     embedding, driving, gate_bias, recurrent, output, output_bias = (part.tolist() for part in network.weights)
     units, bounds = network.units, network.class_bounds.tolist()
+    class_rows = range(bounds[-1], bounds[-1] + len(bounds) - 1)
+    family_rows = range(class_rows.stop, len(output))
 
     def dot(row: list[float], vector: list[float]) -> float:
         return sum(a * b for a, b in zip(row, vector))
@@ -50,7 +52,9 @@ def plain_log_likelihood(network: Network, symbols: list[int]) -> float:
         candidate = [math.tanh(driven[n] + gates[n - units] * recalled[n]) for n in range(2 * units, 3 * units)]
         state = [gates[n] * state[n] + (1 - gates[n]) * candidate[n] for n in range(units)]
         group = bisect_right(bounds, symbol) - 1
-        total += log_share(bounds[-1] + group, range(bounds[-1], len(output)))
+        family = group // network.family_size
+        total += log_share(family_rows[family], family_rows)
+        total += log_share(class_rows[group], class_rows[family * network.family_size :][: network.family_size])
         total += log_share(symbol, range(bounds[group], bounds[group + 1]))
     return total
 
@@ -70,12 +74,13 @@ def test_scores_are_those_of_the_plain_equations_however_the_rows_are_partitione
 
     def plain_score(words: list[str]) -> float:
         symbols = [257 + own.index(word) if word in own else 1 + shape(word) for word in words]
-        total = plain_log_likelihood(model.network, [*symbols, END])
+        total = plain_log_likelihood(model.network, model.numbering[[*symbols, END]].tolist())
         for word in (word for word in words if word not in own):
             rivals = sum(n + 1 for rival, n in counts.items() if rival not in own and shape(rival) == shape(word))
             total += math.log((counts[word] + 1) / (rivals + 1))
         return total / math.log(10)
 
+    assert model.numbering[END] == END and sorted(model.numbering) == list(range(257 + len(own)))
     unseen = ["", "A é", prose(99, 70, vocabulary=80)]
     scores = [row.score for row in score_documents(model, numbered_corpus(spark, unseen)).orderBy("doc_id").collect()]
     assert scores == pytest.approx([plain_score(words_of(text, lower=True)) for text in unseen], rel=1e-5)

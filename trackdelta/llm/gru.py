@@ -1,21 +1,23 @@
 """A gated recurrent network (Cho et al., 2014) that predicts the next symbol, for use inside one task.
 
-The output softmax is factored (Goodman, 2001): first a class of symbols, then the symbol within its class. Activations
-are laid out as (step, unit, lane), where lanes are sequences that advance side by side.
+The output softmax is factored by classes (Goodman, 2001): a family of classes, the class within its family, and the
+symbol within its class. Activations are laid out as (step, unit, lane); lanes are sequences that advance side by side.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from trackdelta.llm.softmax import OutputLayer
+
 END = 0
 """The symbol that ends a document. As an input it starts the next one, from a blank state."""
 
-_SCORED_AT_ONCE = 16_384
+_SCORED_AT_ONCE = 32_768
 _MAX_GRADIENT_NORM = 1.0
 
 
@@ -27,12 +29,12 @@ class Weights(NamedTuple):
     gate_bias: np.ndarray
     recurrent: np.ndarray
     output: np.ndarray
-    """One row per symbol and then one per class, as in ``output_bias``."""
+    """One row per symbol, then one per class, then one per family, as in ``output_bias``."""
     output_bias: np.ndarray
 
 
 def frequency_classes(counts: np.ndarray, n_classes: int) -> np.ndarray:
-    """Bounds that cut the symbols into runs of equal square-rooted frequency, so frequent ones get small classes."""
+    """Bounds that cut the symbols into runs of equal square-rooted frequency. Sorted counts give the cheapest ones."""
     mass = np.cumsum(np.sqrt(counts))
     cuts = np.searchsorted(mass, mass[-1] * np.arange(1, n_classes) / n_classes)
     return np.unique([0, *cuts, len(counts)])
@@ -45,7 +47,9 @@ class Network:
         self.class_bounds, self.units = class_bounds, units
         self.n_symbols, n_classes = int(class_bounds[-1]), len(class_bounds) - 1
         self.class_of = np.repeat(np.arange(n_classes, dtype=np.int16), np.diff(class_bounds))
-        gates, outputs = 3 * units, self.n_symbols + n_classes
+        self.family_size = math.ceil(math.sqrt(n_classes))
+        self._family_bounds = np.array([*range(0, n_classes, self.family_size), n_classes])
+        gates, outputs = 3 * units, self.n_symbols + n_classes + len(self._family_bounds) - 1
         self._shapes = Weights(
             (self.n_symbols, units), (gates, units), (gates, 1), (gates, units), (outputs, units), (outputs, 1)
         )
@@ -64,95 +68,110 @@ class Network:
             matrix[:] = random.uniform(-1, 1, matrix.shape) / np.sqrt(units)
         # Units start with memories of different lengths.
         weights.gate_bias[:units, 0] = np.linspace(-1, 3, units)
-        weights.output_bias[:, 0] = np.log([*counts, *np.add.reduceat(counts, network.class_bounds[:-1])])
+        classes = np.add.reduceat(counts, network.class_bounds[:-1])
+        weights.output_bias[:, 0] = np.log([*counts, *classes, *np.add.reduceat(classes, network._family_bounds[:-1])])
         return network
 
     def _views(self, vector: np.ndarray) -> Weights:
         return Weights(*(part.reshape(shape) for part, shape in zip(np.split(vector, self._ends), self._shapes)))
 
+    def _cell(self) -> np.ndarray:
+        """All of a step's weights as one matrix, since one product costs less than several small ones and their sums.
+
+        Its columns take the state, the embedded input and a 1. Its rows give the update gate, the reset gate, and the
+        candidate's two parts: that of the input, and that of the state, which has yet to pass the reset gate.
+        """
+        weights, units = self.weights, self.units
+        cell = np.zeros((4 * units, 2 * units + 1), self.vector.dtype)
+        cell[:-units, units:] = np.hstack([weights.input, weights.gate_bias])
+        cell[: 2 * units, :units], cell[-units:, :units] = weights.recurrent[:-units], weights.recurrent[-units:]
+        return cell
+
     def _advance(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The state after each step of ``inputs`` (step, lane). ``tape`` receives what backpropagation needs."""
-        weights, units = self.weights, self.units
-        embedded = weights.embedding.take(inputs, axis=0)
-        carried = (inputs != END).astype(state.dtype)
-        states = np.empty((len(inputs), *state.shape), state.dtype)
-        for step in range(len(inputs)):
-            state = state * carried[step]
-            driven = weights.input @ embedded[step].T + weights.gate_bias
-            recalled = weights.recurrent @ state
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[:-units] + recalled[:-units]))
-            candidate = np.tanh(driven[-units:] + gates[units:] * recalled[-units:])
+        units, cell, half = self.units, self._cell(), np.array(0.5, state.dtype)
+        # The logistic function is the tanh of half its argument, moved to between 0 and 1.
+        cell[: 2 * units] *= half
+        fed = np.empty((len(inputs) + 1, 2 * units + 1, inputs.shape[1]), state.dtype)
+        fed[:-1, units:-1] = self.weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        fed[0, :units], fed[:, -1] = state, 1
+        active = np.empty((4 * units, inputs.shape[1]), state.dtype)
+        gates, (update, reset, candidate, recalled) = active[: 2 * units], np.split(active, 4)
+        carried, states = (inputs != END).astype(state.dtype), fed[1:, :units]
+        for step, (goes_on, given, after) in enumerate(zip(carried.all(axis=1).tolist(), fed, states)):
+            if not goes_on:
+                given = np.vstack([given[:units] * carried[step], given[units:]])
+            np.matmul(cell, given, out=active)
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            recalled *= reset
+            candidate += recalled
+            np.tanh(candidate, out=candidate)
+            np.subtract(given[:units], candidate, out=after)
+            after *= update
+            after += candidate
             if tape is not None:
-                tape.append((embedded[step], carried[step], state, gates, recalled[-units:], candidate))
-            state = np.add(candidate, gates[:units] * (state - candidate), out=states[step])
+                tape.append((given, None if goes_on else carried[step], *active.reshape(4, units, -1).copy()))
         return states
 
-    def _softmax(self, rows: slice, states: np.ndarray, picks: np.ndarray, gradient: Weights | None):
-        """Log probabilities of ``picks`` among the output ``rows``; with ``gradient``, also the loss's by state."""
-        logits = self.weights.output[rows] @ states.T
-        logits += self.weights.output_bias[rows]
-        logits -= logits.max(axis=0)
-        picked = picks * len(picks) + np.arange(len(picks))
-        chosen = logits.take(picked)
-        shares = np.exp(logits, out=logits)
-        totals = shares.sum(axis=0)
-        if gradient is None:
-            return chosen - np.log(totals), None
-        shares /= totals
-        shares.ravel()[picked] -= 1
-        gradient.output[rows] += shares @ states
-        gradient.output_bias[rows] += shares.sum(axis=1, keepdims=True)
-        return chosen - np.log(totals), shares.T @ self.weights.output[rows]
-
     def _predict(self, states: np.ndarray, targets: np.ndarray, wanted: np.ndarray, gradient: Weights | None = None):
         """Log probabilities of the ``wanted`` ``targets``, 0 elsewhere; and the loss's gradient by state."""
-        flat = states.transpose(0, 2, 1).reshape(-1, self.units)
+        weights, bounds = self.weights, self.class_bounds
         places = np.flatnonzero(wanted)
-        places = places[np.argsort(self.class_of[targets.take(places)], kind="stable")]
-        symbols, seen = targets.take(places).astype(np.int64), flat.take(places, axis=0)
-        classes = self.class_of[symbols].astype(np.int64)
-        found, blame = self._softmax(slice(self.n_symbols, None), seen, classes, gradient)
-        runs = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
-        for (begin, end), (low, high) in zip(pairwise(runs), pairwise(self.class_bounds.tolist())):
-            if begin < end:
-                within, more = self._softmax(slice(low, high), seen[begin:end], symbols[begin:end] - low, gradient)
-                found[begin:end] += within
-                if gradient is not None:
-                    blame[begin:end] += more
+        places = places[np.argsort(self.class_of.take(targets.take(places)), kind="stable")]
+        symbols = targets.take(places)
+        classes = self.class_of.take(symbols).astype(np.int64)
+        families, runs = classes // self.family_size, np.searchsorted(classes, np.arange(len(bounds)))
+
+        # A last unit that is always 1 carries the bias through the matrix products.
+        flat = np.ones((*targets.shape, self.units + 1), states.dtype)
+        flat[..., :-1] = states.transpose(0, 2, 1)
+        seen = flat.reshape(targets.size, -1).take(places, axis=0)
+        layer = OutputLayer(weights.output, weights.output_bias, seen, learning=gradient is not None)
+        class_rows = self.n_symbols + self._family_bounds
+        found = layer.pick([class_rows[-1], len(weights.output)], [0, len(places)], families)
+        found += layer.pick(class_rows, runs[self._family_bounds], classes - families * self.family_size)
+        found += layer.pick(bounds, runs, symbols - bounds.take(classes))
         log_probabilities = np.zeros(targets.shape)
         log_probabilities.put(places, found)
         if gradient is None:
             return log_probabilities, None
-        by_state = np.zeros_like(flat)
-        by_state[places] = blame
-        return log_probabilities, by_state.reshape(*targets.shape, self.units).transpose(0, 2, 1)
+        gradient.output[:], gradient.output_bias[:] = layer.by_weight[:, :-1], layer.by_weight[:, -1:]
+        origins = np.zeros(targets.shape, np.int64)
+        origins.put(places, np.arange(len(places)))
+        by_state = layer.by_state.take(origins, axis=0)
+        by_state[~wanted] = 0
+        return log_probabilities, by_state.transpose(0, 2, 1)
 
     def loss_gradient(self, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray, state: np.ndarray):
         """A window's negative log-likelihood, its gradient as far back as the window's start, and the last state."""
-        vector, tape, units = np.zeros_like(self.vector), [], self.units
+        vector, tape, units, cell = np.zeros_like(self.vector), [], self.units, self._cell()
         gradient = self._views(vector)
         states = self._advance(inputs, state, tape)
         log_probabilities, by_state = self._predict(states, targets, wanted, gradient)
-        by_driven = np.empty((len(inputs), 3 * units, inputs.shape[1]), state.dtype)
-        back = np.zeros_like(state)
+        by_active = np.empty((4 * units, inputs.shape[1]), state.dtype)
+        by_update, by_reset, by_candidate, by_recalled = np.split(by_active, 4)
+        by_cell, by_embedded, back = np.zeros_like(cell), np.empty((units, *inputs.shape)), np.zeros_like(state)
         for step in reversed(range(len(inputs))):
-            embedded, carried, before, gates, recalled, candidate = tape[step]
+            fed, carried, update, reset, candidate, recalled = tape[step]
             back += by_state[step]
-            kept, driven = back * gates[:units], by_driven[step]
-            np.multiply(back - kept, 1 - candidate * candidate, out=driven[-units:])
-            np.multiply(back, before - candidate, out=driven[:units])
-            np.multiply(driven[-units:], recalled, out=driven[units:-units])
-            driven[:-units] *= gates * (1 - gates)
-            by_recalled = driven.copy()
-            by_recalled[-units:] *= gates[units:]
-            gradient.input[:] += driven @ embedded
-            gradient.recurrent[:] += by_recalled @ before.T
-            back = (kept + self.weights.recurrent.T @ by_recalled) * carried
-        gradient.gate_bias[:, 0] = by_driven.sum(axis=0).sum(axis=1)
-        by_embedded = self.weights.input.T @ by_driven
+            kept = back * update
+            back -= kept
+            np.multiply(back, states[step] - candidate, out=by_update)
+            np.multiply(back, 1 - np.square(candidate), out=by_candidate)
+            np.multiply(by_candidate, reset, out=by_recalled)
+            np.multiply(by_candidate - by_recalled, recalled, out=by_reset)
+            by_cell += by_active @ fed.T
+            by_fed = cell[:, :-1].T @ by_active
+            back, by_embedded[:, step] = kept + by_fed[:units], by_fed[units:]
+            if carried is not None:
+                back *= carried
+        gradient.input[:], gradient.gate_bias[:] = by_cell[:-units, units:-1], by_cell[:-units, -1:]
+        gradient.recurrent[:] = np.vstack([by_cell[: 2 * units, :units], by_cell[-units:, :units]])
         symbols = inputs.ravel().astype(np.int64)
         for unit in range(units):
-            gradient.embedding[:, unit] = np.bincount(symbols, by_embedded[:, unit].ravel(), self.n_symbols)
+            gradient.embedding[:, unit] = np.bincount(symbols, by_embedded[unit].ravel(), self.n_symbols)
         return -log_probabilities.sum(), vector, states[-1]
 
     def _window_gradients(self, symbols: np.ndarray, lanes: int, window: int) -> Iterator[np.ndarray]:
@@ -165,7 +184,7 @@ class Network:
         state = np.zeros((self.units, lanes), self.vector.dtype)
         for first in range(0, steps, window):
             _, gradient, state = self.loss_gradient(*(part[first : first + window] for part in laid), state)
-            yield gradient / (window * lanes)
+            yield gradient * (1 / (window * lanes))
 
     def train(self, streams: Iterable[np.ndarray], lanes: int, window: int, rate: float) -> int:
         """One pass of truncated backpropagation with Adam (Kingma and Ba, 2015). Returns the number of symbols."""
@@ -173,7 +192,8 @@ class Network:
         for symbols in streams:
             n_symbols += len(symbols)
             for gradient in self._window_gradients(symbols, lanes, window):
-                gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
+                if (norm := float(np.linalg.norm(gradient))) > _MAX_GRADIENT_NORM:
+                    gradient *= _MAX_GRADIENT_NORM / norm
                 updates += 1
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient * gradient - square)

@@ -59,6 +59,8 @@ class LanguageModelSettings:
 @dataclass(frozen=True)
 class LanguageModel:
     network: Network
+    numbering: np.ndarray
+    """The network's number for each symbol: the end, then by falling frequency, so frequent ones get small classes."""
     counts: DataFrame
     """``word`` and ``count`` for every word of the training documents."""
     frequent: pa.Table
@@ -75,10 +77,13 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    """A hash of each word's first two bytes."""
-    heads = pc.binary_slice(pc.ascii_rpad(words, 2).cast(pa.binary()), 0, 2).cast(pa.binary(2))
-    pairs = np.frombuffer(heads.buffers()[1] or b"", np.uint8, 2 * len(words)).reshape(-1, 2).astype(np.int32)
-    return (pairs[:, 0] * 37 + pairs[:, 1]) % _N_SHAPES
+    """A hash of each word's first two bytes. A word of one byte is followed by a space."""
+    words = words.cast(pa.large_binary())
+    _, offsets, data = words.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+    letters = np.frombuffer(data or b"", np.uint8)
+    second = np.where(np.diff(starts) > 1, letters.take(starts[:-1] + 1, mode="clip"), ord(" "))
+    return (letters.take(starts[:-1]).astype(np.int32) * 37 + second) % _N_SHAPES
 
 
 class _Tokens:
@@ -90,9 +95,9 @@ class _Tokens:
         shapes = _FIRST_SHAPE + _shapes(self.words)
         self.symbols = np.where(self.ranks < network_words, _FIRST_WORD + self.ranks, shapes)
 
-    def ended(self) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of each text and its end, as a ragged array."""
-        return np.insert(self.symbols, self.bounds[1:], END), self.bounds + np.arange(len(self.bounds))
+    def ended(self, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of each text and its end, in the network's ``numbering``, as a ragged array."""
+        return np.insert(numbering.take(self.symbols), self.bounds[1:], END), self.bounds + np.arange(len(self.bounds))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -105,23 +110,22 @@ def _train_copy(
     class_bounds: np.ndarray, shared: Broadcast, settings: LanguageModelSettings, rate: float, batches: Batches
 ) -> Batches:
     """Train on one shard's documents. Yields the weights times the number of tokens, followed by that number."""
-    vector, words = shared.value
+    vector, numbering, words = shared.value
     network = Network(class_bounds, settings.units, vector)
-    streams = (_Tokens(batch["text"], words, len(words)).ended()[0] for batch in chunks(batches, _CHUNK_BYTES))
+    streams = (_Tokens(batch["text"], words, len(words)).ended(numbering)[0] for batch in chunks(batches, _CHUNK_BYTES))
     n_tokens = network.train(streams, settings.lanes, settings.window, rate)
     yield pa.record_batch({"weighted": [(np.append(network.vector.astype(np.float64), 1) * n_tokens).tobytes()]})
 
 
-def _train(
-    network: Network, texts: DataFrame, n_tokens: int, words: pa.ChunkedArray, settings: LanguageModelSettings
-) -> None:
-    n_shards = max(1, math.ceil(n_tokens / (settings.rounds * settings.shard_tokens)))
+def _train(model: LanguageModel, texts: DataFrame, settings: LanguageModelSettings) -> None:
+    network, words = model.network, model.frequent["word"].take(np.arange(model.network_words))
+    n_shards = max(1, math.ceil(model.n_tokens / (settings.rounds * settings.shard_tokens)))
     drawn = texts.withColumn("draw", F.xxhash64(identity()))
     shard = F.pmod(F.xxhash64("draw"), F.lit(n_shards)).cast("int")
     for done in range(settings.rounds):
         share = drawn.where(F.pmod("draw", F.lit(settings.rounds)) == done)
         share = share.repartitionById(n_shards, shard).sortWithinPartitions("draw")
-        shared = texts.sparkSession.sparkContext.broadcast((network.vector, words))
+        shared = texts.sparkSession.sparkContext.broadcast((network.vector, model.numbering, words))
         rate = settings.learning_rate * (1 - done / settings.rounds)
         copies = share.mapInArrow(partial(_train_copy, network.class_bounds, shared, settings, rate), "weighted binary")
         # Summed as a tree, so that no machine receives the copies of all tasks.
@@ -164,10 +168,14 @@ def train_language_model(
 
     n_ends = texts.count()
     totals = np.concatenate([[n_ends + 1], shape_totals, own_totals])
-    network = Network.untrained(totals, settings.classes, settings.units, settings.seed)
+    order = np.concatenate([[END], _FIRST_SHAPE + np.argsort(-totals[_FIRST_SHAPE:], kind="stable")])
+    network = Network.untrained(totals[order], settings.classes, settings.units, settings.seed)
     n_tokens, n_distinct = (vocabulary["tokens"] or 0) + n_ends, vocabulary["count"] + min(n_ends, 1)
-    _train(network, texts, n_tokens, own["word"], settings)
-    return LanguageModel(network, counts.drop("shape"), frequent, len(own), shape_totals, n_tokens, n_distinct, n_ends)
+    model = LanguageModel(
+        network, np.argsort(order), counts.drop("shape"), frequent, len(own), shape_totals, n_tokens, n_distinct, n_ends
+    )
+    _train(model, texts, settings)
+    return model
 
 
 def score_documents(model: LanguageModel, documents: DataFrame) -> DataFrame:
@@ -179,11 +187,11 @@ def score_documents(model: LanguageModel, documents: DataFrame) -> DataFrame:
     """
     class_bounds, units, network_words = model.network.class_bounds, model.network.units, model.network_words
     shape_logs = np.log10(np.concatenate([[1], model.shape_totals, np.ones(network_words)]))
-    shared = documents.sparkSession.sparkContext.broadcast((model.network.vector, model.frequent))
+    shared = documents.sparkSession.sparkContext.broadcast((model.network.vector, model.numbering, model.frequent))
 
     def score_locally(batches: Batches) -> Batches:
         """All that a task can tell by itself. It takes ``rare`` words for unseen, and lists them."""
-        vector, frequent = shared.value
+        vector, numbering, frequent = shared.value
         network = Network(class_bounds, units, vector)
         count_logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
         for batch in chunks(batches, _CHUNK_BYTES):
@@ -196,7 +204,7 @@ def score_documents(model: LanguageModel, documents: DataFrame) -> DataFrame:
                     "n_words": np.diff(tokens.bounds),
                     "n_rare": row_sums(is_rare, tokens.bounds, np.int64),
                     "count_logs": row_sums(logs, tokens.bounds),
-                    "score": network.log_likelihoods(*tokens.ended()) / math.log(10) + within_shapes,
+                    "score": network.log_likelihoods(*tokens.ended(numbering)) / math.log(10) + within_shapes,
                     "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], tokens.words.filter(is_rare)),
                 }
             )
