@@ -11,7 +11,15 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, groups_by_brute_force, numbered_corpus, prose
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    before_each_write,
+    configured,
+    frame,
+    plan_of,
+    shuffles_of_writes,
+)
 from trackdelta.llm import simhash
 from trackdelta.llm.edit_distance import allowed_edits, within_edits
 from trackdelta.llm.line_dedup import LineDedupSettings, fingerprint_lines, normalised_words, remove_repeated_lines
@@ -201,3 +209,15 @@ def test_tables_too_large_to_broadcast_give_the_same_texts(spark, monkeypatch):
 def test_no_rows_give_no_rows(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert deduplicated_lines(spark, str(tmp_path)).isEmpty()
+
+
+def test_unshared_blocks_are_shuffled_only_to_be_counted_and_no_block_carries_a_fingerprint(spark, monkeypatch):
+    monkeypatch.setattr("trackdelta.operators.joins.BROADCAST_ROWS", 0)
+    lines = [" ".join(f"word{line}x{place}" for place in range(40)) for line in range(200)]
+    documents, written = numbered_corpus(spark, ["\n".join(lines), f"{lines[0]} more"]), []
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "2"}), shuffles_of_writes() as shuffled:
+        with before_each_write(lambda rows: written.append(set(rows.columns))):
+            cleaned = remove_repeated_lines(documents)
+    assert_same_rows(cleaned.select("text"), [("\n".join(lines),), ("",)])
+    assert len([count for count in shuffled if count >= len(lines)]) == 2
+    assert not [columns for columns in written if {"bucket", "fingerprint"} <= columns]

@@ -19,6 +19,8 @@ from trackdelta.llm import simhash
 from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.corpus import identity, settle, settle_alone, settle_measured
 from trackdelta.llm.edit_distance import allowed_edits, within_edits
+from trackdelta.operators import joins
+from trackdelta.operators.bloom import narrowed, sieve
 from trackdelta.operators.joins import broadcast_if_few, lookup, stack, tiled_join
 from trackdelta.sources.scratch import materialise, materialise_measured, release
 
@@ -86,7 +88,7 @@ def _runs(words: Column) -> Column:
 
 
 def fingerprint_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
-    """Each distinct line with a letter or digit: digest, ``copies`` and ``node``, once for each ``fingerprint``."""
+    """Each distinct line with a letter or digit: digest, ``copies`` and ``node``, per ``kind`` of ``fingerprint``."""
     lines = documents.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
     distinct = _with_digest(lines.groupBy("line").agg(F.count("*").alias("copies")))
     worded = _as_column(distinct, "words", normalised_words(F.col("line"))).where(F.size("words") > 0)
@@ -102,22 +104,24 @@ def fingerprint_lines(documents: DataFrame, settings: LineDedupSettings = LineDe
         simhash.fingerprint(F.col("word_ring"), settings.word_blocks, settings.word_voters).alias("by_words"),
         simhash.fingerprint(F.col("run_ring"), settings.run_blocks, settings.run_voters).alias("by_runs"),
     )
-    each = both.select(*_DIGEST, "copies", "node", F.explode(F.array("by_words", "by_runs")).alias("fingerprint"))
-    return each.where("fingerprint[0] IS NOT NULL")
+    each = F.posexplode(F.array("by_words", "by_runs")).alias("kind", "fingerprint")
+    return both.select(*_DIGEST, "copies", "node", each).where("fingerprint[0] IS NOT NULL")
 
 
 def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """Each distinct line under the blocks that it shares with another, with the block's ``place`` among its own."""
+    """Each distinct line under the blocks that it shares with another, with the block's ``place`` among its own.
+
+    A few unshared blocks may be among them. A posting only names its fingerprint, which is far larger than the rest.
+    """
     blocks = F.posexplode(F.sort_array(F.array_distinct("fingerprint"))).alias("place", "bucket")
-    postings = nodes.select("*", blocks)
+    postings = nodes.select("node", "kind", F.col("copies").alias("weight"), blocks)
     shared, found = settle_measured(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    kept = lookup(postings, broadcast_if_few(shared, found["count"]), "bucket", "semi")
-    return settle(kept.select(*_DIGEST, "bucket", "node", F.col("copies").alias("weight"), "place", "fingerprint"))
+    return settle(narrowed(postings, shared, "bucket", found["count"]))
 
 
 def _link(texts: DataFrame, settings: LineDedupSettings, left: DataFrame, right: DataFrame) -> DataFrame:
     def with_text(side: DataFrame) -> DataFrame:
-        return lookup(side.select("bucket", "node", "label", "place", "fingerprint"), texts, "node")
+        return lookup(side.select("bucket", "node", "kind", "label", "place"), texts, ["node", "kind"]).drop("kind")
 
     right = with_text(right).drop("place")
     right = right.withColumnsRenamed({name: f"other_{name}" for name in right.columns if name != "bucket"})
@@ -134,12 +138,15 @@ def _link(texts: DataFrame, settings: LineDedupSettings, left: DataFrame, right:
     return tiled_join(with_text(left), right, "bucket", settings.tile_rows, where=linked).select("node", "other_node")
 
 
-def _occurrences(documents: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Where the lines that have a copy or share a block occur. Only the latter bring their text, as ``line``."""
-    copied, compared = (rows.select(*_DIGEST, "node") for rows in (nodes.where("copies > 1"), postings))
+def _occurrences(documents: DataFrame, nodes: DataFrame, compared: DataFrame) -> DataFrame:
+    """Where the lines that have a copy or are ``compared`` occur. Only the latter bring their text, as ``line``."""
+    copied, compared = (rows.select(*_DIGEST, "node") for rows in (nodes.where("copies > 1"), compared))
     suspects = stack([copied, compared.withColumn("compared", F.lit(True))]).groupBy(*_DIGEST, "node")
     suspects, found = materialise_measured(suspects.agg(F.max("compared").alias("compared")), count=F.count("*"))
-    located = lookup(_with_digest(_lines(documents)), broadcast_if_few(suspects, found["count"]), _DIGEST)
+    lines = _with_digest(_lines(documents))
+    if found["count"] > joins.BROADCAST_ROWS:
+        lines = sieve(lines, suspects, _DIGEST)
+    located = lookup(lines, broadcast_if_few(suspects, found["count"]), _DIGEST)
     return settle(located.select("document", "line_no", "node", F.when(F.col("compared"), F.col("line")).alias("line")))
 
 
@@ -150,12 +157,14 @@ def repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedup
     """
     nodes = settle(fingerprint_lines(documents, settings))
     postings = _shared_postings(nodes)
-    occurrences = _occurrences(documents, nodes, postings)
+    compared = materialise(sieve(nodes, postings, ["node", "kind"]))
+    occurrences = _occurrences(documents, nodes, compared)
     release(nodes)
-    compared = occurrences.select("node", "line").dropna().distinct()
-    texts = compared.select("node", F.array_join(normalised_words(F.col("line")), " ").alias("text"))
+    lines = occurrences.select("node", "line").dropna().distinct()
+    texts = lines.select("node", F.array_join(normalised_words(F.col("line")), " ").alias("text"))
+    texts = texts.join(compared.select("node", "kind", "fingerprint"), "node")
     texts = materialise(texts.withColumn("length", F.length("text")))
-    components = connect_buckets(postings.drop(*_DIGEST), partial(_link, texts, settings))
+    components = connect_buckets(postings, partial(_link, texts, settings))
 
     linked = lookup(occurrences, components, "node", "left")
     grouped = linked.select("document", "line_no", F.coalesce("component", "node").alias("group"))
