@@ -7,6 +7,7 @@ from contextlib import closing
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.scenario import ACCOUNT, DAY_1, DAY_2, FIRST, SECOND, THIRD, fetched
@@ -16,7 +17,7 @@ from trackdelta.jobs.daily import Settings, run_daily
 from trackdelta.jobs.migration import FILE_TABLE_OF, IMPORTED_FILES, IMPORTED_RUNS, import_monitors
 from trackdelta.jobs.setup import FLAGGED_ROWS
 from trackdelta.schemas import ACCOUNTS, CAPTURES, CATALOGS, LOGS, SLOTS, SONG_CATALOG, SONG_LOG, SONG_SNAPSHOTS, owned
-from trackdelta.sources.monitor_files import FILE_TABLES, list_files, read_files
+from trackdelta.sources.monitor_files import FILE_TABLES, NUMBERS, TEXTS, _reader, list_files, read_files
 
 ONE_SONG = dict(GrabTimeLog=[("2024-03-01", "12:00:00")], Songs=[(1, "Alpha", 1)], All_Songs=[(1, "Alpha", 1)])
 
@@ -115,3 +116,18 @@ def test_a_large_file_is_shared_among_tasks_and_a_remote_one_is_fetched(spark, t
     rows = read_files(folder, list_files(spark, folder), slice_bytes=50_000)
     assert_same_rows(rows.select("sid", "pid"), memberships)
     assert not mounted or rows.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_small_files_share_batches_and_a_bad_value_is_blamed_on_its_own_file(tmp_path):
+    pieces = []
+    for n in range(30):
+        write_file(path := tmp_path / f"{n}.db", **ONE_SONG, Belongs=[("one" if n else 1, 1)] * (n < 2))
+        pieces.append(dict(file_name=path.name, account_id=n, path=str(path), content=None, part=0, n_parts=1))
+    texts = dict.fromkeys(("file_name", "table", "problem", *TEXTS), pa.string())
+    read = _reader(pa.schema(texts | dict.fromkeys(("account_id", *NUMBERS), pa.int64())))
+    batches = list(read([pa.RecordBatch.from_pylist(pieces)]))
+    rows = pa.Table.from_batches(batches).to_pylist()
+    assert len(batches) == len(ONE_SONG) + 2
+    assert [row["file_name"] for row in rows if row["problem"]] == ["1.db"]
+    read_rows = [(row["account_id"], row["table"]) for row in rows if not row["problem"]]
+    assert_same_rows(read_rows, [(0, "Belongs"), *((n, table) for n in range(30) for table in ONE_SONG)])

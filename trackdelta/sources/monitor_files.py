@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sqlite3
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,27 +72,61 @@ def _reader(schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         database.deserialize(content)
         return database
 
-    def batch_of(n_rows: int, columns: dict, **constants) -> pa.RecordBatch:
-        filled = {name: columns.get(name) or [constants.get(name)] * n_rows for name in schema.names}
-        return pa.record_batch([pa.array(values) for values in filled.values()], schema.names).cast(schema)
-
-    def read_slice(path: str, content: bytes | None, part: int, n_parts: int, **origin) -> Iterator[pa.RecordBatch]:
+    def fetched(path: str, content: bytes | None, part: int, n_parts: int) -> Iterator[tuple[str, list[tuple]]]:
         with closing(opened(path, content)) as database:
+            database.execute("BEGIN")
             for table, names in FILE_TABLES.items():
-                ends = (database.execute(f"SELECT {end}(rowid) FROM {table}").fetchone()[0] for end in ("min", "max"))
-                first, last = (end or 0 for end in ends)
-                low, high = (first + (last - first + 1) * cut // n_parts for cut in (part, part + 1))
+                low, high = -(2**63), 2**63
+                if n_parts > 1:
+                    ends = (database.execute(f"SELECT {end}(rowid) FROM {table}") for end in ("min", "max"))
+                    first, last = (end.fetchone()[0] or 0 for end in ends)
+                    low, high = (first + (last - first + 1) * cut // n_parts for cut in (part, part + 1))
                 select = f"SELECT {', '.join(names)} FROM {table} WHERE rowid BETWEEN ? AND ?"
                 cursor = database.execute(select, (low, high - 1))
                 while rows := cursor.fetchmany(_BATCH_ROWS):
-                    yield batch_of(len(rows), dict(zip(names.values(), zip(*rows))), table=table, **origin)
+                    yield table, rows
+
+    def batch_of(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        absent = pa.nulls(len(columns["file_name"]))
+        return pa.record_batch([columns.get(name, absent) for name in schema.names], schema.names).cast(schema)
+
+    def failure(origin: dict, error: Exception) -> pa.RecordBatch:
+        return batch_of({name: pa.array([value]) for name, value in dict(origin, problem=str(error)).items()})
+
+    def converted(table: str, chunks: list[tuple[dict, list[tuple]]]) -> Iterator[pa.RecordBatch]:
+        """Rows of several files as one batch. If a value is of another type than declared, each file is cast alone."""
+        origins, rows = zip(*chunks)
+        owners = np.repeat(np.arange(len(rows)), list(map(len, rows)))
+        columns = {name: pa.array([origin[name] for origin in origins]).take(owners) for name in origins[0]}
+        try:
+            values = dict(zip(FILE_TABLES[table].values(), map(pa.array, zip(*chain.from_iterable(rows)))))
+            as_declared = all(array.type in (pa.null(), schema.field(name).type) for name, array in values.items())
+            if as_declared or len(chunks) == 1:
+                yield batch_of(dict(columns, **values, table=pa.repeat(table, len(owners))))
+                return
+        except (pa.ArrowInvalid, pa.ArrowTypeError) as error:
+            if len(chunks) == 1:
+                yield failure(origins[0], error)
+                return
+        for chunk in chunks:
+            yield from converted(table, [chunk])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A batch costs as much as hundreds of rows, so the rows of small files wait for others of their table."""
+        waiting, n_waiting = defaultdict(list), Counter()
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            origin = {name: piece.pop(name) for name in ("file_name", "account_id")}
             try:
-                yield from read_slice(**piece)
-            except (sqlite3.Error, pa.ArrowInvalid, pa.ArrowTypeError) as error:
-                yield batch_of(1, {}, problem=str(error), **piece)
+                for table, rows in fetched(**piece):
+                    waiting[table].append((origin, rows))
+                    n_waiting[table] += len(rows)
+                    if n_waiting[table] >= _BATCH_ROWS:
+                        del n_waiting[table]
+                        yield from converted(table, waiting.pop(table))
+            except sqlite3.Error as error:
+                yield failure(origin, error)
+        for table, chunks in waiting.items():
+            yield from converted(table, chunks)
 
     return read
 
