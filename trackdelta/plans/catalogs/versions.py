@@ -17,6 +17,7 @@ from trackdelta.operators.merge import latest_by_key
 from trackdelta.plans.captures.days import rows_of
 from trackdelta.plans.catalogs.upsert import catalog_steps
 from trackdelta.schemas import TableSpec
+from trackdelta.sources.scratch import materialise
 
 
 def _in_time(spec: TableSpec) -> WindowSpec:
@@ -32,13 +33,23 @@ def daily_writes(applied: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def new_versions(spec: TableSpec, earlier: DataFrame, writes: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
-    """The versions that :func:`daily_writes` add to the ``earlier`` ones, all of which must be dated before them."""
-    written = rows_of(snapshot_rows.drop("account_id", "snapshot_date"), writes.drop("snapshot_date"))
-    at_end_of_day = latest_by_key(written, [*spec.key, "change_date"], ["step"])
+    """The versions that :func:`daily_writes` add to the ``earlier`` ones, all of which must be dated before them.
+
+    Most keys are written with the same values every day, and then only the first day can make a version. So just
+    the keys that are written with several values are followed day by day.
+    """
+    rows = snapshot_rows.drop("account_id", "snapshot_date")
+    first_day = F.min("change_date").alias("change_date")
+    first_writes = rows_of(rows, writes.groupBy("account_id", "capture_id").agg(first_day))
+    variants = materialise(first_writes.groupBy(*spec.columns).agg(first_day))
+    unsteady = variants.groupBy(*spec.key).count().where("count > 1")
+    followed = sieve(rows_of(rows, writes.drop("snapshot_date")), unsteady, spec.key)
+    # A variant has no step, so it yields to the writes of its day where those are followed.
+    known = stack([earlier, stack([variants, followed]).withColumn("is_new", F.lit(True))]).repartition(*spec.key)
+    at_end_of_day = latest_by_key(known, [*spec.key, "change_date"], ["step"])
     values = F.struct(*spec.values)
-    is_new = F.col("step").isNotNull() & ~values.eqNullSafe(F.lag(values).over(_in_time(spec)))
-    compared = stack([earlier, at_end_of_day]).withColumn("is_new", is_new)
-    return compared.where("is_new").select(*spec.columns, "change_date")
+    is_new = F.col("is_new") & ~values.eqNullSafe(F.lag(values).over(_in_time(spec)))
+    return at_end_of_day.withColumn("is_new", is_new).where("is_new").select(*spec.columns, "change_date")
 
 
 def with_validity(spec: TableSpec, versions: DataFrame) -> DataFrame:
