@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackdelta.operators.grouping import spread
 from trackdelta.operators.joins import lookup, stack, tiled_join
 from trackdelta.operators.ranking import top_k
 from trackdelta.operators.similarity import twins, without_twins
@@ -40,8 +41,12 @@ def _pair(item: str, partner: str) -> Column:
     return F.struct(F.col(item).alias("item"), F.col(partner).alias("partner"), "shared")
 
 
-def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None, all_ask: bool) -> DataFrame:
-    """Each unordered pair with an asking item that meets in a short group, with its count over all groups."""
+def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None, all_ask: bool, min_shared: int) -> DataFrame:
+    """Each unordered pair with an asking item that meets in a short group, with its count over all groups.
+
+    Pairs that cannot reach ``min_shared`` may be left out.
+    """
+    most_meetings, short = short.agg(F.sum("length")).first()[0] or 0, short.drop("length")
     if long is None:
         short = short.withColumn("n_long", F.lit(0))
     else:
@@ -54,18 +59,25 @@ def _pairs_in_short_groups(short: DataFrame, long: DataFrame | None, all_ask: bo
     met = tiled_join(asking, partners.where("asks"), "group", _TILE_ROWS, unordered=("item", "partner"))
     if not all_ask:
         met = stack([met, tiled_join(asking, partners.where("NOT asks"), "group", _TILE_ROWS)])
+    meetings = met.select(
+        F.when(in_order, item).otherwise(partner).alias("item"),
+        F.when(in_order, partner).otherwise(item).alias("partner"),
+        F.least(n_long, partner_n_long).alias("n_long"),
+    )
     pairs = (
-        met.select(F.when(in_order, item).otherwise(partner), F.when(in_order, partner).otherwise(item))
-        .toDF("item", "partner")
-        .groupBy("item", "partner")
+        spread(meetings, ["item", "partner"], most_meetings)
+        .groupBy("item", "partner", "n_long")
         .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + n_long >= min_shared)
     )
     if long is None:
-        return pairs
+        return pairs.drop("n_long")
+    pairs = materialise(pairs)
     # The item of a pair is the one in fewer long groups; each of those is probed for the partner.
     holds_partner = long.select("group", F.col("item").alias("partner"), F.lit(True).alias("holds_both"))
-    probed = lookup(lookup(pairs, long, "item", "left"), holds_partner, ["group", "partner"], "left")
-    return probed.groupBy("item", "partner").agg((F.max("shared") + F.count("holds_both")).alias("shared"))
+    probed = lookup(lookup(pairs.where(n_long > 0), long, "item"), holds_partner, ["group", "partner"], "left")
+    completed = probed.groupBy("item", "partner").agg((F.max("shared") + F.count("holds_both")).alias("shared"))
+    return stack([pairs.where(n_long == 0).drop("n_long"), completed])
 
 
 def _unsettled(long: DataFrame, best: DataFrame, count: int) -> DataFrame:
@@ -90,10 +102,10 @@ def _nearest(members: DataFrame, askers: DataFrame | None, count: int, min_share
     while short_group < (found["shortest"] or 0):
         short_group *= _GROWTH
     is_long = F.col("length") > short_group
-    short = marked.where(~is_long).select("group", "item", "asks")
+    short = marked.where(~is_long).select("group", "item", "asks", "length")
     long = marked.where(is_long).select("group", "item", "asks") if (found["longest"] or 0) > short_group else None
 
-    pairs = _pairs_in_short_groups(short, long, all_ask=not found["settled"]).where(F.col("shared") >= min_shared)
+    pairs = _pairs_in_short_groups(short, long, not found["settled"], min_shared).where(F.col("shared") >= min_shared)
     both_ways = pairs.select(F.inline(F.array(_pair("item", "partner"), _pair("partner", "item"))))
     with_itself = classes.where(F.col("item") == F.col("representative")).toDF("item", "partner", "shared")
     best_classes = _best(stack([both_ways, with_itself]), count).withColumnRenamed("partner", "representative")
