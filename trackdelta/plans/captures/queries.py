@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackdelta.operators.grouping import spread
 from trackdelta.operators.joins import stack
 from trackdelta.plans.captures import days
-from trackdelta.schemas import CAPTURES, SNAPSHOTS
+from trackdelta.schemas import CAPTURES, MEMBERSHIP_SNAPSHOTS, SNAPSHOTS
 from trackdelta.sources.tables import Tables, open_tables, read_accounts
 
 _SNAPSHOT_FIELDS = ("pid", "sid", "name", "subscribed", "track_count", "cover_url", "available")
@@ -26,9 +27,10 @@ def capture_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _whole_snapshots(tables: Tables, captures: DataFrame) -> DataFrame:
-    """The playlists, songs and memberships of ``captures``, stacked under their ``table_name``."""
+    """The playlists, songs and memberships of the distinct ``captures``, stacked under their ``table_name``."""
     rows = stack(tables.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in SNAPSHOTS)
-    return days.rows_of(rows, captures).select("table_name", *captures.columns, *_SNAPSHOT_FIELDS).distinct()
+    distinct = spread(rows, MEMBERSHIP_SNAPSHOTS.key, rows.count()).distinct()
+    return days.rows_of(distinct, captures).select("table_name", *captures.columns, *_SNAPSHOT_FIELDS)
 
 
 def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
