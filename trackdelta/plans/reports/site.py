@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackdelta.functions.labels import DEFAULT_WORDING, Wording
-from trackdelta.operators.joins import lookup, stack
+from trackdelta.operators.joins import broadcast_by_count, lookup, stack
 from trackdelta.plans.reports import layout, web
 from trackdelta.plans.reports.daily import Reports
 from trackdelta.schemas import ACCOUNT_DAY
@@ -52,18 +52,11 @@ def _in_order(markup: Column) -> Column:
 
 
 def _entries(timeline: DataFrame, report_lines: DataFrame, wording: Wording, page_lines: int) -> DataFrame:
-    """Every day's banner and lines, with their ``place`` among the account's, newest day first, and their page."""
-    is_playlist = F.col("sid").isNull()
-    lines = materialise(
-        report_lines.select(
-            *ACCOUNT_DAY,
-            "line_no",
-            "pid",
-            F.when(is_playlist, F.col("change_type")).alias("change_type"),
-            F.when(is_playlist, web.playlist_title(wording)).alias("title"),
-            F.when(~is_playlist, web.song_line(wording)).alias("song"),
-        )
-    )
+    """Every day's banner and lines, with their ``place`` among the account's, newest day first, dealt by their page.
+
+    A line gets its markup, which is most of its size, only after the last shuffle.
+    """
+    lines = materialise(report_lines)
     account = Window.partitionBy("account_id")
     newest_first, size = account.orderBy(F.desc("change_date")), F.coalesce("count", F.lit(0)) + 1
     sized = timeline.join(lines.groupBy(*ACCOUNT_DAY).count(), list(ACCOUNT_DAY), "left")
@@ -82,9 +75,19 @@ def _entries(timeline: DataFrame, report_lines: DataFrame, wording: Wording, pag
         F.format_string(_BANNER, web.escaped(F.col("heading")), web.escaped(F.col("summary"))).alias("banner"),
         F.when(F.col("end") < F.col("n_entries"), back).alias("back"),
     )
-    placed = lookup(lines, days.select(*ACCOUNT_DAY, "place", "n_entries"), ACCOUNT_DAY)
+    busy_days = days.where("count > 0").select(*ACCOUNT_DAY, "place", "n_entries")
+    placed = lookup(lines, broadcast_by_count(busy_days), ACCOUNT_DAY)
     placed = placed.withColumn("place", F.col("place") + F.col("line_no"))
-    return stack([banners, placed]).withColumn("page_no", page_of("place"))
+    by_page = stack([banners, placed]).withColumn("page_no", page_of("place")).repartition(*_PAGE_KEY)
+    is_playlist = F.col("line_no").isNotNull() & F.col("sid").isNull()
+    return by_page.select(
+        *banners.columns,
+        "page_no",
+        "pid",
+        F.when(is_playlist, F.col("change_type")).alias("change_type"),
+        F.when(is_playlist, web.playlist_title(wording)).alias("title"),
+        F.when(F.col("sid").isNotNull(), web.song_line(wording)).alias("song"),
+    )
 
 
 def pages(
@@ -96,7 +99,6 @@ def pages(
     playlist = F.format_string(_PLAYLIST, *title, _in_order(F.col("song")))
     playlists = (
         _entries(timeline, report_lines, wording, page_lines)
-        .repartition(*_PAGE_KEY)
         .groupBy(*key, "change_date", "pid")
         .agg(
             *(F.min(name).alias(name) for name in ("place", "banner", "back")),
