@@ -72,6 +72,20 @@ def test_lines_are_shuffled_once_for_their_fingerprints(spark):
     assert plan_of(fingerprint_lines(corpus(spark, ODD_ROWS))).count("Exchange") == 1
 
 
+def test_fingerprints_are_computed_in_methods_small_enough_for_the_jvm_to_compile(spark):
+    fingerprints = fingerprint_lines(corpus(spark, ODD_ROWS))
+    fingerprints.collect()
+    stages = fingerprints._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) <= 8000
+
+
+def test_edits_are_counted_in_characters_of_any_width_and_a_byte_order_mark_is_one(spark):
+    line = " ".join(f"{word}{sign}" for word, sign in zip(prose(0, 30).split(), "é夜🎵" * 10))
+    pairs = [(line, f"{line[:place]}{sign}{line[place:]}") for place in range(len(line)) for sign in "\ufeff𝒜"]
+    rows, texts = frame(spark, "line string, other string", pairs), (F.col("line"), F.col("other"))
+    assert rows.where(within_edits(*texts, F.lit(0)) | ~within_edits(*texts, F.lit(1))).isEmpty()
+
+
 def test_edit_similarity_agrees_with_plain_levenshtein(spark):
     random = Random(0)
     lines = [" ".join(random.choices(["a", "ab", "é"], k=random.randint(1, 11))) for _ in range(150)]

@@ -7,6 +7,7 @@ edits turn one string into the other, so their number is never below the true di
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ from trackdelta.functions.evaluation import computed_once
 
 _ANCHOR, _SHORTEST_PIECE = 16, 32
 
+# Spark walks a whole string for each substring. With a fixed width per character, a part is a plain copy of its bytes.
+_WIDE, _WIDTH = "UTF-32", 4
+
 
 def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
     """The most edits at which 1 - edits / the greater length still reaches ``min_similarity``."""
@@ -25,26 +29,45 @@ def allowed_edits(length: Column, other_length: Column, min_similarity: float) -
     return (F.greatest(length, other_length).cast("bigint") * share.numerator / share.denominator).cast("int")
 
 
+def _part(wide: Column, first: Column, length: Column | int) -> Column:
+    return F.substr(wide, (first - 1) * _WIDTH + 1, F.lit(length * _WIDTH))
+
+
+def _decoded(wide: Column) -> Column:
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide), _WIDE)
+
+
 def within_edits(text: Column, other: Column, allowed: Column) -> Column:
     """True only if ``allowed`` insertions, deletions and replacements suffice to turn ``text`` into ``other``."""
+    both = F.array(F.encode(text, _WIDE), F.encode(other, _WIDE))
+    return computed_once(both, lambda wide: _aligns(text, other, wide[0], wide[1], allowed))
+
 
+def _aligns(text: Column, other: Column, wide: Column, other_wide: Column, allowed: Column) -> Column:
     def cut_at(last: Column, own: Column, theirs: Column) -> Column:
-        piece = F.substr(text, last["own"], own - last["own"])
-        other_piece = F.substr(other, last["theirs"], theirs - last["theirs"])
+        # Both pieces begin with the last anchor, and a common beginning never changes a distance.
+        shared = F.least(F.lit(_ANCHOR), last["own"] - 1, theirs - last["theirs"])
+        piece = _decoded(_part(wide, last["own"] + shared, own - last["own"] - shared))
+        other_piece = _decoded(_part(other_wide, last["theirs"] + shared, theirs - last["theirs"] - shared))
         # Levenshtein gives -1 beyond its limit, which the modulus turns into one edit too many.
         edits = F.pmod(F.call_function("levenshtein", piece, other_piece, last["spare"]), last["spare"] + 2)
-        return _cut(own, theirs, last["spare"] - F.when(piece == other_piece, 0).otherwise(edits))
+        return _cut(own, theirs, last["spare"] - edits)
 
     def advance(last: Column, own: Column) -> Column:
-        anchor, in_step = F.substr(text, own, F.lit(_ANCHOR)), last["theirs"] + own - last["own"]
-        found = F.when(F.substr(other, in_step, F.lit(_ANCHOR)) == anchor, in_step)
+        anchor, in_step = _part(wide, own, _ANCHOR), last["theirs"] + own - last["own"]
+        with_anchor = own - last["own"] + _ANCHOR
+        unedited = _part(wide, last["own"], with_anchor) == _part(other_wide, last["theirs"], with_anchor)
 
         def if_in_reach(theirs: Column) -> Column:
             in_reach = (theirs > 0) & (F.abs(theirs - in_step) <= last["spare"])
             return F.when(in_reach, cut_at(last, own, theirs)).otherwise(last)
 
-        onward = computed_once(found.otherwise(F.position(anchor, other, last["theirs"])), if_in_reach)
-        return F.when(last["spare"] >= 0, onward).otherwise(last)
+        return (
+            F.when(last["spare"] < 0, last)
+            .when(unedited, _cut(own, in_step, last["spare"]))
+            .when(_part(other_wide, in_step, _ANCHOR) == anchor, cut_at(last, own, in_step))
+            .otherwise(computed_once(F.position(_decoded(anchor), other, last["theirs"]), if_in_reach))
+        )
 
     def finish(last: Column) -> Column:
         return (last["spare"] >= 0) & (cut_at(last, F.length(text) + 1, F.length(other) + 1)["spare"] >= 0)

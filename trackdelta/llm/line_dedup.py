@@ -14,7 +14,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackdelta.functions.evaluation import computed_once
+from trackdelta.functions.evaluation import computed_once, unfused
 from trackdelta.llm import simhash
 from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.corpus import identity, settle, settle_alone, settle_measured
@@ -58,9 +58,13 @@ class LineDedupSettings:
     tile_rows: int = 256
 
 
+def _words_and_blanks(line: Column) -> Column:
+    return F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " ")
+
+
 def normalised_words(line: Column) -> Column:
     """The line's runs of letters and digits, in lower case. It takes a match per clause rather than per word."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " "), "")
+    return F.array_remove(_words_and_blanks(line), "")
 
 
 def _with_digest(lines: DataFrame) -> DataFrame:
@@ -77,6 +81,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     return named.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _vote(word: Column) -> Column:
+    return F.when(F.octet_length(word) >= _SHORTEST_WORD, F.xxhash64(word)).otherwise(simhash.ABSTAINS)
+
+
 def _runs(words: Column) -> Column:
     """The hashes of the runs of bytes in the words without their spaces. Runs reach over both ends."""
 
@@ -91,15 +99,16 @@ def fingerprint_lines(documents: DataFrame, settings: LineDedupSettings = LineDe
     """Each distinct line with a letter or digit: digest, ``copies`` and ``node``, per ``kind`` of ``fingerprint``."""
     lines = documents.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
     distinct = _with_digest(lines.groupBy("line").agg(F.count("*").alias("copies")))
-    worded = _as_column(distinct, "words", normalised_words(F.col("line"))).where(F.size("words") > 0)
-    hashes = F.transform("words", lambda word: F.when(F.octet_length(word) >= _SHORTEST_WORD, F.xxhash64(word)))
-    ringed = _as_column(worded, "voters", simhash.as_ring(hashes))
-    coarse = (F.size("voters") <= _FEW_WORDS) | (F.octet_length("line") > _UNSPACED_WORD_BYTES * F.size("words"))
-    ringed = _as_column(ringed, "run_ring", F.when(coarse, simhash.as_ring(_runs(F.col("words")))))
-    ringed = _as_column(ringed, "word_ring", F.when(F.size("voters") >= _ENOUGH_WORDS, F.col("voters")))
+    # Words are hashed where they are split. Passing them on costs more than splitting the few coarse lines again.
+    ringed = _as_column(distinct, "voters", simhash.as_ring(F.transform(_words_and_blanks(F.col("line")), _vote)))
+    words, n_voters, n_bytes = normalised_words(F.col("line")), F.size("voters"), F.octet_length("line")
+    unspaced = F.when(n_bytes > _UNSPACED_WORD_BYTES * n_voters, n_bytes > _UNSPACED_WORD_BYTES * F.size(words))
+    coarse = ((n_voters <= _FEW_WORDS) | unspaced) & F.when(n_voters == 0, F.size(words) > 0).otherwise(True)
+    ringed = _as_column(ringed, "run_ring", F.when(coarse, simhash.as_ring(_runs(words))))
+    ringed = _as_column(ringed, "word_ring", F.when(n_voters >= _ENOUGH_WORDS, F.col("voters")))
     both = ringed.select(
         *_DIGEST,
-        "copies",
+        unfused(F.col("copies")).alias("copies"),
         F.monotonically_increasing_id().alias("node"),
         simhash.fingerprint(F.col("word_ring"), settings.word_blocks, settings.word_voters).alias("by_words"),
         simhash.fingerprint(F.col("run_ring"), settings.run_blocks, settings.run_voters).alias("by_runs"),
@@ -155,7 +164,7 @@ def repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedup
 
     See :func:`remove_repeated_lines`.
     """
-    nodes = settle(fingerprint_lines(documents, settings))
+    nodes = settle(fingerprint_lines(documents, settings), dictionary=False)
     postings = _shared_postings(nodes)
     compared = materialise(sieve(nodes, postings, ["node", "kind"]))
     occurrences = _occurrences(documents, nodes, compared)

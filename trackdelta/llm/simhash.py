@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 64
 
+# The hash of a feature that does not vote. Spark boxes every element to sort an array that could hold a null.
+ABSTAINS = 0
+
 
 def _at_least(needed: int, votes: Sequence[Column]) -> Column:
     """The bits that are set in at least ``needed`` of the ``votes``."""
@@ -26,8 +29,8 @@ def _at_least(needed: int, votes: Sequence[Column]) -> Column:
 
 
 def as_ring(hashes: Column) -> Column:
-    """The features' hashes as :func:`fingerprint` takes them. A repeated feature votes once, and a null never."""
-    return F.sort_array(F.array_except(hashes, F.array(F.lit(None).cast("bigint"))))
+    """The features' hashes, none of them null, as :func:`fingerprint` takes them. A repeated feature votes once."""
+    return F.sort_array(F.array_distinct(F.array_remove(hashes, F.lit(ABSTAINS).cast("bigint"))))
 
 
 def fingerprint(ring: Column, n_blocks: int, n_voters: int) -> Column:
