@@ -104,6 +104,30 @@ def test_no_pair_passes_with_fewer_edits_than_it_needs(spark):
     assert rows.where("needed > 0").where(within_edits(F.col("line"), F.col("other"), F.col("needed") - 1)).isEmpty()
 
 
+def test_only_the_surroundings_of_an_edit_go_through_the_table(spark, monkeypatch):
+    def longer_side(piece, other_piece, limit=None):
+        side = F.greatest(F.length(piece), F.length(other_piece))
+        return side if limit is None else F.when(side <= limit, side).otherwise(-1)
+
+    monkeypatch.setattr(F, "levenshtein", longer_side)
+    monkeypatch.setattr(F, "call_function", lambda _, *arguments: longer_side(*arguments))
+    line = prose(0, 60)
+    pairs = [(line, f"{line[:place]}夜{line[place + 1 :]}") for place in range(64, 160)]
+    rows = frame(spark, "line string, other string", pairs)
+    assert_same_rows(rows.where(within_edits(F.col("line"), F.col("other"), F.lit(8))), pairs)
+
+
+def test_short_lines_are_judged_exactly_at_every_limit_even_where_their_common_ends_overlap(spark):
+    random = Random(0)
+    lines = ["a" * length for length in range(0, 48, 3)]
+    lines += ["".join(random.choices("aé🎵", [20, 1, 1], k=length)) for length in range(48)]
+    pairs = [(line, other, levenshtein(line, other)) for line in lines for other in lines]
+    rows = frame(spark, "line string, other string, needed int", pairs)
+    rows = rows.withColumn("allowed", F.explode(F.sequence(F.lit(0), F.col("needed") + 1)))
+    passes = within_edits(F.col("line"), F.col("other"), F.col("allowed"))
+    assert rows.where(passes != (F.col("allowed") >= F.col("needed"))).isEmpty()
+
+
 def test_copies_with_every_fifth_word_edited_are_removed(spark):
     lines = []
     for seed, n_words in enumerate([5, 6, 9, 10, 14, 15, 25, 40, 60] * 20):

@@ -8,6 +8,7 @@ edits turn one string into the other, so their number is never below the true di
 from __future__ import annotations
 
 from codecs import BOM_UTF32_BE
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -20,6 +21,9 @@ _ANCHOR, _SHORTEST_PIECE = 16, 32
 # Spark walks a whole string for each substring. With a fixed width per character, a part is a plain copy of its bytes.
 _WIDE, _WIDTH = "UTF-32", 4
 
+# The lengths, in bytes, at which two pieces are tested for a common beginning or end.
+_END_BYTES = range(0, _SHORTEST_PIECE * _WIDTH, 4 * _WIDTH)
+
 
 def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
     """The most edits at which 1 - edits / the greater length still reaches ``min_similarity``."""
@@ -37,6 +41,45 @@ def _decoded(wide: Column) -> Column:
     return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide), _WIDE)
 
 
+def _longest(lengths: range, holds: Callable[[Column], Column]) -> Column:
+    """The last of the ``lengths`` that ``holds``, by bisection. The first is taken for granted."""
+    if len(lengths) == 1:
+        return F.lit(lengths[0])
+    shorter, longer = lengths[: len(lengths) // 2], lengths[len(lengths) // 2 :]
+    return F.when(holds(F.lit(longer[0])), _longest(longer, holds)).otherwise(_longest(shorter, holds))
+
+
+def _without_beginning(pair: Column) -> Column:
+    common = _longest(_END_BYTES, lambda n: F.substr(pair[0], F.lit(1), n) == F.substr(pair[1], F.lit(1), n))
+    return computed_once(common, lambda n: F.transform(pair, lambda piece: F.substr(piece, n + 1)))
+
+
+def _without_end(pair: Column) -> Column:
+    common = _longest(_END_BYTES, lambda n: F.substr(pair[0], -n, n) == F.substr(pair[1], -n, n))
+    return computed_once(common, lambda n: F.transform(pair, lambda piece: piece.substr(F.lit(1), F.length(piece) - n)))
+
+
+def _edits(piece: Column, other_piece: Column, limit: Column) -> Column:
+    """The distance of two wide pieces, or some number above ``limit`` if it exceeds that.
+
+    A common beginning or end never changes a distance, and is usually most of a piece.
+    """
+
+    def distance(pair: Column) -> Column:
+        length, other_length = F.length(pair[0]) / _WIDTH, F.length(pair[1]) / _WIDTH
+        texts = _decoded(pair[0]), _decoded(pair[1])
+        return (
+            F.when(F.abs(length - other_length) > limit, limit + 1)
+            # A limit makes each cell of the table dearer, which pays only if it leaves many of them out.
+            .when(F.least(length, other_length) <= 2 * limit, F.levenshtein(*texts))
+            # Levenshtein gives -1 beyond its limit, which the modulus turns into one edit too many.
+            .otherwise(F.pmod(F.call_function("levenshtein", *texts, limit), limit + 2))
+        )
+
+    rests = computed_once(F.array(piece, other_piece), _without_beginning)
+    return computed_once(computed_once(rests, _without_end), distance)
+
+
 def within_edits(text: Column, other: Column, allowed: Column) -> Column:
     """True only if ``allowed`` insertions, deletions and replacements suffice to turn ``text`` into ``other``."""
     both = F.array(F.encode(text, _WIDE), F.encode(other, _WIDE))
@@ -47,11 +90,9 @@ def _aligns(text: Column, other: Column, wide: Column, other_wide: Column, allow
     def cut_at(last: Column, own: Column, theirs: Column) -> Column:
         # Both pieces begin with the last anchor, and a common beginning never changes a distance.
         shared = F.least(F.lit(_ANCHOR), last["own"] - 1, theirs - last["theirs"])
-        piece = _decoded(_part(wide, last["own"] + shared, own - last["own"] - shared))
-        other_piece = _decoded(_part(other_wide, last["theirs"] + shared, theirs - last["theirs"] - shared))
-        # Levenshtein gives -1 beyond its limit, which the modulus turns into one edit too many.
-        edits = F.pmod(F.call_function("levenshtein", piece, other_piece, last["spare"]), last["spare"] + 2)
-        return _cut(own, theirs, last["spare"] - edits)
+        piece = _part(wide, last["own"] + shared, own - last["own"] - shared)
+        other_piece = _part(other_wide, last["theirs"] + shared, theirs - last["theirs"] - shared)
+        return _cut(own, theirs, last["spare"] - _edits(piece, other_piece, last["spare"]))
 
     def advance(last: Column, own: Column) -> Column:
         anchor, in_step = _part(wide, own, _ANCHOR), last["theirs"] + own - last["own"]
@@ -62,11 +103,12 @@ def _aligns(text: Column, other: Column, wide: Column, other_wide: Column, allow
             in_reach = (theirs > 0) & (F.abs(theirs - in_step) <= last["spare"])
             return F.when(in_reach, cut_at(last, own, theirs)).otherwise(last)
 
+        sought = F.position(_decoded(anchor), other, last["theirs"])
+        found = F.when(_part(other_wide, in_step, _ANCHOR) == anchor, in_step).otherwise(sought)
         return (
             F.when(last["spare"] < 0, last)
             .when(unedited, _cut(own, in_step, last["spare"]))
-            .when(_part(other_wide, in_step, _ANCHOR) == anchor, cut_at(last, own, in_step))
-            .otherwise(computed_once(F.position(_decoded(anchor), other, last["theirs"]), if_in_reach))
+            .otherwise(computed_once(found, if_in_reach))
         )
 
     def finish(last: Column) -> Column:
