@@ -21,6 +21,7 @@ from tests.support import (
     shuffles_of_writes,
 )
 from trackdelta.llm import simhash
+from trackdelta.llm.buckets import connect_buckets
 from trackdelta.llm.edit_distance import allowed_edits, within_edits
 from trackdelta.llm.line_dedup import LineDedupSettings, fingerprint_lines, normalised_words, remove_repeated_lines
 from trackdelta.llm.queries import deduplicated_lines
@@ -57,6 +58,12 @@ def test_words_are_the_runs_of_letters_and_digits(spark):
     assert frame(spark, "line string", zip(lines)).where(~normalised_words(F.col("line")).eqNullSafe(runs)).isEmpty()
 
 
+def test_characters_from_the_lookup_tables_are_classed_as_unicode_classes_them(spark):
+    lines = [f"{sign}a{sign}{sign}я{sign}.{sign} b{sign}" for sign in map(chr, range(0x180))] + ["aя " * 100_000]
+    rows = frame(spark, "line string, expected string", [(line, normalised(line)) for line in lines])
+    assert rows.where(F.array_join(normalised_words(F.col("line")), " ") != F.col("expected")).isEmpty()
+
+
 @pytest.mark.parametrize("n_voters", [3, 4, 5])
 def test_each_block_is_the_majority_of_its_panel(spark, n_voters):
     lines = frame(spark, "line string", zip(["a", "a b", "a a a b c", prose(1, 50), prose(2, 3000)]))
@@ -128,6 +135,46 @@ def test_short_lines_are_judged_exactly_at_every_limit_even_where_their_common_e
     assert rows.where(passes != (F.col("allowed") >= F.col("needed"))).isEmpty()
 
 
+def test_lines_that_only_share_a_passage_are_rejected_without_a_large_table(spark, monkeypatch):
+    call = F.call_function
+
+    def on_small_table(piece, other_piece, *limit):
+        small = F.length(piece) * F.length(other_piece) <= 160**2
+        return F.when(small, call("levenshtein", piece, other_piece, *limit)).otherwise(F.raise_error("a large table"))
+
+    monkeypatch.setattr(F, "levenshtein", on_small_table)
+    monkeypatch.setattr(F, "call_function", lambda _, *arguments: on_small_table(*arguments))
+    random = Random(0)
+    passage, lead, tail = ("".join(random.choices("abcdefghijklmnop ", k=length)) for length in (400, 250, 250))
+    pairs = [(lead + passage, passage + tail), (lead + passage, tail + passage)]
+    rows = frame(spark, "line string, other string", pairs)
+    assert rows.where(within_edits(F.col("line"), F.col("other"), F.lit(100))).isEmpty()
+
+
+def test_lines_are_not_rejected_early_if_their_edits_just_suffice(spark):
+    passage, sizes = prose(0, 60), range(0, 90, 11)
+    pairs = [("X" * lead + passage, passage + "Y" * tail) for lead in sizes for tail in sizes]
+    pairs += [("X" * lead + passage, "Y" * other_lead + passage) for lead in sizes for other_lead in sizes]
+    rows = frame(spark, "line string, other string, needed int", [(*pair, levenshtein(*pair)) for pair in pairs])
+    rows = rows.withColumn("spare", F.explode(F.lit([-1, 0])))
+    passes = within_edits(F.col("line"), F.col("other"), F.col("needed") + F.col("spare"))
+    assert rows.where(passes != (F.col("spare") == 0)).isEmpty()
+
+
+def test_buckets_of_two_are_not_shuffled_again_once_they_are_compared(spark):
+    postings = spark.range(401).selectExpr("id % 200 AS bucket", "id AS node", "1 AS weight", "0 AS place")
+    shuffles_so_far = []
+
+    def link_nothing(left, _):
+        shuffles_so_far.append(len(shuffled))
+        return left.select("node", "label").limit(0)
+
+    with configured(spark, AS_IF_LARGE), shuffles_of_writes() as shuffled:
+        assert connect_buckets(postings, link_nothing).isEmpty()
+    # What is left are the two followers in the only bucket of three.
+    assert max(shuffled[shuffles_so_far[0] :]) == 2
+
+
 def test_copies_with_every_fifth_word_edited_are_removed(spark):
     lines = []
     for seed, n_words in enumerate([5, 6, 9, 10, 14, 15, 25, 40, 60] * 20):

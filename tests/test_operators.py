@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, SPLIT_EARLY, assert_same_rows, configured, frame, plan_of, rows_in
+from tests.support import AS_IF_LARGE, SPLIT_EARLY, assert_same_rows, configured, frame, plan_nodes, plan_of, rows_in
 from trackdelta.operators.constraints import conform
 from trackdelta.operators.diff import daily_diffs, diff
 from trackdelta.operators.joins import lookup, tiled_join
@@ -85,6 +85,20 @@ def test_tiled_join_equals_a_join_and_spreads_a_crowded_key(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_tiled_join_adds_bulky_columns_only_for_the_last_shuffle_of_each_side(spark):
+    left, right = (spark.range(30).selectExpr("id div 20 AS key", f"id AS {name}") for name in "ab")
+    widen = (
+        lambda side: side.withColumn("a_text", F.expr("repeat('a', a)")),
+        lambda side: side.withColumn("b_text", F.expr("repeat('b', b)")),
+    )
+    with configured(spark, AS_IF_LARGE):
+        tiled = tiled_join(left, right, "key", tile_rows=10, widen=widen)
+        assert_same_rows(tiled, widen[0](left).join(widen[1](right), "key"))
+        nodes = plan_nodes(tiled._jdf.queryExecution().executedPlan())
+        shuffled = [node.schema().toDDL() for node in nodes if node.nodeName() == "Exchange"]
+    assert sum("_text" in columns for columns in shuffled) == 2
+
+
 def test_running_total_carries_a_group_across_ranges(spark):
     random = Random(0)
     groups = {name: [random.randint(-5, 5) for _ in range(size)] for name, size in (("a", 3), ("hot", 900), ("z", 40))}

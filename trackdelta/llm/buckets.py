@@ -35,20 +35,23 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     """The members of shared buckets, with the bucket's ``leader``: its heaviest node outside its largest group."""
     claim = F.when(F.col("label") != _LARGEST_GROUP, F.col("weight"))
     buckets = members.groupBy("bucket").agg(F.max_by("node", claim).alias("leader"), F.count("*").alias("members"))
-    return materialise(lookup(members, buckets.where("members > 1").drop("members"), "bucket"))
+    shared = buckets.where("members > 1").select("bucket", "leader", (F.col("members") == 2).alias("is_pair"))
+    return materialise(lookup(members, shared.hint("shuffle_hash"), "bucket"), dictionary=False)
 
 
 def _links_to_leaders(members: DataFrame, link: Linker) -> DataFrame:
     """A leader's followers from all its buckets form one new bucket, so each of them is compared with it once."""
     label = F.when(F.col("node") == F.col("leader"), _LEADER).otherwise(F.col("node"))
     rows = members.withColumns({"bucket": F.col("leader"), "place": F.lit(0), "label": label})
-    rows = materialise(rows.distinct())
+    rows = materialise(rows.drop("is_pair").distinct(), dictionary=False)
     return link(rows.where(F.col("label") == _LEADER), rows.where(F.col("label") != _LEADER))
 
 
 def _undecided(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, dict]:
     """The followers in buckets that still span several groups, labelled by group, and the ``comparisons`` left."""
-    followers = lookup(members.where("node != leader").drop("leader"), groups, "node", "left")
+    # Most buckets hold just a pair, which the comparison with the leader has decided.
+    followers = members.where("node != leader AND NOT is_pair").drop("leader", "is_pair")
+    followers = lookup(followers, groups, "node", "left")
     followers = followers.withColumn("label", F.coalesce("component", "node")).drop("component")
     buckets = (
         followers.groupBy("bucket", "label")

@@ -24,6 +24,9 @@ _WIDE, _WIDTH = "UTF-32", 4
 # The lengths, in bytes, at which two pieces are tested for a common beginning or end.
 _END_BYTES = range(0, _SHORTEST_PIECE * _WIDTH, 4 * _WIDTH)
 
+# The characters by which the heads of two pieces are lengthened, to make up for chance matches.
+_HEAD_MARGIN = 4
+
 
 def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
     """The most edits at which 1 - edits / the greater length still reaches ``min_similarity``."""
@@ -37,6 +40,10 @@ def _part(wide: Column, first: Column, length: Column | int) -> Column:
     return F.substr(wide, (first - 1) * _WIDTH + 1, F.lit(length * _WIDTH))
 
 
+def _length(wide: Column) -> Column:
+    return (F.octet_length(wide) / _WIDTH).cast("int")
+
+
 def _decoded(wide: Column) -> Column:
     return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide), _WIDE)
 
@@ -66,12 +73,19 @@ def _edits(piece: Column, other_piece: Column, limit: Column) -> Column:
     """
 
     def distance(pair: Column) -> Column:
-        length, other_length = F.length(pair[0]) / _WIDTH, F.length(pair[1]) / _WIDTH
+        length, other_length = _length(pair[0]), _length(pair[1])
+        shorter, gap = F.least(length, other_length), F.abs(length - other_length)
         texts = _decoded(pair[0]), _decoded(pair[1])
+        # Cutting as much off the end of each piece never raises their distance. Unrelated text takes over two edits in
+        # three characters, so heads of one and a half times the limit are enough to reject it.
+        surplus = shorter + gap - limit - F.shiftright(limit, 1) - _HEAD_MARGIN
+        heads = (_decoded(_part(wide, F.lit(1), _length(wide) - surplus)) for wide in (pair[0], pair[1]))
         return (
-            F.when(F.abs(length - other_length) > limit, limit + 1)
+            F.when(gap > limit, limit + 1)
+            .when(shorter <= limit, F.levenshtein(*texts))
+            .when((4 * surplus > shorter) & (F.levenshtein(*heads) > limit), limit + 1)
             # A limit makes each cell of the table dearer, which pays only if it leaves many of them out.
-            .when(F.least(length, other_length) <= 2 * limit, F.levenshtein(*texts))
+            .when(shorter <= 2 * limit, F.levenshtein(*texts))
             # Levenshtein gives -1 beyond its limit, which the modulus turns into one edit too many.
             .otherwise(F.pmod(F.call_function("levenshtein", *texts, limit), limit + 2))
         )
@@ -83,16 +97,25 @@ def _edits(piece: Column, other_piece: Column, limit: Column) -> Column:
 def within_edits(text: Column, other: Column, allowed: Column) -> Column:
     """True only if ``allowed`` insertions, deletions and replacements suffice to turn ``text`` into ``other``."""
     both = F.array(F.encode(text, _WIDE), F.encode(other, _WIDE))
-    return computed_once(both, lambda wide: _aligns(text, other, wide[0], wide[1], allowed))
+    return computed_once(both, lambda wide: _aligns(other, wide[0], wide[1], allowed))
 
 
-def _aligns(text: Column, other: Column, wide: Column, other_wide: Column, allowed: Column) -> Column:
+def _aligns(other: Column, wide: Column, other_wide: Column, allowed: Column) -> Column:
+    length, other_length = _length(wide), _length(other_wide)
+
     def cut_at(last: Column, own: Column, theirs: Column) -> Column:
         # Both pieces begin with the last anchor, and a common beginning never changes a distance.
         shared = F.least(F.lit(_ANCHOR), last["own"] - 1, theirs - last["theirs"])
         piece = _part(wide, last["own"] + shared, own - last["own"] - shared)
         other_piece = _part(other_wide, last["theirs"] + shared, theirs - last["theirs"] - shared)
-        return _cut(own, theirs, last["spare"] - _edits(piece, other_piece, last["spare"]))
+
+        def left_over(limit: Column) -> Column:
+            edits = _edits(piece, other_piece, limit)
+            return computed_once(edits, lambda spent: F.when(spent <= limit, last["spare"] - spent).otherwise(-1))
+
+        # What follows the cut will take an edit for each character by which its two sides differ in length.
+        limit = last["spare"] - F.abs(length - own - (other_length - theirs))
+        return _cut(own, theirs, computed_once(limit, lambda most: F.when(most < 0, -1).otherwise(left_over(most))))
 
     def advance(last: Column, own: Column) -> Column:
         anchor, in_step = _part(wide, own, _ANCHOR), last["theirs"] + own - last["own"]
@@ -112,11 +135,11 @@ def _aligns(text: Column, other: Column, wide: Column, other_wide: Column, allow
         )
 
     def finish(last: Column) -> Column:
-        return (last["spare"] >= 0) & (cut_at(last, F.length(text) + 1, F.length(other) + 1)["spare"] >= 0)
+        return (last["spare"] >= 0) & (cut_at(last, length + 1, other_length + 1)["spare"] >= 0)
 
     # Finding a place in a string takes time in proportion to it, so a very long one gets longer pieces.
-    step = F.greatest(F.sqrt(F.length(text)).cast("int"), F.lit(_SHORTEST_PIECE))
-    last_anchor = F.length(text) - _ANCHOR
+    step = F.greatest(F.sqrt(length).cast("int"), F.lit(_SHORTEST_PIECE))
+    last_anchor = length - _ANCHOR
     anchors = F.when(step <= last_anchor, F.sequence(step, last_anchor, step)).otherwise(F.array())
     return F.aggregate(anchors, _cut(F.lit(1), F.lit(1), allowed), advance, finish)
 

@@ -7,9 +7,10 @@ the first occurrence stays. Pairs that prove to differ exist only inside a join,
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial
-from string import ascii_lowercase, digits
+from string import ascii_lowercase, digits, punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,10 @@ _UNSPACED_WORD_BYTES = 16
 
 _IN_WORD = r"\p{L}\p{M}\p{N}"
 
-# Java looks listed characters up in a table, which is cheaper than testing ranges or Unicode categories.
-_PLAIN = f"{ascii_lowercase}{digits} "
-_CLAUSE = f"((?:[{_PLAIN}]+|[{_IN_WORD}]+)*+)[^{_IN_WORD}]*"
+# Java looks listed Latin-1 characters up in a table, which is cheaper than testing ranges or Unicode categories.
+_PLAIN = f"{ascii_lowercase}ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ{digits} "
+_MARKS = re.escape(f"{punctuation} ")
+_CLAUSE = f"([{_PLAIN}]*(?:(?![{_MARKS}])[{_IN_WORD}]+[{_PLAIN}]*)*+)(?:[{_MARKS}]+|[^{_IN_WORD}]*)"
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,9 @@ class LineDedupSettings:
     tile_rows: int = 256
 
 
-def _words_and_blanks(line: Column) -> Column:
-    return F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " ")
-
-
 def normalised_words(line: Column) -> Column:
     """The line's runs of letters and digits, in lower case. It takes a match per clause rather than per word."""
-    return F.array_remove(_words_and_blanks(line), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _CLAUSE, "$1 "), " "), "")
 
 
 def _with_digest(lines: DataFrame) -> DataFrame:
@@ -82,7 +80,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _vote(word: Column) -> Column:
-    return F.when(F.octet_length(word) >= _SHORTEST_WORD, F.xxhash64(word)).otherwise(simhash.ABSTAINS)
+    # Spark interprets the body of a lambda, where ``if`` costs less than ``when``.
+    return F.call_function("if", F.octet_length(word) >= _SHORTEST_WORD, F.xxhash64(word), F.lit(simhash.ABSTAINS))
 
 
 def _runs(words: Column) -> Column:
@@ -100,10 +99,11 @@ def fingerprint_lines(documents: DataFrame, settings: LineDedupSettings = LineDe
     lines = documents.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
     distinct = _with_digest(lines.groupBy("line").agg(F.count("*").alias("copies")))
     # Words are hashed where they are split. Passing them on costs more than splitting the few coarse lines again.
-    ringed = _as_column(distinct, "voters", simhash.as_ring(F.transform(_words_and_blanks(F.col("line")), _vote)))
-    words, n_voters, n_bytes = normalised_words(F.col("line")), F.size("voters"), F.octet_length("line")
-    unspaced = F.when(n_bytes > _UNSPACED_WORD_BYTES * n_voters, n_bytes > _UNSPACED_WORD_BYTES * F.size(words))
-    coarse = ((n_voters <= _FEW_WORDS) | unspaced) & F.when(n_voters == 0, F.size(words) > 0).otherwise(True)
+    words, n_words, n_voters = normalised_words(F.col("line")), F.size("votes"), F.size("voters")
+    ringed = _as_column(distinct, "votes", F.transform(words, _vote))
+    ringed = _as_column(ringed, "voters", simhash.as_ring(F.col("votes")))
+    unspaced = F.octet_length("line") > _UNSPACED_WORD_BYTES * n_words
+    coarse = ((n_voters <= _FEW_WORDS) | unspaced) & (n_words > 0)
     ringed = _as_column(ringed, "run_ring", F.when(coarse, simhash.as_ring(_runs(words))))
     ringed = _as_column(ringed, "word_ring", F.when(n_voters >= _ENOUGH_WORDS, F.col("voters")))
     both = ringed.select(
@@ -117,23 +117,39 @@ def fingerprint_lines(documents: DataFrame, settings: LineDedupSettings = LineDe
     return both.select(*_DIGEST, "copies", "node", each).where("fingerprint[0] IS NOT NULL")
 
 
-def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """Each distinct line under the blocks that it shares with another, with the block's ``place`` among its own.
+def _by_block(nodes: DataFrame) -> DataFrame:
+    """A row for each distinct block, as ``bucket``, with its ``place`` among the line's own and a ``bit`` for that."""
+    blocks = F.posexplode(F.sort_array(F.array_distinct("fingerprint"))).alias("place", "bucket")
+    return nodes.select("*", blocks).withColumn("bit", F.expr("shiftleft(1L, place)"))
+
+
+def _sharing_blocks(nodes: DataFrame) -> DataFrame:
+    """The fingerprints that share blocks with others, with the bits of those blocks as ``shared``.
 
-    A few unshared blocks may be among them. A posting only names its fingerprint, which is far larger than the rest.
+    A few unshared blocks may be among them, since a large corpus is sieved and every 64th place has the same bit.
     """
-    blocks = F.posexplode(F.sort_array(F.array_distinct("fingerprint"))).alias("place", "bucket")
-    postings = nodes.select("node", "kind", F.col("copies").alias("weight"), blocks)
-    shared, found = settle_measured(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return settle(narrowed(postings, shared, "bucket", found["count"]))
+    counted = nodes.select(F.explode(F.array_distinct("fingerprint")).alias("bucket")).groupBy("bucket").count()
+    shared, found = settle_measured(counted.where("count > 1").select("bucket"))
+    sharing = narrowed(_by_block(nodes), shared, "bucket", found["count"])
+    return settle(sharing.groupBy(*nodes.columns).agg(F.bit_or("bit").alias("shared")), dictionary=False)
+
+
+def _postings(compared: DataFrame) -> DataFrame:
+    """Each line under its shared blocks. A posting only names its fingerprint, which is far larger than the rest."""
+    postings = _by_block(compared).where("shared & bit != 0")
+    return postings.select("node", "kind", F.col("copies").alias("weight"), "place", "bucket")
 
 
 def _link(texts: DataFrame, settings: LineDedupSettings, left: DataFrame, right: DataFrame) -> DataFrame:
     def with_text(side: DataFrame) -> DataFrame:
-        return lookup(side.select("bucket", "node", "kind", "label", "place"), texts, ["node", "kind"]).drop("kind")
+        # A node is in few buckets, so no key is hot, and both sides can read one shuffle of the texts.
+        return side.hint("shuffle_hash").join(texts, ["node", "kind"]).drop("kind")
+
+    def with_other_text(side: DataFrame) -> DataFrame:
+        return with_text(side).withColumnsRenamed({name: f"other_{name}" for name in ["label", *texts.columns]})
 
-    right = with_text(right).drop("place")
-    right = right.withColumnsRenamed({name: f"other_{name}" for name in right.columns if name != "bucket"})
+    members = ["bucket", "node", "kind", "label"]
+    left, right = left.select(*members, "place"), right.select(*members)
     own, other = F.col("fingerprint"), F.col("other_fingerprint")
     allowed = allowed_edits(F.col("length"), F.col("other_length"), settings.min_similarity)
     distance = simhash.hamming_share(own, other, max(settings.word_blocks, settings.run_blocks))
@@ -144,7 +160,8 @@ def _link(texts: DataFrame, settings: LineDedupSettings, left: DataFrame, right:
     in_order = F.array(F.least("text", "other_text"), F.greatest("text", "other_text"))
     similar = F.when(close & is_due, computed_once(in_order, lambda pair: within_edits(pair[0], pair[1], allowed)))
     linked = (F.col("label") < F.col("other_label")) & similar
-    return tiled_join(with_text(left), right, "bucket", settings.tile_rows, where=linked).select("node", "other_node")
+    pairs = tiled_join(left, right, "bucket", settings.tile_rows, where=linked, widen=(with_text, with_other_text))
+    return pairs.select("node", "other_node")
 
 
 def _occurrences(documents: DataFrame, nodes: DataFrame, compared: DataFrame) -> DataFrame:
@@ -156,7 +173,8 @@ def _occurrences(documents: DataFrame, nodes: DataFrame, compared: DataFrame) ->
     if found["count"] > joins.BROADCAST_ROWS:
         lines = sieve(lines, suspects, _DIGEST)
     located = lookup(lines, broadcast_if_few(suspects, found["count"]), _DIGEST)
-    return settle(located.select("document", "line_no", "node", F.when(F.col("compared"), F.col("line")).alias("line")))
+    line = F.when(F.col("compared"), F.col("line")).alias("line")
+    return settle(located.select("document", "line_no", "node", line), dictionary=False)
 
 
 def repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
@@ -165,21 +183,20 @@ def repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedup
     See :func:`remove_repeated_lines`.
     """
     nodes = settle(fingerprint_lines(documents, settings), dictionary=False)
-    postings = _shared_postings(nodes)
-    compared = materialise(sieve(nodes, postings, ["node", "kind"]))
+    compared = _sharing_blocks(nodes)
     occurrences = _occurrences(documents, nodes, compared)
     release(nodes)
-    lines = occurrences.select("node", "line").dropna().distinct()
+    lines = occurrences.select("node", "line").dropna().dropDuplicates(["node"])
     texts = lines.select("node", F.array_join(normalised_words(F.col("line")), " ").alias("text"))
     texts = texts.join(compared.select("node", "kind", "fingerprint"), "node")
-    texts = materialise(texts.withColumn("length", F.length("text")))
-    components = connect_buckets(postings, partial(_link, texts, settings))
+    texts = materialise(texts.withColumn("length", F.length("text")), dictionary=False)
+    components = connect_buckets(_postings(compared), partial(_link, texts, settings))
 
-    linked = lookup(occurrences, components, "node", "left")
+    linked = lookup(occurrences, components.hint("shuffle_hash"), "node", "left")
     grouped = linked.select("document", "line_no", F.coalesce("component", "node").alias("group"))
     position = F.struct("document", "line_no")
     firsts = grouped.groupBy("group").agg(F.min(position).alias("kept"))
-    return lookup(grouped, firsts, "group").where(position != F.col("kept")).drop("group")
+    return lookup(grouped, firsts.hint("shuffle_hash"), "group").where(position != F.col("kept")).drop("group")
 
 
 def remove_repeated_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
@@ -196,8 +213,9 @@ def remove_repeated_lines(documents: DataFrame, settings: LineDedupSettings = Li
     """
 
     def removed_per_document() -> DataFrame:
-        repeated = repeated_lines(documents, settings)
-        return repeated.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+        # Spark sorts the rows to collect them, and does so much faster if the key begins with a number.
+        repeated = repeated_lines(documents, settings).groupBy("document.text_hash", "document")
+        return repeated.agg(F.sort_array(F.collect_set("line_no")).alias("removed")).select("document", "removed")
 
     removals = settle_alone(documents.sparkSession, removed_per_document)
     removals = broadcast_if_few(removals, removals.agg(F.sum(F.size("removed"))).first()[0] or 0)
